@@ -9,25 +9,24 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName, as_column
+from millrace.functions.columns import ColumnOrName, as_column, whole_quotient
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _DAYS_FROM_MONDAY_TO_EPOCH = 3
 MICROSECOND = timedelta(microseconds=1)
 
 
-def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The exact seconds from ``start`` to ``end``, as a decimal."""
-    return (as_column(end) - as_column(start)).cast("decimal(20,6)")
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return whole_quotient(as_column(end) - as_column(start), F.lit(MICROSECOND))
 
 
-def as_instant(time: ColumnOrName) -> Column:
-    """The wall-clock time read as UTC, which is the type that watermarks need."""
-    return seconds_between(F.expr(_EPOCH), time).cast("timestamp")
+def epoch_micros(time: ColumnOrName) -> Column:
+    return micros_between(F.expr(_EPOCH), time)
 
 
-def epoch_micros(time: ColumnOrName) -> Column:
-    return F.unix_micros(as_instant(time))
+def as_instant(time: ColumnOrName) -> Column:
+    """The wall-clock time read as UTC, which is the type that watermarks need."""
+    return F.timestamp_micros(epoch_micros(time))
 
 
 def from_epoch_micros(micros: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import seconds_between
+from millrace.functions.clock import micros_between
 from millrace.functions.columns import all_present
 from millrace.operators.aggregates import count_by, with_group_total
 from millrace.operators.markov import reach_probability
@@ -50,15 +50,16 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _steps(user_events: DataFrame, gap: timedelta) -> DataFrame:
-    """Per distinct typed event: ``from_type``, and ``to_type`` and ``seconds`` if the next comes within ``gap``."""
+    """Per distinct typed event: ``from_type``, and ``to_type`` and ``micros`` if the next comes within ``gap``."""
     events = _timed_events(user_events).where(F.isnotnull("event_type"))
     timeline = SlicedWindow(events, ["user_id"], ["event_ts", "event_id", "event_type"])
-    followed = timeline.accumulate(events.distinct(), {"next": Following(F.struct("event_ts", "event_type"))})
+    successor = {"next": Following(F.struct("event_ts", "event_type"))}
+    followed = timeline.accumulate(events.distinct(), successor, contributing=events)
     in_visit = F.col("next.event_ts") <= F.col("event_ts") + gap
     return followed.select(
         F.col("event_type").alias("from_type"),
         F.when(in_visit, F.col("next.event_type")).alias("to_type"),
-        seconds_between("event_ts", "next.event_ts").alias("seconds"),
+        micros_between("event_ts", "next.event_ts").alias("micros"),
     )
 
 
@@ -68,15 +69,11 @@ def count_transitions(user_events: DataFrame, gap: timedelta = VISIT_GAP) -> Dat
         _steps(user_events, gap)
         .where(F.isnotnull("to_type"))
         .groupBy("from_type", "to_type")
-        .agg(F.count("*").alias("cnt"), F.sum("seconds").alias("seconds"))
-    )
-    return with_group_total(transitions, ["from_type"], "cnt", "leaving").select(
-        "from_type",
-        "to_type",
-        "cnt",
-        (F.col("cnt") / F.col("leaving")).alias("share"),
-        (F.col("seconds").cast("double") / F.col("cnt")).alias("mean_gap_seconds"),
+        .agg(F.count("*").alias("cnt"), (F.avg("micros") / 1e6).alias("mean_gap_seconds"))
     )
+    totalled = with_group_total(transitions, ["from_type"], "cnt", "leaving")
+    share = (F.col("cnt") / F.col("leaving")).alias("share")
+    return totalled.select("from_type", "to_type", "cnt", share, "mean_gap_seconds")
 
 
 def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

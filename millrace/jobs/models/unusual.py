@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import seconds_between
+from millrace.functions.clock import micros_between
 from millrace.jobs.ledger.history import with_parsed_time
 from millrace.operators.joins import enrich
 from millrace.operators.sliced_window import Previous, SlicedWindow
@@ -61,7 +61,7 @@ def _measure(user_transactions: DataFrame) -> DataFrame:
     return followed.select(
         *ledger.columns,
         F.log1p(F.abs(F.col("amount").cast("double"))).alias("size"),
-        F.when(F.isnotnull("user_id"), F.log1p(seconds_between("previous_ts", "ts"))).alias("pause"),
+        F.when(F.isnotnull("user_id"), F.log1p(micros_between("previous_ts", "ts") / 1e6)).alias("pause"),
         (F.hour("ts") / _HOURS_PER_DAY_PART).cast("int").alias("day_part"),
     )
 

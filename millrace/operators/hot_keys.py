@@ -18,10 +18,10 @@ _SAMPLED_ROWS_PER_TASK = 20
 _SEED = 1
 
 
-def sample_by_task(rows: DataFrame) -> tuple[DataFrame, int] | None:
+def sample_by_task(rows: DataFrame, min_tasks: int = 1) -> tuple[DataFrame, int] | None:
     """A sample of bounded size, and how many of its rows stand for one task's share. None if one task can take all."""
     total = rows.count()
-    share = rows_per_task(rows.sparkSession, total)
+    share = min(rows_per_task(rows.sparkSession, total), ceil(total / min_tasks))
     if total <= share:
         return None
     sampled_per_task = min(_SAMPLED_ROWS_PER_TASK, share)

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import MICROSECOND, day_of, floor_micros
+from millrace.operators.hot_keys import find_hot_keys
 
 Measures = Mapping[str, Callable[[str], Column]]
 
 START, END = "start_ts", "end_ts"
 
-# With a shorter gap one key can fill more than half a million cells a year, so its days are worked on apart.
+# Shorter cells hardly shrink an ordinary key, yet leave a hot one more than half a million rows a year. So ordinary
+# keys then skip the cells, and each day of a hot key is worked on apart.
 _SHORT_GAP = timedelta(minutes=1)
 
 
@@ -33,9 +35,12 @@ def sessionise(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta
     spans = as_spans(events, time)
     if gap >= _SHORT_GAP:
         return merge_spans(spans, keys, gap, measures)
-    by_day = merge_spans(spans.withColumn("_day", day_of(time)), [*keys, "_day"], gap, measures).drop("_day")
-    near_midnight = day_of(F.col(START) - gap) != day_of(F.col(END) + gap)
-    return by_day.where(~near_midnight).unionByName(_merge_neighbours(by_day.where(near_midnight), keys, gap, measures))
+    hot_keys = find_hot_keys(events, keys)
+    if not hot_keys:
+        return _merge_neighbours(spans, keys, gap, measures)
+    is_hot = hot_keys.tasks_for(*keys) > 1
+    ordinary = _merge_neighbours(spans.where(~is_hot), keys, gap, measures)
+    return ordinary.unionByName(_merge_day_by_day(spans.where(is_hot), keys, gap, measures))
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, measures: Measures) -> DataFrame:
@@ -44,6 +49,13 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, measures:
     return _merge_neighbours(_combine(spans, [*keys, cell], measures), keys, gap, measures)
 
 
+def _merge_day_by_day(events: DataFrame, keys: Sequence[str], gap: timedelta, measures: Measures) -> DataFrame:
+    """Find each day's sessions apart, then join up the few that come within the gap of a midnight."""
+    by_day = merge_spans(events.withColumn("_day", day_of(START)), [*keys, "_day"], gap, measures).drop("_day")
+    near_midnight = day_of(F.col(START) - gap) != day_of(F.col(END) + gap)
+    return by_day.where(~near_midnight).unionByName(_merge_neighbours(by_day.where(near_midnight), keys, gap, measures))
+
+
 def _combine(spans: DataFrame, groups: Sequence[Column | str], measures: Measures) -> DataFrame:
     merged = [aggregate(name).alias(name) for name, aggregate in measures.items()]
     return spans.groupBy(*groups).agg(F.min(START).alias(START), F.max(END).alias(END), *merged)

@@ -14,7 +14,6 @@ are not hot are one slice, and if no key is hot the plan is an ordinary window.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from millrace.operators.joins import join_null_safe
 
 _SLICE = "_slice"
 _POSITION = "_position"
+_MIN_SLICES_OF_WHOLE_TABLE = 4
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -133,13 +133,6 @@ class Following(Previous):
         return F.lead(self.value).over(window)
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    points: Column
-    count: int
-    hot_hashes: list[int]
-
-
 class SlicedWindow:
     """A window per ``keys`` in ``order``: ascending with nulls first, or the exact reverse if ``descending``.
 
@@ -153,7 +146,9 @@ class SlicedWindow:
         self.order = list(order)
         self.descending = descending
         self._spark = like.sparkSession
-        self._cuts = self._choose_cuts(like.select(*self.keys, *self.order))
+        places = like.select(*self.keys, *self.order)
+        self._place_type = places.schema
+        self._cuts, self._hot_hashes = self._choose_cuts(places)
 
     def accumulate(
         self, rows: DataFrame, *steps: Mapping[str, Fold], contributing: DataFrame | None = None
@@ -168,9 +163,9 @@ class SlicedWindow:
         window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self._directed(self.order))
         for folds in steps:
             rows = rows.withColumns({name: fold.within(window) for name, fold in folds.items()})
-            if self._cuts.count:
+            if self._cuts:
                 rows = self._attach(rows, self._inheritances(source, folds))
-            inherited = {name: F.col(f"_inherited_{name}") if self._cuts.count else F.lit(None) for name in folds}
+            inherited = {name: F.col(f"_inherited_{name}") if self._cuts else F.lit(None) for name in folds}
             rows = rows.withColumns({name: fold.finish(F.col(name), inherited[name]) for name, fold in folds.items()})
             rows = source = rows.drop(*[f"_inherited_{name}" for name in folds])
         return rows.drop(_SLICE)
@@ -185,44 +180,48 @@ class SlicedWindow:
         sliced = self._sliced(rows)
         ranked = sliced.withColumn(name, F.dense_rank().over(window)).where(wanted)
         rank = F.col(name).cast("bigint")
-        if self._cuts.count:
+        if self._cuts:
             ranked, rank = self._attach(ranked, self._ranks_before(sliced)), rank + F.coalesce("_offset", F.lit(0))
         return ranked.select(*rows.columns, rank.alias(name)).where(wanted)
 
-    def _choose_cuts(self, places: DataFrame) -> _Cuts:
-        text, count, hot_hashes = "[]", 0, []
-        if sampled := sample_by_task(places):
-            sample, per_task = sampled
-            in_order = sample.agg(F.sort_array(F.collect_list(F.struct(*places.columns))).alias("places"))
+    def _choose_cuts(self, places: DataFrame) -> tuple[list[str], list[int]]:
+        """The cut points in ascending order, each as JSON, and the hashes of the keys that they cut."""
+        sampled = sample_by_task(places, min_tasks=1 if self.keys else _MIN_SLICES_OF_WHOLE_TABLE)
+        if sampled is None:
+            return [], []
+        sample, per_task = sampled
+        in_order = sample.agg(F.sort_array(F.collect_list(F.struct(*places.columns))).alias("places"))
+
+        def ends_a_share(place: Column, index: Column) -> Column:
+            one_share_back = F.get("places", index - per_task)
+            return (index > 0) & (index % per_task == 0) & (self._key_hash(place) == self._key_hash(one_share_back))
 
-            def ends_a_share(place: Column, index: Column) -> Column:
-                one_share_back = F.get("places", index - per_task)
-                return (index > 0) & (index % per_task == 0) & (self._key_hash(place) == self._key_hash(one_share_back))
+        cuts = in_order.select(F.filter("places", ends_a_share).alias("cuts"))
+        as_json = F.transform("cuts", lambda cut: F.to_json(cut, _EXACT_JSON))
+        return tuple(cuts.select(as_json, F.array_distinct(F.transform("cuts", self._key_hash))).first())
 
-            cuts = in_order.select(F.filter("places", ends_a_share).alias("cuts"))
-            hashes = F.array_distinct(F.transform("cuts", self._key_hash))
-            text, count, hot_hashes = cuts.select(F.to_json("cuts", _EXACT_JSON), F.size("cuts"), hashes).first()
-        # As JSON the cut points enter the plan in one piece, and the optimizer folds them into a constant.
-        return _Cuts(F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema), _EXACT_JSON)), count, hot_hashes)
+    def _as_array(self, cuts: Sequence[str]) -> Column:
+        """As JSON, cut points of any type enter the plan in one piece, and the optimizer folds them into a constant."""
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._place_type), _EXACT_JSON)
 
     def _key_hash(self, place: Column) -> Column:
         return F.xxhash64(F.lit(0), *[place[key] for key in self.keys])
 
-    def _place(self) -> Column:
-        return F.struct(*self.keys, *self.order)
-
     def _is_hot(self) -> Column:
-        return self._key_hash(F.struct(*self.keys)).isin(self._cuts.hot_hashes) if self.keys else F.lit(True)
+        return self._key_hash(F.struct(*self.keys)).isin(self._hot_hashes) if self.keys else F.lit(True)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Give each row of a hot key the number of cut points at or before it, found by binary search."""
-        place = self._place()
-        strides = F.lit([1 << bit for bit in range(self._cuts.count.bit_length(), -1, -1)])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self._cuts.points, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+        """Give each row of a hot key the number of cut points at or before it, and all other rows 0.
 
-        return rows.withColumn(_SLICE, F.when(self._is_hot(), F.aggregate(strides, F.lit(0), advance)).otherwise(0))
+        This is a binary search with one projection per step, which unlike a loop in a lambda is compiled.
+        """
+        place = F.when(self._is_hot(), F.struct(*self.keys, *self.order))
+        rows = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            stride = 1 << bit
+            midpoint = F.get(self._as_array(self._cuts[stride - 1 :: 2 * stride]), F.shiftright(_SLICE, bit + 1))
+            rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(midpoint <= F.col("_place"), stride).otherwise(0))
+        return rows.drop("_place")
 
     def _directed(self, names: Sequence[str], reverse: bool = False) -> list[Column]:
         return [F.desc(name) if self.descending != reverse else F.asc(name) for name in names]
@@ -232,7 +231,7 @@ class SlicedWindow:
 
     def _every_slice(self) -> DataFrame:
         """The slices on both sides of each cut point, so that one without contributing rows inherits as well."""
-        cuts = self._spark.range(1, numPartitions=1).select(F.posexplode(self._cuts.points))
+        cuts = self._spark.range(1, numPartitions=1).select(F.posexplode(self._as_array(self._cuts)))
         both_sides = F.explode(F.array("pos", F.col("pos") + 1)).alias(_SLICE)
         return cuts.select(*[F.col("col")[key].alias(key) for key in self.keys], both_sides)
 
