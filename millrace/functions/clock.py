@@ -16,11 +16,18 @@ _DAYS_FROM_MONDAY_TO_EPOCH = 3
 MICROSECOND = timedelta(microseconds=1)
 
 
+def as_interval(length: timedelta) -> str:
+    """A length of time as the text that triggers, watermarks and time windows take."""
+    return f"{length.total_seconds():f} seconds"
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The microseconds from ``start`` to ``end``."""
     return whole_quotient(as_column(end) - as_column(start), F.lit(MICROSECOND))
 
 
 def epoch_micros(time: ColumnOrName) -> Column:
+    """The microseconds since the start of 1970."""
     return micros_between(F.expr(_EPOCH), time)
 
 
@@ -30,6 +37,7 @@ def as_instant(time: ColumnOrName) -> Column:
 
 
 def from_epoch_micros(micros: ColumnOrName) -> Column:
+    """The inverse of `epoch_micros`."""
     return F.expr(_EPOCH) + F.lit(MICROSECOND) * as_column(micros)
 
 
@@ -45,6 +53,7 @@ def floor_time(time: ColumnOrName, step: timedelta) -> Column:
 
 
 def day_of(time: ColumnOrName) -> Column:
+    """The date of a time."""
     return as_column(time).cast("date")
 
 
@@ -55,4 +64,5 @@ def period_start(time: ColumnOrName, days: int) -> Column:
 
 
 def week_start(time: ColumnOrName) -> Column:
+    """The Monday of a time's week."""
     return period_start(time, 7)

@@ -12,6 +12,7 @@ ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
 
 
@@ -21,6 +22,7 @@ def constant(value: object, data_type: str) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """True where every condition is, and everywhere if there are none."""
     return reduce(and_, conditions, F.lit(True))
 
 

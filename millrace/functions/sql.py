@@ -6,6 +6,7 @@ return. The tests compare the two.
 
 
 def integer(text: str) -> str:
+    """The 32-bit integer that a text spells, any fraction dropped."""
     pattern = r"^[\t\n\v\f\r ]*([+-]?[0-9]+)(\.[0-9]*)?[\t\n\v\f\r ]*$"
     return f"TRY_CAST(regexp_extract({text}, '{pattern}', 1) AS INTEGER)"
 
@@ -17,6 +18,7 @@ def time_in_form(text: str, form: str) -> str:
 
 
 def time(text: str) -> str:
+    """The time that a text spells in the standard form."""
     return time_in_form(text, "%Y-%m-%d %H:%M:%S")
 
 

@@ -83,6 +83,6 @@ def checkouts_so_far(spark: SparkSession, output_uri: str) -> DataFrame:
 
 def stream_checkout_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paid and unpaid checkouts after streaming the event log and the ledger side by side."""
-    output_uri = scratch_folder(spark, "checkouts")
-    replay(spark, data_dir, ["user_events", "user_transactions"], lambda *streams: checkouts_stream(*streams, output_uri))
+    tables, output_uri = ["user_events", "user_transactions"], scratch_folder(spark, "checkouts")
+    replay(spark, data_dir, tables, lambda *streams: checkouts_stream(*streams, output_uri))
     return checkouts_so_far(spark, output_uri)

@@ -43,8 +43,8 @@ def dedup_stream(user_events: DataFrame, output_uri: str) -> StreamJob:
     def take_in_side(batch: DataFrame, load_id: str) -> None:
         append_load(batch, side_uri, load_id)
 
-    writers = [batch_writer(sightings, main_uri, take_in_main, "update"), batch_writer(side_rows, side_uri, take_in_side)]
-    return StreamJob(user_events.sparkSession, writers)
+    main_writer = batch_writer(sightings, main_uri, take_in_main, "update")
+    return StreamJob(user_events.sparkSession, [main_writer, batch_writer(side_rows, side_uri, take_in_side)])
 
 
 def routed_so_far(spark: SparkSession, output_uri: str) -> DataFrame:

@@ -17,6 +17,7 @@ _GROUP = ["hour_start", "country_id", "event_type"]
 
 
 def hourly_table(spark: SparkSession, output_uri: str) -> SnapshotTable:
+    """The stored counts, in folders by period, so that a batch rewrites only recent ones."""
     schema = "hour_start timestamp_ntz, country_id bigint, event_type string, cnt bigint"
     return SnapshotTable(spark, output_uri, schema, ByPeriod("hour_start"))
 

@@ -19,6 +19,7 @@ from millrace.streaming.runner import StreamJob, batch_writer, replay
 
 
 def population_table(spark: SparkSession, output_uri: str) -> SnapshotTable:
+    """The stored number of users per country."""
     return SnapshotTable(spark, files.join(output_uri, "counts"), "country_id bigint, user_count bigint")
 
 

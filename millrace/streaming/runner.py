@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.functions.clock import epoch_micros, from_epoch_micros
+from millrace.functions.clock import as_interval, epoch_micros, from_epoch_micros
 from millrace.plans.lineage import Workspace
 from millrace.session import run_together, temporary_settings
 from millrace.sources.tables import ARRIVAL_COLUMNS, load, read_stream
@@ -24,6 +24,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_WATCH_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -33,27 +34,29 @@ class StreamJob:
     spark: SparkSession
     writers: Sequence[DataStreamWriter]
 
-    def start(self, every: timedelta) -> list[StreamingQuery]:
-        """Run without end, looking for new rows at the given interval."""
-        return self._start(processingTime=f"{every.total_seconds():f} seconds")
+    def start(self, every: timedelta | None = None) -> list[StreamingQuery]:
+        """Resume from the saved progress in the background.
 
-    def drain(self) -> list[StreamingQuery]:
-        """Resume from the saved progress, process everything that has arrived, and stop."""
-        queries = self._start(availableNow=True)
+        With ``every``, the queries look for new rows at that interval until they are stopped. Without, they drain
+        what has arrived and end.
+        """
+        trigger = {"availableNow": True} if every is None else {"processingTime": as_interval(every)}
+        unset = {key: value for key, value in _STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+        # A query copies the session's settings when it starts.
+        with temporary_settings(self.spark, unset):
+            return [writer.trigger(**trigger).start() for writer in self.writers]
+
+    def run(self, every: timedelta | None = None) -> list[StreamingQuery]:
+        """`start` the queries and wait for their end. If one fails, the others are stopped and its error is raised."""
+        running = queries = self.start(every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
         finally:
             for query in queries:
                 query.stop()
         return queries
 
-    def _start(self, **trigger) -> list[StreamingQuery]:
-        unset = {key: value for key, value in _STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
-        # A query copies the session's settings when it starts.
-        with temporary_settings(self.spark, unset):
-            return [writer.trigger(**trigger).start() for writer in self.writers]
-
 
 def batch_writer(
     stream: DataFrame, output_uri: str, take_in: Callable[[DataFrame, str], None], mode: str = "append"
@@ -67,7 +70,9 @@ def batch_writer(
     return writer.option("checkpointLocation", files.join(output_uri, "_progress"))
 
 
-def replay(spark: SparkSession, data_dir: str, names: Sequence[str], job: Callable[..., StreamJob], pieces: int = 3) -> None:
+def replay(
+    spark: SparkSession, data_dir: str, names: Sequence[str], job: Callable[..., StreamJob], pieces: int = 3
+) -> None:
     """Feed stored tables through ``job(*streams)`` in order of arrival, in ``pieces`` equal stretches of time.
 
     Each piece is delivered whole to an inbox, and the job then resumes from its saved progress and drains it, just as
@@ -85,4 +90,4 @@ def replay(spark: SparkSession, data_dir: str, names: Sequence[str], job: Callab
         for start, end in zip(bounds, bounds[1:]):
             parts = [table.where((arrival >= start) & (arrival < end)) for table, arrival in tables]
             run_together(spark, *[partial(part.write.parquet, inbox, "append") for part, inbox in zip(parts, inboxes)])
-            running.drain()
+            running.run()

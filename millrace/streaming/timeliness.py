@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import as_instant
+from millrace.functions.clock import as_instant, as_interval
 
 MAX_LATE = timedelta(hours=24)
 MAX_AHEAD = timedelta(minutes=5)
@@ -29,4 +29,4 @@ def watermarked_timely_events(user_events: DataFrame) -> DataFrame:
     """
     delay = MAX_LATE + MAX_AHEAD + timedelta(seconds=1)
     timely = user_events.where(is_timely()).withColumn(EVENT_INSTANT, as_instant("event_ts"))
-    return timely.withWatermark(EVENT_INSTANT, f"{delay.total_seconds():.0f} seconds")
+    return timely.withWatermark(EVENT_INSTANT, as_interval(delay))

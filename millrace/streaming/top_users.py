@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import from_epoch_micros
+from millrace.functions.clock import as_interval, from_epoch_micros
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.snapshots import ByPeriod, SnapshotTable
 from millrace.streaming.runner import StreamJob, batch_writer, replay
@@ -13,6 +13,7 @@ from millrace.streaming.timeliness import EVENT_INSTANT, watermarked_timely_even
 
 
 def leader_table(spark: SparkSession, output_uri: str) -> SnapshotTable:
+    """The stored leaders of every window."""
     schema = "window_start timestamp_ntz, top_place int, user_id bigint, cnt bigint"
     return SnapshotTable(spark, output_uri, schema, ByPeriod("window_start"))
 
@@ -29,7 +30,7 @@ def top_users_stream(
     The state store counts per open window and user, and hands on the counts that a batch changed. Counts only grow,
     so the new leaders are among the stored leaders and those changed counts.
     """
-    window = F.window(EVENT_INSTANT, f"{length.total_seconds():f} seconds", f"{slide.total_seconds():f} seconds")
+    window = F.window(EVENT_INSTANT, as_interval(length), as_interval(slide))
     counts = watermarked_timely_events(user_events.where(F.isnotnull("user_id"))).groupBy(window, "user_id").count()
 
     def leaders(candidates: DataFrame) -> DataFrame:
