@@ -18,7 +18,9 @@ from millrace.sources.tables import load, load_all
 CATEGORIES = ("account", "browse", "find", "commerce", "social", "support")
 
 
-def count_active_users(user_events: DataFrame, user_profiles: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
+def count_active_users(
+    user_events: DataFrame, user_profiles: DataFrame, spans: Sequence[int] = (1, 7, 28)
+) -> DataFrame:
     """Per country and day with activity: ``users_<n>d``, the exact distinct users of the ``n`` days ending with it.
 
     An active day makes its user count from that day until the span runs out or their next active day takes over.
@@ -91,9 +93,15 @@ def summarise_users(
             F.max("last_seen").alias("last_seen"),
         )
     )
-    spend = user_transactions.groupBy("user_id").agg(F.count("*").alias("txn_rows"), F.sum("amount").alias("net_amount"))
-    summary = user_profiles.select("user_id", "country").join(activity, "user_id", "left").join(spend, "user_id", "left")
-    return summary.fillna(0, [*counts, "active_days", "txn_rows", "net_amount"])
+    spend = user_transactions.groupBy("user_id").agg(
+        F.count("*").alias("txn_rows"), F.sum("amount").alias("net_amount")
+    )
+    return (
+        user_profiles.select("user_id", "country")
+        .join(activity, "user_id", "left")
+        .join(spend, "user_id", "left")
+        .fillna(0, [*counts, "active_days", "txn_rows", "net_amount"])
+    )
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,33 +10,18 @@ SELECT row_number() OVER (ORDER BY cnt DESC, user_id NULLS LAST, event_type NULL
 FROM ({EVENT_COUNTS_REPORT}) QUALIFY top_place <= 5
 """
 
+COUNTRY_EVENT_ROLLUP = """
+SELECT *, count(*) OVER () AS group_count,
+       CASE WHEN row_number() OVER largest <= 5 THEN (row_number() OVER largest)::INT END AS top_place
+FROM (SELECT country_id, event_type, count(*) AS cnt FROM user_events JOIN user_profiles USING (user_id) GROUP BY ALL)
+WINDOW largest AS (ORDER BY cnt DESC, country_id NULLS LAST, event_type NULLS LAST)
+"""
 
-def _rollup(events: str, profiles: str) -> str:
-    return f"""
-    SELECT *, count(*) OVER () AS group_count,
-           CASE WHEN row_number() OVER largest <= 5 THEN (row_number() OVER largest)::INT END AS top_place
-    FROM (SELECT country_id, event_type, count(*) AS cnt FROM {events} JOIN {profiles} USING (user_id) GROUP BY ALL)
-    WINDOW largest AS (ORDER BY cnt DESC, country_id NULLS LAST, event_type NULLS LAST)
-    """
-
-
-def _numbers_as_many_as(table: str) -> str:
-    return f"(SELECT row_number() OVER () - 1 AS id FROM {table})"
-
-
-COUNTRY_EVENT_ROLLUP = _rollup("user_events", "user_profiles")
-
-SEQUENCE_GROUP_COUNTS = f"""
+SEQUENCE_GROUP_COUNTS = """
 SELECT id % 10000 AS user_id, id % 50 AS event_type, count(*) AS cnt, count(*) OVER () AS group_count
-FROM {_numbers_as_many_as("user_events")} GROUP BY 1, 2
+FROM (SELECT row_number() OVER () - 1 AS id FROM user_events) GROUP BY 1, 2
 """
 
-SEQUENCE_JOIN_ROLLUP = _rollup(
-    f"""(SELECT id % (SELECT greatest(count(*), 1) FROM user_profiles) AS user_id, id % 20 AS event_type
-         FROM {_numbers_as_many_as("user_events")})""",
-    f"(SELECT id AS user_id, id % 50 AS country_id FROM {_numbers_as_many_as('user_profiles')})",
-)
-
 TOP_EVENT_TYPES_PER_COUNTRY = """
 SELECT country_id, event_type, count(*) AS cnt,
        dense_rank() OVER (PARTITION BY country_id ORDER BY count(*) DESC)::INT AS type_rank,

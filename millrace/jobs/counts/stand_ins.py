@@ -1,14 +1,13 @@
-"""The count jobs on stand-in tables of any size, to try a cluster on a volume before the real data reaches it."""
+"""Stand-in tables of any size, to try a cluster on a volume before the real data reaches it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs.counts.countries import roll_up_countries
 from millrace.jobs.counts.events import USER_AND_TYPE
 from millrace.operators.aggregates import count_by
 from millrace.plans.lineage import materialise
 from millrace.sources.sequence import sequence_table
-from millrace.sources.tables import load, load_all
+from millrace.sources.tables import load
 
 
 def stand_in_events(spark: SparkSession, size: int, users: int, event_types: int) -> DataFrame:
@@ -18,6 +17,11 @@ def stand_in_events(spark: SparkSession, size: int, users: int, event_types: int
     return sequence_table(spark, size, {"user_id": F.col("id") % users, "event_type": F.col("id") % event_types})
 
 
+def stand_in_profiles(spark: SparkSession, users: int, countries: int) -> DataFrame:
+    """A lookup for the users of `stand_in_events`, who cycle evenly through the given number of countries."""
+    return sequence_table(spark, users, {"user_id": F.col("id"), "country_id": F.col("id") % countries})
+
+
 def count_stand_in_events(spark: SparkSession, size: int, users: int = 10_000, event_types: int = 50) -> DataFrame:
     """Count ``size`` stand-in events per user and event type, with ``group_count``, the number of pairs."""
     counts = materialise(count_by(stand_in_events(spark, size, users, event_types), USER_AND_TYPE))
@@ -27,17 +31,3 @@ def count_stand_in_events(spark: SparkSession, size: int, users: int = 10_000, e
 def sequence_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grouped count on as many stand-in events as the event log has rows."""
     return count_stand_in_events(spark, load(spark, data_dir, "user_events").count())
-
-
-def roll_up_stand_in_events(
-    spark: SparkSession, size: int, users: int, event_types: int = 20, country_count: int = 50
-) -> DataFrame:
-    """Run the country rollup on ``size`` stand-in events and a stand-in lookup of ``users`` users."""
-    profiles = sequence_table(spark, users, {"user_id": F.col("id"), "country_id": F.col("id") % country_count})
-    return roll_up_countries(stand_in_events(spark, size, users, event_types), profiles)
-
-
-def sequence_join_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country rollup on stand-ins as large as the real tables but free of skew: a yardstick for the real run."""
-    user_events, user_profiles = load_all(spark, data_dir, "user_events", "user_profiles")
-    return roll_up_stand_in_events(spark, user_events.count(), max(user_profiles.count(), 1))

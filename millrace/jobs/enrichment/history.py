@@ -32,7 +32,8 @@ def country_periods(user_profiles: DataFrame, profile_updates: DataFrame) -> Dat
     states = _states(user_profiles, profile_updates)
     moments = states.groupBy("user_id", "changed_at").agg(F.max(F.struct("update_id", "state"))["state"].alias("state"))
     timeline = SlicedWindow(states, ["user_id"], ["changed_at"])
-    turns = timeline.accumulate(moments, {"before": Previous("state")}).where(~F.col("state").eqNullSafe(F.col("before")))
+    compared = timeline.accumulate(moments, {"before": Previous("state")})
+    turns = compared.where(~F.col("state").eqNullSafe(F.col("before")))
     periods = timeline.accumulate(turns, {"valid_to": Following("changed_at")}).where(F.isnotnull("state"))
     return periods.select(
         "user_id",

@@ -12,7 +12,9 @@ from millrace.storage.scratch import scratch_folder
 DEFAULT_LOG_REGISTERS = 14
 
 
-def write_user_sketches(user_events: DataFrame, sketch_uri: str, log_registers: int = DEFAULT_LOG_REGISTERS) -> DataFrame:
+def write_user_sketches(
+    user_events: DataFrame, sketch_uri: str, log_registers: int = DEFAULT_LOG_REGISTERS
+) -> DataFrame:
     """Store one HyperLogLog sketch of the users, and the exact row count, per day of receipt and event type."""
     sketches = (
         user_events.where(F.isnotnull("user_id"))
@@ -26,10 +28,11 @@ def estimate_distinct_users(sketches: DataFrame) -> DataFrame:
     """Rows and estimated distinct users per event type by day, week and overall, from stored sketches alone."""
     starts = {"day": F.col("received_day"), "week": week_start("received_day"), "all": F.lit(None).cast("date")}
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
+    users = F.hll_sketch_estimate(F.hll_union_agg("users"))
     return (
         sketches.select(F.inline(F.array(*periods)), "event_type", "row_count", "users")
         .groupBy("grain", "period_start", "event_type")
-        .agg(F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"))
+        .agg(F.sum("row_count").alias("row_count"), users.alias("approx_users"))
     )
 
 

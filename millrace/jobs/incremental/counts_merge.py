@@ -11,6 +11,7 @@ from millrace.storage.snapshots import DEFAULT_BUCKETS, ByHash, SnapshotTable
 
 
 def count_table(spark: SparkSession, uri: str, buckets: int = DEFAULT_BUCKETS) -> SnapshotTable:
+    """The stored counts, with each pair's latest receipt and the number of loads that held it."""
     schema = "user_id bigint, event_type string, cnt bigint, last_received_at timestamp_ntz, loads bigint"
     return SnapshotTable(spark, uri, schema, ByHash("user_id", buckets))
 

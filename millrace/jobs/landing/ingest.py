@@ -19,6 +19,8 @@ CSV_HEADER = ",".join(RAW_COLUMNS)
 
 
 class Ingested(NamedTuple):
+    """The well-formed records and the malformed lines of a delivery, as written."""
+
     records: DataFrame
     rejects: DataFrame
 

@@ -18,7 +18,9 @@ from millrace.storage.parquet import append_once, write_each
 from millrace.storage.rewrite import finish_rewrite, rewrite_folder
 from millrace.storage.scratch import scratch_folders
 
-REPLAY_FIELDS = [replace(field, parse=parse_known_time) if field.name == "event_ts" else field for field in EVENT_FIELDS]
+REPLAY_FIELDS = [
+    replace(field, parse=parse_known_time) if field.name == "event_ts" else field for field in EVENT_FIELDS
+]
 
 
 def replay_quarantine(spark: SparkSession, valid_uri: str, quarantine_uri: str) -> DataFrame:

@@ -25,7 +25,8 @@ def score_churn(user_events: DataFrame, user_transactions: DataFrame, horizon_da
     _, last_day = received_days(user_events)
     snapshots = materialise(_snapshots(user_events, user_transactions, last_day, horizon_days))
     score = _fit(snapshots.where(F.col("horizons_back") == 2), horizon_days)
-    return snapshots.where(F.col("horizons_back") == 1).select("user_id", "idle_days", "stayed_away", score.alias("score"))
+    at_cutoff = snapshots.where(F.col("horizons_back") == 1)
+    return at_cutoff.select("user_id", "idle_days", "stayed_away", score.alias("score"))
 
 
 def _snapshots(user_events: DataFrame, user_transactions: DataFrame, last_day: date | None, horizon: int) -> DataFrame:

@@ -98,7 +98,8 @@ def _household_trust(households: DataFrame, model: list[dict]) -> float:
 
 def _best_country(model: Column, trust: float) -> Column:
     def scored(country: Column) -> Column:
-        hours = F.aggregate(F.zip_with("hours", country["log_hours"], lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        by_hour = F.zip_with("hours", country["log_hours"], lambda a, b: a * b)
+        hours = F.aggregate(by_hour, F.lit(0.0), lambda a, b: a + b)
         housemates = F.try_element_at("members_by_country", country["country_id"]) / F.col("members")
         prior = (1 - trust) * country["prior"] + trust * F.coalesce(housemates, F.lit(0.0))
         return F.struct((F.log(prior) + hours).alias("score"), country["country_id"].alias("country_id"))

@@ -45,7 +45,8 @@ def forecast_last_week(user_events: DataFrame, event_kinds: DataFrame, history_w
     sums = ["past_events", "past_days", "recent_events", "recent_days"]
     weekdays = weekdays.withColumns({f"type_{name}": F.sum(name).over(of_type) for name in sums})
     weekday_share = F.try_divide("past_days", "type_past_days")
-    pooled = F.try_divide(F.sum("past_events").over(of_weekday), F.sum("type_past_events").over(of_weekday) * weekday_share)
+    if_even = F.sum("type_past_events").over(of_weekday) * weekday_share
+    pooled = F.try_divide(F.sum("past_events").over(of_weekday), if_even)
     observed = F.col("past_events") + _POOLING_EVENTS * F.coalesce(pooled, F.lit(1.0))
     factor = observed / (F.col("type_past_events") * weekday_share + _POOLING_EVENTS)
     level = F.try_divide("type_recent_events", "type_recent_days")

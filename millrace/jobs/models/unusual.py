@@ -40,7 +40,9 @@ def score_transactions(user_transactions: DataFrame, flag_from: float = 10.0) ->
         "time": _day_part_surprise(everyone),
         "pace": F.least(_deviation("pause", everyone), F.lit(0.0)) ** 2 / 2,
     }
-    parts = {f"{name}_score": F.round(F.coalesce(value, F.lit(0.0)), _SCORE_DIGITS) for name, value in surprises.items()}
+    parts = {
+        f"{name}_score": F.round(F.coalesce(value, F.lit(0.0)), _SCORE_DIGITS) for name, value in surprises.items()
+    }
     scored = compared.withColumns(parts).withColumn("score", F.round(sum(map(F.col, parts)), _SCORE_DIGITS))
     reasons = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in surprises]
     return scored.select(

@@ -47,7 +47,9 @@ def received_days(user_events: DataFrame) -> tuple[date | None, date | None]:
     return tuple(user_events.agg(day_of(F.min("received_at")), day_of(F.max("received_at"))).first())
 
 
-def daily_type_counts(user_events: DataFrame, event_kinds: DataFrame, first: date | None, last: date | None) -> DataFrame:
+def daily_type_counts(
+    user_events: DataFrame, event_kinds: DataFrame, first: date | None, last: date | None
+) -> DataFrame:
     """``cnt`` for every catalog type on every ``received_day`` from ``first`` to ``last``, silent days included."""
     days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
     calendar = event_kinds.select(F.explode(days).alias("received_day"), "event_type")

@@ -14,7 +14,7 @@ from millrace.operators.joins import missing_from
 from millrace.plans.lineage import Workspace
 from millrace.session import run_together
 from millrace.sources.tables import inline_table, load, table_uri
-from millrace.storage.parquet import partition_columns, read_partitioned, write_each, write_parquet
+from millrace.storage.parquet import partition_columns, read_partitioned, write_each
 from millrace.storage.rewrite import finish_rewrite, rewrite_folder
 from millrace.storage.scratch import scratch_folder
 
@@ -22,6 +22,8 @@ USER_TABLES = ("user_events", "user_transactions", "user_profiles")
 
 
 class Erasure(NamedTuple):
+    """What an erasure did to one table."""
+
     rows_before: int
     rows_erased: int
     rows_after: int

@@ -33,6 +33,8 @@ def top_k(rows: DataFrame, by: str, k: int, tie_break: Sequence[str], place: str
 
 
 class CountSummary(NamedTuple):
+    """The number of groups in a count table, and its largest groups."""
+
     group_count: int
     top: DataFrame
 

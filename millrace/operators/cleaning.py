@@ -36,6 +36,8 @@ class Field:
 
 
 class Split(NamedTuple):
+    """The rows that pass the rules, and those that do not."""
+
     valid: DataFrame
     quarantine: DataFrame
 

@@ -17,10 +17,12 @@ def _locate(spark: SparkSession, uri: str) -> tuple[Any, Any]:
 
 
 def join(uri: str, *names: str) -> str:
+    """The URI of a place inside a folder."""
     return "/".join([uri.rstrip("/"), *names])
 
 
 def exists(spark: SparkSession, uri: str) -> bool:
+    """Whether there is a file or folder at ``uri``."""
     system, path = _locate(spark, uri)
     return system.exists(path)
 
