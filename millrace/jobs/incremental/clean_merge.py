@@ -8,15 +8,15 @@ from millrace.jobs.landing.rules import EVENT_COLUMNS, EVENT_SCHEMA, flag_events
 from millrace.operators.cleaning import split_quarantine
 from millrace.sources.loads import monthly_loads
 from millrace.sources.tables import load
+from millrace.storage.merging import DEFAULT_DAYS_PER_FOLDER, PeriodTable
 from millrace.storage.parquet import append_load
 from millrace.storage.scratch import scratch_folders
-from millrace.storage.snapshots import DEFAULT_DAYS_PER_FOLDER, ByPeriod, SnapshotTable
 
 
-def valid_table(spark: SparkSession, uri: str, days_per_folder: int = DEFAULT_DAYS_PER_FOLDER) -> SnapshotTable:
+def valid_table(spark: SparkSession, uri: str, days_per_folder: int = DEFAULT_DAYS_PER_FOLDER) -> PeriodTable:
     """The merged events. Copies of an event share its time, so they meet in one folder however late they land."""
     schema = f"{EVENT_SCHEMA}, first_landed_at timestamp_ntz, times_seen bigint"
-    return SnapshotTable(spark, uri, schema, ByPeriod("event_ts", days_per_folder))
+    return PeriodTable(spark, uri, schema, _one_row_per_event, "event_ts", days_per_folder)
 
 
 def merge_landing_load(
@@ -35,8 +35,7 @@ def merge_landing_load(
         return
     append_load(rejected_rows(raw_events), quarantine_uri, load_id)
     valid = split_quarantine(flag_events(raw_events, keep=["landed_at"])).valid
-    sightings = valid.withColumns({"first_landed_at": F.col("landed_at"), "times_seen": F.lit(1)})
-    table.merge(load_id, _one_row_per_event(sightings), _one_row_per_event)
+    table.merge(load_id, valid.withColumns({"first_landed_at": F.col("landed_at"), "times_seen": F.lit(1)}))
 
 
 def _one_row_per_event(sightings: DataFrame) -> DataFrame:

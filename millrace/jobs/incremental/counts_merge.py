@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 from millrace.jobs.counts.events import USER_AND_TYPE
 from millrace.sources.loads import monthly_loads
 from millrace.sources.tables import load
+from millrace.storage.merging import KeyedTable
 from millrace.storage.scratch import scratch_folder
-from millrace.storage.snapshots import DEFAULT_BUCKETS, ByHash, SnapshotTable
 
 
-def count_table(spark: SparkSession, uri: str, buckets: int = DEFAULT_BUCKETS) -> SnapshotTable:
+def count_table(spark: SparkSession, uri: str) -> KeyedTable:
     """The stored counts, with each pair's latest receipt and the number of loads that held it."""
     schema = "user_id bigint, event_type string, cnt bigint, last_received_at timestamp_ntz, loads bigint"
-    return SnapshotTable(spark, uri, schema, ByHash("user_id", buckets))
+    return KeyedTable(spark, uri, schema, _add_up)
 
 
-def merge_event_counts(user_events: DataFrame, load_id: str, counts_uri: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_event_counts(user_events: DataFrame, load_id: str, counts_uri: str) -> None:
     """Add one load's counts to the stored ones: known pairs are updated and new ones inserted, exactly once."""
     counts = user_events.groupBy(*USER_AND_TYPE).agg(
         F.count("*").alias("cnt"), F.max("received_at").alias("last_received_at"), F.lit(1).alias("loads")
     )
-    count_table(user_events.sparkSession, counts_uri, buckets).merge(load_id, counts, _add_up)
+    count_table(user_events.sparkSession, counts_uri).merge(load_id, counts)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Events kept in one folder per event day, taking in deliveries with late rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import day_of
@@ -9,7 +9,8 @@ from millrace.operators.joins import join_null_safe
 from millrace.operators.layout import FILE, with_file
 from millrace.plans.lineage import materialise
 from millrace.sources.tables import SCHEMAS, load
-from millrace.storage.parquet import append_once
+from millrace.storage.deliveries import append_once
+from millrace.storage.rewrite import recover
 from millrace.storage.scratch import scratch_folder
 
 
@@ -19,6 +20,7 @@ def take_in_delivery(user_events: DataFrame, delivery_id: str, table_uri: str) -
     Rows already stored are neither read nor rewritten, so a late row for an old day costs one small file. Rows without
     a time share one folder. A day with very many rows is written by several tasks.
     """
+    recover(user_events.sparkSession, table_uri)
     dated = user_events.withColumn("event_day", day_of("event_ts")).hint("rebalance", "event_day")
     append_once(dated, table_uri, delivery_id, partition_by=["event_day"])
 
@@ -28,12 +30,12 @@ def read_daily_folders(spark: SparkSession, table_uri: str) -> DataFrame:
     return spark.read.schema(f"{SCHEMAS['user_events']}, event_day date").parquet(table_uri)
 
 
-def _folder_states(stored: DataFrame) -> DataFrame:
-    """Per day, its rows and a digest of its files' names, sizes and times."""
-    per_file = with_file(stored).groupBy("event_day", FILE, "file_bytes", "file_time").count()
-    return per_file.groupBy("event_day").agg(
-        F.sum("count").alias("row_count"), F.bit_xor(F.xxhash64(FILE, "file_bytes", "file_time")).alias("digest")
-    )
+def _folder_states(stored: DataFrame, *figures: Column) -> DataFrame:
+    """Per day: its rows, a digest of its files' names, sizes and times, and any further ``figures``."""
+    file_hash = F.when(F.col("_metadata.row_index") == 0, F.xxhash64(FILE, "file_bytes", "file_time"))
+    hashed = with_file(stored).withColumn("file_hash", file_hash)
+    digest = F.bit_xor("file_hash").alias("digest")
+    return hashed.groupBy("event_day").agg(F.count("*").alias("row_count"), digest, *figures)
 
 
 def take_in_and_compare(user_events: DataFrame, delivery_id: str, table_uri: str) -> DataFrame:
@@ -43,9 +45,7 @@ def take_in_and_compare(user_events: DataFrame, delivery_id: str, table_uri: str
     before = before.withColumnsRenamed({"row_count": "rows_before", "digest": "digest_before"})
     take_in_delivery(user_events, delivery_id, table_uri)
 
-    stored = read_daily_folders(spark, table_uri)
-    users = stored.groupBy("event_day").agg(F.count_distinct("user_id").alias("user_count"))
-    after = join_null_safe(_folder_states(stored), users, ["event_day"])
+    after = _folder_states(read_daily_folders(spark, table_uri), F.count_distinct("user_id").alias("user_count"))
     return join_null_safe(after, before, ["event_day"], "left").select(
         "event_day",
         "row_count",

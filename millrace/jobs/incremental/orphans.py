@@ -10,8 +10,9 @@ from millrace.plans.reuse import shared
 from millrace.sources.loads import monthly_loads
 from millrace.sources.tables import load, load_all
 from millrace.storage import files
+from millrace.storage.merging import KeyedTable
 from millrace.storage.scratch import scratch_folder
-from millrace.storage.snapshots import SettlingTable, SnapshotTable
+from millrace.storage.snapshots import SettlingTable
 
 _EVENT_COLUMNS = ["event_id", "user_id", "event_type"]
 _EVENT_SCHEMA = "event_id bigint, user_id bigint, event_type string"
@@ -38,16 +39,17 @@ def park_and_release(
     """
     spark = user_events.sparkSession
     parking = _parking(spark, parking_uri)
-    if parking.open.has_load(load_id):
+    base = parking.base_for(load_id)
+    if base is None:
         return
 
-    arrivals = SnapshotTable(spark, files.join(parking_uri, "arrivals"), _ARRIVAL_SCHEMA)
+    arrivals = KeyedTable(spark, files.join(parking_uri, "arrivals"), _ARRIVAL_SCHEMA, _first_arrivals)
     changes = profile_updates.where(F.col("op") != DELETE).withColumnRenamed("received_at", "arrived_at")
-    newcomers = _first_arrivals(changes.select("user_id", "arrived_at", "update_id", "country"))
-    arrivals.merge(load_id, newcomers.join(user_profiles, "user_id", "left_anti"), _first_arrivals)
+    newcomers = missing_from(changes, user_profiles, "user_id")
+    arrivals.merge(load_id, newcomers.select("user_id", "arrived_at", "update_id", "country"))
 
     named = user_events.select(*_EVENT_COLUMNS, "received_at").where(F.isnotnull("user_id"))
-    candidates = parking.open.read().unionByName(missing_from(named, user_profiles, "user_id"))
+    candidates = parking.read(base).unionByName(missing_from(named, user_profiles, "user_id"))
     with shared(enrich(candidates, arrivals.read(), "user_id")) as tried:
         released_at = F.greatest("received_at", "arrived_at").alias("released_at")
         released = tried.where(F.isnotnull("arrived_at")).select(*_EVENT_COLUMNS, "country", released_at)
@@ -56,7 +58,7 @@ def park_and_release(
 
 def parked_and_released(spark: SparkSession, parking_uri: str) -> DataFrame:
     """Every orphan event so far. Those that still wait have null ``country`` and ``released_at``."""
-    waiting, released = _parking(spark, parking_uri).read()
+    waiting, released = _parking(spark, parking_uri).open_and_settled()
     return released.unionByName(waiting.select(*_EVENT_COLUMNS), allowMissingColumns=True)
 
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.enrichment.history import DELETE
+from millrace.operators.versions import compare_versions
 from millrace.sources.loads import monthly_loads
-from millrace.sources.tables import load
+from millrace.sources.tables import load, load_all
+from millrace.storage.merging import KeyedTable
 from millrace.storage.scratch import scratch_folder
-from millrace.storage.snapshots import DEFAULT_BUCKETS, ByHash, SnapshotTable
 
 SEED_LOAD = "seed"
 
@@ -17,9 +18,9 @@ _SCHEMA = (
 )
 
 
-def profile_table(spark: SparkSession, uri: str, buckets: int = DEFAULT_BUCKETS) -> SnapshotTable:
+def profile_table(spark: SparkSession, uri: str) -> KeyedTable:
     """One version per user. A deleted user stays as a marker, so that a late older change cannot revive them."""
-    return SnapshotTable(spark, uri, _SCHEMA, ByHash("user_id", buckets))
+    return KeyedTable(spark, uri, _SCHEMA, deciding_versions)
 
 
 def starting_versions(user_profiles: DataFrame) -> DataFrame:
@@ -29,9 +30,9 @@ def starting_versions(user_profiles: DataFrame) -> DataFrame:
 
 
 def changed_versions(profile_updates: DataFrame) -> DataFrame:
-    """Each user's deciding version among these changes."""
+    """Each change as the version of its user that it makes."""
     added = {"invited_by": F.lit(None).cast("bigint"), "is_deleted": F.col("op") == DELETE}
-    return deciding_versions(profile_updates.withColumns(added))
+    return profile_updates.withColumns(added).drop("op", "received_at")
 
 
 def deciding_versions(versions: DataFrame) -> DataFrame:
@@ -41,23 +42,24 @@ def deciding_versions(versions: DataFrame) -> DataFrame:
     return per_user.select("user_id", "invited_by", "latest.*")
 
 
-def seed_lookup(user_profiles: DataFrame, lookup_uri: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def present_users(versions: DataFrame) -> DataFrame:
+    """The lookup that deciding versions amount to."""
+    return versions.where(~F.col("is_deleted")).select("user_id", "country", "country_id", "invited_by", "changed_at")
+
+
+def seed_lookup(user_profiles: DataFrame, lookup_uri: str) -> None:
     """Store the lookup as it stood before the change feed began. A second call changes nothing."""
-    table = profile_table(user_profiles.sparkSession, lookup_uri, buckets)
-    table.merge(SEED_LOAD, starting_versions(user_profiles), deciding_versions)
+    profile_table(user_profiles.sparkSession, lookup_uri).merge(SEED_LOAD, starting_versions(user_profiles))
 
 
-def apply_profile_changes(
-    profile_updates: DataFrame, load_id: str, lookup_uri: str, buckets: int = DEFAULT_BUCKETS
-) -> None:
+def apply_profile_changes(profile_updates: DataFrame, load_id: str, lookup_uri: str) -> None:
     """Merge one load of inserts, updates and deletes into the stored lookup. The order of arrival does not matter."""
-    table = profile_table(profile_updates.sparkSession, lookup_uri, buckets)
-    table.merge(load_id, changed_versions(profile_updates), deciding_versions)
+    profile_table(profile_updates.sparkSession, lookup_uri).merge(load_id, changed_versions(profile_updates))
 
 
 def current_profiles(spark: SparkSession, lookup_uri: str) -> DataFrame:
     """The users who are present in the stored lookup, from before or after a load but never in between."""
-    return profile_table(spark, lookup_uri).read().where(~F.col("is_deleted")).drop("update_id", "is_deleted")
+    return present_users(profile_table(spark, lookup_uri).read())
 
 
 def upsert_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +69,17 @@ def upsert_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     for load_id, changes in monthly_loads("received_at", load(spark, data_dir, "profile_updates")):
         apply_profile_changes(changes, load_id, lookup_uri)
     return current_profiles(spark, lookup_uri)
+
+
+def preview_profile_changes(user_profiles: DataFrame, profile_updates: DataFrame) -> DataFrame:
+    """The users that a change feed would add to the lookup, remove from it or alter. Nothing is stored.
+
+    Changes that restate what the lookup already says, or that cancel out, are not listed.
+    """
+    versions = starting_versions(user_profiles).unionByName(changed_versions(profile_updates))
+    return compare_versions(user_profiles, present_users(deciding_versions(versions)), "user_id")
+
+
+def lookup_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net effect of the whole change feed on the lookup, user by user."""
+    return preview_profile_changes(*load_all(spark, data_dir, "user_profiles", "profile_updates"))

@@ -40,3 +40,14 @@ SELECT event_id, user_id, event_type, country,
 FROM (SELECT * FROM user_events ANTI JOIN user_profiles USING (user_id) WHERE user_id IS NOT NULL)
 LEFT JOIN arrivals USING (user_id)
 """
+
+LOOKUP_CHANGE_PREVIEW = f"""
+SELECT coalesce(a.user_id, b.user_id) AS user_id,
+       CASE WHEN a.user_id IS NULL THEN 'added' WHEN b.user_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN change = 'changed' THEN concat_ws(',',
+           CASE WHEN a.country IS DISTINCT FROM b.country THEN 'country' END,
+           CASE WHEN a.country_id IS DISTINCT FROM b.country_id THEN 'country_id' END
+       ) END AS changed_columns
+FROM user_profiles a FULL JOIN ({UPSERT_USER_PROFILES}) b ON a.user_id = b.user_id
+WHERE changed_columns IS DISTINCT FROM ''
+"""

@@ -14,8 +14,9 @@ from millrace.operators.aggregates import count_by
 from millrace.operators.cleaning import split_quarantine
 from millrace.plans.lineage import materialise
 from millrace.sources.tables import load
-from millrace.storage.parquet import append_once, write_each
-from millrace.storage.rewrite import finish_rewrite, rewrite_folder
+from millrace.storage.deliveries import append_once
+from millrace.storage.parquet import write_each
+from millrace.storage.rewrite import recover, rewrite_folder
 from millrace.storage.scratch import scratch_folders
 
 REPLAY_FIELDS = [
@@ -29,7 +30,8 @@ def replay_quarantine(spark: SparkSession, valid_uri: str, quarantine_uri: str)
     Gives one row per recovered event, with its ``source_rows`` and whether it ``is_new``. Events are added before
     their rows leave the quarantine, and only if the table lacks them, so a replay can be stopped and repeated.
     """
-    finish_rewrite(spark, quarantine_uri)
+    recover(spark, valid_uri)
+    recover(spark, quarantine_uri)
     quarantine = spark.read.parquet(quarantine_uri)
     recovered, unrecovered = split_quarantine(flag_events(quarantine, quarantine.columns, REPLAY_FIELDS))
 

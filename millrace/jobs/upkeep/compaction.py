@@ -12,7 +12,7 @@ from millrace.plans.lineage import materialise
 from millrace.sources.tables import SCHEMAS, load
 from millrace.storage import files
 from millrace.storage.parquet import partition_columns, read_partitioned
-from millrace.storage.rewrite import finish_rewrite, rewrite_folder
+from millrace.storage.rewrite import recover, rewrite_folder
 from millrace.storage.scratch import scratch_folder
 
 _GROUP = "_file_group"
@@ -43,7 +43,7 @@ def compact_folders(
     Folders that are compact already are left alone. The new files replace the old only after their rows have been
     counted, and a rerun completes a compaction that was stopped. Gives each folder's files before and after.
     """
-    finish_rewrite(spark, table_uri)
+    recover(spark, table_uri)
     if files.children(spark, table_uri) and partition_columns(spark, table_uri) != list(folders):
         raise ValueError(f"{table_uri} is partitioned by {partition_columns(spark, table_uri)}, not by {list(folders)}")
     stored = read_partitioned(spark, table_uri, schema)

@@ -15,7 +15,7 @@ from millrace.plans.lineage import Workspace
 from millrace.session import run_together
 from millrace.sources.tables import inline_table, load, table_uri
 from millrace.storage.parquet import partition_columns, read_partitioned, write_each
-from millrace.storage.rewrite import finish_rewrite, rewrite_folder
+from millrace.storage.rewrite import recover, rewrite_folder
 from millrace.storage.scratch import scratch_folder
 
 USER_TABLES = ("user_events", "user_transactions", "user_profiles")
@@ -43,7 +43,7 @@ def erase_users(users: DataFrame, uri: str) -> Erasure:
     completes an erasure that was stopped.
     """
     spark = users.sparkSession
-    finish_rewrite(spark, uri)
+    recover(spark, uri)
     stored = read_partitioned(spark, uri)
     per_user = count_by(stored, ["user_id"]).join(users.withColumn("erase", F.lit(True)), "user_id", "left")
     before, doomed, users_erased = per_user.agg(

@@ -51,8 +51,8 @@ def read_table(spark: SparkSession, uri: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, uri: str, name: str) -> DataFrame:
-    """Read the Parquet files that arrive in a folder as a stream, under the declared schema of the table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(uri)
+    """The Parquet files that arrive in a folder or its subfolders as a stream of the declared table ``name``."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(uri, recursiveFileLookup=True)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

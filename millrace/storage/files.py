@@ -10,9 +10,13 @@ from pyspark.sql import SparkSession
 _own_folders: set[str] = set()
 
 
+def _path_class(spark: SparkSession) -> Any:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _locate(spark: SparkSession, uri: str) -> tuple[Any, Any]:
     """The file system and path of a URI, configured as Spark's own readers and writers are."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    path = _path_class(spark)(uri)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
@@ -21,12 +25,23 @@ def join(uri: str, *names: str) -> str:
     return "/".join([uri.rstrip("/"), *names])
 
 
+def name_of(uri: str) -> str:
+    """The last part of a URI."""
+    return uri.rstrip("/").rpartition("/")[2]
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     """Whether there is a file or folder at ``uri``."""
     system, path = _locate(spark, uri)
     return system.exists(path)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes of all files under a folder."""
+    system, path = _locate(spark, uri)
+    return system.getContentSummary(path).getLength()
+
+
 def _is_visible(name: str) -> bool:
     return not name.startswith(("_", "."))
 
@@ -83,7 +98,7 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
     leave a file in both places; that file has arrived and is skipped.
     """
     system, top = _locate(spark, source)
-    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    path_of = _path_class(spark)
     for folders, name, path in list(_walk(system, top)):
         moved = path_of(join(target, *folders, name))
         if not system.exists(moved):
@@ -94,7 +109,7 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
 def flatten(spark: SparkSession, source: str, target: str) -> None:
     """Move the data files under ``source`` directly into ``target``, numbered so that their names stay apart."""
     system, top = _locate(spark, source)
-    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    path_of = _path_class(spark)
     system.mkdirs(path_of(target))
     for number, (_, name, path) in enumerate(list(_walk(system, top))):
         _rename(system, path, path_of(join(target, f"{number:06d}-{name}")))

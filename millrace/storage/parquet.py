@@ -27,6 +27,11 @@ def read_partitioned(spark: SparkSession, uri: str, schema: str | None = None) -
         return spark.read.option("mergeSchema", "true").parquet(uri)
 
 
+def read_folders(spark: SparkSession, uris: Sequence[str], schema: str) -> DataFrame:
+    """The rows of any number of Parquet folders, none included."""
+    return spark.read.schema(schema).parquet(*uris) if uris else empty_table(spark, schema)
+
+
 def partition_columns(spark: SparkSession, uri: str) -> list[str]:
     """The columns by which a stored table is divided into ``column=value`` folders, outermost first."""
     folder = next((name for name in files.children(spark, uri) if "=" in name), None)
@@ -77,24 +82,3 @@ def read_loads(spark: SparkSession, uri: str, schema: str) -> DataFrame:
     if not files.exists(spark, uri):
         return empty_table(spark, schema)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(uri)
-
-
-def append_once(rows: DataFrame, uri: str, delivery_id: str, partition_by: Sequence[str] = ()) -> None:
-    """Add a delivery's files to a folder, leaving the files already there alone. A known delivery is not added again.
-
-    The files are written out of sight, recorded, and then moved in. After a stop, a retry moves the rest. A plain
-    append cannot do that: it does not know how far the stopped job got.
-    """
-    spark = rows.sparkSession
-    journal = files.join(uri, "_deliveries")
-    staged, done = [files.join(journal, f"{quote(delivery_id, safe='')}.{step}") for step in ("staged", "done")]
-    if files.exists(spark, done):
-        return
-    if not files.exists(spark, staged):
-        folder = files.new_own_folder(spark, journal, "files")
-        rows.write.mode("overwrite").parquet(folder, partitionBy=list(partition_by) or None)
-        files.write_marker(spark, staged, {"folder": folder.rpartition("/")[2]})
-    folder = files.join(journal, files.read_marker(spark, staged)["folder"])
-    files.move_files(spark, folder, uri)
-    files.write_marker(spark, done)
-    files.remove_own_folder(spark, folder)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.storage import files
+from millrace.storage.deliveries import finish_deliveries, read_journal, record_in_journal
 from millrace.storage.parquet import write_parquet
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ def rewrite_folder(
 ) -> None:
     """Replace the folder at ``uri`` with ``rows``, provided that they number ``expected_rows``.
 
-    With ``keep_other_partitions``, only the partitions that ``rows`` fall into are replaced. Call `finish_rewrite`
+    With ``keep_other_partitions``, only the partitions that ``rows`` fall into are replaced. Call `recover`
     before reading the folder to compute ``rows``.
     """
     spark, staging = rows.sparkSession, _staging_uri(uri)
@@ -51,23 +52,31 @@ def rewrite_folder(
         raise RowCountMismatch(f"{uri}: staged {staged_rows} rows, expected {expected_rows}")
 
     mode = "dynamic" if keep_other_partitions else "static"
-    options = {"partitionOverwriteMode": mode, "maxRecordsPerFile": max_file_rows}
-    marker = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "options": options}
+    marker = {
+        "schema": rows.schema.jsonValue(),
+        "partition_by": list(partition_by),
+        "options": {"partitionOverwriteMode": mode, "maxRecordsPerFile": max_file_rows},
+        "deliveries": read_journal(spark, uri),
+    }
     files.write_marker(spark, files.join(staging, _STAGED), marker)
-    finish_rewrite(spark, uri)
+    _publish(spark, uri, marker)
 
 
-def finish_rewrite(spark: SparkSession, uri: str) -> None:
-    """Complete a rewrite that has been staged, if there is one. The marker says how, so any job can do it."""
+def recover(spark: SparkSession, uri: str) -> None:
+    """Complete any rewrite of a folder, or delivery to it, that was stopped. Markers say how, so any job can do it."""
+    if marker := files.read_marker(spark, files.join(_staging_uri(uri), _STAGED)):
+        _publish(spark, uri, marker)
+    finish_deliveries(spark, uri)
+
+
+def _publish(spark: SparkSession, uri: str, marker: dict) -> None:
     staging = _staging_uri(uri)
-    marker = files.read_marker(spark, files.join(staging, _STAGED))
-    if marker is None:
-        return
     staged = spark.read.schema(StructType.fromJson(marker["schema"])).parquet(staging)
     if marker["options"]["maxRecordsPerFile"]:
         # A full file that was split between tasks would come out as two part-filled ones.
         staged = staged.withColumn("_file", staged["_metadata.file_path"]).repartition("_file").drop("_file")
     write_parquet(staged, uri, marker["partition_by"], marker["options"])
+    record_in_journal(spark, uri, set(marker["deliveries"]) - set(read_journal(spark, uri)))
     files.rename(spark, files.join(staging, _STAGED), files.join(staging, _PUBLISHED))
     if not files.remove_own_folder(spark, staging):
         log.warning("%s was left by an earlier run and is no longer needed", staging)

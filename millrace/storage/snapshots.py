@@ -3,84 +3,45 @@
 A load writes new folders and then one commit file, which names the load and the folders that now make up the table.
 Until that file exists, readers and a restarted writer see the table as it was. A table has one writer at a time.
 
-    <table>/data/<version>-<id>/part=<value>/*.parquet
+    <table>/data/<version>-<id>/
     <table>/commits/<version>
     <table>/loads/<id of each load before the latest>
 """
 
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import count
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millrace.functions.clock import period_start
-from millrace.plans.reuse import shared
-from millrace.sources.tables import empty_table
+from millrace.session import run_together
 from millrace.storage import files
-from millrace.storage.parquet import append_load, load_folder
+from millrace.storage.parquet import append_load, load_folder, read_folders
 
-DEFAULT_BUCKETS = 8
-DEFAULT_DAYS_PER_FOLDER = 7
 # A reader that started on one version can finish while this many later ones are committed.
 KEPT_VERSIONS = 10
 
-_PART = "part"
-
-
-@dataclass(frozen=True)
-class ByHash:
-    """One folder per hash bucket of a key. More buckets let a small load leave more of the table untouched."""
-
-    key: str
-    buckets: int = DEFAULT_BUCKETS
-
-    def value(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets))
-
-
-@dataclass(frozen=True)
-class ByPeriod:
-    """One folder per run of days, so that a load leaves the periods it has no rows for untouched."""
-
-    time: str
-    days: int = DEFAULT_DAYS_PER_FOLDER
-
-    def value(self) -> Column:
-        return period_start(self.time, self.days)
-
-
-@dataclass(frozen=True)
-class Whole:
-    """A single folder, for working sets that every load replaces."""
-
-    def value(self) -> Column:
-        return F.lit("all")
-
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. ``folders`` tells, per part, which data folder holds it."""
+    """One version of a table: the load that made it, the data folders that hold it, and the writer's notes."""
 
     version: int = 0
     load_id: str | None = None
-    layout: str | None = None
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
 
 class SnapshotTable:
     """A table of which readers always see one whole version, and which remembers the loads it has taken in."""
 
-    def __init__(self, spark: SparkSession, uri: str, schema: str, layout: ByHash | ByPeriod | Whole = Whole()):
+    def __init__(self, spark: SparkSession, uri: str, schema: str):
         self.spark = spark
         self.uri = uri
         self.schema = schema
-        self.layout = layout
         self._data = files.join(uri, "data")
 
     def latest(self) -> Commit:
@@ -92,43 +53,29 @@ class SnapshotTable:
         beyond = next(2**power for power in count() if is_ahead(2**power))
         return self._commit_at(bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_ahead) - 1)
 
+    def base_for(self, load_id: str) -> Commit | None:
+        """The commit that a load has to build on, or None if the table has already taken it in."""
+        latest = self.latest()
+        return None if latest.load_id == load_id or files.exists(self.spark, self._load_uri(load_id)) else latest
+
     def has_load(self, load_id: str) -> bool:
-        return self.latest().load_id == load_id or files.exists(self.spark, self._load_uri(load_id))
+        """Whether the table has taken in this load."""
+        return self.base_for(load_id) is None
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows as of a commit, by default the latest."""
         return self._read((commit or self.latest()).folders)
 
-    def replace(self, load_id: str, rows: DataFrame, notes: dict | None = None) -> None:
-        """Make ``rows`` the whole table, unless this load is already in. ``notes`` are kept in the same commit."""
-        if not self.has_load(load_id):
-            self._commit(self.latest(), load_id, rows, {}, notes or {})
-
-    def merge(self, load_id: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge ``changes`` into the table, unless this load is already in.
-
-        ``changes`` has the table's columns and one row per key. ``combine`` receives them together with the stored
-        rows of the parts they fall into, and reduces both to one row per key. Other parts are not read.
-        """
-        if self.has_load(load_id):
-            return
-        base = self.latest()
-        if not base.folders:
-            self._commit(base, load_id, changes, {}, {})
-            return
-        if base.layout != repr(self.layout):
-            raise ValueError(f"{self.uri} is laid out {base.layout}, not {self.layout}")
-        with shared(self._conform(changes)) as changes:
-            parts = {f"{_PART}={row[0]}" for row in changes.select(self._part()).distinct().collect()}
-            touched = {part: folder for part, folder in base.folders.items() if part in parts}
-            untouched = {part: folder for part, folder in base.folders.items() if part not in parts}
-            self._commit(base, load_id, combine(self._read(touched).unionByName(changes)), untouched, {})
+    def replace(self, load_id: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, unless this load is already in."""
+        if base := self.base_for(load_id):
+            self._commit(base, load_id, self._write(base, rows))
 
     def unused_folders(self) -> list[str]:
         """Data folders that no recent version needs. A writer removes those it made; the rest are the owner's."""
         latest = self.latest().version
         recent = [self._commit_at(version) for version in range(max(latest - KEPT_VERSIONS, 0), latest + 1)]
-        needed = {folder for commit in recent for folder in commit.folders.values()}
+        needed = {folder.partition("/")[0] for commit in recent for folder in commit.folders}
         finished = [name for name in files.children(self.spark, self._data) if int(name.partition("-")[0]) <= latest]
         return [files.join(self._data, name) for name in finished if name not in needed]
 
@@ -141,61 +88,59 @@ class SnapshotTable:
     def _commit_at(self, version: int) -> Commit:
         return Commit(**files.read_marker(self.spark, self._commit_uri(version))) if version else Commit()
 
-    def _read(self, folders: dict[str, str]) -> DataFrame:
-        paths = [files.join(self._data, folder, part) for part, folder in folders.items()]
-        return _read_folders(self.spark, paths, self.schema)
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return read_folders(self.spark, [files.join(self._data, folder) for folder in folders], self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)])
+        declared = StructType.fromDDL(self.schema)
+        return rows.select(*declared.names).to(declared)
 
-    def _part(self) -> Column:
-        return F.coalesce(self.layout.value().cast("string"), F.lit("none"))
+    def _new_folder(self, base: Commit) -> str:
+        return files.new_own_folder(self.spark, self._data, _numbered(base.version + 1))
 
-    def _commit(self, base: Commit, load_id: str, rows: DataFrame, untouched: dict[str, str], notes: dict) -> None:
-        version = base.version + 1
-        target = files.new_own_folder(self.spark, self._data, _numbered(version))
-        placed = self._conform(rows).withColumn(_PART, self._part())
-        if not isinstance(self.layout, Whole):
-            placed = placed.hint("rebalance", _PART)
-        placed.write.mode("append").partitionBy(_PART).parquet(target)
+    def _write(self, base: Commit, rows: DataFrame) -> list[str]:
+        """Store rows for the version after ``base``, as yet unseen by readers, and give the folders that hold them."""
+        folder = self._new_folder(base)
+        self._conform(rows).write.parquet(folder, "append")
+        return [files.name_of(folder)]
 
+    def _commit(self, base: Commit, load_id: str, folders: list[str], notes: dict | None = None) -> None:
         if base.version and not files.exists(self.spark, self._load_uri(base.load_id)):
             files.write_marker(self.spark, self._load_uri(base.load_id))
-        written = dict.fromkeys(files.children(self.spark, target), target.rpartition("/")[2])
-        commit = Commit(version, load_id, repr(self.layout), untouched | written, notes)
-        files.write_marker(self.spark, self._commit_uri(version), asdict(commit))
-        if version % KEPT_VERSIONS == 0:
+        commit = Commit(base.version + 1, load_id, folders, notes or {})
+        files.write_marker(self.spark, self._commit_uri(commit.version), asdict(commit))
+        if commit.version % KEPT_VERSIONS == 0:
             for folder in self.unused_folders():
                 files.remove_own_folder(self.spark, folder)
 
 
-class SettlingTable:
-    """A table whose rows stay open to change for a while and then settle for good.
+class SettlingTable(SnapshotTable):
+    """A table of open rows, each of which may change for a while and then settles for good.
 
     Each load replaces the open rows and appends those that have settled, so its cost does not grow with history.
     """
 
     def __init__(self, spark: SparkSession, uri: str, open_schema: str, settled_schema: str):
-        self.open = SnapshotTable(spark, files.join(uri, "open"), open_schema)
+        super().__init__(spark, uri, open_schema)
         self._settled_uri = files.join(uri, "settled")
         self._settled_schema = settled_schema
 
-    def read(self) -> tuple[DataFrame, DataFrame]:
+    def open_and_settled(self) -> tuple[DataFrame, DataFrame]:
         """The open rows and the settled rows, both as of the same finished load."""
-        commit = self.open.latest()
+        commit = self.latest()
         paths = [load_folder(self._settled_uri, _numbered(version)) for version in range(1, commit.version + 1)]
-        return self.open.read(commit), _read_folders(self.open.spark, paths, self._settled_schema)
+        return self.read(commit), read_folders(self.spark, paths, self._settled_schema)
 
     def advance(self, load_id: str, still_open: DataFrame, settled: DataFrame, notes: dict | None = None) -> None:
-        """Take in one load, unless it is already in. The commit of the open rows makes both parts visible."""
-        if not self.open.has_load(load_id):
-            append_load(settled, self._settled_uri, _numbered(self.open.latest().version + 1))
-            self.open.replace(load_id, still_open, notes)
+        """Take in one load, unless it is already in. One commit makes both parts, and the ``notes``, visible."""
+        if base := self.base_for(load_id):
+            folders, _ = run_together(
+                self.spark,
+                lambda: self._write(base, still_open),
+                lambda: append_load(settled, self._settled_uri, _numbered(base.version + 1)),
+            )
+            self._commit(base, load_id, folders, notes)
 
 
 def _numbered(version: int) -> str:
     return f"{version:010d}"
-
-
-def _read_folders(spark: SparkSession, paths: Collection[str], schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)

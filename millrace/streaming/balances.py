@@ -4,27 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.sliced_window import Highest, SlicedWindow, Total
+from millrace.plans.reuse import shared
 from millrace.storage import files
+from millrace.storage.merging import KeyedTable
 from millrace.storage.parquet import append_load, read_loads
 from millrace.storage.scratch import scratch_folder
-from millrace.storage.snapshots import DEFAULT_BUCKETS, ByHash, SnapshotTable
 from millrace.streaming.runner import StreamJob, batch_writer, replay
 
 _TOTALS_SCHEMA = "user_id bigint, booking_no bigint, balance bigint, peak_balance bigint"
 
 
-def balances_stream(user_transactions: DataFrame, output_uri: str, buckets: int = DEFAULT_BUCKETS) -> StreamJob:
+def balances_stream(user_transactions: DataFrame, output_uri: str) -> StreamJob:
     """Append every booking of a user to ``bookings`` with its number, the balance after it and the peak so far.
 
     Bookings go by ``received_at``, then ``txn_id``. Each user's latest figures are kept in ``totals`` for good.
     """
 
     def take_in(batch: DataFrame, load_id: str) -> None:
-        layout = ByHash("user_id", buckets)
-        totals = SnapshotTable(batch.sparkSession, files.join(output_uri, "totals"), _TOTALS_SCHEMA, layout)
-        if not totals.has_load(load_id):
-            booked = append_load(_continue_from(totals.read(), batch), files.join(output_uri, "bookings"), load_id)
-            totals.merge(load_id, _latest_figures(booked), _latest_figures)
+        totals = KeyedTable(batch.sparkSession, files.join(output_uri, "totals"), _TOTALS_SCHEMA, _latest_figures)
+        if base := totals.base_for(load_id):
+            with shared(totals.read(base, only=batch.select("user_id"))) as earlier:
+                booked = append_load(_continue_from(earlier, batch), files.join(output_uri, "bookings"), load_id)
+            totals.merge(load_id, booked)
 
     bookings = user_transactions.where(F.isnotnull("user_id")).select("txn_id", "user_id", "amount", "received_at")
     return StreamJob(user_transactions.sparkSession, [batch_writer(bookings, output_uri, take_in)])
@@ -32,14 +33,12 @@ def balances_stream(user_transactions: DataFrame, output_uri: str, buckets: int
 
 def _continue_from(totals: DataFrame, bookings: DataFrame) -> DataFrame:
     """Run through the bookings, with each user's earlier ones summed up in an opening row that sorts first."""
-    openings = totals.join(bookings.select("user_id").distinct(), "user_id", "left_semi").withColumnsRenamed(
-        {"booking_no": "bookings", "balance": "amount", "peak_balance": "opening_peak"}
-    )
+    openings = totals.withColumnsRenamed({"booking_no": "bookings", "balance": "amount", "peak_balance": "old_peak"})
     entries = bookings.withColumn("bookings", F.lit(1)).unionByName(openings, allowMissingColumns=True)
     figures = SlicedWindow(bookings, ["user_id"], ["received_at", "txn_id"]).accumulate(
         entries,
         {"booking_no": Total("bookings"), "balance": Total(F.coalesce("amount", F.lit(0)))},
-        {"peak_balance": Highest(F.coalesce("opening_peak", "balance"))},
+        {"peak_balance": Highest(F.coalesce("old_peak", "balance"))},
     )
     return figures.where(F.isnotnull("txn_id")).select("txn_id", *totals.columns)
 

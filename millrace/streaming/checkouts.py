@@ -40,14 +40,15 @@ def checkouts_stream(
 
     def take_in(batch: DataFrame, load_id: str) -> None:
         table = _table(batch.sparkSession, output_uri)
-        if table.open.has_load(load_id):
+        base = table.base_for(load_id)
+        if base is None:
             return
         with shared(batch):
-            clocks = table.open.latest().notes | _clocks(batch)
+            clocks = base.notes | _clocks(batch)
             settled = F.lit(False)
             if clocks.keys() == {_CHECKOUT, _PAYMENT}:
                 settled = F.col("event_ts") + pay_within < from_epoch_micros(F.lit(min(clocks.values()))) - MAX_LATE
-            with shared(_match(table.open.read().unionByName(batch.drop("received_at")), pay_within)) as rows:
+            with shared(_match(table.read(base).unionByName(batch.drop("received_at")), pay_within)) as rows:
                 table.advance(load_id, rows.where(~settled), _checkouts_of(rows.where(settled)), clocks)
 
     timely = both.where(is_timely() & F.isnotnull("user_id"))
@@ -69,15 +70,15 @@ def _checkouts_of(rows: DataFrame) -> DataFrame:
 
 
 def _match(rows: DataFrame, pay_within: timedelta) -> DataFrame:
-    checkouts = _checkouts_of(rows).select(*_CHECKOUT_COLUMNS).distinct()
+    checkouts = _checkouts_of(rows).select(*_CHECKOUT_COLUMNS)
     payments = rows.where(F.col("side") == _PAYMENT).select(*_PAYMENT_COLUMNS)
     matched = as_of_join(checkouts, payments, "user_id", "event_ts", "event_ts", ["txn_id"], pay_within, forward=True)
-    return _both_sides(matched.select(*_CHECKOUT_COLUMNS, f"{MATCH}.txn_id", f"{MATCH}.amount"), payments)
+    return _both_sides(matched.select(*_CHECKOUT_COLUMNS, f"{MATCH}.txn_id", f"{MATCH}.amount").distinct(), payments)
 
 
 def checkouts_so_far(spark: SparkSession, output_uri: str) -> DataFrame:
     """Every checkout so far with its payment. ``txn_id`` and ``amount`` are null while it is unpaid."""
-    still_open, settled = _table(spark, output_uri).read()
+    still_open, settled = _table(spark, output_uri).open_and_settled()
     return settled.unionByName(_checkouts_of(still_open))
 
 

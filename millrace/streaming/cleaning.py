@@ -9,9 +9,11 @@ from millrace.operators.cleaning import IS_VALID, Split, split_quarantine
 from millrace.plans.reuse import shared
 from millrace.session import run_together
 from millrace.storage import files
-from millrace.storage.parquet import append_load, append_once, read_loads
+from millrace.storage.deliveries import append_once
+from millrace.storage.merging import DEFAULT_DAYS_PER_FOLDER
+from millrace.storage.parquet import append_load, read_folders, read_loads
+from millrace.storage.rewrite import recover
 from millrace.storage.scratch import scratch_folder
-from millrace.storage.snapshots import DEFAULT_DAYS_PER_FOLDER
 from millrace.streaming.runner import StreamJob, batch_writer, replay
 
 _PERIOD = "period"
@@ -23,6 +25,8 @@ def clean_stream(raw_events: DataFrame, output_uri: str, days_per_folder: int =
     Copies of an event may land any time apart, so no watermark could ever let state go. The stored events are the
     memory instead: they lie in folders by event time, and a batch is checked against just the folders it touches.
     """
+    valid_uri = files.join(output_uri, "valid")
+    recover(raw_events.sparkSession, valid_uri)
 
     def take_in(batch: DataFrame, load_id: str) -> None:
         with shared(flag_events(batch)) as flagged:
@@ -30,7 +34,7 @@ def clean_stream(raw_events: DataFrame, output_uri: str, days_per_folder: int =
             run_together(
                 batch.sparkSession,
                 lambda: append_load(quarantine, files.join(output_uri, "quarantine"), load_id),
-                lambda: _append_unseen(valid, files.join(output_uri, "valid"), load_id, days_per_folder),
+                lambda: _append_unseen(valid, valid_uri, load_id, days_per_folder),
             )
 
     return StreamJob(raw_events.sparkSession, [batch_writer(raw_events, output_uri, take_in)])
@@ -42,8 +46,8 @@ def _append_unseen(valid: DataFrame, valid_uri: str, load_id: str, days_per_fold
     unseen = dated.distinct()
     if folders := files.children(spark, valid_uri):
         touched = {f"{_PERIOD}={row[0]}" for row in dated.select(F.col(_PERIOD).cast("string")).distinct().collect()}
-        if paths := [files.join(valid_uri, folder) for folder in folders if folder in touched]:
-            unseen = unseen.join(spark.read.schema(EVENT_SCHEMA).parquet(*paths), EVENT_COLUMNS, "left_anti")
+        paths = [files.join(valid_uri, folder) for folder in folders if folder in touched]
+        unseen = unseen.join(read_folders(spark, paths, EVENT_SCHEMA), EVENT_COLUMNS, "left_anti")
     append_once(unseen.hint("rebalance", _PERIOD), valid_uri, load_id, partition_by=[_PERIOD])
 
 

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import floor_time
 from millrace.operators.joins import join_rollup
 from millrace.sources.tables import load
+from millrace.storage.merging import PeriodTable
 from millrace.storage.scratch import scratch_folder
-from millrace.storage.snapshots import ByPeriod, SnapshotTable
 from millrace.streaming.runner import StreamJob, batch_writer, replay
 from millrace.streaming.timeliness import is_timely
 
 _GROUP = ["hour_start", "country_id", "event_type"]
 
 
-def hourly_table(spark: SparkSession, output_uri: str) -> SnapshotTable:
+def hourly_table(spark: SparkSession, output_uri: str) -> PeriodTable:
     """The stored counts, in folders by period, so that a batch rewrites only recent ones."""
     schema = "hour_start timestamp_ntz, country_id bigint, event_type string, cnt bigint"
-    return SnapshotTable(spark, output_uri, schema, ByPeriod("hour_start"))
+    return PeriodTable(spark, output_uri, schema, _add_up, "hour_start")
 
 
 def hourly_counts_stream(user_events: DataFrame, user_profiles: DataFrame, output_uri: str) -> StreamJob:
@@ -33,7 +33,7 @@ def hourly_counts_stream(user_events: DataFrame, user_profiles: DataFrame, outpu
 
     def take_in(batch: DataFrame, load_id: str) -> None:
         counts = join_rollup(batch, user_profiles.select("user_id", "country_id"), "user_id", _GROUP)
-        hourly_table(batch.sparkSession, output_uri).merge(load_id, counts, _add_up)
+        hourly_table(batch.sparkSession, output_uri).merge(load_id, counts)
 
     return StreamJob(user_events.sparkSession, [batch_writer(timely, output_uri, take_in)])
 

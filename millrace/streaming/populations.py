@@ -7,6 +7,7 @@ from millrace.jobs.incremental.profiles import (
     SEED_LOAD,
     changed_versions,
     deciding_versions,
+    present_users,
     profile_table,
     seed_lookup,
 )
@@ -14,7 +15,7 @@ from millrace.operators.aggregates import count_by
 from millrace.sources.tables import load
 from millrace.storage import files
 from millrace.storage.scratch import scratch_folder
-from millrace.storage.snapshots import DEFAULT_BUCKETS, SnapshotTable
+from millrace.storage.snapshots import SnapshotTable
 from millrace.streaming.runner import StreamJob, batch_writer, replay
 
 
@@ -23,35 +24,33 @@ def population_table(spark: SparkSession, output_uri: str) -> SnapshotTable:
     return SnapshotTable(spark, files.join(output_uri, "counts"), "country_id bigint, user_count bigint")
 
 
-def populations_stream(
-    profile_updates: DataFrame, user_profiles: DataFrame, output_uri: str, buckets: int = DEFAULT_BUCKETS
-) -> StreamJob:
+def populations_stream(profile_updates: DataFrame, user_profiles: DataFrame, output_uri: str) -> StreamJob:
     """Keep a stored count of users per country current through inserts, moves and deletes, in any order of arrival.
 
     The first call stores the starting lookup and its counts. A batch then takes its users out of their old countries
     and into their new ones; nobody else is counted again.
     """
     spark, lookup_uri = profile_updates.sparkSession, files.join(output_uri, "lookup")
-    seed_lookup(user_profiles, lookup_uri, buckets)
+    seed_lookup(user_profiles, lookup_uri)
     population_table(spark, output_uri).replace(SEED_LOAD, count_by(user_profiles, ["country_id"], "user_count"))
 
     def take_in(batch: DataFrame, load_id: str) -> None:
-        lookup = profile_table(batch.sparkSession, lookup_uri, buckets)
+        lookup = profile_table(batch.sparkSession, lookup_uri)
         counts = population_table(batch.sparkSession, output_uri)
         changes = changed_versions(batch)
-        before = lookup.read().join(changes, "user_id", "left_semi")
+        before = lookup.read(only=changes.select("user_id"))
         after = deciding_versions(before.unionByName(changes))
         moved = counts.read().unionByName(_present(before, -1)).unionByName(_present(after, 1))
         totals = moved.groupBy("country_id").agg(F.sum("user_count").alias("user_count"))
         # The counts go first, since they need the lookup as it was. After a stop in between they are skipped.
         counts.replace(load_id, totals.where(F.col("user_count") > 0))
-        lookup.merge(load_id, changes, deciding_versions)
+        lookup.merge(load_id, changes)
 
     return StreamJob(spark, [batch_writer(profile_updates, output_uri, take_in)])
 
 
 def _present(versions: DataFrame, weight: int) -> DataFrame:
-    return versions.where(~F.col("is_deleted")).select("country_id", F.lit(weight).alias("user_count"))
+    return present_users(versions).select("country_id", F.lit(weight).alias("user_count"))
 
 
 def stream_users_per_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,16 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.functions.clock import as_interval, epoch_micros, from_epoch_micros
+from millrace.functions.clock import as_interval, epoch_micros
+from millrace.functions.columns import whole_quotient
 from millrace.plans.lineage import Workspace
-from millrace.session import run_together, temporary_settings
+from millrace.session import temporary_settings
 from millrace.sources.tables import ARRIVAL_COLUMNS, load, read_stream
 from millrace.storage import files
 
@@ -25,6 +26,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _WATCH_SECONDS = 1
+_PIECE = "piece"
 
 
 @dataclass(frozen=True)
@@ -78,16 +80,18 @@ def replay(
     Each piece is delivered whole to an inbox, and the job then resumes from its saved progress and drains it, just as
     a scheduled stream does. A piece may consist of any number of files.
     """
-    tables = [(load(spark, data_dir, name), F.col(ARRIVAL_COLUMNS[name])) for name in names]
-    arrivals = reduce(DataFrame.union, [table.select(arrival.alias("at")) for table, arrival in tables])
-    first, last = arrivals.agg(epoch_micros(F.min("at")), epoch_micros(F.max("at"))).first()
-    cuts = [] if first is None else [first + (last + 1 - first) * piece // pieces for piece in range(pieces + 1)]
-    bounds = [from_epoch_micros(F.lit(cut)) for cut in cuts]
+    tables = [load(spark, data_dir, name).withColumn(_PIECE, epoch_micros(ARRIVAL_COLUMNS[name])) for name in names]
+    arrivals = reduce(DataFrame.union, [table.select(_PIECE) for table in tables])
+    first, last = arrivals.agg(F.min(_PIECE), F.max(_PIECE)).first()
+    piece = F.lit(0) if first is None else whole_quotient(F.col(_PIECE) - first, (last - first) // pieces + 1)
 
     with Workspace(spark) as workspace:
-        inboxes = [workspace.folder("inbox") for _ in names]
-        running = job(*[read_stream(spark, inbox, name) for inbox, name in zip(inboxes, names)])
-        for start, end in zip(bounds, bounds[1:]):
-            parts = [table.where((arrival >= start) & (arrival < end)) for table, arrival in tables]
-            run_together(spark, *[partial(part.write.parquet, inbox, "append") for part, inbox in zip(parts, inboxes)])
+        routes = [(workspace.folder("pieces"), workspace.folder("inbox")) for _ in names]
+        for table, (waiting, _) in zip(tables, routes):
+            table.withColumn(_PIECE, piece).write.parquet(waiting, "append", partitionBy=_PIECE)
+        running = job(*[read_stream(spark, inbox, name) for (_, inbox), name in zip(routes, names)])
+        for folder in [f"{_PIECE}={number}" for number in range(pieces)]:
+            for waiting, inbox in routes:
+                if files.exists(spark, files.join(waiting, folder)):
+                    files.rename(spark, files.join(waiting, folder), files.join(inbox, folder))
             running.run()

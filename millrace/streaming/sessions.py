@@ -29,7 +29,7 @@ def sessions_stream(user_events: DataFrame, output_uri: str, gap: timedelta = VI
         clock = batch.agg(epoch_micros(F.max("received_at"))).first()[0]
         if clock is None:
             return
-        earlier = table.open.read()
+        earlier = table.read()
         spans = as_spans(batch, "event_ts").withColumn("row_count", F.lit(1)).select(*earlier.columns)
         with shared(merge_spans(earlier.unionByName(spans), ["user_id"], gap, {"row_count": F.sum})) as sessions:
             settled = F.col(END) + gap < from_epoch_micros(F.lit(clock)) - MAX_LATE
@@ -41,7 +41,7 @@ def sessions_stream(user_events: DataFrame, output_uri: str, gap: timedelta = VI
 
 def sessions_so_far(spark: SparkSession, output_uri: str) -> DataFrame:
     """The current version of every session, open ones included."""
-    still_open, settled = SettlingTable(spark, output_uri, _SCHEMA, _SCHEMA).read()
+    still_open, settled = SettlingTable(spark, output_uri, _SCHEMA, _SCHEMA).open_and_settled()
     return settled.unionByName(still_open)
 
 

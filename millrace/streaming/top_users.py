@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import as_interval, from_epoch_micros
+from millrace.storage.merging import PeriodTable
 from millrace.storage.scratch import scratch_folder
-from millrace.storage.snapshots import ByPeriod, SnapshotTable
+from millrace.storage.snapshots import SnapshotTable
 from millrace.streaming.runner import StreamJob, batch_writer, replay
 from millrace.streaming.timeliness import EVENT_INSTANT, watermarked_timely_events
 
-
-def leader_table(spark: SparkSession, output_uri: str) -> SnapshotTable:
-    """The stored leaders of every window."""
-    schema = "window_start timestamp_ntz, top_place int, user_id bigint, cnt bigint"
-    return SnapshotTable(spark, output_uri, schema, ByPeriod("window_start"))
+_SCHEMA = "window_start timestamp_ntz, top_place int, user_id bigint, cnt bigint"
 
 
 def top_users_stream(
@@ -42,19 +39,24 @@ def top_users_stream(
         return leaders(old_and_new.groupBy("window_start", "user_id").agg(F.max("cnt").alias("cnt")))
 
     def take_in(batch: DataFrame, load_id: str) -> None:
-        table = leader_table(batch.sparkSession, output_uri)
+        table = PeriodTable(batch.sparkSession, output_uri, _SCHEMA, combine, "window_start")
         if table.has_load(load_id):
             # The state store saves a batch only while its rows are read, so a retry must read them all the same.
             batch.write.format("noop").mode("overwrite").save()
             return
         window_start = from_epoch_micros(F.unix_micros("window.start")).alias("window_start")
-        table.merge(load_id, leaders(batch.select(window_start, "user_id", F.col("count").alias("cnt"))), combine)
+        table.merge(load_id, leaders(batch.select(window_start, "user_id", F.col("count").alias("cnt"))))
 
     return StreamJob(user_events.sparkSession, [batch_writer(counts, output_uri, take_in, "update")])
 
 
+def leaders_so_far(spark: SparkSession, output_uri: str) -> DataFrame:
+    """The current leaders of every window, unfinished ones included."""
+    return SnapshotTable(spark, output_uri, _SCHEMA).read()
+
+
 def stream_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest users of every 24-hour window, one window every 6 hours, after streaming the event log."""
     output_uri = scratch_folder(spark, "leaders")
     replay(spark, data_dir, ["user_events"], lambda user_events: top_users_stream(user_events, output_uri))
-    return leader_table(spark, output_uri).read()
+    return leaders_so_far(spark, output_uri)
