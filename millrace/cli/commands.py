@@ -8,8 +8,8 @@ from millrace.jobs.enrichment import history as country_history
 from millrace.jobs.estimates import amounts, distinct_users, previews, screens
 from millrace.jobs.incremental import clean_merge, counts_merge, daily_folders, orphans, profiles
 from millrace.jobs.landing import clean, gate, ingest, profile, replay, report_run
+from millrace.jobs.ledger import corrections, exports, history, users
 from millrace.jobs.ledger import countries as revenue
-from millrace.jobs.ledger import exports, history, users
 from millrace.jobs.models import churn, forecast, segments, unusual
 from millrace.jobs.models import countries as country_model
 from millrace.jobs.networks import devices, invites
@@ -52,6 +52,8 @@ JOBS = (
     revenue.payment_percentiles,
     users.rank_all_spenders,
     users.score_user_value,
+    corrections.find_double_charges,
+    corrections.match_refunds,
     exports.export_transactions,
     exports.derive_and_checkpoint,
     repeats.first_deliveries,
@@ -61,12 +63,15 @@ JOBS = (
     reconcile.missing_payments,
     layouts.rewrite_layouts,
     layouts.write_and_profile_files,
+    layouts.cluster_by_user,
     skew.profile_key_skew,
+    skew.profile_partitioning,
     compaction.compact_folders,
     erasure.erase_from_tables,
     clean_merge.merge_landing_load,
     counts_merge.merge_event_counts,
     daily_folders.take_in_delivery,
+    profiles.preview_profile_changes,
     profiles.seed_lookup,
     profiles.apply_profile_changes,
     profiles.current_profiles,

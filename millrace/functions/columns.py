@@ -1,7 +1,7 @@
 """Small helpers for building column expressions."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
 
@@ -21,6 +21,15 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type, {"mode": "FAILFAST"})
 
 
+def computed_once(columns: Mapping[str, Column]) -> Column:
+    """Named columns, for a ``select``, that are worth computing only once.
+
+    Spark pushes a filter through a projection, and so would compute a value for the filter and again for the result.
+    It cannot push one through a generator.
+    """
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition is, and everywhere if there are none."""
     return reduce(and_, conditions, F.lit(True))

@@ -7,7 +7,7 @@ from millrace.operators.aggregates import count_by, summarise_counts, with_group
 from millrace.operators.joins import enrich, join_null_safe, join_rollup
 from millrace.plans.lineage import materialise
 from millrace.plans.reuse import shared
-from millrace.sources.tables import load_all
+from millrace.sources.tables import inline_table, load_all
 
 COUNTRY_AND_TYPE = ["country_id", "event_type"]
 
@@ -53,21 +53,31 @@ def top_event_types_per_country(spark: SparkSession, data_dir: str) -> DataFrame
 def subtotal_by_area(user_events: DataFrame, user_profiles: DataFrame, countries: DataFrame) -> DataFrame:
     """Events and distinct users at four values of ``grain``: event type, country, sales area and total.
 
-    Events whose user, country or area is unknown stay in, under null. The total is there even without any event.
+    Events whose user, country or area is unknown stay in, under null. The total is there even without any event. A
+    user lives in one country, so distinct users add up from countries to areas and need to be found only once.
     """
     homes = enrich(user_profiles.select("user_id", "country_id"), countries, "country_id", "inner", small_lookup=True)
-    per_user = count_by(user_events, ["user_id", "event_type"]).join(homes, "user_id", "left")
-
-    finest_kept = [F.when(F.grouping(level) == 0, level) for level in reversed(_SUBTOTAL_LEVELS)]
-    subtotals = per_user.rollup(*_SUBTOTAL_LEVELS).agg(
-        F.coalesce(*finest_kept, F.lit("total")).alias("grain"),
-        F.sum("cnt").alias("cnt"),
-        F.count_distinct("user_id").alias("user_count"),
+    per_user = (
+        count_by(user_events, ["user_id", "event_type"])
+        .groupingSets([["user_id", "event_type"], ["user_id"]], "user_id", "event_type")
+        .agg(F.sum("cnt").alias("cnt"), (F.grouping("event_type") == 1).alias("all_types"))
+    )
+    per_country = (
+        per_user.join(homes, "user_id", "left")
+        .groupBy(*_SUBTOTAL_LEVELS, "all_types")
+        .agg(F.sum("cnt").alias("cnt"), F.count("user_id").alias("user_count"))
     )
-    empty_total = user_events.sparkSession.range(1).selectExpr("'total' AS grain", "0L AS cnt", "0L AS user_count")
+    no_events = inline_table(user_events.sparkSession, [(True, 0, 0)], "all_types boolean, cnt long, user_count long")
+
+    grains = F.when(F.col("all_types"), F.lit(["country", "area", "total"])).otherwise(F.lit(["event_type"]))
+    kept_levels = [
+        F.when(F.col("grain").isin(_SUBTOTAL_LEVELS[depth:]), F.col(level)).alias(level)
+        for depth, level in enumerate(_SUBTOTAL_LEVELS)
+    ]
     return (
-        subtotals.unionByName(empty_total, allowMissingColumns=True)
-        .groupBy("grain", *_SUBTOTAL_LEVELS)
+        per_country.unionByName(no_events, allowMissingColumns=True)
+        .withColumn("grain", F.explode(grains))
+        .groupBy("grain", *kept_levels)
         .agg(F.sum("cnt").alias("cnt"), F.sum("user_count").alias("user_count"))
     )
 

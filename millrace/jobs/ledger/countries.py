@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import day_of
-from millrace.functions.columns import all_present
-from millrace.functions.parsing import parse_time
+from millrace.jobs.ledger.history import timed_transactions
 from millrace.jobs.ledger.users import net_spend
 from millrace.operators.joins import enrich
 from millrace.operators.quantiles import exact_percentiles
@@ -28,9 +27,9 @@ def top_spenders_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_revenue(user_transactions: DataFrame, user_profiles: DataFrame) -> DataFrame:
     """Each country's daily revenue with month-to-date and overall running totals. Unknown countries are one group."""
-    dated = user_transactions.select("user_id", "amount", day_of(parse_time("ts")).alias("txn_day"))
+    dated = timed_transactions(user_transactions).where(F.isnotnull("amount")).withColumn("txn_day", day_of("ts"))
     daily = (
-        enrich(dated.where(all_present("amount", "txn_day")), user_profiles.select("user_id", "country_id"), "user_id")
+        enrich(dated, user_profiles.select("user_id", "country_id"), "user_id", like=user_transactions)
         .groupBy("country_id", "txn_day")
         .agg(F.count("*").alias("txn_count"), F.sum("amount").alias("day_amount"))
     )

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import all_present
+from millrace.functions.columns import computed_once
 from millrace.functions.parsing import parse_time
 from millrace.operators.as_of import MATCH, as_of_join
 from millrace.operators.joins import enrich
@@ -20,16 +20,24 @@ def with_parsed_time(user_transactions: DataFrame) -> DataFrame:
     return user_transactions.withColumn("ts", parse_time("ts"))
 
 
-def transaction_history(user_transactions: DataFrame) -> DataFrame:
+def timed_transactions(user_transactions: DataFrame) -> DataFrame:
+    """The transactions whose ``ts`` is readable, with the time in place of the text."""
+    others = [name for name in user_transactions.columns if name != "ts"]
+    return user_transactions.select(*others, computed_once({"ts": parse_time("ts")})).where(F.isnotnull("ts"))
+
+
+def transaction_history(user_transactions: DataFrame, ordered: bool = False) -> DataFrame:
     """Give every transaction its user's running total, its number in time order and its dense rank by amount.
 
-    Unreadable times come first, and ties go by ``txn_id``. Rows without a user count as one user.
+    Unreadable times come first, and ties go by ``txn_id``. Rows without a user count as one user. With ``ordered``,
+    the result is sorted by user and time.
     """
     ledger = with_parsed_time(user_transactions).select("txn_id", "user_id", "ts", "amount")
     ranked = dense_rank_by(ledger, ["user_id"], "amount", "txn_id", "dense_rank_by_amount")
     in_time = {"running_amount": Total("amount"), "row_number": RowNumber()}
     history = SlicedWindow(ledger, ["user_id"], ["ts", "txn_id"]).accumulate(ranked, in_time, contributing=ledger)
-    return history.select(*ledger.columns, *in_time, "dense_rank_by_amount")
+    history = history.select(*ledger.columns, *in_time, "dense_rank_by_amount")
+    return history.orderBy("user_id", "row_number") if ordered else history
 
 
 def user_transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +45,14 @@ def user_transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return transaction_history(load(spark, data_dir, "user_transactions"))
 
 
-def largest_transactions(user_transactions: DataFrame, ranks: int = 1) -> DataFrame:
-    """The transactions with one of their user's ``ranks`` largest distinct amounts, ties included."""
+def largest_transactions(user_transactions: DataFrame, ranks: int = 1, ordered: bool = False) -> DataFrame:
+    """The transactions with one of their user's ``ranks`` largest distinct amounts, ties included.
+
+    With ``ordered``, the result is sorted by user, largest amount first.
+    """
     ledger = user_transactions.select("txn_id", "user_id", "ts", "amount")
-    return with_parsed_time(top_ranked(ledger, ["user_id"], "amount", "txn_id", ranks, "rank").drop("rank"))
+    largest = with_parsed_time(top_ranked(ledger, ["user_id"], "amount", "txn_id", ranks, "rank").drop("rank"))
+    return largest.orderBy("user_id", F.desc("amount"), "txn_id") if ordered else largest
 
 
 def top_transactions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +66,7 @@ def trailing_spend(user_transactions: DataFrame, span: timedelta = timedelta(day
     A transaction enters its user's running totals at ``ts`` and leaves them ``span`` later, and reads them once all
     entries and exits of its moment are in. Unlike a sliding frame, this never buffers a hot user's week.
     """
-    ledger = with_parsed_time(user_transactions).where(all_present("user_id", "ts"))
+    ledger = timed_transactions(user_transactions).where(F.isnotnull("user_id"))
     ts, amount = F.col("ts"), F.coalesce("amount", F.lit(0))
 
     def step(at: Column, sign: int) -> Column:

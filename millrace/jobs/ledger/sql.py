@@ -83,3 +83,21 @@ SELECT txn_id AS id, {", ".join(f"(txn_id + {shift}) % 7 AS c{shift}" for shift
        count(*) OVER () AS total_rows
 FROM user_transactions
 """
+
+DOUBLE_CHARGE_REPORT = f"""
+SELECT txn_id, user_id, ts, amount, first(txn_id) OVER (charge ORDER BY received_at, txn_id) AS original_txn_id,
+       count(*) OVER charge AS times_charged
+FROM {TIMED_LEDGER} WHERE user_id IS NOT NULL AND ts IS NOT NULL AND amount > 0
+WINDOW charge AS (PARTITION BY user_id, ts, amount) QUALIFY txn_id <> original_txn_id
+"""
+
+REFUND_PAYMENT_MATCHES = f"""
+SELECT r.txn_id, r.user_id, r.ts, r.amount, p.txn_id AS payment_txn_id, p.ts AS payment_ts,
+       count(p.txn_id) OVER (PARTITION BY r.txn_id) >= refund_no AS is_covered
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, amount ORDER BY ts, txn_id) AS refund_no
+    FROM {TIMED_LEDGER} WHERE user_id IS NOT NULL AND ts IS NOT NULL AND amount < 0
+) r
+LEFT JOIN {TIMED_LEDGER} p ON p.user_id = r.user_id AND p.amount = -r.amount AND p.ts <= r.ts
+QUALIFY row_number() OVER (PARTITION BY r.txn_id ORDER BY p.ts DESC, p.txn_id DESC) = 1
+"""

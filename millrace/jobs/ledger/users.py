@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.clock import epoch_micros
 from millrace.functions.columns import all_present
-from millrace.jobs.ledger.history import with_parsed_time
+from millrace.jobs.ledger.history import timed_transactions
 from millrace.operators.quantiles import exact_percentiles
 from millrace.operators.sliced_window import RowNumber, SlicedWindow, Total
 from millrace.plans.lineage import materialise
@@ -44,7 +44,7 @@ def score_user_value(user_transactions: DataFrame) -> DataFrame:
     A score is ``1 + floor(5 * b / n)``, where ``b`` of the ``n`` users have a strictly smaller value. That equals 1
     plus the number of exact quintiles that the value exceeds, so twelve numbers take the place of three rankings.
     """
-    payments = with_parsed_time(user_transactions).where(all_present("user_id", "ts") & (F.col("amount") > 0))
+    payments = timed_transactions(user_transactions).where(F.isnotnull("user_id") & (F.col("amount") > 0))
     users = materialise(
         payments.groupBy("user_id").agg(
             F.max("ts").alias("last_paid"), F.count("*").alias("payments"), F.sum("amount").alias("paid_amount")

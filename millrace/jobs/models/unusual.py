@@ -16,7 +16,7 @@ _DAY_PARTS = 24 // _HOURS_PER_DAY_PART
 _POPULATION_WEIGHT = 5
 # In log units. Without a floor, one cent would look extreme for someone who always pays the same price.
 _MIN_VARIANCE = 0.05
-_SCORE_DIGITS = 4
+_SCORE_STEPS = 10_000
 
 
 def score_transactions(user_transactions: DataFrame, flag_from: float = 10.0) -> DataFrame:
@@ -40,10 +40,8 @@ def score_transactions(user_transactions: DataFrame, flag_from: float = 10.0) ->
         "time": _day_part_surprise(everyone),
         "pace": F.least(_deviation("pause", everyone), F.lit(0.0)) ** 2 / 2,
     }
-    parts = {
-        f"{name}_score": F.round(F.coalesce(value, F.lit(0.0)), _SCORE_DIGITS) for name, value in surprises.items()
-    }
-    scored = compared.withColumns(parts).withColumn("score", F.round(sum(map(F.col, parts)), _SCORE_DIGITS))
+    parts = {f"{name}_score": _shortened(F.coalesce(value, F.lit(0.0))) for name, value in surprises.items()}
+    scored = compared.withColumns(parts).withColumn("score", _shortened(sum(map(F.col, parts))))
     reasons = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in surprises]
     return scored.select(
         "txn_id",
@@ -57,6 +55,11 @@ def score_transactions(user_transactions: DataFrame, flag_from: float = 10.0) ->
     )
 
 
+def _shortened(score: Column) -> Column:
+    """Keep four decimals, as later ones depend on the order of addition. ``rint`` avoids a detour through text."""
+    return F.rint(score * _SCORE_STEPS) / _SCORE_STEPS
+
+
 def _measure(user_transactions: DataFrame) -> DataFrame:
     ledger = with_parsed_time(user_transactions).select("txn_id", "user_id", "ts", "amount")
     followed = SlicedWindow(ledger, ["user_id"], ["ts", "txn_id"]).accumulate(ledger, {"previous_ts": Previous("ts")})

@@ -1,52 +1,63 @@
 """Laying a table out in a bounded number of files, and seeing how evenly a key spreads it."""
 
-from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.aggregates import count_by, top_k
-from millrace.operators.layout import FILE, group_into_partitions, with_file
+from millrace.operators.layout import FILE, balance_into_partitions, one_row_per_file, with_file
+from millrace.plans.reuse import shared
 from millrace.sources.tables import load
-from millrace.storage.parquet import write_each, write_parquet
+from millrace.storage.parquet import write_each, write_parquet, write_sorted
 from millrace.storage.scratch import scratch_folder
 
 # A row limit set on the session would part a key's rows into several files.
 _ONE_FILE_PER_TASK = {"maxRecordsPerFile": 0}
 
 
+class Layouts(NamedTuple):
+    """One table as stored in two layouts."""
+
+    keyed: DataFrame
+    merged: DataFrame
+
+
 def rewrite_layouts(
     rows: DataFrame, key: str, keyed_uri: str, merged_uri: str, keyed_files: int = 4, merged_files: int = 2
-) -> DataFrame:
+) -> Layouts:
     """Store a table twice, in at most ``keyed_files`` and ``merged_files`` files, each key whole in one file.
 
-    Both folders are replaced. Gives the stored rows with their ``layout`` and ``file_path``.
+    Both folders are replaced. The rows are shuffled once, and the merged layout joins up the partitions of the keyed
+    one. One task writes each file, so choose the limits to suit the table. For a key that is too large for one file,
+    use `cluster_by_user` or `write_sorted`, which let it span several.
     """
-    keyed = group_into_partitions(rows, key, keyed_files)
-    merged = group_into_partitions(rows, key, keyed_files, merged_to=merged_files)
-    stored = write_each([(keyed, keyed_uri), (merged, merged_uri)], _ONE_FILE_PER_TASK)
-    return _labelled(dict(zip(["keyed", "merged"], stored)))
+    with shared(balance_into_partitions(rows, key, keyed_files)) as keyed:
+        outputs = [(keyed, keyed_uri), (keyed.coalesce(merged_files), merged_uri)]
+        return Layouts(*write_each(outputs, _ONE_FILE_PER_TASK))
 
 
-def _labelled(layouts: Mapping[str, DataFrame]) -> DataFrame:
-    parts = [with_file(rows).select(F.lit(name).alias("layout"), FILE, *rows.columns) for name, rows in layouts.items()]
-    return reduce(DataFrame.unionByName, parts)
+def describe_layouts(layouts: Layouts, key: str, row_id: str) -> DataFrame:
+    """Per stored ``layout`` and key: rows, the range of ``row_id``, the files with the key and the files in all."""
 
+    def describe(name: str, stored: DataFrame) -> DataFrame:
+        lowest, highest = f"min_{row_id}", f"max_{row_id}"
+        per_file = (
+            with_file(stored)
+            .groupBy(key, FILE)
+            .agg(F.count("*").alias("row_count"), F.min(row_id).alias(lowest), F.max(row_id).alias(highest))
+        )
+        per_key = per_file.groupBy(key).agg(
+            F.sum("row_count").alias("row_count"),
+            F.min(lowest).alias(lowest),
+            F.max(highest).alias(highest),
+            F.count("*").alias(f"files_with_{key}"),
+        )
+        layout_files = one_row_per_file(stored).agg(F.count("*")).scalar()
+        return per_key.select(F.lit(name).alias("layout"), "*", layout_files.alias("layout_files"))
 
-def describe_layouts(stored: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Per layout and key of `rewrite_layouts`: rows, the range of ``row_id``, files with the key and files in all."""
-    lowest, highest = f"min_{row_id}", f"max_{row_id}"
-    per_file = stored.groupBy("layout", key, FILE).agg(
-        F.count("*").alias("row_count"), F.min(row_id).alias(lowest), F.max(row_id).alias(highest)
-    )
-    per_key = per_file.groupBy("layout", key).agg(
-        F.sum("row_count").alias("row_count"),
-        F.min(lowest).alias(lowest),
-        F.max(highest).alias(highest),
-        F.count("*").alias(f"files_with_{key}"),
-    )
-    return per_key.join(stored.groupBy("layout").agg(F.count_distinct(FILE).alias("layout_files")), "layout")
+    return reduce(DataFrame.union, map(describe, layouts._fields, layouts))
 
 
 def write_and_profile_files(user_events: DataFrame, table_uri: str, max_files: int = 16) -> DataFrame:
@@ -54,7 +65,7 @@ def write_and_profile_files(user_events: DataFrame, table_uri: str, max_files: i
 
     No file can be smaller than its busiest user, so ``largest_user_rows`` tells how even this layout could ever be.
     """
-    laid_out = group_into_partitions(user_events, "user_id", max_files)
+    laid_out = user_events.repartition(max_files, "user_id")
     stored = write_parquet(laid_out, table_uri, options=_ONE_FILE_PER_TASK)
     per_file = (
         count_by(with_file(stored), [FILE, "file_bytes", "user_id"])
@@ -75,3 +86,21 @@ def write_and_profile_files(user_events: DataFrame, table_uri: str, max_files: i
 def written_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, users and bytes per file of the event log, written grouped by user."""
     return write_and_profile_files(load(spark, data_dir, "user_events"), scratch_folder(spark, "by-user"))
+
+
+def cluster_by_user(user_events: DataFrame, table_uri: str) -> DataFrame:
+    """Store events in even files that each hold a narrow range of users, and give each file's range and size.
+
+    A reader who asks for one user skips the other files by their Parquet statistics. A hot user spans as many files
+    as needed, so this layout stays even however skewed the users are.
+    """
+    # The input partition ends the order, so that even identical rows can be parted.
+    stored = write_sorted(user_events, table_uri, ["user_id", "received_at", F.spark_partition_id()])
+    return stored.groupBy(F.col("_metadata.file_name"), F.col("_metadata.file_size").alias("file_bytes")).agg(
+        F.count("*").alias("row_count"), F.min("user_id").alias("first_user_id"), F.max("user_id").alias("last_user_id")
+    )
+
+
+def clustered_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, bytes and the range of users in each file of the event log, written in ranges of users."""
+    return cluster_by_user(load(spark, data_dir, "user_events"), scratch_folder(spark, "clustered"))

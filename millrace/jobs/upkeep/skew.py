@@ -1,11 +1,14 @@
 """How skewed a key is, measured before grouping, joining or laying out files by it."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import sum_or_zero
+from millrace.operators.aggregates import count_by
+from millrace.operators.layout import balance_into_partitions, partition_profile
 from millrace.operators.quantiles import percentiles_of_histogram
 from millrace.plans.lineage import materialise
 from millrace.sources.tables import load
@@ -48,3 +51,26 @@ def profile_key_skew(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skew of the event log's user, event type and device."""
     return profile_key_skew(load(spark, data_dir, "user_events"), EVENT_KEYS)
+
+
+def profile_partitioning(rows: DataFrame, key: str, partitions: int = 16, merged_to: int = 4) -> DataFrame:
+    """The rows in each non-empty partition of a table: as read, and as they would lie if it were partitioned by a key.
+
+    The ``arrangement`` is ``as_read``, ``hashed`` into ``partitions``, that ``merged`` into ``merged_to`` without a
+    shuffle, or ``balanced`` by size. Only one count per key is moved, so trying a bad key is safe.
+    """
+    counts = materialise(count_by(rows, [key], "key_rows"))
+    hashed = counts.repartition(partitions, key)
+    profiles = {
+        "as_read": partition_profile(rows),
+        "hashed": partition_profile(hashed, "key_rows"),
+        "merged": partition_profile(hashed.coalesce(merged_to), "key_rows"),
+        "balanced": partition_profile(balance_into_partitions(counts, key, partitions, "key_rows"), "key_rows"),
+    }
+    labelled = [profile.select(F.lit(name).alias("arrangement"), "*") for name, profile in profiles.items()]
+    return reduce(DataFrame.union, labelled)
+
+
+def partition_spread_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the event log's rows lie in partitions now, and how they would if it were partitioned by user."""
+    return profile_partitioning(load(spark, data_dir, "user_events"), "user_id")

@@ -7,7 +7,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import all_present, nulls_last
+from millrace.functions.columns import all_present, computed_once, nulls_last
 
 IS_VALID = "is_valid"
 
@@ -48,8 +48,7 @@ class Split(NamedTuple):
 
 def normalise(raw: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """The input columns in ``keep``, followed by the typed fields."""
-    # A filter cannot be pushed through a generator. Through a projection it would be, parsing each value twice.
-    return raw.select(*keep, F.inline(F.array(F.struct(*[field.value().alias(field.name) for field in fields]))))
+    return raw.select(*keep, computed_once({field.name: field.value() for field in fields}))
 
 
 def flag_quality(typed: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -5,7 +5,7 @@ Every pass is written to shared storage. That keeps plans short, and a lost exec
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import enrich
@@ -22,15 +22,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = edges_kept.materialise(_without_repeats(edges))
         merges = []
         for seed in count():
-            merges.append(merges_kept.materialise(_merge_targets(edges, seed)))
-            edges = edges_kept.materialise(_without_repeats(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1])))
+            steps = edges_kept.materialise(_best_neighbours(edges, seed))
+            merges.append(merges_kept.materialise(_follow(steps, steps, "target")))
+            edges = edges_kept.materialise(_without_repeats(_follow(edges, merges[-1], "a", "b")))
             edges_kept.keep_latest(1)
             if edges.isEmpty():
                 break
         # From the last, smallest pass backwards, so that the large tables are joined only once.
         final = merges.pop()
         while merges:
-            final = merges_kept.materialise(_follow(merges.pop(), "target", final))
+            final = merges_kept.materialise(_follow(merges.pop(), final, "target"))
         return materialise(final.select("node", F.col("target").alias("component")))
 
 
@@ -39,23 +40,25 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
     return between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Per ``node``, the ``target`` reached by twice stepping to the best ranked of a node and its neighbours."""
+def _best_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Per ``node``, as ``target``, the best ranked of itself and its neighbours."""
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     better_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     choices = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("target"))
-    step = choices.groupBy("node").agg(F.min_by("target", rank("target")).alias("target"))
-    onward = step.select(F.col("node").alias("target"), F.col("target").alias("_onward"))
-    return step.join(onward, "target").select("node", F.col("_onward").alias("target"))
+    return choices.groupBy("node").agg(F.min_by("target", rank("target")).alias("target"))
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its merge target, if it has one."""
-    lookup = merges.select(F.col("node").alias(column), F.col("target").alias("_merged"))
-    return enrich(rows, lookup, column).withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
+def _follow(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
+    """Replace each node in ``columns`` by its merge target, if it has one."""
+    followed = rows
+    for column in columns:
+        lookup = merges.select(F.col("node").alias(column), F.col("target").alias("_merged"))
+        joined = enrich(followed, lookup, column, like=rows)
+        followed = joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
+    return followed
 
 
 def chain_roots(links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import all_of
-from millrace.operators.hot_keys import HotKeys, find_hot_keys
+from millrace.operators.hot_keys import find_hot_keys
 from millrace.plans.sizing import broadcasts_unasked, measures_small
 
 _SALT = "_salt"
@@ -31,19 +31,18 @@ def enrich(
     on: str | Sequence[str],
     how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
     small_lookup: bool = False,
-    hot_keys: HotKeys | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a lookup on columns of the same name. A null key matches nothing.
 
     A lookup that passes the size check is broadcast. Otherwise both sides are shuffled, with the facts of each hot
     key spread over several tasks and only that key's lookup rows copied to them. The rows are the same either way.
-    Pass ``hot_keys`` if they are already known from another join of the same facts.
+    Hot keys are sampled from the facts, or from ``like`` if that is a cheaper way to the same keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if (small := as_broadcast(lookup, small_lookup)) is not None:
         return facts.join(small, keys, how)
-    if hot_keys is None:
-        hot_keys = find_hot_keys(facts, keys)
+    hot_keys = find_hot_keys(facts if like is None else like, keys)
     if not hot_keys:
         return facts.join(lookup, keys, how)
 

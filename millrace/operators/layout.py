@@ -1,10 +1,12 @@
 """Controlling and inspecting how rows lie in partitions and files."""
 
 from collections.abc import Sequence
+from heapq import heapreplace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import constant
 from millrace.operators.aggregates import count_by
 from millrace.operators.joins import enrich
 from millrace.operators.windows import running_total
@@ -12,20 +14,31 @@ from millrace.plans.lineage import materialise
 
 FILE = "file_path"
 
+_SLOTS_PER_PARTITION = 256
+_MAX_SLOTS = 1 << 18
 
-def group_into_partitions(rows: DataFrame, key: str, partitions: int, merged_to: int | None = None) -> DataFrame:
-    """Hash the rows by ``key`` into partitions, and optionally merge those into fewer without another shuffle.
 
-    A write makes one file per non-empty partition. Each key lies whole in one, so no file is smaller than its largest
-    key; `partition_profile` shows beforehand how even the spread is.
+def balance_into_partitions(rows: DataFrame, key: str, partitions: int, weight: str | None = None) -> DataFrame:
+    """Put each key whole into one of ``partitions`` partitions, and make these as even as the keys allow.
+
+    ``repartition(partitions, key)`` leaves some partitions empty and doubles others when the keys are few or uneven.
+    Here the keys are hashed into a bounded number of slots, and each slot, largest first, goes to the emptiest
+    partition. A row counts as 1, or as the number in its ``weight`` column.
     """
-    keyed = rows.repartition(partitions, key)
-    return keyed if merged_to is None else keyed.coalesce(merged_to)
+    slots = max(partitions, min(partitions * _SLOTS_PER_PARTITION, _MAX_SLOTS))
+    slot = F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
+    sizes = rows.groupBy(slot.alias("slot")).agg(F.sum(weight or F.lit(1)).alias("size")).select("size", "slot")
+    placement, loads = [0] * slots, [(0, partition) for partition in range(partitions)]
+    for size, number in sorted(sizes.collect(), reverse=True):
+        load, placement[number] = loads[0]
+        heapreplace(loads, (load + size, placement[number]))
+    return rows.repartitionById(partitions, F.get(constant(placement, "array<int>"), slot))
 
 
-def partition_profile(rows: DataFrame) -> DataFrame:
-    """``partition_no`` and ``row_count`` of each non-empty partition."""
-    return count_by(rows.select(F.spark_partition_id().alias("partition_no")), ["partition_no"], "row_count")
+def partition_profile(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """``partition_no`` and ``row_count`` of each non-empty partition. A row counts as 1, or as its ``weight``."""
+    numbered = rows.withColumn("partition_no", F.spark_partition_id())
+    return numbered.groupBy("partition_no").agg(F.sum(weight or F.lit(1)).alias("row_count"))
 
 
 def with_file(stored: DataFrame) -> DataFrame:
@@ -34,6 +47,11 @@ def with_file(stored: DataFrame) -> DataFrame:
     return stored.withColumns({name: F.col(f"_metadata.{detail}") for name, detail in details.items()})
 
 
+def one_row_per_file(stored: DataFrame) -> DataFrame:
+    """`with_file` for the first row of each Parquet file, which is cheaper than grouping all rows by their file."""
+    return with_file(stored.where(F.col("_metadata.row_index") == 0))
+
+
 def rows_per_file(stored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``file_rows`` per ``keys`` and ``file_path``."""
     return count_by(with_file(stored), [*keys, FILE], "file_rows")

@@ -147,7 +147,7 @@ class SlicedWindow:
         self.descending = descending
         self._spark = like.sparkSession
         places = like.select(*self.keys, *self.order)
-        self._place_type = places.schema
+        self._place_type = places.schema.toNullable()
         self._cuts, self._hot_hashes = self._choose_cuts(places)
 
     def accumulate(
@@ -156,7 +156,7 @@ class SlicedWindow:
         """Add one column per named fold. A step may use the columns of earlier steps; all share one shuffle.
 
         The summaries are taken from ``rows``, or from ``contributing`` if that is a cheaper way to the rows that give
-        the first step's folds their non-null values.
+        the first step's folds their non-null values. Either way they are read twice, so they must not be random.
         """
         rows = self._sliced(rows)
         source = rows if contributing is None else self._sliced(contributing)
@@ -215,7 +215,7 @@ class SlicedWindow:
 
         This is a binary search with one projection per step, which unlike a loop in a lambda is compiled.
         """
-        place = F.when(self._is_hot(), F.struct(*self.keys, *self.order))
+        place = F.when(self._is_hot(), F.struct(*self.keys, *self.order).cast(self._place_type))
         rows = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
         for bit in reversed(range(len(self._cuts).bit_length())):
             stride = 1 << bit

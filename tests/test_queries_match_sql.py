@@ -25,7 +25,7 @@ from millrace.jobs.incremental.clean_merge import incremental_clean_merge
 from millrace.jobs.incremental.counts_merge import incremental_counts_merge
 from millrace.jobs.incremental.daily_folders import refresh_daily_folders
 from millrace.jobs.incremental.orphans import resolve_orphan_events
-from millrace.jobs.incremental.profiles import upsert_user_profiles
+from millrace.jobs.incremental.profiles import lookup_change_preview, upsert_user_profiles
 from millrace.jobs.landing import sql as landing_sql
 from millrace.jobs.landing.clean import clean_landing_events, quarantine_with_reasons
 from millrace.jobs.landing.gate import landing_batch_gate
@@ -34,6 +34,7 @@ from millrace.jobs.landing.profile import landing_column_profile, unknown_event_
 from millrace.jobs.landing.replay import quarantine_replay
 from millrace.jobs.landing.report_run import landing_to_report_run
 from millrace.jobs.ledger import sql as ledger_sql
+from millrace.jobs.ledger.corrections import double_charge_report, refund_payment_matches
 from millrace.jobs.ledger.countries import (
     amount_percentiles_by_country,
     country_running_revenue,
@@ -95,6 +96,7 @@ SQL_OF = {
     refresh_daily_folders: incremental_sql.REFRESH_DAILY_FOLDERS,
     resolve_orphan_events: incremental_sql.RESOLVE_ORPHAN_EVENTS,
     upsert_user_profiles: incremental_sql.UPSERT_USER_PROFILES,
+    lookup_change_preview: incremental_sql.LOOKUP_CHANGE_PREVIEW,
     clean_landing_events: landing_sql.CLEAN_LANDING_EVENTS,
     quarantine_with_reasons: landing_sql.QUARANTINE_WITH_REASONS,
     landing_batch_gate: landing_sql.LANDING_BATCH_GATE,
@@ -115,6 +117,8 @@ SQL_OF = {
     last_event_before_transaction: ledger_sql.LAST_EVENT_BEFORE_TRANSACTION,
     spend_concentration: ledger_sql.SPEND_CONCENTRATION,
     user_value_scores: ledger_sql.USER_VALUE_SCORES,
+    double_charge_report: ledger_sql.DOUBLE_CHARGE_REPORT,
+    refund_payment_matches: ledger_sql.REFUND_PAYMENT_MATCHES,
     linked_accounts: networks_sql.LINKED_ACCOUNTS,
     invite_chain_roots: networks_sql.INVITE_CHAIN_ROOTS,
     arrival_delay_report: quality_sql.ARRIVAL_DELAY_REPORT,
