@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import odd_tables, sessions
+from tests.support.stops import Stops
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,9 @@ def data_dirs(tmp_path_factory):
 def at(tmp_path):
     """Gives the location of a name in the test's own folder."""
     return lambda name: str(tmp_path / name)
+
+
+@pytest.fixture(scope="module")
+def stops():
+    with pytest.MonkeyPatch.context() as patch:
+        yield Stops(patch)
