@@ -1,5 +1,7 @@
 """Scoring transactions by how far they depart from what is usual for their user."""
 
+from math import sqrt
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ _DAY_PARTS = 24 // _HOURS_PER_DAY_PART
 _POPULATION_WEIGHT = 5
 # In log units. Without a floor, one cent would look extreme for someone who always pays the same price.
 _MIN_VARIANCE = 0.05
+_CLIP_DEVIATIONS = 3
 _SCORE_STEPS = 10_000
 
 
@@ -27,13 +30,14 @@ def score_transactions(user_transactions: DataFrame, flag_from: float = 10.0) ->
     - ``pace_score``: how much sooner than usual it follows the user's previous transaction.
 
     Each is a negative log-likelihood relative to the usual case: 0 is ordinary, and 4.5 is three standard deviations.
-    A transaction is left out of the habits it is compared with, so a keying error cannot hide itself. What cannot be
-    measured scores 0, and rows without a user are compared with everyone. ``is_unusual`` marks scores of at least
-    ``flag_from``.
+    A transaction is left out of the habits it is compared with, and habits are learned from clipped values, so a keying
+    error can hide neither behind itself nor behind its reversal. What cannot be measured scores 0, and rows without a
+    user are compared with everyone. ``is_unusual`` marks scores of at least ``flag_from``.
     """
     measured = materialise(_measure(user_transactions))
     everyone = measured.agg(*_habits()).first()
-    compared = enrich(measured, measured.groupBy("user_id").agg(*_habits()), "user_id")
+    clipped = measured.withColumns({name: _clipped(name, everyone) for name in ("size", "pause")})
+    compared = enrich(measured, clipped.groupBy("user_id").agg(*_habits()), "user_id")
 
     surprises = {
         "amount": _deviation("size", everyone) ** 2 / 2,
@@ -87,6 +91,16 @@ def _habits() -> list[Column]:
     ]
 
 
+def _clipped(name: str, everyone: Row) -> Column:
+    """The row's value, moved to within `_CLIP_DEVIATIONS` standard deviations of everyone's mean."""
+    value, (count, total, squares) = F.col(name), everyone[f"{name}_moments"]
+    if not count:
+        return value
+    mean = total / count
+    reach = _CLIP_DEVIATIONS * sqrt(max(squares / count - mean * mean, _MIN_VARIANCE))
+    return F.when(value < mean - reach, mean - reach).when(value > mean + reach, mean + reach).otherwise(value)
+
+
 def _deviation(name: str, everyone: Row) -> Column:
     """The row's value in standard deviations from the mean of its user's other rows, blended with everyone's."""
     value, own, population = F.col(name), F.col(f"{name}_moments"), everyone[f"{name}_moments"]
@@ -97,9 +111,9 @@ def _deviation(name: str, everyone: Row) -> Column:
         others = F.coalesce(own[moment] - this_row, F.lit(0))
         return others + _POPULATION_WEIGHT * population[moment] / population["n"]
 
-    weight = blended("n", F.lit(1))
-    mean = blended("sum", value) / weight
-    variance = blended("squares", value * value) / weight - mean * mean
+    learned, weight = _clipped(name, everyone), blended("n", F.lit(1))
+    mean = blended("sum", learned) / weight
+    variance = blended("squares", learned * learned) / weight - mean * mean
     return (value - mean) / F.sqrt(F.greatest(variance, F.lit(_MIN_VARIANCE)))
 
 
