@@ -99,12 +99,20 @@ JOBS = (
     forecast.forecast_last_week,
     unusual.score_transactions,
     cleaning.clean_stream,
+    cleaning.cleaned_so_far,
     dedup.dedup_stream,
+    dedup.routed_so_far,
     hourly_counts.hourly_counts_stream,
+    hourly_counts.hourly_counts_so_far,
     top_users.top_users_stream,
+    top_users.leaders_so_far,
     balances.balances_stream,
+    balances.booked_so_far,
     sessions.sessions_stream,
+    sessions.sessions_so_far,
     checkouts.checkouts_stream,
+    checkouts.checkouts_so_far,
     populations.populations_stream,
+    populations.populations_so_far,
 )
 COMMANDS = {job.__name__.replace("_", "-"): job for job in JOBS}

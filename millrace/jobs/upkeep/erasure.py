@@ -45,7 +45,8 @@ def erase_users(users: DataFrame, uri: str) -> Erasure:
     spark = users.sparkSession
     recover(spark, uri)
     stored = read_partitioned(spark, uri)
-    per_user = count_by(stored, ["user_id"]).join(users.withColumn("erase", F.lit(True)), "user_id", "left")
+    marked = users.select("user_id", F.lit(True).alias("erase")).distinct()
+    per_user = count_by(stored, ["user_id"]).join(marked, "user_id", "left")
     before, doomed, users_erased = per_user.agg(
         sum_or_zero("cnt"), sum_or_zero(F.when(F.col("erase"), F.col("cnt"))), F.count("erase")
     ).first()

@@ -1,5 +1,7 @@
 """Delivered text files, read as one row per line."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +12,14 @@ _DELIVERY = "delivery"
 def read_lines(spark: SparkSession, uri: str, suffix: str) -> DataFrame:
     """``file_name`` and ``line`` for the UTF-8 files at ``uri`` whose name ends in ``suffix``, without blank lines.
 
-    A line ends at LF, CR or CRLF. Large files are split among tasks.
+    A line ends at LF, CR or CRLF. Large files are split among tasks. A further ``.gz`` or ``.bz2`` is unpacked.
     """
     # Spark reports a file's name as in a URI, where "+" stands for itself and not for a space.
     plain_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     lines = spark.read.text(uri)
     name = F.col(_DELIVERY).cast("string") if _DELIVERY in lines.columns else plain_name
     return lines.select(F.url_decode(name).alias("file_name"), F.col("value").alias("line")).where(
-        F.col("file_name").endswith(suffix) & F.col("line").rlike(r"\S")
+        F.col("file_name").rlike(rf"{re.escape(suffix)}(\.gz|\.bz2)?\z") & F.col("line").rlike(r"\S")
     )
 
 

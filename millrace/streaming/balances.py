@@ -52,7 +52,7 @@ def _latest_figures(figures: DataFrame) -> DataFrame:
 
 
 def booked_so_far(spark: SparkSession, output_uri: str) -> DataFrame:
-    """Everything that the stream has emitted."""
+    """Every booking that the stream has emitted, with its balance."""
     return read_loads(spark, files.join(output_uri, "bookings"), f"txn_id bigint, {_TOTALS_SCHEMA}")
 
 

@@ -51,14 +51,15 @@ def _append_unseen(valid: DataFrame, valid_uri: str, load_id: str, days_per_fold
     append_once(unseen.hint("rebalance", _PERIOD), valid_uri, load_id, partition_by=[_PERIOD])
 
 
-def cleaned_so_far(spark: SparkSession, output_uri: str) -> Split:
-    """The valid events and quarantined rows that the stream has written."""
+def cleaned_so_far(spark: SparkSession, output_uri: str) -> DataFrame:
+    """The valid events and quarantined rows that the stream has written, told apart by ``is_valid``."""
     valid = read_loads(spark, files.join(output_uri, "valid"), EVENT_SCHEMA)
-    return Split(valid, read_loads(spark, files.join(output_uri, "quarantine"), f"{EVENT_SCHEMA}, {IS_VALID} boolean"))
+    quarantine = read_loads(spark, files.join(output_uri, "quarantine"), f"{EVENT_SCHEMA}, {IS_VALID} boolean")
+    return Split(valid, quarantine).together()
 
 
 def stream_clean_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both outputs of the cleaning stream over the landing table, told apart by ``is_valid``."""
     output_uri = scratch_folder(spark, "cleaning")
     replay(spark, data_dir, ["raw_events"], lambda raw_events: clean_stream(raw_events, output_uri))
-    return cleaned_so_far(spark, output_uri).together()
+    return cleaned_so_far(spark, output_uri)

@@ -48,7 +48,7 @@ def dedup_stream(user_events: DataFrame, output_uri: str) -> StreamJob:
 
 
 def routed_so_far(spark: SparkSession, output_uri: str) -> DataFrame:
-    """The main and side outputs together."""
+    """The main and side outputs of the deduplicating stream together."""
     main, side = [read_loads(spark, files.join(output_uri, name), _SCHEMA) for name in ("main", "side")]
     return main.unionByName(side)
 

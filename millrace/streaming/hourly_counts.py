@@ -16,7 +16,7 @@ from millrace.streaming.timeliness import is_timely
 _GROUP = ["hour_start", "country_id", "event_type"]
 
 
-def hourly_table(spark: SparkSession, output_uri: str) -> PeriodTable:
+def _table(spark: SparkSession, output_uri: str) -> PeriodTable:
     """The stored counts, in folders by period, so that a batch rewrites only recent ones."""
     schema = "hour_start timestamp_ntz, country_id bigint, event_type string, cnt bigint"
     return PeriodTable(spark, output_uri, schema, _add_up, "hour_start")
@@ -33,7 +33,7 @@ def hourly_counts_stream(user_events: DataFrame, user_profiles: DataFrame, outpu
 
     def take_in(batch: DataFrame, load_id: str) -> None:
         counts = join_rollup(batch, user_profiles.select("user_id", "country_id"), "user_id", _GROUP)
-        hourly_table(batch.sparkSession, output_uri).merge(load_id, counts)
+        _table(batch.sparkSession, output_uri).merge(load_id, counts)
 
     return StreamJob(user_events.sparkSession, [batch_writer(timely, output_uri, take_in)])
 
@@ -42,8 +42,13 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*_GROUP).agg(F.sum("cnt").alias("cnt"))
 
 
+def hourly_counts_so_far(spark: SparkSession, output_uri: str) -> DataFrame:
+    """The current counts per hour, country and event type."""
+    return _table(spark, output_uri).read()
+
+
 def stream_hourly_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly counts after streaming the event log."""
     user_profiles, output_uri = load(spark, data_dir, "user_profiles"), scratch_folder(spark, "hourly")
     replay(spark, data_dir, ["user_events"], lambda events: hourly_counts_stream(events, user_profiles, output_uri))
-    return hourly_table(spark, output_uri).read()
+    return hourly_counts_so_far(spark, output_uri)

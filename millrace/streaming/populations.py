@@ -19,7 +19,7 @@ from millrace.storage.snapshots import SnapshotTable
 from millrace.streaming.runner import StreamJob, batch_writer, replay
 
 
-def population_table(spark: SparkSession, output_uri: str) -> SnapshotTable:
+def _count_table(spark: SparkSession, output_uri: str) -> SnapshotTable:
     """The stored number of users per country."""
     return SnapshotTable(spark, files.join(output_uri, "counts"), "country_id bigint, user_count bigint")
 
@@ -32,11 +32,11 @@ def populations_stream(profile_updates: DataFrame, user_profiles: DataFrame, out
     """
     spark, lookup_uri = profile_updates.sparkSession, files.join(output_uri, "lookup")
     seed_lookup(user_profiles, lookup_uri)
-    population_table(spark, output_uri).replace(SEED_LOAD, count_by(user_profiles, ["country_id"], "user_count"))
+    _count_table(spark, output_uri).replace(SEED_LOAD, count_by(user_profiles, ["country_id"], "user_count"))
 
     def take_in(batch: DataFrame, load_id: str) -> None:
         lookup = profile_table(batch.sparkSession, lookup_uri)
-        counts = population_table(batch.sparkSession, output_uri)
+        counts = _count_table(batch.sparkSession, output_uri)
         changes = changed_versions(batch)
         before = lookup.read(only=changes.select("user_id"))
         after = deciding_versions(before.unionByName(changes))
@@ -53,8 +53,13 @@ def _present(versions: DataFrame, weight: int) -> DataFrame:
     return present_users(versions).select("country_id", F.lit(weight).alias("user_count"))
 
 
+def populations_so_far(spark: SparkSession, output_uri: str) -> DataFrame:
+    """The current number of users in each country that has any."""
+    return _count_table(spark, output_uri).read()
+
+
 def stream_users_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored number of users per country after streaming the change feed."""
     user_profiles, output_uri = load(spark, data_dir, "user_profiles"), scratch_folder(spark, "populations")
     replay(spark, data_dir, ["profile_updates"], lambda changes: populations_stream(changes, user_profiles, output_uri))
-    return population_table(spark, output_uri).read()
+    return populations_so_far(spark, output_uri)
