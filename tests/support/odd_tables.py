@@ -61,15 +61,19 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
 def write(tables: dict[str, list[tuple]], data_dir: Path) -> str:
     """Store every declared table in several files. One that ``tables`` lacks has no rows."""
     for name in SCHEMAS:
-        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in column_types(name).items()})
         folder = Path(table_uri(str(data_dir), name))
         folder.mkdir(parents=True)
         for part in range(_FILES_PER_TABLE):
-            records = [dict(zip(schema.names, row)) for row in tables.get(name, [])[part::_FILES_PER_TABLE]]
-            pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{part}.parquet")
+            write_file(name, tables.get(name, [])[part::_FILES_PER_TABLE], folder / f"{part}.parquet")
     return str(data_dir)
 
 
+def write_file(name: str, rows: list[tuple], path: Path) -> None:
+    """Store rows of the declared table ``name`` as one Parquet file, without Spark."""
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in column_types(name).items()})
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+
+
 def _user(random: Random) -> int | None:
     return random.choices([HOT_USER, None, random.choice(_USERS[:6]), random.choice(_USERS)], [7, 1, 6, 6])[0]
 
