@@ -69,7 +69,9 @@ JOBS = (
     compaction.compact_folders,
     erasure.erase_from_tables,
     clean_merge.merge_landing_load,
+    clean_merge.merged_events,
     counts_merge.merge_event_counts,
+    counts_merge.merged_counts,
     daily_folders.take_in_delivery,
     profiles.preview_profile_changes,
     profiles.seed_lookup,

@@ -13,7 +13,7 @@ from millrace.storage.parquet import append_load
 from millrace.storage.scratch import scratch_folders
 
 
-def valid_table(spark: SparkSession, uri: str, days_per_folder: int = DEFAULT_DAYS_PER_FOLDER) -> PeriodTable:
+def _table(spark: SparkSession, uri: str, days_per_folder: int = DEFAULT_DAYS_PER_FOLDER) -> PeriodTable:
     """The merged events. Copies of an event share its time, so they meet in one folder however late they land."""
     schema = f"{EVENT_SCHEMA}, first_landed_at timestamp_ntz, times_seen bigint"
     return PeriodTable(spark, uri, schema, _one_row_per_event, "event_ts", days_per_folder)
@@ -30,7 +30,7 @@ def merge_landing_load(
 
     The merge commits the load. If it is offered again it is skipped, and if it was stopped it is redone in place.
     """
-    table = valid_table(raw_events.sparkSession, valid_uri, days_per_folder)
+    table = _table(raw_events.sparkSession, valid_uri, days_per_folder)
     if table.has_load(load_id):
         return
     append_load(rejected_rows(raw_events), quarantine_uri, load_id)
@@ -44,9 +44,14 @@ def _one_row_per_event(sightings: DataFrame) -> DataFrame:
     )
 
 
+def merged_events(spark: SparkSession, valid_uri: str) -> DataFrame:
+    """The distinct valid events of all loads so far, with when each first landed and how often."""
+    return _table(spark, valid_uri).read()
+
+
 def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid table after taking in the landing table month by month."""
     valid_uri, quarantine_uri = scratch_folders(spark, "valid", "quarantine")
     for load_id, rows in monthly_loads("landed_at", load(spark, data_dir, "raw_events")):
         merge_landing_load(rows, load_id, valid_uri, quarantine_uri)
-    return valid_table(spark, valid_uri).read()
+    return merged_events(spark, valid_uri)

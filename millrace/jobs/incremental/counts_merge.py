@@ -10,7 +10,7 @@ from millrace.storage.merging import KeyedTable
 from millrace.storage.scratch import scratch_folder
 
 
-def count_table(spark: SparkSession, uri: str) -> KeyedTable:
+def _table(spark: SparkSession, uri: str) -> KeyedTable:
     """The stored counts, with each pair's latest receipt and the number of loads that held it."""
     schema = "user_id bigint, event_type string, cnt bigint, last_received_at timestamp_ntz, loads bigint"
     return KeyedTable(spark, uri, schema, _add_up)
@@ -21,7 +21,7 @@ def merge_event_counts(user_events: DataFrame, load_id: str, counts_uri: str) ->
     counts = user_events.groupBy(*USER_AND_TYPE).agg(
         F.count("*").alias("cnt"), F.max("received_at").alias("last_received_at"), F.lit(1).alias("loads")
     )
-    count_table(user_events.sparkSession, counts_uri).merge(load_id, counts)
+    _table(user_events.sparkSession, counts_uri).merge(load_id, counts)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -30,9 +30,14 @@ def _add_up(counts: DataFrame) -> DataFrame:
     )
 
 
+def merged_counts(spark: SparkSession, counts_uri: str) -> DataFrame:
+    """The counts per user and event type over all loads so far."""
+    return _table(spark, counts_uri).read()
+
+
 def incremental_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count table after taking in the event log month by month."""
     counts_uri = scratch_folder(spark, "counts")
     for load_id, rows in monthly_loads("received_at", load(spark, data_dir, "user_events")):
         merge_event_counts(rows, load_id, counts_uri)
-    return count_table(spark, counts_uri).read()
+    return merged_counts(spark, counts_uri)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.jobs.incremental import sql as incremental_sql
-from millrace.jobs.incremental.clean_merge import merge_landing_load, valid_table
-from millrace.jobs.incremental.counts_merge import count_table, merge_event_counts
+from millrace.jobs.incremental.clean_merge import merge_landing_load, merged_events
+from millrace.jobs.incremental.counts_merge import merge_event_counts, merged_counts
 from millrace.jobs.incremental.daily_folders import take_in_delivery
 from millrace.jobs.incremental.orphans import park_and_release, parked_and_released
 from millrace.jobs.incremental.profiles import apply_profile_changes, current_profiles, seed_lookup
@@ -70,7 +70,7 @@ def clean_merge(spark, data_dir, root, with_stops):
     merge(early, "early")
     with_stops(lambda: merge(late, "late"))
     merge(early, "early")
-    merged = valid_table(spark, f"{root}/valid").read()
+    merged = merged_events(spark, f"{root}/valid")
     assert bag(merged) == bag(ask(data_dir, incremental_sql.INCREMENTAL_CLEAN_MERGE))
     assert bag(stored_rows(data_files(f"{root}/bad"))) == bag(ask(data_dir, landing_sql.QUARANTINE_WITH_REASONS))
 
@@ -81,7 +81,7 @@ def counts_merge(spark, data_dir, root, with_stops):
     with_stops(lambda: merge_event_counts(late, "late", root))
     merge_event_counts(early, "early", root)
     wanted = ask(data_dir, incremental_sql.INCREMENTAL_COUNTS_MERGE)
-    assert bag(count_table(spark, root).read().drop("loads")) == bag(row[:-1] for row in wanted)
+    assert bag(merged_counts(spark, root).drop("loads")) == bag(row[:-1] for row in wanted)
 
 
 def daily_folders(spark, data_dir, root, with_stops):

@@ -27,6 +27,11 @@ def test_every_command_explains_itself(capsys):
         assert f"millrace {command}" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [command for command in COMMANDS if f"`{command}`" not in readme] == []
+
+
 def test_options_take_the_types_and_defaults_of_the_jobs_parameters():
     assert parse(["cut-sessions", "--user-events=a"]).gap == timedelta(minutes=30)
     assert parse(["cut-sessions", "--user-events=a", "--gap=1.5h"]).gap == timedelta(minutes=90)
