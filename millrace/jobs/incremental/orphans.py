@@ -50,7 +50,7 @@ def park_and_release(
 
     named = user_events.select(*_EVENT_COLUMNS, "received_at").where(F.isnotnull("user_id"))
     candidates = parking.read(base).unionByName(missing_from(named, user_profiles, "user_id"))
-    with shared(enrich(candidates, arrivals.read(), "user_id")) as tried:
+    with shared(enrich(candidates, arrivals.read(), "user_id"), eager=True) as tried:
         released_at = F.greatest("received_at", "arrived_at").alias("released_at")
         released = tried.where(F.isnotnull("arrived_at")).select(*_EVENT_COLUMNS, "country", released_at)
         parking.advance(load_id, tried.where(F.isnull("arrived_at")), released)

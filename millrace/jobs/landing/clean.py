@@ -16,7 +16,7 @@ def clean_landing(raw_events: DataFrame, valid_uri: str, quarantine_uri: str) ->
 
     Duplicates are removed after cleaning, so two spellings of one event collapse. The text is parsed once for both.
     """
-    with shared(flag_events(raw_events)) as flagged:
+    with shared(flag_events(raw_events), eager=True) as flagged:
         valid, quarantine = split_quarantine(flagged)
         return Split(*write_each([(valid.distinct(), valid_uri), (quarantine, quarantine_uri)]))
 

@@ -49,7 +49,7 @@ def ingest_json(spark: SparkSession, files_uri: str, landing_uri: str, reject_ur
 
 def _store(lines: DataFrame, record: Column, landing_uri: str, reject_uri: str) -> Ingested:
     parsed = lines.withColumn("record", record).withColumn("bad_line", F.when(F.isnull("record"), F.col("line")))
-    with shared(parsed.select("file_name", "record.*", "bad_line")) as rows:
+    with shared(parsed.select("file_name", "record.*", "bad_line"), eager=True) as rows:
         records = rows.where(F.isnull("bad_line")).drop("bad_line")
         rejects = rows.where(F.isnotnull("bad_line")).select("file_name", "bad_line")
         return Ingested(*write_each([(records, landing_uri), (rejects, reject_uri)]))

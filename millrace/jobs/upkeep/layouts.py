@@ -33,7 +33,7 @@ def rewrite_layouts(
     one. One task writes each file, so choose the limits to suit the table. For a key that is too large for one file,
     use `cluster_by_user` or `write_sorted`, which let it span several.
     """
-    with shared(balance_into_partitions(rows, key, keyed_files)) as keyed:
+    with shared(balance_into_partitions(rows, key, keyed_files), eager=True) as keyed:
         outputs = [(keyed, keyed_uri), (keyed.coalesce(merged_files), merged_uri)]
         return Layouts(*write_each(outputs, _ONE_FILE_PER_TASK))
 

@@ -59,6 +59,17 @@ def missing_from(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], s
     return enrich(facts, lookup.select(*keys), keys, "left_anti", small_lookup)
 
 
+def not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that a large table without repeats lacks, compared in all of that table's columns.
+
+    An anti join would shuffle the whole table even for a few rows. So if they are few enough to broadcast, they first
+    pick their own matches out of it.
+    """
+    if broadcasts_unasked(rows):
+        stored = stored.join(rows, stored.columns, "left_semi")
+    return rows.distinct().join(stored, stored.columns, "left_anti")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, with null matching null as it does in a grouping."""
     renamed = {key: f"_other_{key}" for key in keys}

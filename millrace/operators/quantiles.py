@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.aggregates import count_by, with_group_total
+from millrace.operators.aggregates import count_by
+from millrace.operators.joins import enrich
 from millrace.operators.windows import running_total
 from millrace.plans.lineage import materialise
 
@@ -24,8 +25,11 @@ def percentiles_of_histogram(
     histogram: DataFrame, keys: Sequence[str], value: str, frequency: str, percents: Sequence[int]
 ) -> DataFrame:
     """`exact_percentiles` from a stored table with one row per group and value, and how often that value occurs."""
-    summed = running_total(histogram, keys, [value], frequency, "_up_to_here")
-    placed = with_group_total(summed, keys, frequency, "n", totals_from=histogram)
+    # As a struct, a group with null in its key matches itself.
+    group = F.struct(F.lit(0), *keys).alias("_group")
+    totals = histogram.groupBy(group).agg(F.sum(frequency).alias("n"))
+    summed = running_total(histogram, keys, [value], frequency, "_up_to_here").select("*", group)
+    placed = enrich(summed, totals, "_group", "inner", like=histogram.select(group))
     reached = {percent: F.col("_up_to_here") * 100 >= F.col("n") * percent for percent in percents}
     return placed.groupBy(*keys, "n").agg(
         *[F.min(F.when(reached[percent], F.col(value))).alias(f"p{percent}") for percent in percents]

@@ -17,17 +17,22 @@ _LEVELS = {
 
 
 @contextmanager
-def shared(rows: DataFrame, keep_in: KeepIn | StorageLevel = "both") -> Iterator[DataFrame]:
+def shared(rows: DataFrame, keep_in: KeepIn | StorageLevel = "both", eager: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block, and release them after it, also on an error.
 
     The lineage stays, so whatever a lost executor held is computed again. Finish every use inside the block: a lazy
     result that leaves it starts from the source. Rows that the caller has already cached are left as they are.
+
+    The first use computes the rows. If the uses run side by side, pass ``eager`` to compute them on entry, or each
+    use would do so on executors of its own.
     """
     if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     rows.persist(keep_in if isinstance(keep_in, StorageLevel) else _LEVELS[keep_in])
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -48,7 +48,8 @@ def checkouts_stream(
             settled = F.lit(False)
             if clocks.keys() == {_CHECKOUT, _PAYMENT}:
                 settled = F.col("event_ts") + pay_within < from_epoch_micros(F.lit(min(clocks.values()))) - MAX_LATE
-            with shared(_match(table.read(base).unionByName(batch.drop("received_at")), pay_within)) as rows:
+            open_rows = table.read(base).unionByName(batch.drop("received_at"))
+            with shared(_match(open_rows, pay_within), eager=True) as rows:
                 table.advance(load_id, rows.where(~settled), _checkouts_of(rows.where(settled)), clocks)
 
     timely = both.where(is_timely() & F.isnotnull("user_id"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import period_start
-from millrace.jobs.landing.rules import EVENT_COLUMNS, EVENT_SCHEMA, flag_events
+from millrace.jobs.landing.rules import EVENT_SCHEMA, flag_events
 from millrace.operators.cleaning import IS_VALID, Split, split_quarantine
+from millrace.operators.joins import not_yet_in
 from millrace.plans.reuse import shared
 from millrace.session import run_together
 from millrace.storage import files
@@ -29,7 +30,7 @@ def clean_stream(raw_events: DataFrame, output_uri: str, days_per_folder: int =
     recover(raw_events.sparkSession, valid_uri)
 
     def take_in(batch: DataFrame, load_id: str) -> None:
-        with shared(flag_events(batch)) as flagged:
+        with shared(flag_events(batch), eager=True) as flagged:
             valid, quarantine = split_quarantine(flagged)
             run_together(
                 batch.sparkSession,
@@ -43,11 +44,9 @@ def clean_stream(raw_events: DataFrame, output_uri: str, days_per_folder: int =
 def _append_unseen(valid: DataFrame, valid_uri: str, load_id: str, days_per_folder: int) -> None:
     spark = valid.sparkSession
     dated = valid.withColumn(_PERIOD, period_start("event_ts", days_per_folder))
-    unseen = dated.distinct()
-    if folders := files.children(spark, valid_uri):
-        touched = {f"{_PERIOD}={row[0]}" for row in dated.select(F.col(_PERIOD).cast("string")).distinct().collect()}
-        paths = [files.join(valid_uri, folder) for folder in folders if folder in touched]
-        unseen = unseen.join(read_folders(spark, paths, EVENT_SCHEMA), EVENT_COLUMNS, "left_anti")
+    touched = {f"{_PERIOD}={row[0]}" for row in dated.select(F.col(_PERIOD).cast("string")).distinct().collect()}
+    paths = [files.join(valid_uri, folder) for folder in files.children(spark, valid_uri) if folder in touched]
+    unseen = not_yet_in(read_folders(spark, paths, EVENT_SCHEMA), dated)
     append_once(unseen.hint("rebalance", _PERIOD), valid_uri, load_id, partition_by=[_PERIOD])
 
 

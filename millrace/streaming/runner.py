@@ -16,12 +16,14 @@ from millrace.session import temporary_settings
 from millrace.sources.tables import ARRIVAL_COLUMNS, load, read_stream
 from millrace.storage import files
 
-# Used unless the session says otherwise. RocksDB keeps state off the heap, and counting its rows would cost a read per
-# write. No job here emits on a watermark alone, so a batch without data has nothing to do.
+# Used unless the session says otherwise. RocksDB keeps state off the heap, with a changelog a batch saves only what it
+# changed, and counting the state's rows would cost a read per write. No job here emits on a watermark alone, so a batch
+# without data has nothing to do.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

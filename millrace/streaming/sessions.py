@@ -31,7 +31,8 @@ def sessions_stream(user_events: DataFrame, output_uri: str, gap: timedelta = VI
             return
         earlier = table.read()
         spans = as_spans(batch, "event_ts").withColumn("row_count", F.lit(1)).select(*earlier.columns)
-        with shared(merge_spans(earlier.unionByName(spans), ["user_id"], gap, {"row_count": F.sum})) as sessions:
+        sessions = merge_spans(earlier.unionByName(spans), ["user_id"], gap, {"row_count": F.sum})
+        with shared(sessions, eager=True):
             settled = F.col(END) + gap < from_epoch_micros(F.lit(clock)) - MAX_LATE
             table.advance(load_id, sessions.where(~settled), sessions.where(settled))
 
