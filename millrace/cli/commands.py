@@ -44,6 +44,7 @@ JOBS = (
     audits.audit_fanout,
     audits.report_orphan_users,
     history.transaction_history,
+    history.write_transaction_history,
     history.largest_transactions,
     history.trailing_spend,
     history.attribute_transactions,

@@ -1,5 +1,6 @@
 """Parsing a command, reading its inputs, running its job and delivering the result."""
 
+import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from inspect import getdoc, signature
@@ -10,6 +11,7 @@ from millrace.cli.commands import COMMANDS
 from millrace.cli.options import add_job_options, duration, parameter_types
 from millrace.session import start_session
 from millrace.sources.tables import ARRIVAL_COLUMNS, SCHEMAS, read_stream, read_table, require_schema
+from millrace.storage import files
 from millrace.storage.object_store import Bucket
 from millrace.storage.parquet import write_parquet
 from millrace.streaming.runner import StreamJob
@@ -18,6 +20,8 @@ from millrace.streaming.runner import StreamJob
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in ``arguments``, by default the process's own, on a session of its own."""
     options = parse(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("millrace").setLevel(logging.INFO)
     with start_session(f"millrace {options.command}") as spark:
         run(spark, options)
 
@@ -36,6 +40,8 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     options = parser.parse_args(arguments)
     if bool(options.s3_bucket) != bool(options.s3_endpoint):
         parser.error("give both --s3-bucket and --s3-endpoint, or neither")
+    if endangered := _inputs_inside_outputs(options):
+        parser.error(f"writing an output would destroy the input {endangered[0]}")
     return options
 
 
@@ -51,6 +57,9 @@ def run(spark: SparkSession, options: Namespace) -> None:
         write_parquet(result, options.output)
     elif isinstance(result, DataFrame):
         result.show(truncate=40)
+    elif result is not None:
+        for name, written in result._asdict().items():
+            print(f"{name}: {written.count()} rows")
 
 
 def _gives(job: Callable, kind: type) -> bool:
@@ -62,6 +71,7 @@ def _add_common_options(command: ArgumentParser, job: Callable) -> None:
         command.add_argument("--output", metavar="URI", help="write the result to this folder, instead of a preview")
     if _gives(job, StreamJob):
         command.add_argument("--every", type=duration, help="keep running at this interval, instead of draining once")
+        command.add_argument("--files-per-batch", type=int, help="work a backlog off in steps, oldest files first")
     store = command.add_argument_group(
         "object store", "For s3a:// locations. Keys come from AWS_ACCESS_KEY_ID and AWS_SECRET_ACCESS_KEY."
     )
@@ -70,23 +80,31 @@ def _add_common_options(command: ArgumentParser, job: Callable) -> None:
     store.add_argument("--s3-path-style", action=BooleanOptionalAction, default=True)
 
 
+def _inputs_inside_outputs(options: Namespace) -> list[str]:
+    given = {name: files.join(value, "") for name, value in vars(options).items() if isinstance(value, str)}
+    inputs = [given[name] for name, kind in parameter_types(COMMANDS[options.command]).items() if kind is DataFrame]
+    outputs = tuple(uri for name, uri in given.items() if name == "output" or name.endswith("_uri"))
+    return [uri for uri in inputs if uri.startswith(outputs)]
+
+
 def _job_arguments(spark: SparkSession, job: Callable, options: Namespace) -> dict:
     arguments = {}
     for name, kind in parameter_types(job).items():
         if kind is SparkSession:
             arguments[name] = spark
         elif kind is DataFrame:
-            arguments[name] = _read_input(spark, getattr(options, name), name, _gives(job, StreamJob))
+            arguments[name] = _read_input(spark, job, options, name)
         elif kind is not Bucket:
             arguments[name] = getattr(options, name)
     return arguments
 
 
-def _read_input(spark: SparkSession, uri: str, name: str, streaming: bool) -> DataFrame:
+def _read_input(spark: SparkSession, job: Callable, options: Namespace, name: str) -> DataFrame:
     """A parameter that is named after a declared table is checked against, and read under, that table's schema."""
+    uri = getattr(options, name)
     if name not in SCHEMAS:
         return spark.read.parquet(uri)
-    if streaming and name in ARRIVAL_COLUMNS:
-        return read_stream(spark, uri, name)
+    if _gives(job, StreamJob) and name in ARRIVAL_COLUMNS:
+        return read_stream(spark, uri, name, options.files_per_batch)
     require_schema(spark, uri, name)
     return read_table(spark, uri, name)

@@ -33,7 +33,9 @@ def derive_and_checkpoint(
     All columns come from one projection. ``total_rows`` and every later use read the stored rows, not the source.
     """
     ids = user_transactions.select(F.col("txn_id").alias("id"))
-    remainders = {f"c{shift}": (F.col("id") + shift) % modulus for shift in range(columns)}
+    # Reducing a positive id first gives the same remainders, and keeps the largest ids from overflowing.
+    reduced = F.least("id", F.col("id") % modulus)
+    remainders = {f"c{shift}": (reduced + shift) % modulus for shift in range(columns)}
     stored = materialise(ids.withColumns(remainders), checkpoint_dir)
     return stored.withColumn("total_rows", F.lit(stored.count()).cast("bigint"))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,14 @@ from millrace.operators.joins import enrich
 from millrace.operators.sliced_window import RowNumber, SlicedWindow, Total
 from millrace.operators.windows import dense_rank_by, top_ranked
 from millrace.sources.tables import load, load_all
+from millrace.storage.parquet import write_parquet
+
+
+class WrittenHistory(NamedTuple):
+    """The stored history of all transactions, and that of each user's largest."""
+
+    history: DataFrame
+    top_ranked: DataFrame
 
 
 def with_parsed_time(user_transactions: DataFrame) -> DataFrame:
@@ -40,8 +49,14 @@ def transaction_history(user_transactions: DataFrame, ordered: bool = False) ->
     return history.orderBy("user_id", "row_number") if ordered else history
 
 
+def write_transaction_history(user_transactions: DataFrame, history_uri: str, top_ranked_uri: str) -> WrittenHistory:
+    """Replace the stored `transaction_history` and, as a result of their own, each user's rank-1 rows of it."""
+    history = write_parquet(transaction_history(user_transactions), history_uri)
+    return WrittenHistory(history, write_parquet(history.where(F.col("dense_rank_by_amount") == 1), top_ranked_uri))
+
+
 def user_transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction with its running total, number and rank. `largest_transactions` gives the rank-1 rows."""
+    """Every transaction with its running total, number and rank."""
     return transaction_history(load(spark, data_dir, "user_transactions"))
 
 

@@ -1,5 +1,6 @@
 """Joining large, skewed facts to lookups of any size."""
 
+import logging
 from collections.abc import Sequence
 from typing import Literal
 
@@ -10,6 +11,8 @@ from millrace.functions.columns import all_of
 from millrace.operators.hot_keys import find_hot_keys
 from millrace.plans.sizing import broadcasts_unasked, measures_small
 
+log = logging.getLogger(__name__)
+
 _SALT = "_salt"
 
 
@@ -22,6 +25,8 @@ def as_broadcast(lookup: DataFrame, declared_small: bool = False) -> DataFrame |
         return lookup
     if declared_small and measures_small(lookup):
         return F.broadcast(lookup)
+    if declared_small:
+        log.info("the lookup with the columns %s measures too large to broadcast", lookup.columns)
     return None
 
 

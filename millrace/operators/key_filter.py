@@ -18,6 +18,7 @@ DEFAULT_BITS_PER_KEY = 18
 
 _WORDS = 8
 _WORD_BITS = 64
+_BLOCKS_PER_FILE = 100_000
 _SCHEMA = "block bigint, words array<bigint>"
 _MARKER = "_FILTER"
 # Random bits gain nothing from statistics or a dictionary.
@@ -45,7 +46,8 @@ def write_key_filter(rows: DataFrame, key: str, uri: str, bits_per_key: int = DE
     blocks = max(1, ceil(keys.count() * bits_per_key / (_WORDS * _WORD_BITS)))
     words = F.array(*[F.bit_or(bit) for bit in _bits(key)]).alias("words")
     table = keys.groupBy(_block(key, blocks).alias("block")).agg(words)
-    write_parquet(table.sortWithinPartitions("block"), uri, options=_BARE_FILES)
+    in_few_files = table.coalesce(ceil(blocks / _BLOCKS_PER_FILE)).sortWithinPartitions("block")
+    write_parquet(in_few_files, uri, options=_BARE_FILES)
     files.write_marker(rows.sparkSession, files.join(uri, _MARKER), {"blocks": blocks})
 
 

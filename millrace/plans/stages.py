@@ -1,5 +1,6 @@
 """Runs of several stages that resume after a stop without redoing what is finished."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from millrace.storage import files
 from millrace.storage.parquet import write_parquet
 
+log = logging.getLogger(__name__)
+
 COMPLETE_MARKER = "_COMPLETE"
 
 
@@ -30,6 +33,7 @@ def read_stage(spark: SparkSession, uri: str, inputs: str | None = None) -> Data
 def run_stage(spark: SparkSession, uri: str, inputs: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Give the stage at ``uri``, first writing ``build()`` there unless it was finished for the same ``inputs``."""
     rows = read_stage(spark, uri, inputs)
+    log.info("%s the stage %s", "writing" if rows is None else "reusing", uri)
     if rows is None:
         rows = write_parquet(build(), uri)
         marker = {"inputs": inputs, "schema": rows.schema.jsonValue()}

@@ -50,9 +50,13 @@ def read_table(spark: SparkSession, uri: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(uri)
 
 
-def read_stream(spark: SparkSession, uri: str, name: str) -> DataFrame:
-    """The Parquet files that arrive in a folder or its subfolders as a stream of the declared table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(uri, recursiveFileLookup=True)
+def read_stream(spark: SparkSession, uri: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that arrive in a folder or its subfolders as a stream of the declared table ``name``.
+
+    ``files_per_batch`` works a backlog off in steps, oldest files first. Use it only if that is their order of arrival.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(uri)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

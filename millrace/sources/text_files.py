@@ -16,7 +16,7 @@ def read_lines(spark: SparkSession, uri: str, suffix: str) -> DataFrame:
     """
     # Spark reports a file's name as in a URI, where "+" stands for itself and not for a space.
     plain_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    lines = spark.read.text(uri)
+    lines = spark.read.schema("value string").text(uri)
     name = F.col(_DELIVERY).cast("string") if _DELIVERY in lines.columns else plain_name
     return lines.select(F.url_decode(name).alias("file_name"), F.col("value").alias("line")).where(
         F.col("file_name").rlike(rf"{re.escape(suffix)}(\.gz|\.bz2)?\z") & F.col("line").rlike(r"\S")

@@ -4,6 +4,7 @@ A delivery's files are written out of sight, recorded in a journal inside the fo
 a retry moves the rest. A plain append cannot do that: it does not know how far the stopped job got.
 """
 
+import logging
 from collections.abc import Iterable, Sequence
 from urllib.parse import quote
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.storage import files
 
+log = logging.getLogger(__name__)
+
 _JOURNAL = "_deliveries"
 _STAGED, _DONE = "staged", "done"
 
@@ -18,7 +21,8 @@ _STAGED, _DONE = "staged", "done"
 def append_once(rows: DataFrame, uri: str, delivery_id: str, partition_by: Sequence[str] = ()) -> None:
     """Add a delivery to a folder, leaving the files already there alone. A known delivery is not added again."""
     spark, entry = rows.sparkSession, f"id-{quote(delivery_id, safe='')}"
-    if files.exists(spark, files.join(uri, _JOURNAL, _DONE, entry)):
+    if _is_done(spark, uri, entry):
+        log.info("%s already holds the delivery %s", uri, delivery_id)
         return
     staged = files.join(uri, _JOURNAL, _STAGED, entry)
     if not files.exists(spark, staged):
@@ -30,9 +34,9 @@ def append_once(rows: DataFrame, uri: str, delivery_id: str, partition_by: Seque
 
 def finish_deliveries(spark: SparkSession, uri: str) -> None:
     """Complete the deliveries that were stopped while their files were being moved in."""
-    staged = files.children(spark, files.join(uri, _JOURNAL, _STAGED))
-    for entry in sorted(set(staged) - set(read_journal(spark, uri))):
-        _move_in(spark, uri, entry)
+    for entry in files.children(spark, files.join(uri, _JOURNAL, _STAGED)):
+        if not _is_done(spark, uri, entry):
+            _move_in(spark, uri, entry)
 
 
 def read_journal(spark: SparkSession, uri: str) -> list[str]:
@@ -46,8 +50,13 @@ def record_in_journal(spark: SparkSession, uri: str, entries: Iterable[str]) ->
         files.write_marker(spark, files.join(uri, _JOURNAL, _DONE, entry))
 
 
+def _is_done(spark: SparkSession, uri: str, entry: str) -> bool:
+    return files.exists(spark, files.join(uri, _JOURNAL, _DONE, entry))
+
+
 def _move_in(spark: SparkSession, uri: str, entry: str) -> None:
-    folder = files.join(uri, _JOURNAL, files.read_marker(spark, files.join(uri, _JOURNAL, _STAGED, entry))["folder"])
+    staged = files.join(uri, _JOURNAL, _STAGED, entry)
+    folder = files.join(uri, _JOURNAL, files.read_marker(spark, staged)["folder"])
     files.move_files(spark, folder, uri)
-    record_in_journal(spark, uri, [entry])
+    files.rename(spark, staged, files.join(uri, _JOURNAL, _DONE, entry))
     files.remove_own_folder(spark, folder)

@@ -87,6 +87,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def _rename(system: Any, source: Any, target: Any) -> None:
     if system.exists(target):
         raise FileExistsError(target.toString())
+    system.mkdirs(target.getParent())
     if not system.rename(source, target):
         raise OSError(f"could not rename {source.toString()} to {target.toString()}")
 
@@ -102,7 +103,6 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
     for folders, name, path in list(_walk(system, top)):
         moved = path_of(join(target, *folders, name))
         if not system.exists(moved):
-            system.mkdirs(moved.getParent())
             _rename(system, path, moved)
 
 
@@ -110,7 +110,6 @@ def flatten(spark: SparkSession, source: str, target: str) -> None:
     """Move the data files under ``source`` directly into ``target``, numbered so that their names stay apart."""
     system, top = _locate(spark, source)
     path_of = _path_class(spark)
-    system.mkdirs(path_of(target))
     for number, (_, name, path) in enumerate(list(_walk(system, top))):
         _rename(system, path, path_of(join(target, f"{number:06d}-{name}")))
 

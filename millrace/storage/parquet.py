@@ -67,18 +67,14 @@ def write_sorted(rows: DataFrame, uri: str, order: Sequence[ColumnOrName]) -> Da
     return write_parquet(rows.orderBy(*order), uri)
 
 
-def load_folder(uri: str, load_id: str) -> str:
-    """The subfolder in which `append_load` keeps one load."""
-    return files.join(uri, f"{LOAD_COLUMN}={quote(load_id, safe='')}")
-
-
 def append_load(rows: DataFrame, uri: str, load_id: str) -> DataFrame:
     """Add one load to a folder exactly once, and give it as stored. A retry replaces the load's own subfolder."""
-    return write_parquet(rows, load_folder(uri, load_id))
+    return write_parquet(rows, files.join(uri, f"{LOAD_COLUMN}={quote(load_id, safe='')}"))
 
 
-def read_loads(spark: SparkSession, uri: str, schema: str) -> DataFrame:
-    """All loads that were appended to a folder; no rows if there has been none."""
+def read_loads(spark: SparkSession, uri: str, schema: str, up_to: str | None = None) -> DataFrame:
+    """The loads that were appended to a folder, or those whose id sorts no later than ``up_to``. There may be none."""
     if not files.exists(spark, uri):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(uri)
+    loads = spark.read.schema(f"{schema}, {LOAD_COLUMN} string").parquet(uri)
+    return (loads if up_to is None else loads.where(loads[LOAD_COLUMN] <= up_to)).drop(LOAD_COLUMN)

@@ -8,6 +8,7 @@ Until that file exists, readers and a restarted writer see the table as it was.
     <table>/loads/<id of each load before the latest>
 """
 
+import logging
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -19,7 +20,9 @@ from pyspark.sql.types import StructType
 
 from millrace.session import run_together
 from millrace.storage import files
-from millrace.storage.parquet import append_load, load_folder, read_folders
+from millrace.storage.parquet import append_load, read_folders, read_loads
+
+log = logging.getLogger(__name__)
 
 # A reader that started on one version can finish while this many later ones are committed.
 KEPT_VERSIONS = 10
@@ -56,7 +59,10 @@ class SnapshotTable:
     def base_for(self, load_id: str) -> Commit | None:
         """The commit that a load has to build on, or None if the table has already taken it in."""
         latest = self.latest()
-        return None if latest.load_id == load_id or files.exists(self.spark, self._load_uri(load_id)) else latest
+        if latest.load_id == load_id or files.exists(self.spark, self._load_uri(load_id)):
+            log.info("%s already holds the load %s", self.uri, load_id)
+            return None
+        return latest
 
     def has_load(self, load_id: str) -> bool:
         """Whether the table has taken in this load."""
@@ -109,6 +115,7 @@ class SnapshotTable:
             files.write_marker(self.spark, self._load_uri(base.load_id))
         commit = Commit(base.version + 1, load_id, folders, notes or {})
         files.write_marker(self.spark, self._commit_uri(commit.version), asdict(commit))
+        log.info("%s took in the load %s as version %d", self.uri, load_id, commit.version)
         if commit.version % KEPT_VERSIONS == 0:
             for folder in self.unused_folders():
                 files.remove_own_folder(self.spark, folder)
@@ -128,8 +135,8 @@ class SettlingTable(SnapshotTable):
     def open_and_settled(self) -> tuple[DataFrame, DataFrame]:
         """The open rows and the settled rows, both as of the same finished load."""
         commit = self.latest()
-        paths = [load_folder(self._settled_uri, _numbered(version)) for version in range(1, commit.version + 1)]
-        return self.read(commit), read_folders(self.spark, paths, self._settled_schema)
+        settled = read_loads(self.spark, self._settled_uri, self._settled_schema, up_to=_numbered(commit.version))
+        return self.read(commit), settled
 
     def advance(self, load_id: str, still_open: DataFrame, settled: DataFrame, notes: dict | None = None) -> None:
         """Take in one load, unless it is already in. One commit makes both parts, and the ``notes``, visible."""

@@ -52,7 +52,9 @@ def _append_unseen(valid: DataFrame, valid_uri: str, load_id: str, days_per_fold
 
 def cleaned_so_far(spark: SparkSession, output_uri: str) -> DataFrame:
     """The valid events and quarantined rows that the stream has written, told apart by ``is_valid``."""
-    valid = read_loads(spark, files.join(output_uri, "valid"), EVENT_SCHEMA)
+    valid_uri = files.join(output_uri, "valid")
+    periods = [files.join(valid_uri, folder) for folder in files.children(spark, valid_uri)]
+    valid = read_folders(spark, periods, EVENT_SCHEMA)
     quarantine = read_loads(spark, files.join(output_uri, "quarantine"), f"{EVENT_SCHEMA}, {IS_VALID} boolean")
     return Split(valid, quarantine).together()
 

@@ -1,5 +1,6 @@
 """Starting, draining and feeding streaming jobs."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -16,6 +17,8 @@ from millrace.session import temporary_settings
 from millrace.sources.tables import ARRIVAL_COLUMNS, load, read_stream
 from millrace.storage import files
 
+log = logging.getLogger(__name__)
+
 # Used unless the session says otherwise. RocksDB keeps state off the heap, with a changelog a batch saves only what it
 # changed, and counting the state's rows would cost a read per write. No job here emits on a watermark alone, so a batch
 # without data has nothing to do.
@@ -59,9 +62,16 @@ class StreamJob:
         finally:
             for query in queries:
                 query.stop()
+                _warn_of_disorder(query)
         return queries
 
 
+def _warn_of_disorder(query: StreamingQuery) -> None:
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        log.warning("%d rows came after their state had expired: the input was not in order of arrival", dropped)
+
+
 def batch_writer(
     stream: DataFrame, output_uri: str, take_in: Callable[[DataFrame, str], None], mode: str = "append"
 ) -> DataStreamWriter:

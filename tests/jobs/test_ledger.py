@@ -2,7 +2,12 @@ from datetime import timedelta
 
 from millrace.jobs.ledger.corrections import match_refunds
 from millrace.jobs.ledger.exports import derive_and_checkpoint, export_transactions
-from millrace.jobs.ledger.history import largest_transactions, trailing_spend, transaction_history
+from millrace.jobs.ledger.history import (
+    largest_transactions,
+    trailing_spend,
+    transaction_history,
+    write_transaction_history,
+)
 from millrace.sources.tables import load
 from tests.support.frames import after, bag, data_files, plan_of, stored_rows, table
 
@@ -21,6 +26,16 @@ def test_history_in_order(spark):
     assert figures == [(5, None, 1, 3), (3, 12, 2, 1), (2, 20, 3, 2), (4, 32, 4, 1), (1, 4, 1, 1)]
 
 
+def test_without_a_hot_user_both_orders_share_one_shuffle(spark, data_dirs):
+    assert plan_of(transaction_history(load(spark, data_dirs["sample"], "user_transactions"))).count("Exchange") == 1
+
+
+def test_the_rank_one_rows_of_the_history_are_the_largest_transactions(strained, data_dirs, at):
+    rows = load(strained, data_dirs["odd"], "user_transactions")
+    largest, written = largest_transactions(rows), write_transaction_history(rows, at("history"), at("top"))
+    assert bag(written.top_ranked.select(*largest.columns)) == bag(largest)
+
+
 def test_largest_transactions_keep_ties_and_users_without_amounts(spark):
     rows = ledger(spark, [(1, 0, 5), (1, 0, 9), (1, 0, 9), (1, 0, 1), (None, 0, None)])
     assert [row.txn_id for row in largest_transactions(rows, ranks=2, ordered=True).collect()] == [5, 2, 3, 1]
@@ -48,7 +63,7 @@ def test_an_export_is_in_one_order_across_even_files(strained, data_dirs, at):
 
 
 def test_derived_columns_are_read_from_the_checkpoint_and_keep_their_sign(spark, at):
-    rows = table(spark, "user_transactions", "txn_id", [(-2,), (5,)])
+    rows = table(spark, "user_transactions", "txn_id", [(-9,), (-2,), (5,), (2**63 - 1,)])
     derived = derive_and_checkpoint(rows, at("checkpoints"), columns=3)
-    assert bag(derived) == bag([(-2, -2, -1, 0, 2), (5, 5, 6, 0, 2)])
+    assert bag(derived) == bag([(-9, -2, -1, 0, 4), (-2, -2, -1, 0, 4), (5, 5, 6, 0, 4), (2**63 - 1, 0, 1, 2, 4)])
     assert "%" not in plan_of(derived) and all(at("checkpoints") in path for path in derived.inputFiles())

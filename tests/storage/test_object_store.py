@@ -4,7 +4,16 @@ import re
 
 import pytest
 
+from millrace.jobs.counts.events import publish_type_counts
+from millrace.jobs.counts.sql import EVENT_COUNTS_REPORT, EVENT_TYPE_COUNTS_TO_STORE
+from millrace.jobs.incremental.counts_merge import merge_event_counts, merged_counts
+from millrace.jobs.incremental.daily_folders import take_in_delivery
+from millrace.jobs.landing.report_run import published_report, run_landing_to_report
+from millrace.jobs.landing.sql import LANDING_TO_REPORT_RUN
+from millrace.jobs.upkeep.compaction import compact_folders
+from millrace.sources.tables import load, table_uri
 from millrace.storage.object_store import Bucket
+from tests.support.frames import ask, bag, data_files, stored_rows
 
 BUCKET = Bucket("reports", "http://store.invalid:9000", "made-up-id", "made-up-phrase")
 PREFIX = "fs.s3a.bucket.reports."
@@ -47,3 +56,36 @@ def test_a_bad_name_or_half_a_key_pair_is_refused():
         Bucket("Not a name", BUCKET.endpoint)
     with pytest.raises(ValueError, match="both"):
         Bucket(BUCKET.name, BUCKET.endpoint, BUCKET.access_key)
+
+
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """A session in which Hadoop's view file system serves the bucket's URIs from a local folder."""
+    session = spark.newSession()
+    session.conf.set("fs.s3a.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    session.conf.set("fs.s3a.impl.disable.cache", "true")
+    session.conf.set(f"fs.viewfs.mounttable.{BUCKET.name}.link./mounted", tmp_path.as_uri())
+    return session
+
+
+def test_counts_and_reports_are_published_to_bucket_uris(mounted, data_dirs, at):
+    odd = data_dirs["odd"]
+    publish_type_counts(load(mounted, odd, "user_events"), BUCKET.uri("mounted/counts"), BUCKET)
+    assert bag(stored_rows(data_files(at("counts")))) == bag(ask(odd, EVENT_TYPE_COUNTS_TO_STORE))
+
+    root = BUCKET.uri("mounted/run")
+    run_landing_to_report(mounted, table_uri(odd, "raw_events"), table_uri(odd, "user_profiles"), root)
+    assert bag(published_report(mounted, root)) == bag(ask(odd, LANDING_TO_REPORT_RUN))
+
+
+def test_tables_are_kept_up_at_bucket_uris(mounted, data_dirs, at):
+    events, counts_uri = load(mounted, data_dirs["odd"], "user_events"), BUCKET.uri("mounted/counts")
+    for load_id, condition in {"low": "event_id < 700", "high": "event_id >= 700"}.items():
+        merge_event_counts(events.where(condition), load_id, counts_uri)
+        take_in_delivery(events.where(condition), load_id, BUCKET.uri("mounted/daily"))
+    compacted = compact_folders(mounted, BUCKET.uri("mounted/daily"), ["event_day"])
+
+    counts = merged_counts(mounted, counts_uri).select("user_id", "event_type", "cnt")
+    assert bag(counts) == bag(ask(data_dirs["odd"], EVENT_COUNTS_REPORT))
+    assert {row.files_after for row in compacted.collect()} == {1}
+    assert bag(stored_rows(data_files(at("daily")))) == bag(events)

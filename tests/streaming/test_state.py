@@ -44,6 +44,14 @@ def test_dedup_remembers_an_event_as_long_as_a_timely_copy_can_come_and_no_longe
     assert state.select("key.event_id").collect() == [(4,)]
 
 
+def test_input_far_out_of_order_is_reported(events, at, caplog):
+    job = dedup_stream(events.stream, at("output"))
+    for row in event(1, 99), event(2, 99), event(3, 0):
+        events.deliver([row])
+        job.run()
+    assert "not in order of arrival" in caplog.text
+
+
 def test_a_late_event_merges_two_sessions_of_a_running_stream(spark, events, at):
     (query,) = sessions_stream(events.stream, at("output")).start(every=timedelta(milliseconds=100))
     session_counts = []

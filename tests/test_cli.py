@@ -39,10 +39,21 @@ def test_options_take_the_types_and_defaults_of_the_jobs_parameters():
     assert parse(["orphan-events", "--user-events=a", "--user-profiles=b", "--small-lookup"]).small_lookup
 
 
-@pytest.mark.parametrize("options", ["", "--user-events=a --keep-in=tape", "--user-events=a --s3-bucket=reports"])
-def test_wrong_calls_are_refused(options):
+@pytest.mark.parametrize("wrong", ["--pairs=few", "--keep-in=tape", "--s3-bucket=reports", "--output=data"])
+def test_wrong_calls_are_refused(wrong):
     with pytest.raises(SystemExit, match="2"):
-        parse(["most-frequent-pairs", *options.split()])
+        parse(["most-frequent-pairs", "--user-events=data/events", wrong])
+
+
+def test_a_missing_input_is_refused():
+    with pytest.raises(SystemExit, match="2"):
+        parse(["most-frequent-pairs"])
+
+
+def test_a_job_with_several_outputs_reports_their_sizes(spark, option, at, capsys):
+    run(spark, parse(["clean-landing", option("raw_events"), "--valid-uri", at("a"), "--quarantine-uri", at("b")]))
+    valid, quarantined = [len(stored_rows(data_files(at(name)))) for name in "ab"]
+    assert capsys.readouterr().out == f"valid: {valid} rows\nquarantine: {quarantined} rows\n"
 
 
 def test_a_result_is_previewed_or_written(spark, option, at, capsys):
@@ -65,7 +76,9 @@ def test_a_bucket_is_attached_to_the_session(strained):
 
 def test_a_stream_drains_and_its_output_can_be_read(spark, data_dirs, option, at):
     output = f"--output-uri={at('counts')}"
-    run(spark, parse(["hourly-counts-stream", option("user_events"), option("user_profiles"), output]))
+    inputs = [option("user_events"), option("user_profiles")]
+    run(spark, parse(["hourly-counts-stream", *inputs, output, "--files-per-batch=2"]))
+    assert len(list(Path(at("counts/commits")).glob("0*"))) == 2
     run(spark, parse(["hourly-counts-so-far", output, "--output", at("copy")]))
     assert bag(stored_rows(data_files(at("copy")))) == bag(ask(data_dirs["odd"], STREAM_HOURLY_COUNTRY_COUNTS))
 
