@@ -67,7 +67,7 @@ def subtotal_by_area(user_events: DataFrame, user_profiles: DataFrame, countries
         .groupBy(*_SUBTOTAL_LEVELS, "all_types")
         .agg(F.sum("cnt").alias("cnt"), F.count("user_id").alias("user_count"))
     )
-    no_events = inline_table(user_events.sparkSession, [(True, 0, 0)], "all_types boolean, cnt long, user_count long")
+    no_events = inline_table(user_events.sparkSession, [("total", 0, 0)], "grain string, cnt bigint, user_count bigint")
 
     grains = F.when(F.col("all_types"), F.lit(["country", "area", "total"])).otherwise(F.lit(["event_type"]))
     kept_levels = [
@@ -75,8 +75,8 @@ def subtotal_by_area(user_events: DataFrame, user_profiles: DataFrame, countries
         for depth, level in enumerate(_SUBTOTAL_LEVELS)
     ]
     return (
-        per_country.unionByName(no_events, allowMissingColumns=True)
-        .withColumn("grain", F.explode(grains))
+        per_country.withColumn("grain", F.explode(grains))
+        .unionByName(no_events, allowMissingColumns=True)
         .groupBy("grain", *kept_levels)
         .agg(F.sum("cnt").alias("cnt"), F.sum("user_count").alias("user_count"))
     )

@@ -5,35 +5,41 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A file may be delivered in parts, as a folder "delivery=<URL-encoded file name>".
+from millrace.operators.joins import enrich
+from millrace.storage import files
+from millrace.storage.parquet import write_parquet
+
+# A restored file is a folder "delivery=<digest of its name>" of parts, since a file name need not be a legal folder
+# name. A table beside those folders keeps the names.
 _DELIVERY = "delivery"
+_NAMES = "_names"
 
 
 def read_lines(spark: SparkSession, uri: str, suffix: str) -> DataFrame:
     """``file_name`` and ``line`` for the UTF-8 files at ``uri`` whose name ends in ``suffix``, without blank lines.
 
-    A line ends at LF, CR or CRLF. Large files are split among tasks. A further ``.gz`` or ``.bz2`` is unpacked.
+    A line ends at LF, CR or CRLF, and a file's byte order mark is no part of it. Large files are split among tasks. A
+    further ``.gz`` or ``.bz2`` is unpacked.
     """
-    # Spark reports a file's name as in a URI, where "+" stands for itself and not for a space.
-    plain_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    lines = spark.read.schema("value string").text(uri)
-    name = F.col(_DELIVERY).cast("string") if _DELIVERY in lines.columns else plain_name
-    return lines.select(F.url_decode(name).alias("file_name"), F.col("value").alias("line")).where(
-        F.col("file_name").rlike(rf"{re.escape(suffix)}(\.gz|\.bz2)?\z") & F.col("line").rlike(r"\S")
-    )
+    lines = spark.read.schema("line string").text(uri)
+    if _DELIVERY in lines.columns:
+        names = spark.read.schema(f"file_name string, {_DELIVERY} string").parquet(files.join(uri, _NAMES))
+        named = enrich(lines, names, _DELIVERY, "inner", small_lookup=True)
+    else:
+        # Spark reports a file's name as in a URI, where "+" stands for itself and not for a space.
+        encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+        named = lines.withColumn("file_name", F.url_decode(encoded))
+    wanted = F.col("file_name").rlike(rf"{re.escape(suffix)}(\.gz|\.bz2)?\z")
+    return named.select("file_name", "line").where(wanted & F.col("line").rlike(r"\S"))
 
 
 def restore_files(landing_lines: DataFrame, uri: str) -> None:
     """Write archived lines back out, unchanged, as text files that `read_lines` reads.
 
-    Nothing is shuffled: a file whose lines lie in several tasks is written in as many parts.
+    No line is shuffled: a file whose lines lie in several tasks is written in as many parts.
     """
-    (
-        landing_lines.withColumn(_DELIVERY, F.url_encode("file_name"))
-        .sortWithinPartitions(_DELIVERY, "line_no")
-        .select(_DELIVERY, "line_text")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(_DELIVERY)
-        .text(uri)
-    )
+    digest = F.concat(F.lit("sha-"), F.sha2("file_name", 224))
+    in_order = landing_lines.withColumn(_DELIVERY, digest).sortWithinPartitions(_DELIVERY, "line_no")
+    writer = in_order.select(_DELIVERY, "line_text").write.partitionBy(_DELIVERY)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(uri)
+    write_parquet(landing_lines.select("file_name").distinct().withColumn(_DELIVERY, digest), files.join(uri, _NAMES))

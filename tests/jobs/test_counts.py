@@ -1,4 +1,4 @@
-from millrace.jobs.counts.countries import roll_up_countries
+from millrace.jobs.counts.countries import roll_up_countries, subtotal_by_area
 from millrace.jobs.counts.events import most_frequent_pairs, publish_type_counts, write_event_counts
 from millrace.jobs.counts.stand_ins import count_stand_in_events, stand_in_events, stand_in_profiles
 from millrace.sources.tables import load
@@ -32,6 +32,15 @@ def test_top_pairs_release_their_counts(spark):
     assert bag(top) == bag([(1, 3, "b", 2, 3), (2, 2, "a", 1, 3)])
 
 
+def test_subtotals_have_no_null_group_if_every_event_has_a_country(spark):
+    profiles = table(spark, "user_profiles", "user_id country_id", [(1, 5)])
+    countries = table(spark, "countries", "country_id country area", [(5, "DE", "west")])
+    subtotals = subtotal_by_area(events(spark, [(1, "a"), (1, None)]), profiles, countries)
+    by_type = [("event_type", "west", "DE", event_type, 1, 1) for event_type in ("a", None)]
+    above = [("country", "west", "DE"), ("area", "west", None), ("total", None, None)]
+    assert bag(subtotals) == bag([*by_type, *[(*group, None, 2, 1) for group in above]])
+
+
 def test_stand_in_events_fall_into_equal_groups(spark):
     assert count_stand_in_events(spark, 200_000).select("cnt", "group_count").distinct().collect() == [(20, 10_000)]
 

@@ -124,7 +124,7 @@ def _lines(random: Random) -> list[tuple]:
         return json.dumps(dict(fields), ensure_ascii=random.random() < 0.5)
 
     contents = {"notes.txt": ["1,2,3,4"]}
-    for stem in ["plain", "_hidden", "a b+c%20=/д"]:
+    for stem in ["plain", "_hidden", "a b+c%20=/*" + "д" * 100]:
         contents[f"{stem}.csv"] = [CSV_HEADER, *[csv_line() for _ in range(30)], *_ODD_CSV]
         contents[f"{stem}.jsonl"] = [*_ODD_JSON, *[json_line() for _ in range(30)], '{"amount_raw": -12}']
     return [(name, number, line) for name, lines in contents.items() for number, line in enumerate(lines, 1)]
