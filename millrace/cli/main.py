@@ -53,15 +53,22 @@ def run(spark: SparkSession, options: Namespace) -> None:
     result = job(**_job_arguments(spark, job, options))
     if isinstance(result, StreamJob):
         result.run(options.every)
-    elif isinstance(result, DataFrame) and options.output:
-        write_parquet(result, options.output)
     elif isinstance(result, DataFrame):
-        result.show(truncate=40)
+        _deliver(result, options)
     elif result is not None:
         for name, written in result._asdict().items():
             print(f"{name}: {written.count()} rows")
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.explain:
+        result.explain("formatted")
+    if options.output:
+        write_parquet(result, options.output)
+    else:
+        result.show(truncate=40)
+
+
 def _gives(job: Callable, kind: type) -> bool:
     return signature(job).return_annotation is kind
 
@@ -69,6 +76,7 @@ def _gives(job: Callable, kind: type) -> bool:
 def _add_common_options(command: ArgumentParser, job: Callable) -> None:
     if _gives(job, DataFrame):
         command.add_argument("--output", metavar="URI", help="write the result to this folder, instead of a preview")
+        command.add_argument("--explain", action="store_true", help="print the plan of the result")
     if _gives(job, StreamJob):
         command.add_argument("--every", type=duration, help="keep running at this interval, instead of draining once")
         command.add_argument("--files-per-batch", type=int, help="work a backlog off in steps, oldest files first")

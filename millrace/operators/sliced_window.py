@@ -215,6 +215,8 @@ class SlicedWindow:
 
         This is a binary search with one projection per step, which unlike a loop in a lambda is compiled.
         """
+        if not self._cuts:
+            return rows.withColumn(_SLICE, F.lit(0))
         place = F.when(self._is_hot(), F.struct(*self.keys, *self.order).cast(self._place_type))
         rows = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
         for bit in reversed(range(len(self._cuts).bit_length())):

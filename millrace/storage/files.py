@@ -1,12 +1,16 @@
 """Listing, marking and moving files through the session's Hadoop file systems. No table data passes through here."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_A_TIME = 16
+
 _own_folders: set[str] = set()
 
 
@@ -98,20 +102,26 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
     Calling it again after a stop moves the rest. An object store moves by copying and then removing, so a stop can
     leave a file in both places; that file has arrived and is skipped.
     """
-    system, top = _locate(spark, source)
-    path_of = _path_class(spark)
-    for folders, name, path in list(_walk(system, top)):
-        moved = path_of(join(target, *folders, name))
-        if not system.exists(moved):
-            _rename(system, path, moved)
+    _move_all(spark, source, lambda number, folders, name: join(target, *folders, name))
 
 
 def flatten(spark: SparkSession, source: str, target: str) -> None:
     """Move the data files under ``source`` directly into ``target``, numbered so that their names stay apart."""
+    _move_all(spark, source, lambda number, folders, name: join(target, f"{number:06d}-{name}"))
+
+
+def _move_all(spark: SparkSession, source: str, destination: Callable[[int, tuple[str, ...], str], str]) -> None:
     system, top = _locate(spark, source)
     path_of = _path_class(spark)
-    for number, (_, name, path) in enumerate(list(_walk(system, top))):
-        _rename(system, path, path_of(join(target, f"{number:06d}-{name}")))
+
+    def move(number: int, file: tuple[tuple[str, ...], str, Any]) -> None:
+        folders, name, path = file
+        moved = path_of(destination(number, folders, name))
+        if not system.exists(moved):
+            _rename(system, path, moved)
+
+    with ThreadPoolExecutor(_MOVES_AT_A_TIME) as pool:
+        list(pool.map(move, count(), list(_walk(system, top))))
 
 
 def _walk(system: Any, folder: Any, folders: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], str, Any]]:

@@ -58,8 +58,9 @@ def test_a_job_with_several_outputs_reports_their_sizes(spark, option, at, capsy
 
 def test_a_result_is_previewed_or_written(spark, option, at, capsys):
     command = ["most-frequent-pairs", option("user_events"), "--pairs=3"]
-    run(spark, parse(command))
-    assert "group_count" in capsys.readouterr().out
+    run(spark, parse([*command, "--explain"]))
+    printed = capsys.readouterr().out
+    assert "Physical Plan" in printed and "|group_count|" in printed
     run(spark, parse([*command, "--output", at("top")]))
     assert len(stored_rows(data_files(at("top")))) == 3
 
