@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import micros_between
 from millrace.functions.columns import all_present
 from millrace.operators.aggregates import count_by, with_group_total
+from millrace.operators.folds import Following
 from millrace.operators.markov import reach_probability
 from millrace.operators.sessions import END, START, sessionise
-from millrace.operators.sliced_window import Following, SlicedWindow
+from millrace.operators.sliced_window import SlicedWindow
 from millrace.plans.lineage import materialise
 from millrace.sources.tables import load
 

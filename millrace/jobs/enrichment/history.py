@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.as_of import MATCH, as_of_join
-from millrace.operators.sliced_window import Following, Previous, SlicedWindow
+from millrace.operators.folds import Following, Previous
+from millrace.operators.sliced_window import SlicedWindow
 from millrace.sources.tables import load_all
 from millrace.storage.parquet import write_parquet
 from millrace.storage.scratch import scratch_folder

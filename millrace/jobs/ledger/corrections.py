@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.ledger.history import timed_transactions
+from millrace.operators.folds import Latest, Total
 from millrace.operators.joins import enrich
-from millrace.operators.sliced_window import Latest, SlicedWindow, Total
+from millrace.operators.sliced_window import SlicedWindow
 from millrace.plans.lineage import materialise
 from millrace.sources.tables import load
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import computed_once
 from millrace.functions.parsing import parse_time
 from millrace.operators.as_of import MATCH, as_of_join
+from millrace.operators.folds import RowNumber, Total
 from millrace.operators.joins import enrich
-from millrace.operators.sliced_window import RowNumber, SlicedWindow, Total
-from millrace.operators.windows import dense_rank_by, top_ranked
+from millrace.operators.sliced_window import SlicedWindow
+from millrace.operators.windows import top_ranked
 from millrace.sources.tables import load, load_all
 from millrace.storage.parquet import write_parquet
 
@@ -42,9 +43,10 @@ def transaction_history(user_transactions: DataFrame, ordered: bool = False) ->
     the result is sorted by user and time.
     """
     ledger = with_parsed_time(user_transactions).select("txn_id", "user_id", "ts", "amount")
-    ranked = dense_rank_by(ledger, ["user_id"], "amount", "txn_id", "dense_rank_by_amount")
+    by_time = SlicedWindow(ledger, ["user_id"], ["ts", "txn_id"])
+    ranked = by_time.in_other_order(["amount", "txn_id"], descending=True).dense_rank(ledger, "dense_rank_by_amount")
     in_time = {"running_amount": Total("amount"), "row_number": RowNumber()}
-    history = SlicedWindow(ledger, ["user_id"], ["ts", "txn_id"]).accumulate(ranked, in_time, contributing=ledger)
+    history = by_time.accumulate(ranked, in_time, contributing=ledger)
     history = history.select(*ledger.columns, *in_time, "dense_rank_by_amount")
     return history.orderBy("user_id", "row_number") if ordered else history
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import epoch_micros
 from millrace.functions.columns import all_present
 from millrace.jobs.ledger.history import timed_transactions
+from millrace.operators.folds import RowNumber, Total
 from millrace.operators.quantiles import exact_percentiles
-from millrace.operators.sliced_window import RowNumber, SlicedWindow, Total
+from millrace.operators.sliced_window import SlicedWindow
 from millrace.plans.lineage import materialise
 from millrace.sources.tables import load
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.clock import micros_between
 from millrace.jobs.ledger.history import with_parsed_time
+from millrace.operators.folds import Previous
 from millrace.operators.joins import enrich
-from millrace.operators.sliced_window import Previous, SlicedWindow
+from millrace.operators.sliced_window import SlicedWindow
 from millrace.plans.lineage import materialise
 from millrace.sources.tables import load
 

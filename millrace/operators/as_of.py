@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import all_present
-from millrace.operators.sliced_window import Latest, SlicedWindow
+from millrace.operators.folds import Latest
+from millrace.operators.sliced_window import SlicedWindow
 
 MATCH = "match"
 

@@ -1,4 +1,4 @@
-"""Finding the keys that have more rows than one task should get.
+"""Finding the keys that would keep one task busy long after the others have finished.
 
 The answer comes from a sample. It decides only how work is spread, so a wrong guess costs time and never a row.
 """
@@ -7,25 +7,35 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil, log2
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName
-from millrace.plans.sizing import rows_per_task
+from millrace.plans.sizing import hot_key_rows, rows_per_task
 
 _SAMPLED_ROWS_PER_TASK = 20
+_MIN_SAMPLED_ROWS = 2_000
 _SEED = 1
 
 
-def sample_by_task(rows: DataFrame, min_tasks: int = 1) -> tuple[DataFrame, int] | None:
-    """A sample of bounded size, and how many of its rows stand for one task's share. None if one task can take all."""
-    total = rows.count()
-    share = min(rows_per_task(rows.sparkSession, total), ceil(total / min_tasks))
-    if total <= share:
+class Sample(NamedTuple):
+    """Sampled rows, how many of them stand for one task's share, and beyond how many of them a key is hot."""
+
+    rows: DataFrame
+    per_task: int
+    hot_beyond: float
+
+
+def draw_sample(rows: DataFrame, min_tasks: int = 1) -> Sample | None:
+    """A sample of bounded size, or None if one task can take all rows and ``min_tasks`` allows that."""
+    spark, total = rows.sparkSession, rows.count()
+    share, hot = [min(size(spark, total), ceil(total / min_tasks)) for size in (rows_per_task, hot_key_rows)]
+    if total <= hot:
         return None
-    sampled_per_task = min(_SAMPLED_ROWS_PER_TASK, share)
-    return rows.sample(sampled_per_task / share, _SEED), sampled_per_task
+    fraction = min(1.0, max(_SAMPLED_ROWS_PER_TASK / share, _MIN_SAMPLED_ROWS / total))
+    return Sample(rows.sample(fraction, _SEED), ceil(share * fraction), hot * fraction)
 
 
 @dataclass(frozen=True)
@@ -47,8 +57,8 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The hot values of ``keys``. Null is a value like any other."""
     hashes_by_tasks = defaultdict(list)
-    if sampled := sample_by_task(rows.select(*keys)):
-        sample, per_task = sampled
-        for key_hash, count in sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > per_task).collect():
-            hashes_by_tasks[2 ** ceil(log2(count / per_task))].append(key_hash)
+    if sample := draw_sample(rows):
+        counts = sample.rows.groupBy(F.xxhash64(*keys)).count()
+        for key_hash, count in counts.where(F.col("count") > sample.hot_beyond).collect():
+            hashes_by_tasks[2 ** ceil(log2(count / sample.per_task))].append(key_hash)
     return HotKeys(dict(hashes_by_tasks))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import MICROSECOND, day_of, floor_micros
+from millrace.operators.folds import rows_before, rows_so_far
 from millrace.operators.hot_keys import find_hot_keys
 
 Measures = Mapping[str, Callable[[str], Column]]
@@ -63,7 +64,7 @@ def _combine(spans: DataFrame, groups: Sequence[Column | str], measures: Measure
 
 def _merge_neighbours(spans: DataFrame, keys: Sequence[str], gap: timedelta, measures: Measures) -> DataFrame:
     in_time = Window.partitionBy(*keys).orderBy(START)
-    reached = F.max(END).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max(END).over(rows_before(in_time))
     marked = spans.withColumn("_after_pause", F.col(START) > reached + gap)
-    session = F.count_if("_after_pause").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    session = F.count_if("_after_pause").over(rows_so_far(in_time))
     return _combine(marked.withColumn("_session", session), [*keys, "_session"], measures).drop("_session")

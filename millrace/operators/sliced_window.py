@@ -12,15 +12,15 @@ There are at most about `MAX_SHARES` cut points and twice as many summaries, wha
 are not hot are one slice, and if no key is hot the plan is an ordinary window.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from millrace.functions.columns import ColumnOrName, as_column
-from millrace.operators.hot_keys import sample_by_task
+from millrace.operators.folds import Fold, rows_before, rows_so_far
+from millrace.operators.hot_keys import draw_sample
 from millrace.operators.joins import join_null_safe
 
 _SLICE = "_slice"
@@ -32,107 +32,6 @@ _EXACT_JSON = {
 }
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-class Fold(ABC):
-    """A window function that can be computed slice by slice."""
-
-    looks_ahead = False
-
-    def __init__(self, value: ColumnOrName):
-        self.value = as_column(value)
-
-    @abstractmethod
-    def within(self, window: WindowSpec) -> Column:
-        """The result as if the slice were the whole key."""
-
-    def summarise(self, value: Column, nearest: Callable[[Column], Column]) -> Column:
-        """What a slice hands on. ``nearest`` picks the non-null value closest to the slice that receives it."""
-        return nearest(value)
-
-    def gather(self, summary: Column) -> Column:
-        """What a slice inherits, as an aggregate over the summaries that lead up to it."""
-        return F.last(summary, ignorenulls=True)
-
-    def finish(self, local: Column, inherited: Column) -> Column:
-        return F.coalesce(local, inherited)
-
-
-class Total(Fold):
-    """The sum of the non-null values up to and including the row; null until there is one."""
-
-    def within(self, window: WindowSpec) -> Column:
-        return F.sum(self.value).over(_so_far(window))
-
-    def summarise(self, value: Column, nearest: Callable[[Column], Column]) -> Column:
-        return F.sum(value)
-
-    def gather(self, summary: Column) -> Column:
-        return F.sum(summary)
-
-    def finish(self, local: Column, inherited: Column) -> Column:
-        return F.coalesce(local + inherited, local, inherited)
-
-
-class RowNumber(Total):
-    """The row's place within its key, from 1, as a 64-bit number."""
-
-    def __init__(self):
-        super().__init__(F.lit(1))
-
-
-class Highest(Fold):
-    """The largest value up to and including the row."""
-
-    def within(self, window: WindowSpec) -> Column:
-        return F.max(self.value).over(_so_far(window))
-
-    def summarise(self, value: Column, nearest: Callable[[Column], Column]) -> Column:
-        return F.max(value)
-
-    def gather(self, summary: Column) -> Column:
-        return F.max(summary)
-
-    def finish(self, local: Column, inherited: Column) -> Column:
-        return F.greatest(local, inherited)
-
-
-class Latest(Fold):
-    """The last non-null value up to and including the row."""
-
-    def within(self, window: WindowSpec) -> Column:
-        return F.last(self.value, ignorenulls=True).over(_so_far(window))
-
-
-class Previous(Fold):
-    """The value in the row before; null in a key's first row."""
-
-    def __init__(self, value: ColumnOrName):
-        # The struct tells a null value from the absence of a row.
-        super().__init__(F.struct(as_column(value).alias("value")))
-
-    def within(self, window: WindowSpec) -> Column:
-        return F.lag(self.value).over(window)
-
-    def finish(self, local: Column, inherited: Column) -> Column:
-        return F.coalesce(local, inherited)["value"]
-
-
-class Following(Previous):
-    """The value in the row after; null in a key's last row."""
-
-    looks_ahead = True
-
-    def within(self, window: WindowSpec) -> Column:
-        return F.lead(self.value).over(window)
-
-
 class SlicedWindow:
     """A window per ``keys`` in ``order``: ascending with nulls first, or the exact reverse if ``descending``.
 
@@ -143,12 +42,14 @@ class SlicedWindow:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False):
         self.keys = list(keys)
-        self.order = list(order)
-        self.descending = descending
-        self._spark = like.sparkSession
-        places = like.select(*self.keys, *self.order)
-        self._place_type = places.schema.toNullable()
-        self._cuts, self._hot_hashes = self._choose_cuts(places)
+        self._sample = draw_sample(like, min_tasks=1 if keys else _MIN_SLICES_OF_WHOLE_TABLE)
+        self._cut_along(order, descending)
+
+    def in_other_order(self, order: Sequence[str], descending: bool = False) -> "SlicedWindow":
+        """A window over the same keys and rows, which reuses what this one has learned about them."""
+        other = copy(self)
+        other._cut_along(order, descending)
+        return other
 
     def accumulate(
         self, rows: DataFrame, *steps: Mapping[str, Fold], contributing: DataFrame | None = None
@@ -184,31 +85,35 @@ class SlicedWindow:
             ranked, rank = self._attach(ranked, self._ranks_before(sliced)), rank + F.coalesce("_offset", F.lit(0))
         return ranked.select(*rows.columns, rank.alias(name)).where(wanted)
 
-    def _choose_cuts(self, places: DataFrame) -> tuple[list[str], list[int]]:
-        """The cut points in ascending order, each as JSON, and the hashes of the keys that they cut."""
-        sampled = sample_by_task(places, min_tasks=1 if self.keys else _MIN_SLICES_OF_WHOLE_TABLE)
-        if sampled is None:
-            return [], []
-        sample, per_task = sampled
-        in_order = sample.agg(F.sort_array(F.collect_list(F.struct(*places.columns))).alias("places"))
+    def _cut_along(self, order: Sequence[str], descending: bool) -> None:
+        """Choose the cut points: of each hot key's sampled places in order, one per task's share."""
+        self.order, self.descending = list(order), descending
+        self._cuts: list[str] = []
+        if self._sample is None:
+            return
+        sampled, per_task, hot_beyond = self._sample
+        places = sampled.select(*self.keys, *self.order)
+        in_order = F.sort_array(F.collect_list(F.struct(*places.columns))).alias("_places")
+        hot = places.groupBy(*self.keys).agg(in_order).where(F.size("_places") > hot_beyond)
+        spaced = F.filter("_places", lambda _, index: (index > 0) & (index % per_task == 0))
+        cuts = hot.select(F.inline(spaced)).coalesce(1).sortWithinPartitions(*places.columns)
+        chosen = cuts.select(F.to_json(F.struct("*"), _EXACT_JSON), self._key_hash()).collect()
 
-        def ends_a_share(place: Column, index: Column) -> Column:
-            one_share_back = F.get("places", index - per_task)
-            return (index > 0) & (index % per_task == 0) & (self._key_hash(place) == self._key_hash(one_share_back))
-
-        cuts = in_order.select(F.filter("places", ends_a_share).alias("cuts"))
-        as_json = F.transform("cuts", lambda cut: F.to_json(cut, _EXACT_JSON))
-        return tuple(cuts.select(as_json, F.array_distinct(F.transform("cuts", self._key_hash))).first())
+        self._place_type = places.schema.toNullable()
+        self._cuts = [cut for cut, _ in chosen]
+        self._hot_hashes = sorted({key_hash for _, key_hash in chosen})
+        if not chosen:
+            self._sample = None
 
     def _as_array(self, cuts: Sequence[str]) -> Column:
         """As JSON, cut points of any type enter the plan in one piece, and the optimizer folds them into a constant."""
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._place_type), _EXACT_JSON)
 
-    def _key_hash(self, place: Column) -> Column:
-        return F.xxhash64(F.lit(0), *[place[key] for key in self.keys])
+    def _key_hash(self) -> Column:
+        return F.xxhash64(F.lit(0), *self.keys)
 
     def _is_hot(self) -> Column:
-        return self._key_hash(F.struct(*self.keys)).isin(self._hot_hashes) if self.keys else F.lit(True)
+        return self._key_hash().isin(self._hot_hashes)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key the number of cut points at or before it, and all other rows 0.
@@ -233,7 +138,8 @@ class SlicedWindow:
 
     def _every_slice(self) -> DataFrame:
         """The slices on both sides of each cut point, so that one without contributing rows inherits as well."""
-        cuts = self._spark.range(1, numPartitions=1).select(F.posexplode(self._as_array(self._cuts)))
+        one_row = self._sample.rows.sparkSession.range(1, numPartitions=1)
+        cuts = one_row.select(F.posexplode(self._as_array(self._cuts)))
         both_sides = F.explode(F.array("pos", F.col("pos") + 1)).alias(_SLICE)
         return cuts.select(*[F.col("col")[key].alias(key) for key in self.keys], both_sides)
 
@@ -246,7 +152,7 @@ class SlicedWindow:
             return fold.summarise(F.col(name), lambda value: pick(value, F.when(value.isNotNull(), F.col(_POSITION))))
 
         def inheritance(name: str, fold: Fold) -> Column:
-            return fold.gather(F.col(name)).over(_before(self._over_slices(reverse=fold.looks_ahead)))
+            return fold.gather(F.col(name)).over(rows_before(self._over_slices(reverse=fold.looks_ahead)))
 
         return (
             hot.unionByName(self._every_slice(), allowMissingColumns=True)
@@ -265,7 +171,7 @@ class SlicedWindow:
         )
         slices = self._over_slices()
         marked = summaries.withColumn("_runs_on", F.col("_first").eqNullSafe(F.lag("_last").over(slices)).cast("int"))
-        offset = F.sum(F.col("_values") - F.col("_runs_on")).over(_so_far(slices)) - F.col("_values")
+        offset = F.sum(F.col("_values") - F.col("_runs_on")).over(rows_so_far(slices)) - F.col("_values")
         return marked.select(*self.keys, _SLICE, offset.alias("_offset"))
 
     def _attach(self, sliced: DataFrame, per_slice: DataFrame) -> DataFrame:

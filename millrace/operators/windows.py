@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from millrace.operators.sliced_window import RowNumber, SlicedWindow, Total
+from millrace.operators.folds import RowNumber, Total
+from millrace.operators.sliced_window import SlicedWindow
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:

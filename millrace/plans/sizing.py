@@ -12,19 +12,31 @@ _DEFAULTS = {MIN_TASK_ROWS_SETTING: 20_000, MAX_TASK_ROWS_SETTING: 4_000_000, SM
 
 # A table never amounts to more task-sized shares than this, which bounds every list of hot keys and cut points.
 MAX_SHARES = 50_000
+_TASKS_PER_CORE = 4
+# With dynamic allocation a job is planned before most of its executors have started.
+_MIN_CORES = 8
 
 
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
-def rows_per_task(spark: SparkSession, total_rows: int) -> int:
-    """How many of a table's rows one task should get. A key with more rows than this is hot."""
-    even_share = ceil(total_rows / (4 * spark.sparkContext.defaultParallelism))
+def _share(spark: SparkSession, total_rows: int, shares_per_core: int) -> int:
+    even_share = ceil(total_rows / (shares_per_core * max(spark.sparkContext.defaultParallelism, _MIN_CORES)))
     wanted = min(even_share, _setting(spark, MAX_TASK_ROWS_SETTING))
     return max(wanted, _setting(spark, MIN_TASK_ROWS_SETTING), ceil(total_rows / MAX_SHARES))
 
 
+def hot_key_rows(spark: SparkSession, total_rows: int) -> int:
+    """Beyond this many rows a key is hot: more than one core's part of the table, or than any task should get."""
+    return _share(spark, total_rows, 1)
+
+
+def rows_per_task(spark: SparkSession, total_rows: int) -> int:
+    """The size of the pieces into which a hot key is split. They are smaller still, so that they spread evenly."""
+    return _share(spark, total_rows, _TASKS_PER_CORE)
+
+
 def broadcasts_unasked(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the frame is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.sliced_window import Highest, SlicedWindow, Total
+from millrace.operators.folds import Highest, Total
+from millrace.operators.sliced_window import SlicedWindow
 from millrace.plans.reuse import shared
 from millrace.storage import files
 from millrace.storage.merging import KeyedTable

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from millrace.operators.folds import Following, Highest, Latest, Previous, RowNumber, Total
 from millrace.operators.layout import partition_profile
-from millrace.operators.sliced_window import Following, Highest, Latest, Previous, RowNumber, SlicedWindow, Total
+from millrace.operators.sliced_window import SlicedWindow
 from millrace.operators.windows import dense_rank_by, running_total, sequence_number, top_ranked
 from millrace.sources.tables import inline_table
 from tests.support.frames import after, bag, plan_of

@@ -1,11 +1,11 @@
 import pytest
 
-from millrace.plans.sizing import MAX_SHARES, broadcasts_unasked, rows_per_task
+from millrace.plans.sizing import MAX_SHARES, broadcasts_unasked, hot_key_rows, rows_per_task
 
 
 @pytest.mark.parametrize("total", [10**7, 10**10, 10**13])
 def test_a_third_of_a_large_table_is_hot_and_the_shares_stay_bounded(spark, total):
-    assert total / MAX_SHARES <= rows_per_task(spark, total) < total / 3
+    assert total / MAX_SHARES <= rows_per_task(spark, total) <= hot_key_rows(spark, total) < total / 3
 
 
 def test_only_a_small_estimate_allows_a_broadcast(spark):
