@@ -5,7 +5,7 @@ from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from inspect import Parameter, signature
-from types import UnionType
+from types import NoneType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ def duration(text: str) -> timedelta:
 def parameter_types(job: Callable) -> dict[str, type]:
     """The type of each of a job's parameters, with ``X | None`` read as ``X``."""
     declared = {name: parameter.annotation for name, parameter in signature(job).parameters.items()}
-    return {name: get_args(kind)[0] if isinstance(kind, UnionType) else kind for name, kind in declared.items()}
+    return {name: get_args(kind)[0] if NoneType in get_args(kind) else kind for name, kind in declared.items()}
 
 
 def add_job_options(parser: ArgumentParser, job: Callable) -> None:

@@ -1,22 +1,26 @@
 """Cleaning the landing table into distinct valid events and a quarantine."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.landing.rules import EVENT_FIELDS, RAW_COLUMNS, flag_events
 from millrace.operators.cleaning import Split, broken_rules, split_quarantine
-from millrace.plans.reuse import shared
+from millrace.plans.reuse import KeepIn, shared
 from millrace.sources.tables import load
 from millrace.storage.parquet import write_each, write_parquet
 from millrace.storage.scratch import scratch_folder, scratch_folders
 
 
-def clean_landing(raw_events: DataFrame, valid_uri: str, quarantine_uri: str) -> Split:
+def clean_landing(raw_events: DataFrame, valid_uri: str, quarantine_uri: str, keep_in: KeepIn | None = None) -> Split:
     """Type and flag every landing row, then replace both folders: distinct valid events, and all invalid rows.
 
-    Duplicates are removed after cleaning, so two spellings of one event collapse. The text is parsed once for both.
+    Duplicates are removed after cleaning, so two spellings of one event collapse. Each output scans the input for
+    itself, so the executors hold nothing. If the input is slow to read, ``keep_in`` has it read once and cached.
     """
-    with shared(flag_events(raw_events), eager=True) as flagged:
+    flagged = flag_events(raw_events)
+    with shared(flagged, keep_in, eager=True) if keep_in else nullcontext():
         valid, quarantine = split_quarantine(flagged)
         return Split(*write_each([(valid.distinct(), valid_uri), (quarantine, quarantine_uri)]))
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from millrace.operators.aggregates import count_by, top_k
 from millrace.operators.layout import FILE, balance_into_partitions, one_row_per_file, with_file
-from millrace.plans.reuse import shared
 from millrace.sources.tables import load
 from millrace.storage.parquet import write_each, write_parquet, write_sorted
 from millrace.storage.scratch import scratch_folder
@@ -29,13 +28,12 @@ def rewrite_layouts(
 ) -> Layouts:
     """Store a table twice, in at most ``keyed_files`` and ``merged_files`` files, each key whole in one file.
 
-    Both folders are replaced. The rows are shuffled once, and the merged layout joins up the partitions of the keyed
-    one. One task writes each file, so choose the limits to suit the table. For a key that is too large for one file,
-    use `cluster_by_user` or `write_sorted`, which let it span several.
+    Both folders are replaced. The merged layout joins up the partitions of the keyed one. The two are written side by
+    side, each with one shuffle, which takes less time than caching the table between them. One task writes each file,
+    so choose the limits to suit the table; `cluster_by_user` and `write_sorted` let a large key span several files.
     """
-    with shared(balance_into_partitions(rows, key, keyed_files), eager=True) as keyed:
-        outputs = [(keyed, keyed_uri), (keyed.coalesce(merged_files), merged_uri)]
-        return Layouts(*write_each(outputs, _ONE_FILE_PER_TASK))
+    keyed = balance_into_partitions(rows, key, keyed_files)
+    return Layouts(*write_each([(keyed, keyed_uri), (keyed.coalesce(merged_files), merged_uri)], _ONE_FILE_PER_TASK))
 
 
 def describe_layouts(layouts: Layouts, key: str, row_id: str) -> DataFrame:

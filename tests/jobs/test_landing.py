@@ -44,9 +44,10 @@ def inputs(spark, at):
     return at("raw"), at("profiles")
 
 
-def test_cleaning_replaces_both_folders(spark, at):
+@pytest.mark.parametrize("keep_in", [None, "disk"])
+def test_cleaning_replaces_both_folders(spark, at, keep_in):
     clean_landing(landing(spark, [(0, "1", "old", TIME, "1"), (0, None, None, None, None)]), at("valid"), at("bad"))
-    clean_landing(landing(spark, DIRTY_ROWS * 2), at("valid"), at("bad"))
+    clean_landing(landing(spark, DIRTY_ROWS * 2), at("valid"), at("bad"), keep_in)
     assert stored(at("valid")) == bag([(8, "login", START, 40), (9, "login", START, 0), (8, "share", START, 1)])
     invalid = [(9, None, START, 2, False), (9, "share", None, 3, False), (None, "share", START, 0, False)]
     assert stored(at("bad")) == bag(invalid * 2)

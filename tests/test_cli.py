@@ -37,6 +37,7 @@ def test_options_take_the_types_and_defaults_of_the_jobs_parameters():
     assert parse(["cut-sessions", "--user-events=a", "--gap=1.5h"]).gap == timedelta(minutes=90)
     assert parse(["count-active-users", "--user-events=a", "--user-profiles=b", "--spans", "2", "3"]).spans == [2, 3]
     assert parse(["orphan-events", "--user-events=a", "--user-profiles=b", "--small-lookup"]).small_lookup
+    assert parse(["clean-landing", "--raw-events=a", "--valid-uri=b", "--quarantine-uri=c", "--keep-in=disk"]).keep_in
 
 
 @pytest.mark.parametrize("wrong", ["--pairs=few", "--keep-in=tape", "--s3-bucket=reports", "--output=data"])
