@@ -1,7 +1,7 @@
 """Small helpers for building column expressions."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -40,6 +40,21 @@ def all_present(*names: str) -> Column:
     return all_of(F.col(name).isNotNull() for name in names)
 
 
+def key_hash(names: Sequence[str]) -> Column:
+    """A 64-bit hash of the named columns, of which there may be none."""
+    return F.expr(_key_hash_sql(names))
+
+
+def key_hash_among(names: Sequence[str], hashes: Collection[int]) -> Column:
+    """Whether `key_hash` is one of ``hashes``. They enter the plan in one piece, where ``isin`` takes a call each."""
+    return F.expr(f"{_key_hash_sql(names)} IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)
+
+
+def _key_hash_sql(names: Sequence[str]) -> str:
+    quoted = ["`" + name.replace("`", "``") + "`" for name in names]
+    return f"xxhash64({', '.join(['0', *quoted])})"
+
+
 def sum_or_zero(value: ColumnOrName) -> Column:
     """The sum of a group's non-null values, 0 if it has none."""
     return F.coalesce(F.sum(value), F.lit(0))

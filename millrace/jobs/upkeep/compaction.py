@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import sum_or_zero, whole_quotient
+from millrace.functions.columns import key_hash, key_hash_among, whole_quotient
 from millrace.operators.joins import join_null_safe
 from millrace.operators.layout import rows_per_file, with_stored_position
 from millrace.plans.lineage import materialise
@@ -43,8 +43,10 @@ def compact_folders(
     Folders that are compact already are left alone. The new files replace the old only after their rows have been
     counted, and a rerun completes a compaction that was stopped. Gives each folder's files before and after.
     """
+    if max_file_rows < 1:
+        raise ValueError("a file must be allowed at least one row")
     recover(spark, table_uri)
-    if files.children(spark, table_uri) and partition_columns(spark, table_uri) != list(folders):
+    if files.any_child(spark, table_uri) and partition_columns(spark, table_uri) != list(folders):
         raise ValueError(f"{table_uri} is partitioned by {partition_columns(spark, table_uri)}, not by {list(folders)}")
     stored = read_partitioned(spark, table_uri, schema)
     sizes = materialise(rows_per_file(stored, folders))
@@ -52,13 +54,11 @@ def compact_folders(
 
     fewest_files = F.ceil(F.col("row_count") / max_file_rows)
     due = before.where((F.col("files") > fewest_files) | (F.col("largest_file_rows") > max_file_rows))
-    if due_rows := due.agg(sum_or_zero("row_count")).first()[0]:
-        due_files = join_null_safe(sizes, due.select(*folders), folders, "left_semi")
-        # Consecutive stored rows form one output file, so every file but a folder's last is full, and a large folder
-        # is written by many tasks.
-        numbered = with_stored_position(stored, _GROUP, folders, due_files)
-        grouped = numbered.withColumn(_GROUP, whole_quotient(F.col(_GROUP) - 1, max_file_rows))
-        compacted = grouped.repartition(*folders, _GROUP).drop(_GROUP)
+    if due_hashes := [row[0] for row in due.select(key_hash(folders)).collect()]:
+        # A condition on the folder columns alone, so the other folders are not read.
+        is_due = key_hash_among(folders, due_hashes)
+        due_rows = sizes.where(is_due).agg(F.sum("file_rows")).first()[0]
+        compacted = _in_full_files(stored.where(is_due), sizes.where(is_due), folders, max_file_rows)
         rewrite_folder(compacted, table_uri, due_rows, folders, keep_other_partitions=True, max_file_rows=max_file_rows)
 
     after = _folder_summary(rows_per_file(read_partitioned(spark, table_uri, schema), folders), folders)
@@ -66,6 +66,13 @@ def compact_folders(
     return join_null_safe(files_before, after.withColumnRenamed("files", "files_after"), folders)
 
 
+def _in_full_files(stored: DataFrame, sizes: DataFrame, folders: Sequence[str], max_file_rows: int) -> DataFrame:
+    """Group consecutive stored rows, so that every file but a folder's last is full and many tasks share a folder."""
+    numbered = with_stored_position(stored, _GROUP, folders, sizes)
+    grouped = numbered.withColumn(_GROUP, whole_quotient(F.col(_GROUP) - 1, max_file_rows))
+    return grouped.repartition(*folders, _GROUP).drop(_GROUP)
+
+
 def _folder_summary(sizes: DataFrame, folders: Sequence[str]) -> DataFrame:
     return sizes.groupBy(*folders).agg(
         F.sum("file_rows").alias("row_count"),

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from millrace.functions.columns import key_hash, key_hash_among
 from millrace.operators.folds import Fold, rows_before, rows_so_far
 from millrace.operators.hot_keys import draw_sample
 from millrace.operators.joins import join_null_safe
@@ -97,11 +98,11 @@ class SlicedWindow:
         hot = places.groupBy(*self.keys).agg(in_order).where(F.size("_places") > hot_beyond)
         spaced = F.filter("_places", lambda _, index: (index > 0) & (index % per_task == 0))
         cuts = hot.select(F.inline(spaced)).coalesce(1).sortWithinPartitions(*places.columns)
-        chosen = cuts.select(F.to_json(F.struct("*"), _EXACT_JSON), self._key_hash()).collect()
+        chosen = cuts.select(F.to_json(F.struct("*"), _EXACT_JSON), key_hash(self.keys)).collect()
 
         self._place_type = places.schema.toNullable()
         self._cuts = [cut for cut, _ in chosen]
-        self._hot_hashes = sorted({key_hash for _, key_hash in chosen})
+        self._hot_hashes = sorted({hashed for _, hashed in chosen})
         if not chosen:
             self._sample = None
 
@@ -109,11 +110,8 @@ class SlicedWindow:
         """As JSON, cut points of any type enter the plan in one piece, and the optimizer folds them into a constant."""
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._place_type), _EXACT_JSON)
 
-    def _key_hash(self) -> Column:
-        return F.xxhash64(F.lit(0), *self.keys)
-
     def _is_hot(self) -> Column:
-        return self._key_hash().isin(self._hot_hashes)
+        return key_hash_among(self.keys, self._hot_hashes)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key the number of cut points at or before it, and all other rows 0.

@@ -52,10 +52,18 @@ def _is_visible(name: str) -> bool:
 
 def children(spark: SparkSession, uri: str) -> list[str]:
     """The sorted names in a folder, without those that Spark's readers skip. A missing folder has none."""
+    return sorted(_visible_names(spark, uri))
+
+
+def any_child(spark: SparkSession, uri: str) -> str | None:
+    """One of a folder's `children`, if it has any, without fetching them all."""
+    return next(_visible_names(spark, uri), None)
+
+
+def _visible_names(spark: SparkSession, uri: str) -> Iterator[str]:
     system, path = _locate(spark, uri)
-    if not system.exists(path):
-        return []
-    return sorted(filter(_is_visible, (status.getPath().getName() for status in system.listStatus(path))))
+    statuses = system.listStatus(path) if system.exists(path) else []
+    return filter(_is_visible, (status.getPath().getName() for status in statuses))
 
 
 def read_marker(spark: SparkSession, uri: str) -> dict | None:

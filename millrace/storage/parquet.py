@@ -34,8 +34,8 @@ def read_folders(spark: SparkSession, uris: Sequence[str], schema: str) -> DataF
 
 def partition_columns(spark: SparkSession, uri: str) -> list[str]:
     """The columns by which a stored table is divided into ``column=value`` folders, outermost first."""
-    folder = next((name for name in files.children(spark, uri) if "=" in name), None)
-    return [folder.partition("=")[0], *partition_columns(spark, files.join(uri, folder))] if folder else []
+    name = files.any_child(spark, uri) or ""
+    return [name.partition("=")[0], *partition_columns(spark, files.join(uri, name))] if "=" in name else []
 
 
 def write_parquet(
