@@ -29,8 +29,9 @@ def publish_type_counts(user_events: DataFrame, destination_uri: str, bucket: Bu
 
     ``bucket`` tells how to reach the store, unless the session already knows.
     """
-    counts = count_by(user_events, ["event_type"])
-    return write_parquet(counts, destination_uri, options=bucket.options() if bucket else None)
+    if bucket:
+        bucket.attach(user_events.sparkSession)
+    return write_parquet(count_by(user_events, ["event_type"]), destination_uri)
 
 
 def event_type_counts_to_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from millrace.jobs.landing.rules import EVENT_COLUMNS, EVENT_FIELDS, EVENT_SCHEM
 from millrace.operators.aggregates import count_by
 from millrace.operators.cleaning import split_quarantine
 from millrace.plans.lineage import materialise
-from millrace.sources.tables import load
+from millrace.sources.tables import SCHEMAS, load
 from millrace.storage.deliveries import append_once
-from millrace.storage.parquet import write_each
+from millrace.storage.parquet import partition_columns, read_partitioned, write_each
 from millrace.storage.rewrite import recover, rewrite_folder
 from millrace.storage.scratch import scratch_folders
 
@@ -32,7 +32,9 @@ def replay_quarantine(spark: SparkSession, valid_uri: str, quarantine_uri: str)
     """
     recover(spark, valid_uri)
     recover(spark, quarantine_uri)
-    quarantine = spark.read.parquet(quarantine_uri)
+    if partition_columns(spark, valid_uri):
+        raise ValueError(f"{valid_uri} is partitioned, but a replay adds its events to a plain folder")
+    quarantine = read_partitioned(spark, quarantine_uri, if_empty=SCHEMAS["raw_events"])
     recovered, unrecovered = split_quarantine(flag_events(quarantine, quarantine.columns, REPLAY_FIELDS))
 
     stored = spark.read.schema(EVENT_SCHEMA).parquet(valid_uri).withColumn("is_new", F.lit(False))
@@ -41,7 +43,8 @@ def replay_quarantine(spark: SparkSession, valid_uri: str, quarantine_uri: str)
 
     if recovered_rows := report.agg(sum_or_zero("source_rows")).first()[0]:
         append_once(report.where(F.col("is_new")).select(*EVENT_COLUMNS), valid_uri, f"replay-{uuid4().hex}")
-        rewrite_folder(unrecovered.select(*quarantine.columns), quarantine_uri, quarantine.count() - recovered_rows)
+        remaining, folders = unrecovered.select(*quarantine.columns), partition_columns(spark, quarantine_uri)
+        rewrite_folder(remaining, quarantine_uri, quarantine.count() - recovered_rows, folders)
     return report
 
 

@@ -21,6 +21,7 @@ _GROUP = "_file_group"
 def store_batch_files(raw_events: DataFrame, table_uri: str) -> None:
     """Add landing rows to a table as batch loads do: one folder per feed, and in it one file per batch."""
     spark = raw_events.sparkSession
+    recover(spark, table_uri)
     staging = files.new_own_folder(spark, table_uri, "_batches")
     # Left to itself Spark sizes tasks by bytes, but here the cost is per file.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -41,14 +42,15 @@ def compact_folders(
     """Compact a table, partitioned by the columns ``folders``, into the fewest files of at most ``max_file_rows``.
 
     Folders that are compact already are left alone. The new files replace the old only after their rows have been
-    counted, and a rerun completes a compaction that was stopped. Gives each folder's files before and after.
+    counted, and a rerun completes a compaction that was stopped. Gives each folder's files before and after. Passing
+    the table's ``schema`` saves reading it from every file.
     """
     if max_file_rows < 1:
         raise ValueError("a file must be allowed at least one row")
     recover(spark, table_uri)
     if files.any_child(spark, table_uri) and partition_columns(spark, table_uri) != list(folders):
         raise ValueError(f"{table_uri} is partitioned by {partition_columns(spark, table_uri)}, not by {list(folders)}")
-    stored = read_partitioned(spark, table_uri, schema)
+    stored = _read(spark, table_uri, folders, schema)
     sizes = materialise(rows_per_file(stored, folders))
     before = _folder_summary(sizes, folders)
 
@@ -61,11 +63,17 @@ def compact_folders(
         compacted = _in_full_files(stored.where(is_due), sizes.where(is_due), folders, max_file_rows)
         rewrite_folder(compacted, table_uri, due_rows, folders, keep_other_partitions=True, max_file_rows=max_file_rows)
 
-    after = _folder_summary(rows_per_file(read_partitioned(spark, table_uri, schema), folders), folders)
+    after = _folder_summary(rows_per_file(_read(spark, table_uri, folders, schema), folders), folders)
     files_before = before.select(*folders, F.col("files").alias("files_before"))
     return join_null_safe(files_before, after.withColumnRenamed("files", "files_after"), folders)
 
 
+def _read(spark: SparkSession, table_uri: str, folders: Sequence[str], schema: str | None) -> DataFrame:
+    if schema:
+        return spark.read.schema(schema).parquet(table_uri)
+    return read_partitioned(spark, table_uri, if_empty=", ".join(f"`{name}` string" for name in folders or ["none"]))
+
+
 def _in_full_files(stored: DataFrame, sizes: DataFrame, folders: Sequence[str], max_file_rows: int) -> DataFrame:
     """Group consecutive stored rows, so that every file but a folder's last is full and many tasks share a folder."""
     numbered = with_stored_position(stored, _GROUP, folders, sizes)

@@ -44,7 +44,7 @@ def erase_users(users: DataFrame, uri: str) -> Erasure:
     """
     spark = users.sparkSession
     recover(spark, uri)
-    stored = read_partitioned(spark, uri)
+    stored = read_partitioned(spark, uri, if_empty="user_id bigint")
     marked = users.select("user_id", F.lit(True).alias("erase")).distinct()
     per_user = count_by(stored, ["user_id"]).join(marked, "user_id", "left")
     before, doomed, users_erased = per_user.agg(

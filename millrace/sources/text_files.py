@@ -12,7 +12,7 @@ from millrace.storage.parquet import write_parquet
 # A restored file is a folder "delivery=<digest of its name>" of parts, since a file name need not be a legal folder
 # name. A table beside those folders keeps the names.
 _DELIVERY = "delivery"
-_NAMES = "_names"
+_NAMES = "_index/names"
 
 
 def read_lines(spark: SparkSession, uri: str, suffix: str) -> DataFrame:

@@ -11,6 +11,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.storage import files
+from millrace.storage.parquet import require_no_open_rewrite
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +22,7 @@ _STAGED, _DONE = "staged", "done"
 def append_once(rows: DataFrame, uri: str, delivery_id: str, partition_by: Sequence[str] = ()) -> None:
     """Add a delivery to a folder, leaving the files already there alone. A known delivery is not added again."""
     spark, entry = rows.sparkSession, f"id-{quote(delivery_id, safe='')}"
+    require_no_open_rewrite(spark, uri)
     if _is_done(spark, uri, entry):
         log.info("%s already holds the delivery %s", uri, delivery_id)
         return

@@ -14,15 +14,19 @@ from millrace.storage import files
 Options = Mapping[str, str | int]
 
 LOAD_COLUMN = "load"
+STAGED_MARKER = "_STAGED"
 
 # Spark numbers its files with five digits, so beyond this many their names no longer sort in order.
 _MAX_SORTED_FILES = 100_000
 
 
-def read_partitioned(spark: SparkSession, uri: str, schema: str | None = None) -> DataFrame:
-    """Read a table that is about to be rewritten: no file's column is missed, and a folder ``k=007`` keeps its name."""
-    if schema:
-        return spark.read.schema(schema).parquet(uri)
+def read_partitioned(spark: SparkSession, uri: str, if_empty: str) -> DataFrame:
+    """Read a table that is about to be rewritten: no file's column is missed, and a folder ``k=007`` keeps its name.
+
+    A partitioned table that has lost its last row has no file to tell its columns, and gets the schema ``if_empty``.
+    """
+    if files.any_child(spark, uri) is None:
+        return spark.read.schema(if_empty).parquet(uri)
     with temporary_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
         return spark.read.option("mergeSchema", "true").parquet(uri)
 
@@ -41,13 +45,34 @@ def partition_columns(spark: SparkSession, uri: str) -> list[str]:
 def write_parquet(
     rows: DataFrame, uri: str, partition_by: Sequence[str] = (), options: Options | None = None
 ) -> DataFrame:
-    """Replace the folder at ``uri`` with ``rows``, and give what it then holds."""
-    options = options or {}
-    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static").options(**options)
-    writer.parquet(uri, partitionBy=list(partition_by) or None)
+    """Replace the folder at ``uri`` with ``rows``, and give what it then holds.
+
+    A stopped rewrite of the folder is called off, since completing it later would bring the old rows back.
+    """
+    close_rewrite(rows.sparkSession, uri)
+    options = {**(options or {}), "partitionOverwriteMode": "static"}
+    rows.write.options(**options).parquet(uri, "overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).options(**options).parquet(uri)
 
 
+def rewrite_staging(uri: str) -> str:
+    """Where a rewrite of the folder at ``uri`` keeps the new rows. They are complete once it holds `STAGED_MARKER`."""
+    return f"{uri.rstrip('/')}.rewrite"
+
+
+def require_no_open_rewrite(spark: SparkSession, uri: str) -> None:
+    """Refuse to change a folder that a stopped rewrite has yet to replace."""
+    if files.exists(spark, files.join(rewrite_staging(uri), STAGED_MARKER)):
+        raise RuntimeError(f"a rewrite of {uri} is unfinished; rerun the job that began it")
+
+
+def close_rewrite(spark: SparkSession, uri: str) -> None:
+    """Record that a staged rewrite of the folder, if there is one, is no longer to be published."""
+    marker = files.join(rewrite_staging(uri), STAGED_MARKER)
+    if files.exists(spark, marker):
+        files.rename(spark, marker, files.join(rewrite_staging(uri), "_CLOSED"))
+
+
 def write_each(outputs: Sequence[tuple[DataFrame, str]], options: Options | None = None) -> list[DataFrame]:
     """Write several ``(rows, uri)`` outputs side by side, and give what each folder then holds."""
     folders = [uri.rstrip("/") + "/" for _, uri in outputs]
@@ -69,6 +94,7 @@ def write_sorted(rows: DataFrame, uri: str, order: Sequence[ColumnOrName]) -> Da
 
 def append_load(rows: DataFrame, uri: str, load_id: str) -> DataFrame:
     """Add one load to a folder exactly once, and give it as stored. A retry replaces the load's own subfolder."""
+    require_no_open_rewrite(rows.sparkSession, uri)
     return write_parquet(rows, files.join(uri, f"{LOAD_COLUMN}={quote(load_id, safe='')}"))
 
 

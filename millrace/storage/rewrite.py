@@ -13,22 +13,21 @@ from pyspark.sql.types import StructType
 
 from millrace.storage import files
 from millrace.storage.deliveries import finish_deliveries, read_journal, record_in_journal
-from millrace.storage.parquet import write_parquet
+from millrace.storage.parquet import (
+    STAGED_MARKER,
+    close_rewrite,
+    require_no_open_rewrite,
+    rewrite_staging,
+    write_parquet,
+)
 
 log = logging.getLogger(__name__)
 
-_STAGED = "_STAGED"
-_PUBLISHED = "_PUBLISHED"
-
 
 class RowCountMismatch(RuntimeError):
     """Rows were lost or doubled on the way, so nothing was published."""
 
 
-def _staging_uri(uri: str) -> str:
-    return f"{uri.rstrip('/')}.rewrite"
-
-
 def rewrite_folder(
     rows: DataFrame,
     uri: str,
@@ -42,9 +41,8 @@ def rewrite_folder(
     With ``keep_other_partitions``, only the partitions that ``rows`` fall into are replaced. Call `recover`
     before reading the folder to compute ``rows``.
     """
-    spark, staging = rows.sparkSession, _staging_uri(uri)
-    if files.exists(spark, files.join(staging, _STAGED)):
-        raise RuntimeError(f"an earlier rewrite of {uri} is unfinished")
+    spark, staging = rows.sparkSession, rewrite_staging(uri)
+    require_no_open_rewrite(spark, uri)
     files.make_own_folder(spark, staging)
     staged_rows = write_parquet(rows, staging, partition_by, {"maxRecordsPerFile": max_file_rows}).count()
     if staged_rows != expected_rows:
@@ -58,25 +56,25 @@ def rewrite_folder(
         "options": {"partitionOverwriteMode": mode, "maxRecordsPerFile": max_file_rows},
         "deliveries": read_journal(spark, uri),
     }
-    files.write_marker(spark, files.join(staging, _STAGED), marker)
+    files.write_marker(spark, files.join(staging, STAGED_MARKER), marker)
     _publish(spark, uri, marker)
 
 
 def recover(spark: SparkSession, uri: str) -> None:
     """Complete any rewrite of a folder, or delivery to it, that was stopped. Markers say how, so any job can do it."""
-    if marker := files.read_marker(spark, files.join(_staging_uri(uri), _STAGED)):
+    if marker := files.read_marker(spark, files.join(rewrite_staging(uri), STAGED_MARKER)):
         _publish(spark, uri, marker)
     finish_deliveries(spark, uri)
 
 
 def _publish(spark: SparkSession, uri: str, marker: dict) -> None:
-    staging = _staging_uri(uri)
+    staging = rewrite_staging(uri)
     staged = spark.read.schema(StructType.fromJson(marker["schema"])).parquet(staging)
     if marker["options"]["maxRecordsPerFile"]:
         # A full file that was split between tasks would come out as two part-filled ones.
         staged = staged.withColumn("_file", staged["_metadata.file_path"]).repartition("_file").drop("_file")
-    write_parquet(staged, uri, marker["partition_by"], marker["options"])
+    staged.write.options(**marker["options"]).parquet(uri, "overwrite", partitionBy=marker["partition_by"] or None)
     record_in_journal(spark, uri, set(marker["deliveries"]) - set(read_journal(spark, uri)))
-    files.rename(spark, files.join(staging, _STAGED), files.join(staging, _PUBLISHED))
+    close_rewrite(spark, uri)
     if not files.remove_own_folder(spark, staging):
         log.warning("%s was left by an earlier run and is no longer needed", staging)

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.jobs.landing import report_run
-from millrace.jobs.landing.clean import clean_landing
+from millrace.jobs.landing.clean import clean_landing, rejected_rows
 from millrace.jobs.landing.gate import gate_batches
 from millrace.jobs.landing.ingest import CSV_HEADER, ingest_csv, ingest_json
 from millrace.jobs.landing.profile import suggest_event_types
+from millrace.jobs.landing.replay import replay_quarantine
 from millrace.jobs.landing.report_run import published_report, run_landing_to_report
 from millrace.sources.tables import SchemaMismatch
-from millrace.storage.parquet import write_parquet
+from millrace.storage.parquet import append_load, write_parquet
 from millrace.storage.rewrite import RowCountMismatch
 from tests.support.frames import START, bag, data_files, stored_rows, table
 
@@ -84,6 +85,18 @@ def test_edits_are_counted_in_code_points_up_to_the_limit(spark):
     assert bag(suggested) == bag([("\U0001f6d2at", "cat", 1), ("bats", None, None)])
 
 
+@pytest.mark.parametrize("hopeless", [[], ["never"]])
+def test_a_replay_keeps_the_quarantines_folders_and_can_follow_itself(spark, at, hopeless):
+    clean_landing(landing(spark, DIRTY_ROWS[:1]), at("valid"), at("unused"))
+    for load_id, times in {"01": [f" {TIME}"], "02": [f"{TIME} ", *hopeless]}.items():
+        append_load(rejected_rows(landing(spark, [(1, "8", "share", time, "1") for time in times])), at("bad"), load_id)
+
+    assert replay_quarantine(spark, at("valid"), at("bad")).collect() == [(8, "share", START, 1, 2, True)]
+    assert replay_quarantine(spark, at("valid"), at("bad")).isEmpty()
+    assert [path.parent.name for path in data_files(at("bad"))] == ["load=02"] * len(hopeless)
+    assert stored(at("valid")) == bag([(8, "login", START, 40), (8, "share", START, 1)])
+
+
 def test_a_run_with_wrong_columns_writes_nothing(spark, at, inputs):
     write_parquet(landing(spark).drop("feed").withColumn("amount_raw", F.lit(1)), at("raw"))
     with pytest.raises(SchemaMismatch, match="amount_raw should be string but is int; feed .* missing"):

@@ -90,3 +90,9 @@ def test_erasure_leaves_no_trace_and_keeps_the_folders(spark, at):
     remaining = data_files(at("table"))
     assert {path.parent.name for path in remaining} == {"day=0", "day=1", "day=2"}
     assert erase_users(users, at("table")) == (4, 0, 4, 0) and data_files(at("table")) == remaining
+
+
+def test_a_partitioned_table_can_be_erased_to_nothing_and_again(spark, at):
+    write_parquet(spark.range(2).selectExpr("id AS user_id", "id AS day"), at("table"), ["day"])
+    everyone = spark.range(2).toDF("user_id")
+    assert [erase_users(everyone, at("table")) for _ in range(2)] == [(2, 2, 0, 2), (0, 0, 0, 0)]

@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from millrace.storage import files
+from millrace.storage import files, rewrite
 from millrace.storage.deliveries import append_once
+from millrace.storage.parquet import write_parquet
 from millrace.storage.rewrite import RowCountMismatch, recover, rewrite_folder
 from tests.support.stops import SimulatedStop
 
@@ -52,6 +53,18 @@ def test_a_rewrite_first_completes_a_half_finished_delivery(spark, at, monkeypat
     assert ids(spark, at("table")) == [2, 3]
 
 
+def test_a_stopped_rewrite_does_not_undo_a_later_write(spark, at, monkeypatch):
+    write_parquet(numbers(spark, 0, 4), at("table"), ["period"])
+    with monkeypatch.context() as never_published:
+        never_published.setattr(rewrite, "_publish", lambda *_: None)
+        drop_first_two(spark, at("table"))
+    with pytest.raises(RuntimeError, match="unfinished"):
+        append_once(numbers(spark, 4, 6), at("table"), "would be lost", ["period"])
+    write_parquet(numbers(spark, 8, 10), at("table"), ["period"])
+    drop_first_two(spark, at("table"))
+    assert ids(spark, at("table")) == [8, 9]
+
+
 def test_a_wrong_row_count_leaves_the_folder_as_it_was(spark, at):
     append_once(numbers(spark, 0, 4), at("table"), "first")
     with pytest.raises(RowCountMismatch):
