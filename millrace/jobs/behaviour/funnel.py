@@ -10,6 +10,7 @@ from millrace.functions.clock import day_of
 from millrace.functions.columns import all_present
 from millrace.operators.joins import enrich
 from millrace.plans.lineage import materialise
+from millrace.session import run_together
 from millrace.sources.tables import load
 
 # The event type of each stage, and the column that counts the users who reach it.
@@ -24,21 +25,30 @@ def daily_funnel(user_events: DataFrame, stages: Sequence[str] = tuple(PURCHASE_
     A stage is reached at the earliest event of its type strictly after reaching the stage before. That is a minimum
     over a join to one row per user and day, so nobody's events are ever sorted or gathered.
     """
-    events = user_events.where(all_present("user_id", "event_ts")).withColumn("event_day", day_of("event_ts"))
-    reached: list[DataFrame] = []
-    for event_type in stages:
-        attempts = events.where(F.col("event_type") == event_type)
-        if reached:
-            attempts = enrich(attempts, reached[-1], _USER_DAY, "inner").where(F.col("event_ts") > F.col("reached_at"))
-        earliest = attempts.groupBy(*_USER_DAY).agg(F.min("event_ts").alias("reached_at"))
+    timed = user_events.where(all_present("user_id", "event_ts"))
+    events = timed.select("user_id", day_of("event_ts").alias("event_day"), "event_type", "event_ts")
+    # The log is scanned twice, however many stages there are: the rarer events of later stages are set aside at once.
+    entered, later_events = run_together(
+        user_events.sparkSession,
+        lambda: materialise(_earliest(events.where(F.col("event_type") == stages[0]))),
+        lambda: materialise(events.where(F.col("event_type").isin(*stages[1:]))),
+    )
+    reached = [entered]
+    for number, event_type in enumerate(stages[1:], 2):
+        attempts = enrich(later_events.where(F.col("event_type") == event_type), reached[-1], _USER_DAY, "inner")
+        advanced = _earliest(attempts.where(F.col("event_ts") > F.col("reached_at")))
         # Every stage but the last is read twice: by the next stage and by the count.
-        reached.append(earliest if len(reached) + 1 == len(stages) else materialise(earliest))
+        reached.append(advanced if number == len(stages) else materialise(advanced))
 
     numbered = [users.select("event_day", F.lit(number).alias("stage")) for number, users in enumerate(reached, 1)]
     counts = [F.count_if(F.col("stage") == number).alias(f"stage_{number}") for number in range(1, len(stages) + 1)]
     return reduce(DataFrame.union, numbered).groupBy("event_day").agg(*counts)
 
 
+def _earliest(events: DataFrame) -> DataFrame:
+    return events.groupBy(*_USER_DAY).agg(F.min("event_ts").alias("reached_at"))
+
+
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the users who view a product, and of those, in order, who add to the cart, check out and purchase."""
     return daily_funnel(load(spark, data_dir, "user_events")).toDF("event_day", *PURCHASE_STAGES.values())

@@ -3,6 +3,8 @@
 Every pass is written to shared storage. That keeps plans short, and a lost executor costs at most one pass.
 """
 
+from collections.abc import Sequence
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import enrich
 from millrace.plans.lineage import Workspace, materialise
+from millrace.plans.sizing import broadcasts_unasked
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,17 +25,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = edges_kept.materialise(_without_repeats(edges))
         merges = []
         for seed in count():
-            steps = edges_kept.materialise(_best_neighbours(edges, seed))
+            steps = _best_neighbours(edges, seed)
+            if not broadcasts_unasked(steps):
+                steps = edges_kept.materialise(steps)
             merges.append(merges_kept.materialise(_follow(steps, steps, "target")))
             edges = edges_kept.materialise(_without_repeats(_follow(edges, merges[-1], "a", "b")))
             edges_kept.keep_latest(1)
             if edges.isEmpty():
                 break
-        # From the last, smallest pass backwards, so that the large tables are joined only once.
-        final = merges.pop()
-        while merges:
-            final = merges_kept.materialise(_follow(merges.pop(), final, "target"))
-        return materialise(final.select("node", F.col("target").alias("component")))
+        return materialise(_compose(merges, merges_kept).withColumnRenamed("target", "component"))
+
+
+def _compose(merges: Sequence[DataFrame], workspace: Workspace) -> DataFrame:
+    """Where each node of the first pass ends up after all passes.
+
+    Going backwards, each large pass is joined only once. Small passes need no table of their own in between.
+    """
+
+    def onward(passes: Sequence[DataFrame]) -> DataFrame:
+        return reduce(lambda earlier, later: _follow(earlier, later, "target"), passes)
+
+    pending: list[DataFrame] = []
+    for merge in reversed(merges[1:]):
+        pending.insert(0, merge)
+        if not broadcasts_unasked(merge):
+            pending = [workspace.materialise(onward(pending))]
+    return onward([merges[0], *pending])
 
 
 def _without_repeats(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from millrace.storage import files
 from millrace.storage.merging import KeyedTable
 from millrace.storage.parquet import append_load, read_loads
 from millrace.storage.scratch import scratch_folder
-from millrace.streaming.runner import StreamJob, batch_writer, replay
+from millrace.streaming.replay import replay
+from millrace.streaming.runner import StreamJob, batch_writer
 
 _TOTALS_SCHEMA = "user_id bigint, booking_no bigint, balance bigint, peak_balance bigint"
 

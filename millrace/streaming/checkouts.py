@@ -11,7 +11,8 @@ from millrace.operators.as_of import MATCH, as_of_join
 from millrace.plans.reuse import shared
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.snapshots import SettlingTable
-from millrace.streaming.runner import StreamJob, batch_writer, replay
+from millrace.streaming.replay import replay
+from millrace.streaming.runner import StreamJob, batch_writer
 from millrace.streaming.timeliness import MAX_LATE, is_timely
 
 _CHECKOUT, _PAYMENT = "checkout", "payment"

@@ -15,7 +15,8 @@ from millrace.storage.merging import DEFAULT_DAYS_PER_FOLDER
 from millrace.storage.parquet import append_load, read_folders, read_loads
 from millrace.storage.rewrite import recover
 from millrace.storage.scratch import scratch_folder
-from millrace.streaming.runner import StreamJob, batch_writer, replay
+from millrace.streaming.replay import replay
+from millrace.streaming.runner import StreamJob, batch_writer
 
 _PERIOD = "period"
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from millrace.storage import files
 from millrace.storage.parquet import append_load, read_loads
 from millrace.storage.scratch import scratch_folder
-from millrace.streaming.runner import StreamJob, batch_writer, replay
+from millrace.streaming.replay import replay
+from millrace.streaming.runner import StreamJob, batch_writer
 from millrace.streaming.timeliness import EVENT_INSTANT, is_timely, watermarked_timely_events
 
 _EVENT_COLUMNS = ["event_id", "user_id", "event_type", "event_ts"]

@@ -10,7 +10,8 @@ from millrace.operators.joins import join_rollup
 from millrace.sources.tables import load
 from millrace.storage.merging import PeriodTable
 from millrace.storage.scratch import scratch_folder
-from millrace.streaming.runner import StreamJob, batch_writer, replay
+from millrace.streaming.replay import replay
+from millrace.streaming.runner import StreamJob, batch_writer
 from millrace.streaming.timeliness import is_timely
 
 _GROUP = ["hour_start", "country_id", "event_type"]

@@ -16,7 +16,8 @@ from millrace.sources.tables import load
 from millrace.storage import files
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.snapshots import SnapshotTable
-from millrace.streaming.runner import StreamJob, batch_writer, replay
+from millrace.streaming.replay import replay
+from millrace.streaming.runner import StreamJob, batch_writer
 
 
 def _count_table(spark: SparkSession, output_uri: str) -> SnapshotTable:

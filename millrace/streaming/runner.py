@@ -1,20 +1,15 @@
-"""Starting, draining and feeding streaming jobs."""
+"""Starting and draining streaming jobs."""
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.functions.clock import as_interval, epoch_micros
-from millrace.functions.columns import whole_quotient
-from millrace.plans.lineage import Workspace
+from millrace.functions.clock import as_interval
 from millrace.session import temporary_settings
-from millrace.sources.tables import ARRIVAL_COLUMNS, load, read_stream
 from millrace.storage import files
 
 log = logging.getLogger(__name__)
@@ -31,7 +26,6 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _WATCH_SECONDS = 1
-_PIECE = "piece"
 
 
 @dataclass(frozen=True)
@@ -82,28 +76,3 @@ def batch_writer(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     return writer.option("checkpointLocation", files.join(output_uri, "_progress"))
-
-
-def replay(
-    spark: SparkSession, data_dir: str, names: Sequence[str], job: Callable[..., StreamJob], pieces: int = 3
-) -> None:
-    """Feed stored tables through ``job(*streams)`` in order of arrival, in ``pieces`` equal stretches of time.
-
-    Each piece is delivered whole to an inbox, and the job then resumes from its saved progress and drains it, just as
-    a scheduled stream does. A piece may consist of any number of files.
-    """
-    tables = [load(spark, data_dir, name).withColumn(_PIECE, epoch_micros(ARRIVAL_COLUMNS[name])) for name in names]
-    arrivals = reduce(DataFrame.union, [table.select(_PIECE) for table in tables])
-    first, last = arrivals.agg(F.min(_PIECE), F.max(_PIECE)).first()
-    piece = F.lit(0) if first is None else whole_quotient(F.col(_PIECE) - first, (last - first) // pieces + 1)
-
-    with Workspace(spark) as workspace:
-        routes = [(workspace.folder("pieces"), workspace.folder("inbox")) for _ in names]
-        for table, (waiting, _) in zip(tables, routes):
-            table.withColumn(_PIECE, piece).write.parquet(waiting, "append", partitionBy=_PIECE)
-        running = job(*[read_stream(spark, inbox, name) for (_, inbox), name in zip(routes, names)])
-        for folder in [f"{_PIECE}={number}" for number in range(pieces)]:
-            for waiting, inbox in routes:
-                if files.exists(spark, files.join(waiting, folder)):
-                    files.rename(spark, files.join(waiting, folder), files.join(inbox, folder))
-            running.run()

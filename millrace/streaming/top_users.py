@@ -9,7 +9,8 @@ from millrace.functions.clock import as_interval, from_epoch_micros
 from millrace.storage.merging import PeriodTable
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.snapshots import SnapshotTable
-from millrace.streaming.runner import StreamJob, batch_writer, replay
+from millrace.streaming.replay import replay
+from millrace.streaming.runner import StreamJob, batch_writer
 from millrace.streaming.timeliness import EVENT_INSTANT, watermarked_timely_events
 
 _SCHEMA = "window_start timestamp_ntz, top_place int, user_id bigint, cnt bigint"
