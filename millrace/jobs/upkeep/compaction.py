@@ -9,6 +9,7 @@ from millrace.functions.columns import key_hash, key_hash_among, whole_quotient
 from millrace.operators.joins import join_null_safe
 from millrace.operators.layout import rows_per_file, with_stored_position
 from millrace.plans.lineage import materialise
+from millrace.plans.sizing import shuffle_width
 from millrace.sources.tables import SCHEMAS, load
 from millrace.storage import files
 from millrace.storage.parquet import partition_columns, read_partitioned
@@ -24,8 +25,7 @@ def store_batch_files(raw_events: DataFrame, table_uri: str) -> None:
     recover(spark, table_uri)
     staging = files.new_own_folder(spark, table_uri, "_batches")
     # Left to itself Spark sizes tasks by bytes, but here the cost is per file.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    batches = raw_events.withColumn("batch", F.col("batch_id")).repartition(tasks, "feed", "batch")
+    batches = raw_events.withColumn("batch", F.col("batch_id")).repartition(shuffle_width(spark), "feed", "batch")
     batches.write.mode("append").option("maxRecordsPerFile", 0).parquet(staging, partitionBy=["feed", "batch"])
     for feed in files.children(spark, staging):
         files.flatten(spark, files.join(staging, feed), files.join(table_uri, feed))

@@ -7,6 +7,8 @@ from typing import Literal
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from millrace.session import temporary_settings
+
 KeepIn = Literal["memory", "disk", "both"]
 
 _LEVELS = {
@@ -14,6 +16,8 @@ _LEVELS = {
     "disk": StorageLevel.DISK_ONLY,
     "both": StorageLevel.MEMORY_AND_DISK_DESER,
 }
+# Otherwise a cached result keeps every shuffle partition, however small, and writing it makes as many files.
+_SIZED_BY_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 @contextmanager
@@ -29,7 +33,8 @@ def shared(rows: DataFrame, keep_in: KeepIn | StorageLevel = "both", eager: bool
     if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
-    rows.persist(keep_in if isinstance(keep_in, StorageLevel) else _LEVELS[keep_in])
+    with temporary_settings(rows.sparkSession, _SIZED_BY_DATA):
+        rows.persist(keep_in if isinstance(keep_in, StorageLevel) else _LEVELS[keep_in])
     try:
         if eager:
             rows.count()

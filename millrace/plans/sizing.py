@@ -37,6 +37,12 @@ def rows_per_task(spark: SparkSession, total_rows: int) -> int:
     return _share(spark, total_rows, _TASKS_PER_CORE)
 
 
+def shuffle_width(spark: SparkSession, total_rows: int | None = None) -> int:
+    """The session's number of shuffle partitions, or fewer if ``total_rows`` would not fill them."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return width if total_rows is None else max(1, min(width, ceil(total_rows / rows_per_task(spark, total_rows))))
+
+
 def broadcasts_unasked(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the frame is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -7,6 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.columns import ColumnOrName
+from millrace.plans.sizing import shuffle_width
 from millrace.session import run_together, temporary_settings
 from millrace.sources.tables import empty_table
 from millrace.storage import files
@@ -87,7 +88,7 @@ def write_sorted(rows: DataFrame, uri: str, order: Sequence[ColumnOrName]) -> Da
 
     Rows that tie in all of ``order`` go to one task, so end it with columns that tell rows apart.
     """
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_SORTED_FILES:
+    if shuffle_width(rows.sparkSession) > _MAX_SORTED_FILES:
         return write_parquet(rows.repartitionByRange(_MAX_SORTED_FILES, *order).sortWithinPartitions(*order), uri)
     return write_parquet(rows.orderBy(*order), uri)
 

@@ -1,6 +1,7 @@
 """Feeding stored history through a streaming job in order of arrival, as a backfill does."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import epoch_micros
 from millrace.functions.columns import whole_quotient
 from millrace.plans.lineage import Workspace
+from millrace.plans.sizing import shuffle_width
 from millrace.sources.tables import ARRIVAL_COLUMNS, load, read_stream
 from millrace.storage import files
 from millrace.streaming.runner import StreamJob
@@ -24,13 +26,17 @@ def replay(
     Each piece is delivered whole to an inbox, and the job then resumes from its saved progress and drains it, just as
     a scheduled stream does. A piece may consist of any number of files.
     """
+    tables = {name: load(spark, data_dir, name) for name in names}
+    first, last, total_rows = _extent(tables)
     with Workspace(spark) as workspace:
         waiting = workspace.folder("pieces")
-        for name, rows in _with_piece({name: load(spark, data_dir, name) for name in names}, pieces).items():
-            rows.write.parquet(files.join(waiting, name), partitionBy=_PIECE)
+        for name, rows in tables.items():
+            stretch = whole_quotient(epoch_micros(ARRIVAL_COLUMNS[name]) - first, (last - first) // pieces + 1)
+            rows.withColumn(_PIECE, stretch).write.parquet(files.join(waiting, name), partitionBy=_PIECE)
 
         inboxes = {name: workspace.folder("inbox") for name in names}
-        running = job(*[read_stream(spark, inbox, name) for name, inbox in inboxes.items()])
+        streams = [read_stream(spark, inbox, name) for name, inbox in inboxes.items()]
+        running = replace(job(*streams), partitions=shuffle_width(spark, total_rows // pieces))
         for number in range(pieces):
             for name, inbox in inboxes.items():
                 piece = files.join(waiting, name, f"{_PIECE}={number}")
@@ -39,10 +45,7 @@ def replay(
             running.run()
 
 
-def _with_piece(tables: Mapping[str, DataFrame], pieces: int) -> dict[str, DataFrame]:
-    """Number each row by the stretch of time in which it arrived. The stretches are the same for all tables."""
-    arrival = {name: epoch_micros(ARRIVAL_COLUMNS[name]) for name in tables}
-    arrivals = reduce(DataFrame.union, [rows.select(arrival[name].alias("at")) for name, rows in tables.items()])
-    first, last = arrivals.agg(F.min("at"), F.max("at")).fillna(0).first()
-    length = (last - first) // pieces + 1
-    return {name: tables[name].withColumn(_PIECE, whole_quotient(arrival[name] - first, length)) for name in tables}
+def _extent(tables: Mapping[str, DataFrame]) -> tuple[int, int, int]:
+    """The first and last arrival over all tables, in microseconds since 1970, and their number of rows."""
+    arrivals = [rows.select(epoch_micros(ARRIVAL_COLUMNS[name]).alias("at")) for name, rows in tables.items()]
+    return reduce(DataFrame.union, arrivals).agg(F.min("at"), F.max("at"), F.count("*")).fillna(0).first()

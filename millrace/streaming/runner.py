@@ -30,10 +30,14 @@ _WATCH_SECONDS = 1
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The streaming queries of one job, ready to be started."""
+    """The streaming queries of one job, ready to be started.
+
+    ``partitions`` is the width of their state and shuffles, by default the session's. The first run fixes it for good.
+    """
 
     spark: SparkSession
     writers: Sequence[DataStreamWriter]
+    partitions: int | None = None
 
     def start(self, every: timedelta | None = None) -> list[StreamingQuery]:
         """Resume from the saved progress in the background.
@@ -43,8 +47,9 @@ class StreamJob:
         """
         trigger = {"availableNow": True} if every is None else {"processingTime": as_interval(every)}
         unset = {key: value for key, value in _STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+        width = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
         # A query copies the session's settings when it starts.
-        with temporary_settings(self.spark, unset):
+        with temporary_settings(self.spark, unset | width):
             return [writer.trigger(**trigger).start() for writer in self.writers]
 
     def run(self, every: timedelta | None = None) -> list[StreamingQuery]:

@@ -1,7 +1,9 @@
 import pytest
 from pyspark import StorageLevel
+from pyspark.sql import functions as F
 
 from millrace.plans.reuse import shared
+from millrace.storage.parquet import write_parquet
 from tests.support.frames import plan_of
 
 
@@ -20,3 +22,9 @@ def test_a_cache_of_the_callers_is_left_alone(spark):
         with shared(rows, "memory"):
             pass
         assert rows.storageLevel == StorageLevel.DISK_ONLY
+
+
+def test_a_small_shared_result_is_written_as_one_file(strained, at):
+    strained.conf.set("spark.sql.shuffle.partitions", 50)
+    with shared(strained.range(500).groupBy(F.col("id") % 100).count().toDF("key", "rows")) as counts:
+        assert len(write_parquet(counts, at("counts")).inputFiles()) == 1
