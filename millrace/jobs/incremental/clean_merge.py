@@ -8,15 +8,11 @@ from millrace.jobs.landing.rules import EVENT_COLUMNS, EVENT_SCHEMA, flag_events
 from millrace.operators.cleaning import split_quarantine
 from millrace.sources.loads import monthly_loads
 from millrace.sources.tables import load
-from millrace.storage.merging import DEFAULT_DAYS_PER_FOLDER, PeriodTable
+from millrace.storage.merging import DEFAULT_DAYS_PER_FOLDER, DEFAULT_FOLD_AT, MergeTable, Periods
 from millrace.storage.parquet import append_load
 from millrace.storage.scratch import scratch_folders
 
-
-def _table(spark: SparkSession, uri: str, days_per_folder: int = DEFAULT_DAYS_PER_FOLDER) -> PeriodTable:
-    """The merged events. Copies of an event share its time, so they meet in one folder however late they land."""
-    schema = f"{EVENT_SCHEMA}, first_landed_at timestamp_ntz, times_seen bigint"
-    return PeriodTable(spark, uri, schema, _one_row_per_event, "event_ts", days_per_folder)
+_SCHEMA = f"{EVENT_SCHEMA}, first_landed_at timestamp_ntz, times_seen bigint"
 
 
 def merge_landing_load(
@@ -25,12 +21,16 @@ def merge_landing_load(
     valid_uri: str,
     quarantine_uri: str,
     days_per_folder: int = DEFAULT_DAYS_PER_FOLDER,
+    fold_at: float = DEFAULT_FOLD_AT,
 ) -> None:
     """Clean one load, append its invalid rows to the quarantine and merge its events into the valid table.
 
     The merge commits the load. If it is offered again it is skipped, and if it was stopped it is redone in place.
+    Copies of an event share its time, so they meet in one period of the table however late they land. With ``fold_at``
+    0 they are folded into one stored row at once, and not only when enough changes have gathered.
     """
-    table = _table(raw_events.sparkSession, valid_uri, days_per_folder)
+    periods = Periods("event_ts", days_per_folder)
+    table = MergeTable(raw_events.sparkSession, valid_uri, _SCHEMA, _one_row_per_event, periods, fold_at)
     if table.has_load(load_id):
         return
     append_load(rejected_rows(raw_events), quarantine_uri, load_id)
@@ -46,7 +46,7 @@ def _one_row_per_event(sightings: DataFrame) -> DataFrame:
 
 def merged_events(spark: SparkSession, valid_uri: str) -> DataFrame:
     """The distinct valid events of all loads so far, with when each first landed and how often."""
-    return _table(spark, valid_uri).read()
+    return MergeTable(spark, valid_uri, _SCHEMA, _one_row_per_event).read()
 
 
 def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:

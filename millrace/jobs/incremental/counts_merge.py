@@ -6,22 +6,25 @@ from pyspark.sql import functions as F
 from millrace.jobs.counts.events import USER_AND_TYPE
 from millrace.sources.loads import monthly_loads
 from millrace.sources.tables import load
-from millrace.storage.merging import KeyedTable
+from millrace.storage.merging import DEFAULT_FOLD_AT, MergeTable
 from millrace.storage.scratch import scratch_folder
 
 
-def _table(spark: SparkSession, uri: str) -> KeyedTable:
+def _table(spark: SparkSession, uri: str, fold_at: float = DEFAULT_FOLD_AT) -> MergeTable:
     """The stored counts, with each pair's latest receipt and the number of loads that held it."""
     schema = "user_id bigint, event_type string, cnt bigint, last_received_at timestamp_ntz, loads bigint"
-    return KeyedTable(spark, uri, schema, _add_up)
+    return MergeTable(spark, uri, schema, _add_up, fold_at=fold_at)
 
 
-def merge_event_counts(user_events: DataFrame, load_id: str, counts_uri: str) -> None:
-    """Add one load's counts to the stored ones: known pairs are updated and new ones inserted, exactly once."""
+def merge_event_counts(user_events: DataFrame, load_id: str, counts_uri: str, fold_at: float = DEFAULT_FOLD_AT) -> None:
+    """Add one load's counts to the stored ones: known pairs are updated and new ones inserted, exactly once.
+
+    The table is rewritten only when its gathered changes exceed the share ``fold_at`` of its size.
+    """
     counts = user_events.groupBy(*USER_AND_TYPE).agg(
         F.count("*").alias("cnt"), F.max("received_at").alias("last_received_at"), F.lit(1).alias("loads")
     )
-    _table(user_events.sparkSession, counts_uri).merge(load_id, counts)
+    _table(user_events.sparkSession, counts_uri, fold_at).merge(load_id, counts)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from millrace.plans.reuse import shared
 from millrace.sources.loads import monthly_loads
 from millrace.sources.tables import load, load_all
 from millrace.storage import files
-from millrace.storage.merging import KeyedTable
+from millrace.storage.merging import MergeTable
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.snapshots import SettlingTable
 
@@ -43,7 +43,7 @@ def park_and_release(
     if base is None:
         return
 
-    arrivals = KeyedTable(spark, files.join(parking_uri, "arrivals"), _ARRIVAL_SCHEMA, _first_arrivals)
+    arrivals = MergeTable(spark, files.join(parking_uri, "arrivals"), _ARRIVAL_SCHEMA, _first_arrivals)
     changes = profile_updates.where(F.col("op") != DELETE).withColumnRenamed("received_at", "arrived_at")
     newcomers = missing_from(changes, user_profiles, "user_id")
     arrivals.merge(load_id, newcomers.select("user_id", "arrived_at", "update_id", "country"))

@@ -7,7 +7,7 @@ from millrace.jobs.enrichment.history import DELETE
 from millrace.operators.versions import compare_versions
 from millrace.sources.loads import monthly_loads
 from millrace.sources.tables import load, load_all
-from millrace.storage.merging import KeyedTable
+from millrace.storage.merging import DEFAULT_FOLD_AT, MergeTable
 from millrace.storage.scratch import scratch_folder
 
 SEED_LOAD = "seed"
@@ -18,9 +18,9 @@ _SCHEMA = (
 )
 
 
-def profile_table(spark: SparkSession, uri: str) -> KeyedTable:
+def profile_table(spark: SparkSession, uri: str, fold_at: float = DEFAULT_FOLD_AT) -> MergeTable:
     """One version per user. A deleted user stays as a marker, so that a late older change cannot revive them."""
-    return KeyedTable(spark, uri, _SCHEMA, deciding_versions)
+    return MergeTable(spark, uri, _SCHEMA, deciding_versions, fold_at=fold_at)
 
 
 def starting_versions(user_profiles: DataFrame) -> DataFrame:
@@ -52,9 +52,14 @@ def seed_lookup(user_profiles: DataFrame, lookup_uri: str) -> None:
     profile_table(user_profiles.sparkSession, lookup_uri).merge(SEED_LOAD, starting_versions(user_profiles))
 
 
-def apply_profile_changes(profile_updates: DataFrame, load_id: str, lookup_uri: str) -> None:
-    """Merge one load of inserts, updates and deletes into the stored lookup. The order of arrival does not matter."""
-    profile_table(profile_updates.sparkSession, lookup_uri).merge(load_id, changed_versions(profile_updates))
+def apply_profile_changes(
+    profile_updates: DataFrame, load_id: str, lookup_uri: str, fold_at: float = DEFAULT_FOLD_AT
+) -> None:
+    """Merge one load of inserts, updates and deletes into the stored lookup. The order of arrival does not matter.
+
+    The lookup is rewritten only when its gathered changes exceed the share ``fold_at`` of its size.
+    """
+    profile_table(profile_updates.sparkSession, lookup_uri, fold_at).merge(load_id, changed_versions(profile_updates))
 
 
 def current_profiles(spark: SparkSession, lookup_uri: str) -> DataFrame:

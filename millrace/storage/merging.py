@@ -1,105 +1,107 @@
-"""Snapshot tables with one row per key, into which a load merges at a cost that follows its size and not the table's.
+"""A snapshot table with one row per key, into which a load merges at a cost that follows its size, not the table's.
 
-Both kinds take a function ``combine`` that reduces any rows with the table's columns to one row per key. It must give
-the same result whether it is applied at once or in stages, as sums, minima and "the latest wins" do.
+A load's keys lie all over a table: users are active at random, and late rows reach back weeks. Rewriting whatever a
+load touches would therefore rewrite nearly everything. Instead the load is stored beside the rows that it changes,
+readers combine the two, and they are folded into one once the changes are large enough to be worth a rewrite.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.clock import period_start
-from millrace.plans.reuse import shared
 from millrace.storage import files
 from millrace.storage.snapshots import Commit, SnapshotTable
 
-Combine = Callable[[DataFrame], DataFrame]
-
 DEFAULT_DAYS_PER_FOLDER = 7
-# Changes are folded into a keyed table once they reach this share of its bytes, or lie in this many folders.
-FOLD_AT_SHARE = 0.2
-FOLD_AT_FOLDERS = 30
+DEFAULT_FOLD_AT = 0.2
+# This many small loads are folded with each other, so that readers never face a long list of folders.
+MAX_PENDING_LOADS = 10
 
 _PERIOD = "period"
 
 
-class KeyedTable(SnapshotTable):
-    """For keys such as users, which every load touches all over the table, so that no layout could spare a part.
-
-    A large load is merged into the stored rows at once. A small one is stored beside them and combined on reading,
-    until enough changes have gathered to be worth a rewrite.
-    """
-
-    def __init__(self, spark: SparkSession, uri: str, schema: str, combine: Combine):
-        super().__init__(spark, uri, schema)
-        self._combine = combine
-
-    def read(self, commit: Commit | None = None, only: DataFrame | None = None) -> DataFrame:
-        """One row per key. With ``only``, a frame of key columns, all other keys are dropped before combining."""
-        commit = commit or self.latest()
-        rows = super().read(commit)
-        if only is not None:
-            rows = rows.join(only.distinct(), only.columns, "left_semi")
-        return self._conform(self._combine(rows) if len(commit.folders) > 1 else rows)
-
-    def merge(self, load_id: str, changes: DataFrame) -> None:
-        """Merge rows with the table's columns into it, unless this load is already in."""
-        if base := self.base_for(load_id):
-            folders = base.folders + self._write(base, self._combine(changes))
-            if self._worth_folding(folders[0], folders[1:]):
-                folders = self._write(base, self._combine(self._read(folders)))
-            self._commit(base, load_id, folders)
+@dataclass(frozen=True)
+class Periods:
+    """Divides a table whose key includes ``time`` into runs of days, each of which is folded on its own."""
 
-    def _worth_folding(self, stored: str, pending: Sequence[str]) -> bool:
-        def size(folder: str) -> int:
-            return files.size(self.spark, files.join(self._data, folder))
+    time: str
+    days: int = DEFAULT_DAYS_PER_FOLDER
 
-        return len(pending) >= FOLD_AT_FOLDERS or sum(map(size, pending)) > FOLD_AT_SHARE * size(stored)
 
+class MergeTable(SnapshotTable):
+    """A table whose rows with equal keys are reduced to one by ``combine``.
 
-class PeriodTable(SnapshotTable):
-    """For keys that include a ``time``: one folder per run of ``days`` days, of which a load rewrites those it hits."""
+    ``combine`` must give the same result whether it is applied at once or in stages, as sums, minima and "the latest
+    wins" do. Changes are folded in when their bytes exceed the share ``fold_at`` of those they apply to; 0 folds every
+    load at once, which suits small tables that are read often.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         uri: str,
         schema: str,
-        combine: Combine,
-        time: str,
-        days: int = DEFAULT_DAYS_PER_FOLDER,
+        combine: Callable[[DataFrame], DataFrame],
+        periods: Periods | None = None,
+        fold_at: float = DEFAULT_FOLD_AT,
     ):
         super().__init__(spark, uri, schema)
         self._combine = combine
-        self._time = time
-        self._days = days
+        self._periods = periods
+        self._fold_at = fold_at
+
+    def read(self, commit: Commit | None = None, only: DataFrame | None = None) -> DataFrame:
+        """One row per key. With ``only``, a frame of key columns, all other keys are dropped before combining."""
+
+        def rows_of(groups: list[list[str]]) -> DataFrame:
+            rows = self._read([folder for group in groups for folder in group])
+            return rows if only is None else rows.join(only.distinct(), only.columns, "left_semi")
+
+        groups = _by_period((commit or self.latest()).folders)
+        rows = rows_of([group for group in groups if len(group) == 1])
+        if unfolded := [group for group in groups if len(group) > 1]:
+            rows = rows.unionByName(self._conform(self._combine(rows_of(unfolded))))
+        return rows
 
     def merge(self, load_id: str, changes: DataFrame) -> None:
-        """Merge rows with the table's columns into it, unless this load is already in. Other periods are not read."""
+        """Merge rows with the table's columns into it, unless this load is already in."""
         base = self.base_for(load_id)
         if base is None:
             return
-        changes = self._conform(self._combine(changes))
-        if not base.folders:
-            self._commit(base, load_id, self._write(base, changes))
-            return
-        if base.notes["days"] != self._days:
-            raise ValueError(f"{self.uri} has {base.notes['days']} days per folder, not {self._days}")
-        with shared(changes):
-            hit = {row[0] for row in changes.select(self._period()).distinct().collect()}
-            touched = [folder for folder in base.folders if folder.rpartition("=")[2] in hit]
-            rewritten = self._write(base, self._combine(self._read(touched).unionByName(changes)))
-        self._commit(base, load_id, sorted(set(base.folders) - set(touched)) + rewritten)
-
-    def _period(self) -> Column:
-        return F.coalesce(period_start(self._time, self._days).cast("string"), F.lit("none")).alias(_PERIOD)
+        layout = {"days_per_folder": self._periods.days if self._periods else None}
+        if base.version and base.notes != layout:
+            raise ValueError(f"{self.uri} is laid out with {base.notes}, not with {layout}")
+
+        folders = base.folders + self._write(base, self._combine(changes))
+        if due := {folder for group in _by_period(folders) for folder in self._due_for_folding(group)}:
+            folded = self._write(base, self._combine(self._read(sorted(due))))
+            folders = [folder for folder in folders if folder not in due] + folded
+        self._commit(base, load_id, folders, layout)
+
+    def _due_for_folding(self, group: Sequence[str]) -> Sequence[str]:
+        """Of one period's folders, oldest first, those that should now become one."""
+        if len(group) == 1:
+            return []
+        stored, *pending = [files.size(self.spark, files.join(self._data, folder)) for folder in group]
+        if sum(pending) > self._fold_at * stored:
+            return group
+        return group[1:] if len(pending) >= MAX_PENDING_LOADS else []
 
     def _write(self, base: Commit, rows: DataFrame) -> list[str]:
+        if self._periods is None:
+            return super()._write(base, rows)
         folder = self._new_folder(base)
-        placed = self._conform(rows).select("*", self._period()).hint("rebalance", _PERIOD)
-        placed.write.parquet(folder, "append", partitionBy=_PERIOD)
+        placed = self._conform(rows).withColumn(_PERIOD, period_start(self._periods.time, self._periods.days))
+        placed.hint("rebalance", _PERIOD).write.parquet(folder, "append", partitionBy=_PERIOD)
         return [files.join(files.name_of(folder), period) for period in files.children(self.spark, folder)]
 
-    def _commit(self, base: Commit, load_id: str, folders: list[str], notes: dict | None = None) -> None:
-        super()._commit(base, load_id, folders, {**(notes or {}), "days": self._days})
+
+def _by_period(folders: Sequence[str]) -> list[list[str]]:
+    """The folders of each period, oldest first. A table without periods is one."""
+    groups = defaultdict(list)
+    for folder in folders:
+        groups[folder.partition("/")[2]].append(folder)
+    return list(groups.values())

@@ -7,7 +7,7 @@ from millrace.operators.folds import Highest, Total
 from millrace.operators.sliced_window import SlicedWindow
 from millrace.plans.reuse import shared
 from millrace.storage import files
-from millrace.storage.merging import KeyedTable
+from millrace.storage.merging import MergeTable
 from millrace.storage.parquet import append_load, read_loads
 from millrace.storage.scratch import scratch_folder
 from millrace.streaming.replay import replay
@@ -23,7 +23,7 @@ def balances_stream(user_transactions: DataFrame, output_uri: str) -> StreamJob:
     """
 
     def take_in(batch: DataFrame, load_id: str) -> None:
-        totals = KeyedTable(batch.sparkSession, files.join(output_uri, "totals"), _TOTALS_SCHEMA, _latest_figures)
+        totals = MergeTable(batch.sparkSession, files.join(output_uri, "totals"), _TOTALS_SCHEMA, _latest_figures)
         if base := totals.base_for(load_id):
             with shared(totals.read(base, only=batch.select("user_id"))) as earlier:
                 booked = append_load(_continue_from(earlier, batch), files.join(output_uri, "bookings"), load_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import floor_time
 from millrace.operators.joins import join_rollup
 from millrace.sources.tables import load
-from millrace.storage.merging import PeriodTable
+from millrace.storage.merging import MergeTable, Periods
 from millrace.storage.scratch import scratch_folder
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import StreamJob, batch_writer
@@ -17,10 +17,10 @@ from millrace.streaming.timeliness import is_timely
 _GROUP = ["hour_start", "country_id", "event_type"]
 
 
-def _table(spark: SparkSession, output_uri: str) -> PeriodTable:
+def _table(spark: SparkSession, output_uri: str) -> MergeTable:
     """The stored counts, in folders by period, so that a batch rewrites only recent ones."""
     schema = "hour_start timestamp_ntz, country_id bigint, event_type string, cnt bigint"
-    return PeriodTable(spark, output_uri, schema, _add_up, "hour_start")
+    return MergeTable(spark, output_uri, schema, _add_up, Periods("hour_start"), fold_at=0)
 
 
 def hourly_counts_stream(user_events: DataFrame, user_profiles: DataFrame, output_uri: str) -> StreamJob:

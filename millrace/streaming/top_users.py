@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import as_interval, from_epoch_micros
-from millrace.storage.merging import PeriodTable
+from millrace.storage.merging import MergeTable, Periods
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.snapshots import SnapshotTable
 from millrace.streaming.replay import replay
@@ -40,7 +40,7 @@ def top_users_stream(
         return leaders(old_and_new.groupBy("window_start", "user_id").agg(F.max("cnt").alias("cnt")))
 
     def take_in(batch: DataFrame, load_id: str) -> None:
-        table = PeriodTable(batch.sparkSession, output_uri, _SCHEMA, combine, "window_start")
+        table = MergeTable(batch.sparkSession, output_uri, _SCHEMA, combine, Periods("window_start"), fold_at=0)
         if table.has_load(load_id):
             # The state store saves a batch only while its rows are read, so a retry must read them all the same.
             batch.write.format("noop").mode("overwrite").save()

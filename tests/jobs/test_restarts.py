@@ -1,6 +1,7 @@
 """Jobs that change stored tables, stopped at every step and rerun: each must end as an undisturbed run would."""
 
 from functools import partial
+from math import inf
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,7 +112,22 @@ def orphan_parking(spark, data_dir, root, with_stops):
     assert bag(parked_and_released(spark, root)) == bag(ask(data_dir, incremental_sql.RESOLVE_ORPHAN_EVENTS))
 
 
+def merges_that_are_never_folded(spark, data_dir, root, with_stops):
+    raw_events, user_events, profile_updates = load_all(spark, data_dir, "raw_events", "user_events", "profile_updates")
+    seed_lookup(load(spark, data_dir, "user_profiles"), f"{root}/lookup")
+    for load_id, half in {"early": 0, "late": 1}.items():
+        merge_landing_load(halves(raw_events, "landed_at")[half], load_id, f"{root}/valid", f"{root}/bad", fold_at=inf)
+        apply_profile_changes(halves(profile_updates)[half], load_id, f"{root}/lookup", fold_at=inf)
+        with_stops(partial(merge_event_counts, halves(user_events)[half], load_id, f"{root}/counts", fold_at=inf))
+
+    assert bag(merged_events(spark, f"{root}/valid")) == bag(ask(data_dir, incremental_sql.INCREMENTAL_CLEAN_MERGE))
+    assert bag(current_profiles(spark, f"{root}/lookup")) == bag(ask(data_dir, incremental_sql.UPSERT_USER_PROFILES))
+    counts = ask(data_dir, incremental_sql.INCREMENTAL_COUNTS_MERGE)
+    assert bag(merged_counts(spark, f"{root}/counts").drop("loads")) == bag(row[:-1] for row in counts)
+
+
 SCENARIOS = [
+    merges_that_are_never_folded,
     orphan_parking,
     quarantine_replay,
     report_run,

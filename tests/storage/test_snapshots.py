@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.sources.tables import inline_table
-from millrace.storage.merging import KeyedTable, PeriodTable
+from millrace.storage.merging import MAX_PENDING_LOADS, MergeTable, Periods
 from millrace.storage.snapshots import KEPT_VERSIONS, SettlingTable, SnapshotTable
 from tests.support.frames import after, bag, data_files, plan_of
 
@@ -20,7 +20,7 @@ def totals(table):
 
 
 def test_readers_see_the_table_before_or_after_a_load_and_it_counts_once(spark, at, stops):
-    table, seen = KeyedTable(spark, at("table"), "key bigint, n bigint", add_up), set()
+    table, seen = MergeTable(spark, at("table"), "key bigint, n bigint", add_up), set()
     table.merge("first", ones(spark, 3))
     stops.rerun_until_done(at("table"), lambda: table.merge("second", ones(spark, 5)), lambda: seen.add(totals(table)))
     table.merge("first", ones(spark, 3))
@@ -28,7 +28,7 @@ def test_readers_see_the_table_before_or_after_a_load_and_it_counts_once(spark,
 
 
 def test_a_small_load_rewrites_nothing_and_a_large_one_folds_everything_in(spark, at):
-    table = KeyedTable(spark, at("table"), "key bigint, n bigint", add_up)
+    table = MergeTable(spark, at("table"), "key bigint, n bigint", add_up)
     table.merge("history", ones(spark, 5000))
     history = set(table.read().inputFiles())
 
@@ -42,15 +42,35 @@ def test_a_small_load_rewrites_nothing_and_a_large_one_folds_everything_in(spark
 
 def test_a_load_rewrites_only_the_periods_that_it_hits(spark, at):
     schema = "key timestamp_ntz, n bigint"
-    table = PeriodTable(spark, at("table"), schema, add_up, "key", days=1)
+    table = MergeTable(spark, at("table"), schema, add_up, Periods("key", days=1))
     table.merge("first", inline_table(spark, [(after(), 1), (after(days=1), 1), (None, 1)], schema))
     before = set(table.read().inputFiles())
     table.merge("second", inline_table(spark, [(after(days=1), 1), (None, 1)], schema))
 
     assert bag(table.read()) == bag([(after(), 1), (after(days=1), 2), (None, 2)])
     assert ["period=2025-03-09" in path for path in before & set(table.read().inputFiles())] == [True]
-    with pytest.raises(ValueError, match="days per folder"):
-        PeriodTable(spark, at("table"), schema, add_up, "key", days=7).merge("third", table.read())
+    with pytest.raises(ValueError, match="days_per_folder"):
+        MergeTable(spark, at("table"), schema, add_up, Periods("key", days=7)).merge("third", table.read())
+
+
+def test_a_late_row_does_not_rewrite_its_large_period(spark, at):
+    schema = "key timestamp_ntz, n bigint"
+    table = MergeTable(spark, at("table"), schema, add_up, Periods("key", days=1))
+    table.merge("history", inline_table(spark, [(after(seconds=second), 1) for second in range(5000)], schema))
+    history = set(table.read().inputFiles())
+    table.merge("next day", inline_table(spark, [(after(days=1), 1), (after(), 1)], schema))
+    assert history < set(table.read().inputFiles()) and totals(table) == (5001, 5002)
+
+
+def test_many_small_loads_are_folded_with_each_other_and_not_with_the_table(spark, at):
+    table = MergeTable(spark, at("table"), "key bigint, n bigint", add_up)
+    table.merge("history", ones(spark, 50_000))
+    history = set(table.read().inputFiles())
+    for number in range(MAX_PENDING_LOADS):
+        table.merge(f"small {number}", ones(spark, 1))
+    current = set(table.read().inputFiles())
+    assert history < current and len(current - history) == 1
+    assert totals(table) == (50_000, 50_000 + MAX_PENDING_LOADS)
 
 
 def test_old_versions_are_cleared_but_their_loads_are_remembered(spark, at):
