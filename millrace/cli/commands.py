@@ -27,6 +27,7 @@ JOBS = (
     gate.gate_batches,
     replay.replay_quarantine,
     report_run.run_landing_to_report,
+    report_run.published_report,
     events.write_event_counts,
     events.publish_type_counts,
     events.most_frequent_pairs,

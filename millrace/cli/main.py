@@ -26,8 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run(spark, options)
 
 
-def parse(arguments: Sequence[str] | None = None) -> Namespace:
-    """The chosen ``command`` and its options. A wrong call ends the process with a usage message."""
+def build_parser() -> ArgumentParser:
+    """The parser of all commands, each described by its job's docstring."""
     parser = ArgumentParser("millrace", description="Clean, enrich, report on and look after event tables.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, job in COMMANDS.items():
@@ -37,11 +37,17 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
         )
         add_job_options(command, job)
         _add_common_options(command, job)
+    return parser
+
+
+def parse(arguments: Sequence[str] | None = None) -> Namespace:
+    """The chosen ``command`` and its options. A wrong call ends the process with a usage message."""
+    parser = build_parser()
     options = parser.parse_args(arguments)
     if bool(options.s3_bucket) != bool(options.s3_endpoint):
         parser.error("give both --s3-bucket and --s3-endpoint, or neither")
-    if endangered := _inputs_inside_outputs(options):
-        parser.error(f"writing an output would destroy the input {endangered[0]}")
+    for inner, outer in _nested_locations(options):
+        parser.error(f"{inner} lies inside {outer}, so writing one could destroy the other")
     return options
 
 
@@ -88,11 +94,13 @@ def _add_common_options(command: ArgumentParser, job: Callable) -> None:
     store.add_argument("--s3-path-style", action=BooleanOptionalAction, default=True)
 
 
-def _inputs_inside_outputs(options: Namespace) -> list[str]:
+def _nested_locations(options: Namespace) -> list[tuple[str, str]]:
+    """The pairs of a table's location and another that holds it and may be an output."""
     given = {name: files.join(value, "") for name, value in vars(options).items() if isinstance(value, str)}
-    inputs = [given[name] for name, kind in parameter_types(COMMANDS[options.command]).items() if kind is DataFrame]
-    outputs = tuple(uri for name, uri in given.items() if name == "output" or name.endswith("_uri"))
-    return [uri for uri in inputs if uri.startswith(outputs)]
+    inputs = [name for name, kind in parameter_types(COMMANDS[options.command]).items() if kind is DataFrame]
+    others = [name for name in given if name == "output" or name.endswith("_uri")]
+    pairs = [(given[inner], given[outer]) for inner in inputs + others for outer in others if inner != outer]
+    return [(inner, outer) for inner, outer in pairs if inner.startswith(outer)]
 
 
 def _job_arguments(spark: SparkSession, job: Callable, options: Namespace) -> dict:

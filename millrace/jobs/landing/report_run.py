@@ -68,8 +68,9 @@ def _with_country(valid: DataFrame, user_profiles: DataFrame) -> DataFrame:
 
 
 def _require_all_rows_accounted_for(raw_events: DataFrame, valid: DataFrame, quarantine: DataFrame) -> None:
-    kept, duplicates = valid.agg(F.count("*"), sum_or_zero(F.col("copies") - 1)).first()
-    quarantined, landed = quarantine.count(), raw_events.count()
+    valid_counts = valid.agg(F.count("*"), sum_or_zero(F.col("copies") - 1))
+    counts = run_together(valid.sparkSession, valid_counts.first, quarantine.count, raw_events.count)
+    (kept, duplicates), quarantined, landed = counts
     if kept + duplicates + quarantined != landed:
         raise RowCountMismatch(f"{kept} kept, {duplicates} duplicate and {quarantined} quarantined of {landed} rows")
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import epoch_micros, from_epoch_micros
-from millrace.functions.parsing import parse_time
+from millrace.jobs.ledger.history import timed_transactions
 from millrace.operators.as_of import MATCH, as_of_join
 from millrace.plans.reuse import shared
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.snapshots import SettlingTable
 from millrace.streaming.replay import replay
-from millrace.streaming.runner import StreamJob, batch_writer
+from millrace.streaming.runner import StreamJob, batch_writer, fix_parameters
 from millrace.streaming.timeliness import MAX_LATE, is_timely
 
 _CHECKOUT, _PAYMENT = "checkout", "payment"
@@ -35,8 +35,9 @@ def checkouts_stream(
     moved so far that no timely row can still affect it. Spark's stream-stream join would pair every checkout of a
     hot user with every payment in range; an as-of join over the open rows forms no pairs.
     """
+    fix_parameters(user_events.sparkSession, output_uri, pay_within=pay_within)
     checkouts = user_events.where(F.col("event_type") == _CHECKOUT).select(*_CHECKOUT_COLUMNS, "received_at")
-    payments = user_transactions.where(F.col("amount") > 0).withColumn("event_ts", parse_time("ts"))
+    payments = timed_transactions(user_transactions).where(F.col("amount") > 0).withColumnRenamed("ts", "event_ts")
     both = _both_sides(checkouts, payments.select(*_PAYMENT_COLUMNS, "received_at"))
 
     def take_in(batch: DataFrame, load_id: str) -> None:

@@ -16,7 +16,7 @@ from millrace.storage.parquet import append_load, read_folders, read_loads
 from millrace.storage.rewrite import recover
 from millrace.storage.scratch import scratch_folder
 from millrace.streaming.replay import replay
-from millrace.streaming.runner import StreamJob, batch_writer
+from millrace.streaming.runner import StreamJob, batch_writer, fix_parameters
 
 _PERIOD = "period"
 
@@ -28,6 +28,7 @@ def clean_stream(raw_events: DataFrame, output_uri: str, days_per_folder: int =
     memory instead: they lie in folders by event time, and a batch is checked against just the folders it touches.
     """
     valid_uri = files.join(output_uri, "valid")
+    fix_parameters(raw_events.sparkSession, output_uri, days_per_folder=days_per_folder)
     recover(raw_events.sparkSession, valid_uri)
 
     def take_in(batch: DataFrame, load_id: str) -> None:

@@ -71,6 +71,16 @@ def _warn_of_disorder(query: StreamingQuery) -> None:
         log.warning("%d rows came after their state had expired: the input was not in order of arrival", dropped)
 
 
+def fix_parameters(spark: SparkSession, output_uri: str, **parameters: object) -> None:
+    """Record the parameters that shape a stream's state, and refuse to resume that state with other ones."""
+    marker, given = files.join(output_uri, "_PARAMETERS"), {name: str(value) for name, value in parameters.items()}
+    recorded = files.read_marker(spark, marker)
+    if recorded is None:
+        files.write_marker(spark, marker, given)
+    elif recorded != given:
+        raise ValueError(f"{output_uri} was begun with {recorded}; {given} needs an output of its own")
+
+
 def batch_writer(
     stream: DataFrame, output_uri: str, take_in: Callable[[DataFrame, str], None], mode: str = "append"
 ) -> DataStreamWriter:

@@ -12,7 +12,7 @@ from millrace.plans.reuse import shared
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.snapshots import SettlingTable
 from millrace.streaming.replay import replay
-from millrace.streaming.runner import StreamJob, batch_writer
+from millrace.streaming.runner import StreamJob, batch_writer, fix_parameters
 from millrace.streaming.timeliness import MAX_LATE, is_timely
 
 _SCHEMA = f"user_id bigint, {START} timestamp_ntz, {END} timestamp_ntz, row_count bigint"
@@ -24,6 +24,7 @@ def sessions_stream(user_events: DataFrame, output_uri: str, gap: timedelta = VI
     Each batch is merged with the open sessions. A session settles, and is never read again, once no timely event can
     still fall within ``gap`` of it.
     """
+    fix_parameters(user_events.sparkSession, output_uri, gap=gap)
 
     def take_in(batch: DataFrame, load_id: str) -> None:
         table = SettlingTable(batch.sparkSession, output_uri, _SCHEMA, _SCHEMA)

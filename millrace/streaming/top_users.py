@@ -10,7 +10,7 @@ from millrace.storage.merging import MergeTable, Periods
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.snapshots import SnapshotTable
 from millrace.streaming.replay import replay
-from millrace.streaming.runner import StreamJob, batch_writer
+from millrace.streaming.runner import StreamJob, batch_writer, fix_parameters
 from millrace.streaming.timeliness import EVENT_INSTANT, watermarked_timely_events
 
 _SCHEMA = "window_start timestamp_ntz, top_place int, user_id bigint, cnt bigint"
@@ -28,6 +28,7 @@ def top_users_stream(
     The state store counts per open window and user, and hands on the counts that a batch changed. Counts only grow,
     so the new leaders are among the stored leaders and those changed counts.
     """
+    fix_parameters(user_events.sparkSession, output_uri, places=places, length=length, slide=slide)
     window = F.window(EVENT_INSTANT, as_interval(length), as_interval(slide))
     counts = watermarked_timely_events(user_events.where(F.isnotnull("user_id"))).groupBy(window, "user_id").count()
 

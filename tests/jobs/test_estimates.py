@@ -12,7 +12,7 @@ from millrace.jobs.estimates.screens import approx_orphan_screen
 from millrace.storage.parquet import write_parquet
 from tests.support.frames import ask, bag
 
-on_all_tables = pytest.mark.parametrize("tables", ["large_sample", "odd", "empty"])
+on_all_tables = pytest.mark.parametrize("tables", ["large_sample", "sample", "odd", "empty"])
 
 
 @on_all_tables

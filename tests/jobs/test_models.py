@@ -125,7 +125,7 @@ def outcomes(request, spark, data_dirs):
     yield from sessions.run_ahead(request, run)
 
 
-@pytest.mark.parametrize("tables", ["large_sample", "odd", "empty"])
+@pytest.mark.parametrize("tables", ["large_sample", "sample", "odd", "empty"])
 @pytest.mark.parametrize("check", [churn, countries, forecast, segments, reach, unusual])
 def test_facts_are_exact_and_with_enough_data_the_baseline_is_beaten(outcomes, check, tables):
     outcomes[check, tables].result()

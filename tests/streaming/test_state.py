@@ -52,6 +52,13 @@ def test_input_far_out_of_order_is_reported(events, at, caplog):
     assert "not in order of arrival" in caplog.text
 
 
+def test_a_stream_is_not_resumed_with_other_parameters(events, at):
+    sessions_stream(events.stream, at("output"), gap=timedelta(minutes=30))
+    sessions_stream(events.stream, at("output"), gap=timedelta(hours=0.5))
+    with pytest.raises(ValueError, match="output of its own"):
+        sessions_stream(events.stream, at("output"), gap=timedelta(hours=1))
+
+
 def test_a_late_event_merges_two_sessions_of_a_running_stream(spark, events, at):
     (query,) = sessions_stream(events.stream, at("output")).start(every=timedelta(milliseconds=100))
     session_counts = []

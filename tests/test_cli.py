@@ -7,7 +7,7 @@ import pytest
 
 import millrace
 from millrace.cli.commands import COMMANDS
-from millrace.cli.main import parse, run
+from millrace.cli.main import build_parser, parse, run
 from millrace.jobs.counts.sql import EVENT_TYPE_COUNTS_TO_STORE
 from millrace.sources.tables import SchemaMismatch, table_uri
 from millrace.streaming.sql import STREAM_HOURLY_COUNTRY_COUNTS
@@ -21,9 +21,10 @@ def option(data_dirs):
 
 
 def test_every_command_explains_itself(capsys):
+    parser = build_parser()
     for command in COMMANDS:
         with pytest.raises(SystemExit, match="0"):
-            parse([command, "--help"])
+            parser.parse_args([command, "--help"])
         assert f"millrace {command}" in capsys.readouterr().out
 
 
