@@ -9,10 +9,11 @@ from millrace.operators.joins import enrich
 from millrace.storage import files
 from millrace.storage.parquet import write_parquet
 
-# A restored file is a folder "delivery=<digest of its name>" of parts, since a file name need not be a legal folder
-# name. A table beside those folders keeps the names.
+# A restored file is a folder "delivery=<its URL-encoded name>" of parts. A name that is too long for a folder is
+# replaced by its digest, and kept in a table beside the folders.
 _DELIVERY = "delivery"
-_NAMES = "_index/names"
+_LONG_NAMES = "_index/long_names"
+_MAX_FOLDER_NAME = 240
 
 
 def read_lines(spark: SparkSession, uri: str, suffix: str) -> DataFrame:
@@ -23,8 +24,9 @@ def read_lines(spark: SparkSession, uri: str, suffix: str) -> DataFrame:
     """
     lines = spark.read.schema("line string").text(uri)
     if _DELIVERY in lines.columns:
-        names = spark.read.schema(f"file_name string, {_DELIVERY} string").parquet(files.join(uri, _NAMES))
-        named = enrich(lines, names, _DELIVERY, "inner", small_lookup=True)
+        long_names = spark.read.schema(f"{_DELIVERY} string, file_name string").parquet(files.join(uri, _LONG_NAMES))
+        parts = enrich(lines.withColumn(_DELIVERY, F.col(_DELIVERY).cast("string")), long_names, _DELIVERY)
+        named = parts.withColumn("file_name", F.coalesce("file_name", F.url_decode(_DELIVERY)))
     else:
         # Spark reports a file's name as in a URI, where "+" stands for itself and not for a space.
         encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
@@ -38,8 +40,10 @@ def restore_files(landing_lines: DataFrame, uri: str) -> None:
 
     No line is shuffled: a file whose lines lie in several tasks is written in as many parts.
     """
-    digest = F.concat(F.lit("sha-"), F.sha2("file_name", 224))
-    in_order = landing_lines.withColumn(_DELIVERY, digest).sortWithinPartitions(_DELIVERY, "line_no")
-    writer = in_order.select(_DELIVERY, "line_text").write.partitionBy(_DELIVERY)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(uri)
-    write_parquet(landing_lines.select("file_name").distinct().withColumn(_DELIVERY, digest), files.join(uri, _NAMES))
+    encoded = F.url_encode("file_name")
+    # Spark escapes each of these two signs once more, into three characters.
+    fits = F.length(encoded) + 2 * F.regexp_count(encoded, F.lit("[%*]")) <= _MAX_FOLDER_NAME
+    lines = landing_lines.withColumn(_DELIVERY, F.when(fits, encoded).otherwise(F.sha2("file_name", 256)))
+    writer = lines.sortWithinPartitions(_DELIVERY, "line_no").select(_DELIVERY, "line_text").write
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(_DELIVERY).text(uri)
+    write_parquet(lines.where(~fits).select(_DELIVERY, "file_name").distinct(), files.join(uri, _LONG_NAMES))

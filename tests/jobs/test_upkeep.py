@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.upkeep.compaction import compact_folders
 from millrace.jobs.upkeep.erasure import erase_users
-from millrace.jobs.upkeep.layouts import cluster_by_user, describe_layouts, rewrite_layouts, write_and_profile_files
-from millrace.jobs.upkeep.skew import profile_partitioning
+from millrace.jobs.upkeep.layouts import (
+    cluster_by_user,
+    clustered_event_files,
+    describe_layouts,
+    rewrite_layouts,
+    write_and_profile_files,
+    written_file_profile,
+)
+from millrace.jobs.upkeep.skew import partition_spread_profile, profile_partitioning
 from millrace.operators.layout import partition_profile
 from millrace.sources.tables import load
 from millrace.storage.parquet import write_parquet
@@ -61,6 +68,13 @@ def test_the_partition_profile_predicts_a_real_repartition(user_events):
     assert len(sizes["merged"]) == 2 and max(sizes["balanced"].values()) < max(sizes["hashed"].values())
 
 
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+def test_the_profiles_account_for_every_row(strained, data_dirs, tables):
+    total = load(strained, data_dirs[tables], "user_events").count()
+    for query, arrangements in {written_file_profile: 1, clustered_event_files: 1, partition_spread_profile: 4}.items():
+        assert sum(row.row_count for row in query(strained, data_dirs[tables]).collect()) == arrangements * total
+
+
 def test_compaction_fills_files_and_leaves_compact_folders_alone(spark, at):
     rows = spark.range(260, numPartitions=12).withColumn("feed", F.when(F.col("id") < 5, "tidy").otherwise("007"))
     write_parquet(rows, at("table"), ["feed"])
