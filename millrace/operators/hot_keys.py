@@ -60,5 +60,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     if sample := draw_sample(rows):
         counts = sample.rows.groupBy(F.xxhash64(*keys)).count()
         for key_hash, count in counts.where(F.col("count") > sample.hot_beyond).collect():
-            hashes_by_tasks[2 ** ceil(log2(count / sample.per_task))].append(key_hash)
+            # A few sizes keep the plan short. Odd ones do not fall in step with the splits of equally sized files.
+            hashes_by_tasks[2 ** ceil(log2(count / sample.per_task)) + 1].append(key_hash)
     return HotKeys(dict(hashes_by_tasks))

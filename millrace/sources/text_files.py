@@ -23,14 +23,7 @@ def read_lines(spark: SparkSession, uri: str, suffix: str) -> DataFrame:
     further ``.gz`` or ``.bz2`` is unpacked.
     """
     lines = spark.read.schema("line string").text(uri)
-    if _DELIVERY in lines.columns:
-        long_names = spark.read.schema(f"{_DELIVERY} string, file_name string").parquet(files.join(uri, _LONG_NAMES))
-        parts = enrich(lines.withColumn(_DELIVERY, F.col(_DELIVERY).cast("string")), long_names, _DELIVERY)
-        named = parts.withColumn("file_name", F.coalesce("file_name", F.url_decode(_DELIVERY)))
-    else:
-        # Spark reports a file's name as in a URI, where "+" stands for itself and not for a space.
-        encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-        named = lines.withColumn("file_name", F.url_decode(encoded))
+    named = _with_restored_name(lines, uri) if _DELIVERY in lines.columns else _with_own_name(lines)
     wanted = F.col("file_name").rlike(rf"{re.escape(suffix)}(\.gz|\.bz2)?\z")
     return named.select("file_name", "line").where(wanted & F.col("line").rlike(r"\S"))
 
@@ -41,9 +34,26 @@ def restore_files(landing_lines: DataFrame, uri: str) -> None:
     No line is shuffled: a file whose lines lie in several tasks is written in as many parts.
     """
     encoded = F.url_encode("file_name")
-    # Spark escapes each of these two signs once more, into three characters.
-    fits = F.length(encoded) + 2 * F.regexp_count(encoded, F.lit("[%*]")) <= _MAX_FOLDER_NAME
+    # Spark escapes these two signs once more, so a byte of the name takes up to five characters.
+    escaped_length = F.length(encoded) + 2 * F.regexp_count(encoded, F.lit("[%*]"))
+    fits = (F.octet_length("file_name") * 5 <= _MAX_FOLDER_NAME) | (escaped_length <= _MAX_FOLDER_NAME)
     lines = landing_lines.withColumn(_DELIVERY, F.when(fits, encoded).otherwise(F.sha2("file_name", 256)))
     writer = lines.sortWithinPartitions(_DELIVERY, "line_no").select(_DELIVERY, "line_text").write
     writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(_DELIVERY).text(uri)
     write_parquet(lines.where(~fits).select(_DELIVERY, "file_name").distinct(), files.join(uri, _LONG_NAMES))
+
+
+def _with_own_name(lines: DataFrame) -> DataFrame:
+    # Spark reports a file's name as in a URI, where "+" stands for itself and not for a space.
+    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return lines.withColumn("file_name", F.url_decode(encoded))
+
+
+def _with_restored_name(lines: DataFrame, uri: str) -> DataFrame:
+    parts = lines.withColumn(_DELIVERY, F.col(_DELIVERY).cast("string"))
+    reader = lines.sparkSession.read.schema(f"{_DELIVERY} string, file_name string")
+    long_names = reader.parquet(files.join(uri, _LONG_NAMES))
+    name = F.url_decode(_DELIVERY)
+    if not long_names.isEmpty():
+        parts, name = enrich(parts, long_names, _DELIVERY), F.coalesce("file_name", name)
+    return parts.withColumn("file_name", name)
