@@ -43,10 +43,15 @@ def shuffle_width(spark: SparkSession, total_rows: int | None = None) -> int:
     return width if total_rows is None else max(1, min(width, ceil(total_rows / rows_per_task(spark, total_rows))))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the frame's size. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcasts_unasked(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the frame is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def measures_small(rows: DataFrame) -> bool:

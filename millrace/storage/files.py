@@ -66,30 +66,38 @@ def _visible_names(spark: SparkSession, uri: str) -> Iterator[str]:
     return filter(_is_visible, (status.getPath().getName() for status in statuses))
 
 
-def read_marker(spark: SparkSession, uri: str) -> dict | None:
-    """The content of a marker file, or None if there is no such file."""
+def read_bytes(spark: SparkSession, uri: str) -> bytes:
+    """The content of a small file."""
     system, path = _locate(spark, uri)
-    if not system.exists(path):
-        return None
     stream = system.open(path)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_marker(spark: SparkSession, uri: str, content: dict | None = None) -> None:
-    """Create a small JSON file that appears whole or not at all."""
+def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     draft = join(uri.rpartition("/")[0], f".{uuid4().hex}.draft")
     system, path = _locate(spark, draft)
     stream = system.create(path, False)
     try:
-        stream.write(json.dumps(content or {}).encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, uri)
 
 
+def read_marker(spark: SparkSession, uri: str) -> dict | None:
+    """The content of a marker file, or None if there is no such file."""
+    return json.loads(read_bytes(spark, uri)) if exists(spark, uri) else None
+
+
+def write_marker(spark: SparkSession, uri: str, content: dict | None = None) -> None:
+    """Create a small JSON file that appears whole or not at all."""
+    write_bytes(spark, uri, json.dumps(content or {}).encode())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, path = _locate(spark, source)
