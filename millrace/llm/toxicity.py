@@ -1,12 +1,15 @@
 """Scoring toxicity with a linear classifier over character n-grams, scaled by naive Bayes log-count ratios.
 
-A feature says whether a text holds an n-gram, times the log of how much likelier toxic texts are to hold it. Logistic
-regression on these features then discounts n-grams that only repeat each other's evidence (Wang and Manning,
-"Baselines and bigrams", 2012). Since presence counts and not density, an insult is not diluted by a long text.
+A feature is an n-gram's strength in a text, times the log of how much stronger it is in toxic texts than in clean
+ones. Logistic regression on these features then discounts n-grams that only repeat each other's evidence (Wang and
+Manning, "Baselines and bigrams", 2012).
+
+The strength is the chance that a paragraph's worth of the text holds the n-gram. For a short text that is much like
+plain presence. But a book does not become toxic by holding every letter sequence somewhere.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property, partial
 
@@ -15,20 +18,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.common.arrays import list_array, list_view, offsets_of, text_slices
+from millrace.llm.common.arrays import list_array, text_slices
 from millrace.llm.common.frames import balanced_sample, spread, with_fields
 from millrace.llm.common.workers import Batches, column_function, map_batches
 from millrace.plans.lineage import Workspace
 
+PARAGRAPH_CHARACTERS = 400
+
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SIEVE_BITS = 20
-_CHARACTERS_AT_A_TIME = 1 << 16
-_SLICE_BYTES = 1 << 20
-_SMOOTHING = 0.5
-_MIN_TEXTS = 2
-_MIN_RATIO = 1.0
-_LASSO, _RIDGE = 0.05, 0.5
-_FIT_STEPS = 400
+_SIEVE_BITS = 18
+_CHARACTERS_AT_A_TIME = 1 << 15
+_SLICE_BYTES = 1 << 19
+# An n-gram becomes a feature only from this mean strength in toxic texts, log-count ratio and log-likelihood gain on.
+_MIN_SUPPORT, _MIN_RATIO, _MIN_SURPRISE = 0.01, 1.5, 3.0
+_LASSO, _RIDGE = 0.02, 2.0
+_FIT_STEPS = 200
+_WEIGHT_STEP, _INTERCEPT_STEP = 0.05, 0.3
 
 
 @dataclass(frozen=True)
@@ -38,17 +43,17 @@ class Vocabulary:
     lengths: tuple[int, ...]
     hashes: np.ndarray
 
-    def features(self, texts: pa.Array) -> pa.ListArray:
-        """Per text, the numbers of the features that it holds."""
-        return pa.concat_arrays([self._features(part) for part in text_slices(texts, _SLICE_BYTES)])
-
-    def _features(self, texts: pa.Array) -> pa.ListArray:
-        size, found = max(len(self.hashes), 1), [np.empty(0, np.int64)]
-        for rows, hashes in _ngrams(texts, self.lengths, self._sieve):
-            features = np.searchsorted(self.hashes, hashes) % size
-            found.append((rows * size + features)[self.hashes[features] == hashes])
-        rows, features = np.divmod(np.unique(np.concatenate(found)), size)
-        return list_array(features.astype(np.int32), offsets_of(np.bincount(rows, minlength=len(texts))))
+    def entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``row``, ``feature`` and ``strength`` of every feature that one of the texts holds."""
+        features, strengths = [], []
+        for text in texts.to_pylist():
+            hashes, held = _ngram_strengths(text or "", self.lengths, self._sieve)
+            places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            known = self.hashes[places] == hashes
+            features.append(places[known])
+            strengths.append(held[known])
+        rows = np.repeat(np.arange(len(texts)), [len(held) for held in features])
+        return rows, np.concatenate(features), np.concatenate(strengths)
 
     @cached_property
     def _sieve(self) -> np.ndarray:
@@ -67,41 +72,38 @@ class ToxicityModel:
     intercept: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        rows, features = _entries(self.vocabulary.features(texts))
-        return _logistic(self.intercept + np.bincount(rows, (self.ratios * self.weights)[features], len(texts)))
+        rows, features, strengths = self.vocabulary.entries(texts)
+        evidence = np.bincount(rows, strengths * self.ratios[features] * self.weights[features], len(texts))
+        return _logistic(self.intercept + evidence)
 
 
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows: int = 8_000,
+    max_rows: int = 6_000,
     max_features: int = 2_048,
-    lengths: Sequence[int] = (3, 4, 5),
+    lengths: Sequence[int] = (4, 5, 6, 7, 8),
 ) -> ToxicityModel:
     """Learn ``labels.toxic``, 0 or 1, from the ``text`` of the document with the same ``doc_id``.
 
-    The model is fitted on at most ``max_rows`` labelled documents, up to half from each class. Their n-grams are
-    counted on the executors, and only the ``max_features`` most telling ones and their occurrences are collected.
-    Null labels, and labels without a document or a text, teach nothing. Copies of a text count once, and as toxic if
-    any is. Without examples of both classes every text gets one score, below a half unless all examples are toxic.
+    The model is fitted on the whole texts of at most ``max_rows`` labelled documents, up to half from each class.
+    Their n-grams are counted on the executors, and only the entries of the ``max_features`` most telling ones are
+    collected. Null labels, and labels without a document or a text, teach nothing. Copies of a text count once, and
+    as toxic if any is. Without examples of both classes, every text scores 0.5.
     """
     spark, lengths = docs.sparkSession, tuple(lengths)
-    marks = labels.select("doc_id", F.col("toxic").cast("boolean"))
-    chosen = balanced_sample(marks, "toxic", "doc_id", max_rows)
+    chosen = balanced_sample(labels.select("doc_id", F.col("toxic").cast("boolean")), "toxic", "doc_id", max_rows)
     matched = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
     one_per_id = matched.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
     with Workspace(spark) as work:
         examples = work.materialise(one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic")))
         n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         if not (n_toxic and n_clean):
-            odds = n_toxic + 1 if n_toxic else 1 / (n_clean + 2)
-            return ToxicityModel(Vocabulary(lengths, np.empty(0, np.uint64)), np.empty(0), np.empty(0), np.log(odds))
-        hashes, ratios = _telling_ngrams(examples, lengths, n_toxic, n_clean, max_features)
-        vocabulary = Vocabulary(lengths, hashes)
-        features = column_function(spark, vocabulary.features, "array<int>")("text").alias("features")
-        table = examples.select(F.xxhash64("text").alias("order"), "toxic", features).toArrow().sort_by("order")
-    weights, intercept = _fit(*_entries(table["features"].combine_chunks()), ratios, table["toxic"].to_numpy())
-    return ToxicityModel(vocabulary, ratios, weights, intercept)
+            return ToxicityModel(Vocabulary(lengths, np.empty(0, np.uint64)), np.empty(0), np.empty(0), 0.0)
+        candidates = _frequent_ngrams(examples.where("toxic"), n_toxic, lengths)
+        vocabulary, ratios = _telling_ngrams(examples, candidates, n_toxic / (n_toxic + n_clean), max_features)
+        toxic, rows, features, strengths = _training_matrix(examples, vocabulary)
+    return ToxicityModel(vocabulary, ratios, *_fit(toxic, rows, features, strengths * ratios[features], len(ratios)))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -118,95 +120,118 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(spread(docs), column_function(docs.sparkSession, score, "score double")("text"))
 
 
+def _frequent_ngrams(toxic: DataFrame, n_toxic: int, lengths: tuple[int, ...]) -> Vocabulary:
+    """The n-grams that are common in toxic texts. Such a one is common in some slice, so slices drop all others.
+
+    A text's strengths add up to at most a paragraph per length. That bounds the result, by default to 200,000.
+    """
+
+    def locally_frequent(batches: Batches) -> Batches:
+        for texts in (texts for batch in batches for texts in text_slices(batch["text"], _SLICE_BYTES)):
+            hashes, strengths = map(np.concatenate, zip(*[_ngram_strengths(text, lengths) for text in texts.to_pylist()]))
+            ngrams, places = np.unique(hashes, return_inverse=True)
+            sums = np.bincount(places, strengths, len(ngrams)).astype(float)
+            yield pa.record_batch({"ngram": ngrams.view(np.int64), "sum": sums}).filter(sums >= _MIN_SUPPORT * len(texts))
+
+    sums = map_batches(toxic, locally_frequent, "ngram bigint, sum double").groupBy("ngram").agg(F.sum("sum").alias("sum"))
+    frequent = sums.where(F.col("sum") >= _MIN_SUPPORT * n_toxic).select("ngram").toArrow()
+    return Vocabulary(lengths, np.sort(frequent["ngram"].to_numpy().view(np.uint64)))
+
+
 def _telling_ngrams(
-    examples: DataFrame, lengths: tuple[int, ...], n_toxic: int, n_clean: int, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes and the log-count ratios of the n-grams whose spread over the classes is least like chance."""
-    partial_counts = map_batches(examples, partial(_count_ngrams, lengths), "ngram bigint, toxic bigint, clean bigint")
-    counts = partial_counts.groupBy("ngram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean, share = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
+    examples: DataFrame, candidates: Vocabulary, toxic_share: float, limit: int
+) -> tuple[Vocabulary, np.ndarray]:
+    """The candidates whose leaning towards toxic texts is least like chance, and their log-count ratios."""
+    partial_sums = map_batches(examples, partial(_class_sums, candidates), "feature bigint, toxic double, clean double")
+    sums = partial_sums.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    toxic, clean = F.col("toxic"), F.col("clean")
 
-    def surprise(count: Column, expected_share: float) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)) / ((toxic + clean) * expected_share))
+    def gain(count: Column, expected_share: float) -> Column:
+        return F.when(count > 0, count * F.log(count / ((toxic + clean) * expected_share))).otherwise(0)
 
-    ratio = F.log((toxic / share + _SMOOTHING) / (clean / (1 - share) + _SMOOTHING))
-    telling = counts.where((toxic + clean >= _MIN_TEXTS) & (F.abs(ratio) >= _MIN_RATIO))
-    best = telling.orderBy((surprise(toxic, share) + surprise(clean, 1 - share)).desc(), "ngram").limit(limit)
-    table = best.select("ngram", ratio.alias("ratio")).toArrow()
-    hashes = table["ngram"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], table["ratio"].to_numpy()[order]
+    surprise = gain(toxic, toxic_share) + gain(clean, 1 - toxic_share)
+    ratio = F.log((toxic / toxic_share + 1) / (clean / (1 - toxic_share) + 1))
+    telling = sums.where((surprise >= _MIN_SURPRISE) & (ratio >= _MIN_RATIO)).orderBy(surprise.desc(), "feature")
+    table = telling.limit(limit).select("feature", ratio.alias("ratio")).toArrow().sort_by("feature")
+    return Vocabulary(candidates.lengths, candidates.hashes[table["feature"].to_numpy()]), table["ratio"].to_numpy()
 
 
-def _count_ngrams(lengths: tuple[int, ...], batches: Batches) -> Batches:
-    """Per batch and class, the number of texts that hold each n-gram."""
+def _class_sums(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    sums = np.zeros((2, len(vocabulary.hashes)))
     for batch in batches:
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        for label in np.unique(is_toxic):
-            texts = batch["text"].filter(is_toxic == label)
-            held = [_distinct_ngrams(texts.slice(row, 1), lengths) for row in range(len(texts))]
-            ngrams, counts = np.unique(np.concatenate(held), return_counts=True)
-            yield pa.record_batch({"ngram": ngrams.view(np.int64), "toxic": counts * label, "clean": counts * ~label})
+        for row, is_toxic in enumerate(batch["toxic"].to_pylist()):
+            _, features, strengths = vocabulary.entries(batch["text"].slice(row, 1))
+            sums[int(is_toxic), features] += strengths
+    seen = np.flatnonzero(sums.any(axis=0))
+    yield pa.record_batch({"feature": seen, "toxic": sums[1, seen], "clean": sums[0, seen]})
+
+
+def _training_matrix(examples: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
+    """Each example's label, and the sparse entries of all, in an order that does not depend on their partitions."""
 
+    def sparse_rows(texts: pa.Array) -> pa.Array:
+        rows, features, strengths = vocabulary.entries(texts)
+        entries = pa.record_batch({"feature": features, "strength": strengths}).to_struct_array()
+        return list_array(entries, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
-def _distinct_ngrams(text: pa.Array, lengths: tuple[int, ...]) -> np.ndarray:
-    hashes = np.sort(np.concatenate([hashes for _, hashes in _ngrams(text, lengths)]))
-    return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
+    as_entries = column_function(examples.sparkSession, sparse_rows, "array<struct<feature bigint, strength double>>")
+    table = examples.select(F.xxhash64("text").alias("order"), "toxic", as_entries("text").alias("entries")).toArrow()
+    table = table.sort_by("order")
+    entries = table["entries"].combine_chunks()
+    columns = [table["toxic"], entries.value_parent_indices(), *entries.flatten().flatten()]
+    return tuple(column.to_numpy() for column in columns)
 
 
-def _fit(rows: np.ndarray, features: np.ndarray, ratios: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Elastic-net logistic regression on the scaled features, both classes weighing the same, by proximal AdaGrad."""
+def _fit(
+    toxic: np.ndarray, rows: np.ndarray, features: np.ndarray, values: np.ndarray, size: int
+) -> tuple[np.ndarray, float]:
+    """Elastic-net logistic regression by Adam, with both classes weighing the same and no weight below zero."""
     importance = np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
-    weights, intercept = np.zeros(len(ratios)), 0.0
-    squares, intercept_square = np.full(len(ratios), 1e-9), 1e-9
-    for _ in range(_FIT_STEPS):
-        logits = intercept + np.bincount(rows, (ratios * weights)[features], len(toxic))
+    parameters, mean, square = np.zeros((3, size + 1))
+    weights, steps = parameters[:-1], np.append(np.full(size, _WEIGHT_STEP), _INTERCEPT_STEP)
+    for remaining in np.linspace(1, 0, _FIT_STEPS, endpoint=False):
+        logits = parameters[-1] + np.bincount(rows, values * weights[features], len(toxic))
         error = importance * (_logistic(logits) - toxic)
-        slope = ratios * np.bincount(features, error[rows], len(ratios)) + _RIDGE * weights
-        squares = 0.95 * squares + slope**2 + _LASSO**2
-        intercept_square = 0.95 * intercept_square + error.sum() ** 2
-        weights = np.maximum(weights - 0.02 * (slope + _LASSO) / np.sqrt(squares), 0)
-        intercept -= 0.2 * error.sum() / np.sqrt(intercept_square)
-    return weights, float(intercept)
+        slope = np.append(np.bincount(features, values * error[rows], size) + _RIDGE * weights + _LASSO, error.sum())
+        mean += 0.3 * (slope - mean)
+        square += 0.1 * (slope**2 - square)
+        parameters -= remaining * steps * mean / np.sqrt(square + 1e-12)
+        np.maximum(weights, 0, out=weights)
+    return weights, float(parameters[-1])
 
 
-def _ngrams(
-    texts: pa.Array, lengths: tuple[int, ...], sieve: np.ndarray | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows and hashes of all n-grams, or of those that pass ``sieve``, a bounded stretch of text at a time.
+def _ngram_strengths(
+    text: str, lengths: tuple[int, ...], sieve: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes and the strengths of a text's n-grams, or of those that pass ``sieve``.
 
-    Texts are lower-cased and framed by blanks, and whatever is no letter or digit reads as a blank.
+    The text is lower-cased and framed by blanks, and whatever is no letter or digit reads as a blank.
     """
-    framed = [f" {(text or '').lower()} " for text in texts.to_pylist()]
-    offsets = offsets_of(np.array([len(text) for text in framed]))
-    code_points = np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32)
+    code_points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
+    longest, found = max(lengths), []
     for start in range(0, len(code_points), _CHARACTERS_AT_A_TIME):
-        characters = _folded_characters().take(code_points[start : start + _CHARACTERS_AT_A_TIME + max(lengths) - 1])
-        hashes = np.zeros(len(characters) + 1, np.uint64)
-        for length in range(1, max(lengths) + 1):
+        characters = _folded_characters().take(code_points[start : start + _CHARACTERS_AT_A_TIME + longest - 1])
+        hashes, stretch = np.zeros(len(characters) + 1, np.uint64), []
+        for length in range(1, longest + 1):
             hashes = (hashes[:-1] + characters[length - 1 :]) * _HASH_MULTIPLIER
             if length in lengths:
-                own = hashes[:_CHARACTERS_AT_A_TIME]
-                places = np.arange(len(own)) if sieve is None else np.flatnonzero(sieve.take(_sieve_cells(own)))
-                rows = np.searchsorted(offsets, start + places, "right") - 1
-                within_text = start + places + length <= offsets[rows + 1]
-                yield rows[within_text], own[places[within_text]]
+                stretch.append(hashes[:_CHARACTERS_AT_A_TIME])
+        hashes = np.concatenate(stretch)
+        found.append(hashes if sieve is None else hashes.compress(sieve.take(_sieve_cells(hashes))))
+    hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+    # In single precision, the strengths add up exactly in double precision, and so to the same sum in any order.
+    return hashes, -np.expm1(-counts / max(len(code_points) / PARAGRAPH_CHARACTERS, 1)).astype(np.float32).astype(float)
 
 
 @cache
 def _folded_characters() -> np.ndarray:
     code_points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-    return np.where(np.strings.isalnum(code_points.view("U1")), code_points, ord(" "))
+    return np.where(np.strings.isalnum(code_points.view("U1")), code_points, ord(" ")).astype(np.uint64)
 
 
 def _sieve_cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
 
 
-def _entries(features: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    numbers, offsets = list_view(features)
-    return np.repeat(np.arange(len(features)), np.diff(offsets)), numbers.astype(np.intp)
-
-
 def _logistic(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
