@@ -7,7 +7,7 @@ at a blank line, a section header or a rule. Each text is joined with itself by
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -41,29 +41,41 @@ class Rule:
     kind: str
     role: str
     pattern: str
+    accepts: Callable[[re.Match], bool] = bool
     strong: bool = False
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
+        """The leftmost matches that do not overlap, less those that `accepts` refuses. They are not retried."""
         pattern = re.compile(self.pattern, re.ASCII)
-        return (match.span(pattern.groupindex.get("part", 0)) for match in pattern.finditer(text))
+        return (match.span(pattern.groupindex.get("part", 0)) for match in filter(self.accepts, pattern.finditer(text)))
+
+
+def _looks_random(match: re.Match) -> bool:
+    value = match["part"]
+    return all(any(map(test, value)) for test in (str.isupper, str.islower, str.isdigit)) and len(set(value)) >= 20
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
-_SCHEME = r"\b[a-z][a-z0-9+]{1,20}://"
 _VALUE = r"""(?P<part>[^\s"',;&\[\]]{3,})"""
-# Strong rules first, then the weak candidates for each role.
+_SCHEME = r"\b[a-z][a-z0-9+]{1,20}://"
+_ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
+# The names under which settings hold each part of a credential.
+_ACCOUNT_NAMES = "user(?:_?name)?|login|uid|(?:client|app|key|account)_?s?id"
+_KEY_NAMES = "pass(?:word|wd|phrase)?|pwd|(?:secret|access|private|account)_?key"
+_HOST_NAMES = "host(?:name)?|server|endpoint"
+
 RULES = (
-    Rule("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_IS}[A-Za-z0-9+/_.=-]{{6,}}", strong=True),
+    Rule("assign", SECRET, _ASSIGNMENT, lambda match: len(match[2]) >= 6, strong=True),
     Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", strong=True),
     Rule("hex", SECRET, r"[0-9a-f]{24,}", strong=True),
-    Rule("account", IDENTIFIER, rf"(?i)(?:\b|_)(?:user(?:_?name)?|login|uid|(?:client|app|key|account)_?s?id){_IS}{_VALUE}"),
+    Rule("account", IDENTIFIER, rf"(?i)(?:\b|_)(?:{_ACCOUNT_NAMES}){_IS}{_VALUE}"),
     Rule("session_access", IDENTIFIER, r"\bASIA[A-Z0-9]{16}\b"),
     Rule("url_user", IDENTIFIER, rf"{_SCHEME}(?P<part>[^\s:/@]+):[^\s/@]+@"),
-    Rule("key", SECRET, rf"(?i)(?:\b|_)(?:pass(?:word|wd|phrase)?|pwd|(?:secret|access|private|account)_?key){_IS}{_VALUE}"),
-    Rule("random_key", SECRET, r"(?:^|[^A-Za-z0-9+/])(?P<part>[A-Za-z0-9+/]{40})(?:$|[^A-Za-z0-9+/])"),
+    Rule("key", SECRET, rf"(?i)(?:\b|_)(?:{_KEY_NAMES}){_IS}{_VALUE}"),
+    Rule("random_key", SECRET, r"(?:^|[^A-Za-z0-9+/])(?P<part>[A-Za-z0-9+/]{40})(?:$|[^A-Za-z0-9+/])", _looks_random),
     Rule("url_password", SECRET, rf"{_SCHEME}[^\s:/@]*:(?P<part>[^\s/@\[\]]+)@"),
     Rule("url_host", ENDPOINT, rf"{_SCHEME}(?:[^\s/@]+@)?(?P<part>[A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?)"),
-    Rule("host", ENDPOINT, rf"(?i)(?:\b|_)(?:host(?:name)?|server|endpoint){_IS}(?P<part>[a-z0-9-]+\.[a-z0-9.:-]*[a-z0-9])"),
+    Rule("host", ENDPOINT, rf"(?i)(?:\b|_)(?:{_HOST_NAMES}){_IS}(?P<part>[a-z0-9-]+\.[a-z0-9.:-]*[a-z0-9])"),
 )
 STRONG_KINDS = tuple(rule.kind for rule in RULES if rule.strong)
 
@@ -119,12 +131,8 @@ def _scan(texts: pa.Array, reach: int) -> Iterator[tuple[int, str, list[_Part]]]
     suspects = texts.take(rows)
     applicable = np.stack([_matches(suspects, rule.pattern) for rule in RULES], axis=1)
     for row, text, rules in zip(rows.tolist(), suspects.to_pylist(), applicable):
-        parts = [
-            _Part(start, rule, end)
-            for rule in np.flatnonzero(rules).tolist()
-            for start, end in RULES[rule].spans(text)
-            if RULES[rule].kind != "random_key" or _looks_random(text[start:end])
-        ]
+        numbers = np.flatnonzero(rules).tolist()
+        parts = [_Part(start, rule, end) for rule in numbers for start, end in RULES[rule].spans(text)]
         yield row, text, _linked(_without_echoes(parts), [end.start() for end in _SCOPE_END.finditer(text)], reach)
 
 
@@ -136,10 +144,6 @@ def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False)
 
 
-def _looks_random(value: str) -> bool:
-    return all(any(map(test, value)) for test in (str.isupper, str.islower, str.isdigit)) and len(set(value)) >= 20
-
-
 class _Intervals:
     """Intervals, indexed to tell in logarithmic time whether any of them touches a given one."""
 
