@@ -23,6 +23,7 @@ from millrace.llm.common.arrays import padded_matrix, ragged_range
 from millrace.llm.common.frames import is_finite_vector, numbered
 from millrace.llm.common.workers import Batches, map_groups
 from millrace.plans.lineage import Workspace, materialise
+from millrace.sources.tables import empty_table
 
 _MAX_SQUARED_LENGTH = 2.0**62
 _EXACT_IN_DOUBLES = 2.0**53
@@ -61,6 +62,8 @@ def top_inner_products(
     with Workspace(queries.sparkSession) as work:
         indexed, n_rows = numbered(candidates.select("vec_id", "terms"), ["vec_id"], work)
         asking, n_queries = numbered(queries.select("vec_id", "terms"), ["vec_id"], work)
+        if not (n_rows and n_queries):
+            return empty_table(queries.sparkSession, "query_id bigint, rank int, vec_id bigint, score bigint")
         rows = _dealt(indexed, "shard", shard_rows, "batch", ceil(n_queries / batch_queries))
         asked = _dealt(asking, "batch", batch_queries, "shard", ceil(n_rows / shard_rows))
         tiles = rows.withColumn("is_query", F.lit(False)).unionByName(asked.withColumn("is_query", F.lit(True)))
@@ -72,7 +75,7 @@ def top_inner_products(
 
 def _dealt(rows: DataFrame, own: str, size: int, other: str, n_others: int) -> DataFrame:
     """Put every ``size`` consecutive rows in one part, and copy that to each part of the other side."""
-    others = F.explode(F.sequence(F.lit(0), F.lit(max(n_others, 1) - 1).cast("bigint")))
+    others = F.explode(F.sequence(F.lit(0), F.lit(n_others - 1).cast("bigint")))
     return rows.select("*", whole_quotient("position", size).alias(own), others.alias(other))
 
 
