@@ -29,11 +29,14 @@ def cut_sessions(user_events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFram
     in_order = F.struct("event_ts", "event_id", F.isnull("event_type").alias("untyped"), "event_type")
     is_purchase = F.col("event_type").eqNullSafe(PURCHASE).cast("int")
     measured = {"entry": in_order, "exit": in_order, "event_count": F.lit(1), "purchases": is_purchase}
-    events = _timed_events(user_events).distinct().withColumns(measured)
     measures = {"entry": F.min, "exit": F.max, "event_count": F.sum, "purchases": F.sum}
     # A user's sessions lie more than the gap apart, so the calendar bounds how many this window sees.
     session_no = F.row_number().over(Window.partitionBy("user_id").orderBy(START))
-    return sessionise(events, ["user_id"], "event_ts", gap, measures).select(
+
+    def measured_once(events: DataFrame) -> DataFrame:
+        return events.distinct().withColumns(measured)
+
+    return sessionise(_timed_events(user_events), ["user_id"], "event_ts", gap, measures, measured_once).select(
         "user_id",
         session_no.cast("bigint").alias("session_no"),
         START,

@@ -45,12 +45,16 @@ def as_of_join(
     )
     asking = left.withColumns({"_time": F.col(left_time), "_side": F.lit(left_side)})
     # Ending the order with the input partition lets even identical rows fall into different slices.
-    timeline = asking.unionByName(offered, allowMissingColumns=True).withColumn("_origin", F.spark_partition_id())
+    merged = asking.unionByName(offered, allowMissingColumns=True)
+    timeline = merged.withColumn("_origin", F.spark_partition_id())
     order = ["_time", "_side", *[f"_tie_{name}" for name in tie_break], "_origin"]
     # Copies of a right row may so lie in several slices. Counted in the first of them, it reaches all later ones.
     contributing = offered.withColumn("_origin", F.lit(_LARGEST_INT if forward else -1))
 
     window = SlicedWindow(timeline, [key], order, descending=forward)
+    if not window.has_slices:
+        # Spark pushes no filter past the partition number.
+        timeline = merged.withColumn("_origin", F.lit(0))
     passed = window.accumulate(timeline, {MATCH: Latest("_offer")}, contributing=contributing)
 
     usable = all_present(left_time)

@@ -4,62 +4,72 @@ The answer comes from a sample. It decides only how work is spread, so a wrong g
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil, log2
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName
-from millrace.plans.sizing import hot_key_rows, rows_per_task
+from millrace.functions.columns import ColumnOrName, key_hash, key_hash_among
+from millrace.plans.sizing import MAX_SHARES, hot_key_rows, rows_per_task
 
-_SAMPLED_ROWS_PER_TASK = 20
-_MIN_SAMPLED_ROWS = 2_000
-_SEED = 1
+Step = Callable[[DataFrame], DataFrame]
 
+SAMPLED_ROWS_PER_TASK = 20
+SEED = 1
 
-class Sample(NamedTuple):
-    """Sampled rows, how many of them stand for one task's share, and beyond how many of them a key is hot."""
-
-    rows: DataFrame
-    per_task: int
-    hot_beyond: float
-
-
-def draw_sample(rows: DataFrame, min_tasks: int = 1) -> Sample | None:
-    """A sample of bounded size, or None if one task can take all rows and ``min_tasks`` allows that."""
-    spark, total = rows.sparkSession, rows.count()
-    share, hot = [min(size(spark, total), ceil(total / min_tasks)) for size in (rows_per_task, hot_key_rows)]
-    if total <= hot:
-        return None
-    fraction = min(1.0, max(_SAMPLED_ROWS_PER_TASK / share, _MIN_SAMPLED_ROWS / total))
-    return Sample(rows.sample(fraction, _SEED), ceil(share * fraction), hot * fraction)
+# Each partition's first rows are all sampled, and later ones ever more thinly, so that small tables are measured well.
+_DENSELY_SAMPLED_ROWS = 500
+# Spark's increasing ids count a partition's rows below this value.
+_ROWS_PER_PARTITION_ID = 1 << 33
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's hot keys, grouped by the number of tasks that each needs."""
+    """The estimated rows of a table's hot keys by their `key_hash`, and the rows that one task should get of them."""
 
-    hashes_by_tasks: Mapping[int, Sequence[int]]
+    rows_by_hash: Mapping[int, float]
+    task_rows: int
 
     def __bool__(self) -> bool:
-        return bool(self.hashes_by_tasks)
+        return bool(self.rows_by_hash)
+
+    def is_hot(self, keys: Sequence[str]) -> Column:
+        return key_hash_among(keys, sorted(self.rows_by_hash))
 
     def tasks_for(self, *key: ColumnOrName) -> Column:
         """Over how many tasks to spread the key: 1 unless it is hot."""
-        hashed = F.xxhash64(*key)
-        cases = [F.when(hashed.isin(list(hashes)), tasks) for tasks, hashes in self.hashes_by_tasks.items()]
-        return F.coalesce(*cases, F.lit(1))
+        hashes_by_tasks = defaultdict(list)
+        for hashed, rows in self.rows_by_hash.items():
+            # A few sizes keep the plan short. Odd ones do not fall in step with the splits of equally sized files.
+            hashes_by_tasks[2 ** ceil(log2(rows / self.task_rows)) + 1].append(hashed)
+        hashed = F.xxhash64(F.lit(0), *key)
+        return F.coalesce(*[F.when(hashed.isin(hashes), tasks) for tasks, hashes in hashes_by_tasks.items()], F.lit(1))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_tasks: int = 1) -> HotKeys:
+    """The hot values of ``keys``, from one pass that also sizes the table. Null is a value like any other.
+
+    With ``min_tasks``, a key is hot at the latest if it has more than that part of the table.
+    """
+    spark = rows.sparkSession
+    place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID
+    thinnest = max(rows_per_task(spark, 0) // SAMPLED_ROWS_PER_TASK, 1)
+    weight = F.least(F.floor(place / _DENSELY_SAMPLED_ROWS) + 1, F.lit(thinnest))
+    sample = rows.select(key_hash(keys).alias("key"), weight.alias("weight")).where(F.rand(SEED) * F.col("weight") < 1)
+    sizes = sample.rollup("key").agg(F.sum("weight").alias("rows"))
+    if min_tasks == 1:
+        sizes = sizes.where(F.col("rows") > hot_key_rows(spark, 0))
+    largest = dict(sizes.orderBy(F.desc("rows")).limit(MAX_SHARES + 1).collect())
+    total = largest.pop(None, 0)
+    share, hot = [min(size(spark, total), ceil(total / min_tasks)) for size in (rows_per_task, hot_key_rows)]
+    return HotKeys({hashed: size for hashed, size in largest.items() if size > hot}, share)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The hot values of ``keys``. Null is a value like any other."""
-    hashes_by_tasks = defaultdict(list)
-    if sample := draw_sample(rows):
-        counts = sample.rows.groupBy(F.xxhash64(*keys)).count()
-        for key_hash, count in counts.where(F.col("count") > sample.hot_beyond).collect():
-            # A few sizes keep the plan short. Odd ones do not fall in step with the splits of equally sized files.
-            hashes_by_tasks[2 ** ceil(log2(count / sample.per_task)) + 1].append(key_hash)
-    return HotKeys(dict(hashes_by_tasks))
+def hot_keys_apart(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
+    """Work out a result per key in the cheap way ``ordinary``, and only for hot keys in the safe way ``hot``."""
+    hot_keys = find_hot_keys(rows, keys)
+    if not hot_keys:
+        return ordinary(rows)
+    return ordinary(rows.where(~hot_keys.is_hot(keys))).unionByName(hot(rows.where(hot_keys.is_hot(keys))))

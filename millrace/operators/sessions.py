@@ -1,7 +1,8 @@
 """Grouping a key's rows into sessions: runs in time without a pause longer than a gap.
 
-Rows within one gap-long cell of the clock always share a session. They are therefore aggregated per cell before any
-window, which leaves the busiest key one row per cell, a number set by the calendar and not by its traffic.
+An ordinary key is shuffled once and read in order. For a hot key that would be too much for one task. But rows within
+one gap-long cell of the clock always share a session, so they are aggregated per cell before any window. That leaves
+the busiest key one row per cell, a number set by the calendar and not by its traffic.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,14 +13,13 @@ from pyspark.sql import functions as F
 
 from millrace.functions.clock import MICROSECOND, day_of, floor_micros
 from millrace.operators.folds import rows_before, rows_so_far
-from millrace.operators.hot_keys import find_hot_keys
+from millrace.operators.hot_keys import hot_keys_apart
 
 Measures = Mapping[str, Callable[[str], Column]]
 
 START, END = "start_ts", "end_ts"
 
-# Shorter cells hardly shrink an ordinary key, yet leave a hot one more than half a million rows a year. So ordinary
-# keys then skip the cells, and each day of a hot key is worked on apart.
+# Shorter cells leave a hot key more than half a million rows a year, so each of its days is then worked on apart.
 _SHORT_GAP = timedelta(minutes=1)
 
 
@@ -28,20 +28,28 @@ def as_spans(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumns({START: F.col(time), END: F.col(time)})
 
 
-def sessionise(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, measures: Measures) -> DataFrame:
+def sessionise(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: timedelta,
+    measures: Measures,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """One row per session of each key, with ``start_ts`` and ``end_ts``. ``time`` must not be null.
 
     ``measures`` maps further columns to aggregates that can be applied in stages, such as ``F.sum`` and ``F.min``.
+    ``prepare`` is a step within each key, such as removing repeats, that shares the shuffle of the ordinary keys.
     """
-    spans = as_spans(events, time)
-    if gap >= _SHORT_GAP:
-        return merge_spans(spans, keys, gap, measures)
-    hot_keys = find_hot_keys(events, keys)
-    if not hot_keys:
-        return _merge_neighbours(spans, keys, gap, measures)
-    is_hot = hot_keys.tasks_for(*keys) > 1
-    ordinary = _merge_neighbours(spans.where(~is_hot), keys, gap, measures)
-    return ordinary.unionByName(_merge_day_by_day(spans.where(is_hot), keys, gap, measures))
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return _merge_neighbours(as_spans(prepare(rows.repartition(*keys)), time), keys, gap, measures)
+
+    def hot(rows: DataFrame) -> DataFrame:
+        merge = merge_spans if gap >= _SHORT_GAP else _merge_day_by_day
+        return merge(as_spans(prepare(rows), time), keys, gap, measures)
+
+    return hot_keys_apart(events, keys, ordinary, hot)
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, measures: Measures) -> DataFrame:

@@ -3,7 +3,7 @@
 Spark evaluates ``PARTITION BY key ORDER BY ...`` in one task per key. `SlicedWindow` gives the same results in three
 steps:
 
-1. A sample yields cut points that divide each hot key, along its order, into slices of about one task's share.
+1. A sample of each hot key yields cut points that divide it, along its order, into slices of about one task's share.
 2. The window runs within each slice.
 3. Each slice of a hot key is summarised in one row. From these rows follows what a slice inherits from the others,
    and that is broadcast back.
@@ -14,14 +14,15 @@ are not hot are one slice, and if no key is hot the plan is an ordinary window.
 
 from collections.abc import Mapping, Sequence
 from copy import copy
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from millrace.functions.columns import key_hash, key_hash_among
+from millrace.functions.columns import key_hash
 from millrace.operators.folds import Fold, rows_before, rows_so_far
-from millrace.operators.hot_keys import draw_sample
+from millrace.operators.hot_keys import SAMPLED_ROWS_PER_TASK, SEED, find_hot_keys
 from millrace.operators.joins import join_null_safe
 
 _SLICE = "_slice"
@@ -42,10 +43,15 @@ class SlicedWindow:
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False):
-        self.keys = list(keys)
-        self._sample = draw_sample(like, min_tasks=1 if keys else _MIN_SLICES_OF_WHOLE_TABLE)
+        self.keys, self._like = list(keys), like
+        self._hot_keys = find_hot_keys(like, keys, min_tasks=1 if keys else _MIN_SLICES_OF_WHOLE_TABLE)
         self._cut_along(order, descending)
 
+    @property
+    def has_slices(self) -> bool:
+        """Whether any key is cut."""
+        return bool(self._cuts)
+
     def in_other_order(self, order: Sequence[str], descending: bool = False) -> "SlicedWindow":
         """A window over the same keys and rows, which reuses what this one has learned about them."""
         other = copy(self)
@@ -62,7 +68,7 @@ class SlicedWindow:
         """
         rows = self._sliced(rows)
         source = rows if contributing is None else self._sliced(contributing)
-        window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self._directed(self.order))
+        window = self._within_slice(self.order)
         for folds in steps:
             rows = rows.withColumns({name: fold.within(window) for name, fold in folds.items()})
             if self._cuts:
@@ -77,7 +83,7 @@ class SlicedWindow:
 
         Rows beyond ``up_to`` within their own input partition are dropped before the shuffle.
         """
-        window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self._directed(self.order[:1]))
+        window = self._within_slice(self.order[:1])
         wanted = F.lit(True) if up_to is None else F.col(name) <= up_to
         sliced = self._sliced(rows)
         ranked = sliced.withColumn(name, F.dense_rank().over(window)).where(wanted)
@@ -90,28 +96,22 @@ class SlicedWindow:
         """Choose the cut points: of each hot key's sampled places in order, one per task's share."""
         self.order, self.descending = list(order), descending
         self._cuts: list[str] = []
-        if self._sample is None:
+        if not self._hot_keys:
             return
-        sampled, per_task, hot_beyond = self._sample
-        places = sampled.select(*self.keys, *self.order)
-        in_order = F.sort_array(F.collect_list(F.struct(*places.columns))).alias("_places")
-        hot = places.groupBy(*self.keys).agg(in_order).where(F.size("_places") > hot_beyond)
-        spaced = F.filter("_places", lambda _, index: (index > 0) & (index % per_task == 0))
-        cuts = hot.select(F.inline(spaced)).coalesce(1).sortWithinPartitions(*places.columns)
-        chosen = cuts.select(F.to_json(F.struct("*"), _EXACT_JSON), key_hash(self.keys)).collect()
-
+        fraction = min(1.0, SAMPLED_ROWS_PER_TASK / self._hot_keys.task_rows)
+        places = self._like.select(*self.keys, *self.order).where(self._is_hot()).sample(fraction, SEED)
+        before = F.row_number().over(Window.partitionBy(key_hash(self.keys)).orderBy(*self.order)) - 1
+        is_cut = (before > 0) & (before % ceil(self._hot_keys.task_rows * fraction) == 0)
+        cuts = places.withColumn("_is_cut", is_cut).where("_is_cut").coalesce(1).sortWithinPartitions(*places.columns)
+        self._cuts = [cut for (cut,) in cuts.select(F.to_json(F.struct(*places.columns), _EXACT_JSON)).collect()]
         self._place_type = places.schema.toNullable()
-        self._cuts = [cut for cut, _ in chosen]
-        self._hot_hashes = sorted({hashed for _, hashed in chosen})
-        if not chosen:
-            self._sample = None
 
     def _as_array(self, cuts: Sequence[str]) -> Column:
         """As JSON, cut points of any type enter the plan in one piece, and the optimizer folds them into a constant."""
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._place_type), _EXACT_JSON)
 
     def _is_hot(self) -> Column:
-        return key_hash_among(self.keys, self._hot_hashes)
+        return self._hot_keys.is_hot(self.keys)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key the number of cut points at or before it, and all other rows 0.
@@ -131,12 +131,17 @@ class SlicedWindow:
     def _directed(self, names: Sequence[str], reverse: bool = False) -> list[Column]:
         return [F.desc(name) if self.descending != reverse else F.asc(name) for name in names]
 
+    def _within_slice(self, order: Sequence[str]) -> WindowSpec:
+        # Spark pushes a filter on the keys through a window only if it is partitioned by plain columns.
+        parts = self.keys if self.keys and not self._cuts else [*self.keys, _SLICE]
+        return Window.partitionBy(*parts).orderBy(*self._directed(order))
+
     def _over_slices(self, reverse: bool = False) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self._directed([_SLICE], reverse))
 
     def _every_slice(self) -> DataFrame:
         """The slices on both sides of each cut point, so that one without contributing rows inherits as well."""
-        one_row = self._sample.rows.sparkSession.range(1, numPartitions=1)
+        one_row = self._like.sparkSession.range(1, numPartitions=1)
         cuts = one_row.select(F.posexplode(self._as_array(self._cuts)))
         both_sides = F.explode(F.array("pos", F.col("pos") + 1)).alias(_SLICE)
         return cuts.select(*[F.col("col")[key].alias(key) for key in self.keys], both_sides)

@@ -21,14 +21,16 @@ def sequence_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return SlicedWindow(rows, keys, order).accumulate(rows, {name: RowNumber()})
 
 
-def dense_rank_by(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, name: str) -> DataFrame:
-    """Add 1 plus the number of the key's distinct larger values. Null ranks last.
+def dense_rank_by(
+    rows: DataFrame, keys: Sequence[str], value: str, row_id: str, name: str, up_to: int | None = None
+) -> DataFrame:
+    """Add 1 plus the number of the key's distinct larger values. Null ranks last. Ranks beyond ``up_to`` are dropped.
 
     ``row_id`` tells rows apart, which lets a long run of equal values be split. It has no bearing on the ranks.
     """
-    return SlicedWindow(rows, keys, [value, row_id], descending=True).dense_rank(rows, name)
+    return SlicedWindow(rows, keys, [value, row_id], descending=True).dense_rank(rows, name, up_to)
 
 
 def top_ranked(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, ranks: int, name: str) -> DataFrame:
     """The rows with one of their key's ``ranks`` largest distinct values, all ties kept, with their dense rank."""
-    return SlicedWindow(rows, keys, [value, row_id], descending=True).dense_rank(rows, name, up_to=ranks)
+    return dense_rank_by(rows, keys, value, row_id, name, up_to=ranks)

@@ -6,9 +6,9 @@ import pytest
 
 from millrace.jobs.behaviour.activity import count_active_users
 from millrace.jobs.behaviour.funnel import daily_funnel
-from millrace.jobs.behaviour.visits import count_transitions, cut_sessions
+from millrace.jobs.behaviour.visits import count_transitions, cut_sessions, user_sessions
 from millrace.jobs.quality.arrivals import volume_verdicts
-from tests.support.frames import START, after, bag, table
+from tests.support.frames import START, after, bag, plan_of, table
 
 
 def events(spark, rows):
@@ -41,3 +41,7 @@ def test_a_spike_must_exceed_the_factor(spark, factor, verdict):
     rows = events(spark, [(1, "a", day * 24 * 60) for day in [*range(7), 7, 7, 7]])
     verdicts = volume_verdicts(rows, table(spark, "event_kinds", "event_type", [("a",)]), factor)
     assert verdicts.collect() == [(after(days=7).date(), "a", 3, 7, verdict)]
+
+
+def test_without_a_hot_user_sessions_take_one_shuffle(spark, data_dirs):
+    assert plan_of(user_sessions(spark, data_dirs["sample"])).count("Exchange") == 1

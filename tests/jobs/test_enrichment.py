@@ -2,6 +2,7 @@ import pytest
 
 from millrace.jobs.enrichment import lookups
 from millrace.jobs.enrichment.audits import audit_fanout
+from millrace.jobs.enrichment.history import events_country_as_of
 from millrace.plans import sizing
 from millrace.sources.tables import load_all
 from tests.support.frames import bag, plan_of, table
@@ -23,6 +24,11 @@ def test_a_segments_country_reaches_the_scan_of_the_lookup(spark, data_dirs):
     assert "EqualTo(country,DE)" in plan_of(segment, "formatted")
 
 
+def test_a_filter_on_the_user_passes_through_the_as_of_join_to_all_scans(spark, data_dirs):
+    plan = plan_of(events_country_as_of(spark, data_dirs["sample"]).where("user_id = 5"), "formatted")
+    assert plan.count("EqualTo(user_id,5)") == plan.count("ReadSchema") == 3
+
+
 def test_labelling_reads_three_columns_and_shuffles_nothing(spark, data_dirs):
     plan = plan_of(lookups.label_events_from_catalog(spark, data_dirs["sample"]), "formatted")
     assert "struct<event_id:bigint,user_id:bigint,event_type:string>" in plan and "hashpartitioning" not in plan
