@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import all_of
 from millrace.operators.hot_keys import find_hot_keys
+from millrace.operators.key_filter import probably_among
 from millrace.plans.sizing import broadcasts_unasked, measures_small
 
 log = logging.getLogger(__name__)
@@ -64,15 +65,26 @@ def missing_from(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], s
     return enrich(facts, lookup.select(*keys), keys, "left_anti", small_lookup)
 
 
+def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that match ``keys``, and perhaps a few more. The table is scanned but not shuffled.
+
+    Keys that are too many to broadcast are stood in for by a Bloom filter of bounded size.
+    """
+    return stored.join(keys, keys.columns, "left_semi") if broadcasts_unasked(keys) else probably_among(stored, keys)
+
+
+def matching_rows(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows of a large table that match ``keys``. What is shuffled follows the keys, and not the table."""
+    candidates = stored if broadcasts_unasked(keys) else probably_among(stored, keys)
+    return candidates.join(keys.distinct(), keys.columns, "left_semi")
+
+
 def not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The distinct ``rows`` that a large table without repeats lacks, compared in all of that table's columns.
 
-    An anti join would shuffle the whole table even for a few rows. So if they are few enough to broadcast, they first
-    pick their own matches out of it.
+    An anti join would shuffle the whole table even for a few rows, so they first pick their own matches out of it.
     """
-    if broadcasts_unasked(rows):
-        stored = stored.join(rows, stored.columns, "left_semi")
-    return rows.distinct().join(stored, stored.columns, "left_anti")
+    return rows.distinct().join(narrowed_to(stored, rows.select(*stored.columns)), stored.columns, "left_anti")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

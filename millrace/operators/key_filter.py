@@ -9,12 +9,14 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import all_of
+from millrace.functions.columns import all_of, key_hash
 from millrace.storage import files
 from millrace.storage.parquet import write_parquet
 
 # At 18 bits per key about one absent key in 2,000 is taken for present.
 DEFAULT_BITS_PER_KEY = 18
+# 16 MiB of bits.
+MAX_BROADCAST_BLOCKS = 1 << 18
 
 _WORDS = 8
 _WORD_BITS = 64
@@ -29,23 +31,48 @@ _BARE_FILES = {
 }
 
 
-def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(blocks))
+def _block(key: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks))
 
 
-def _bits(key: str) -> list[Column]:
+def _bits(key: Column) -> list[Column]:
     """The key's bit in each word, chosen by six bits of a second hash."""
-    hashed, one = F.xxhash64(F.lit("bits"), F.col(key).cast("string")), F.lit(1).cast("bigint")
+    hashed, one = F.xxhash64(F.lit("bits"), key), F.lit(1).cast("bigint")
     distances = [F.shiftright(hashed, 6 * word).bitwiseAND(_WORD_BITS - 1).cast("int") for word in range(_WORDS)]
     return [F.call_function("shiftleft", one, distance) for distance in distances]
 
 
+def _blocks_for(keys: DataFrame, bits_per_key: int) -> int:
+    return max(1, ceil(keys.count() * bits_per_key / (_WORDS * _WORD_BITS)))
+
+
+def _filter_table(keys: DataFrame, key: Column, blocks: int) -> DataFrame:
+    words = F.array(*[F.bit_or(bit) for bit in _bits(key)]).alias("words")
+    return keys.groupBy(_block(key, blocks).alias("block")).agg(words)
+
+
+def _all_set(key: Column, words: Column) -> Column:
+    return all_of(words[word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits(key)))
+
+
+def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal one of ``keys`` in its columns, and a few others, found without shuffling the rows.
+
+    The filter is broadcast, and so never has more than `MAX_BROADCAST_BLOCKS`. Beyond seven million keys it lets more
+    of the other rows through.
+    """
+    typed = keys.select([F.col(name).cast(rows.schema[name].dataType) for name in keys.columns])
+    key, blocks = key_hash(keys.columns), min(_blocks_for(keys, DEFAULT_BITS_PER_KEY), MAX_BROADCAST_BLOCKS)
+    table = F.broadcast(_filter_table(typed, key, blocks).toDF("_block", "_words"))
+    is_held = (_block(F.col("_key"), blocks) == F.col("_block")) & _all_set(F.col("_key"), F.col("_words"))
+    return rows.withColumn("_key", key).join(table, is_held, "left_semi").drop("_key")
+
+
 def write_key_filter(rows: DataFrame, key: str, uri: str, bits_per_key: int = DEFAULT_BITS_PER_KEY) -> None:
     """Store a filter of the values of ``key``, sized for one value per row."""
     keys = rows.select(key).where(F.col(key).isNotNull())
-    blocks = max(1, ceil(keys.count() * bits_per_key / (_WORDS * _WORD_BITS)))
-    words = F.array(*[F.bit_or(bit) for bit in _bits(key)]).alias("words")
-    table = keys.groupBy(_block(key, blocks).alias("block")).agg(words)
+    blocks = _blocks_for(keys, bits_per_key)
+    table = _filter_table(keys, F.col(key).cast("string"), blocks)
     in_few_files = table.coalesce(ceil(blocks / _BLOCKS_PER_FILE)).sortWithinPartitions("block")
     write_parquet(in_few_files, uri, options=_BARE_FILES)
     files.write_marker(rows.sparkSession, files.join(uri, _MARKER), {"blocks": blocks})
@@ -58,6 +85,6 @@ def surely_absent(rows: DataFrame, key: str, uri: str) -> DataFrame:
     if marker is None:
         raise FileNotFoundError(f"no complete key filter at {uri}")
     table = spark.read.schema(_SCHEMA).parquet(uri)
-    probed = rows.withColumn("block", _block(key, marker["blocks"])).join(table, "block", "left")
-    all_set = all_of(F.col("words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits(key)))
-    return probed.where(F.isnull("words") | ~all_set).select(*rows.columns)
+    text = F.col(key).cast("string")
+    probed = rows.withColumn("block", _block(text, marker["blocks"])).join(table, "block", "left")
+    return probed.where(F.isnull("words") | ~_all_set(text, F.col("words"))).select(*rows.columns)

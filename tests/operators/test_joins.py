@@ -2,11 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.hot_keys import find_hot_keys
-from millrace.operators.joins import enrich, join_null_safe, join_rollup, missing_from
+from millrace.operators.joins import enrich, join_null_safe, join_rollup, matching_rows, missing_from, not_yet_in
 from millrace.operators.layout import partition_profile
 from millrace.plans import sizing
 from millrace.sources.tables import inline_table
-from tests.support.frames import bag, plan_of
+from tests.support.frames import bag, most_rows_shuffled, plan_of
 
 
 def skewed_facts(spark, size=1200):
@@ -51,6 +51,21 @@ def test_evenly_spread_keys_are_not_hot(strained):
     assert not find_hot_keys(strained.range(0), ["id"])
 
 
+def test_one_pass_finds_the_hot_keys(strained):
+    rows_read = strained.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: rows_read.add(1) or key, "int", useArrow=False).asNondeterministic()
+    facts = skewed_facts(strained).where(counted("key").eqNullSafe(F.col("key")))
+    assert sorted(find_hot_keys(facts, ["key"]).rows_by_hash.values()) == [200, 402] and rows_read.value == 1200
+
+
+def test_looking_a_batch_up_in_a_large_table_shuffles_no_history_without_broadcasts_either(strained):
+    strained.conf.set("spark.sql.adaptive.enabled", "false")
+    history, batch = strained.range(50_000), strained.range(49_900, 50_100).select(F.col("id").cast("int"))
+    known, new = matching_rows(history, batch), not_yet_in(history, batch)
+    assert most_rows_shuffled(known) < 400 and most_rows_shuffled(new) < 400
+    assert (bag(known), bag(new)) == (bag(strained.range(49_900, 50_000)), bag(strained.range(50_000, 50_100)))
+
+
 def test_null_keys_match_only_in_the_null_safe_join(spark):
     facts, lookup = inline_table(spark, [(None,), (2,), (3,)], "key bigint"), lookup_of(spark)
     assert bag(missing_from(facts, lookup, "key")) == bag([(None,), (3,)])

@@ -57,6 +57,17 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def most_rows_shuffled(rows: DataFrame) -> int:
+    """Run a frame of a session without adaptive execution, and tell how many rows its largest shuffle moved."""
+    rows.collect()
+    nodes, counts = [rows._jdf.queryExecution().executedPlan()], [0]
+    for node in nodes:
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return max(counts)
+
+
 def data_files(folder: str) -> list[Path]:
     """The Parquet files under a folder, in name order, hidden subfolders included."""
     return sorted(path for path in Path(folder).rglob("*.parquet") if path.is_file())
