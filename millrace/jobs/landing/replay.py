@@ -6,17 +6,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import sum_or_zero
 from millrace.functions.parsing import parse_known_time
 from millrace.jobs.landing.clean import rejected_rows
 from millrace.jobs.landing.rules import EVENT_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA, flag_events
 from millrace.operators.aggregates import count_by
-from millrace.operators.cleaning import split_quarantine
+from millrace.operators.cleaning import Split, split_quarantine
+from millrace.operators.joins import narrowed_to
 from millrace.plans.lineage import materialise
 from millrace.sources.tables import SCHEMAS, load
 from millrace.storage.deliveries import append_once
 from millrace.storage.parquet import partition_columns, read_partitioned, write_each
-from millrace.storage.rewrite import recover, rewrite_folder
+from millrace.storage.rewrite import recover, remove_rows
 from millrace.storage.scratch import scratch_folders
 
 REPLAY_FIELDS = [
@@ -28,26 +28,33 @@ def replay_quarantine(spark: SparkSession, valid_uri: str, quarantine_uri: str)
     """Move the recoverable rows of a quarantine that keeps raw text into the valid table, without duplicates.
 
     Gives one row per recovered event, with its ``source_rows`` and whether it ``is_new``. Events are added before
-    their rows leave the quarantine, and only if the table lacks them, so a replay can be stopped and repeated.
+    their rows leave the quarantine, and only if the table lacks them, so a replay can be stopped and repeated. Only
+    the partitions of the quarantine that lose rows are rewritten.
     """
     recover(spark, valid_uri)
     recover(spark, quarantine_uri)
     if partition_columns(spark, valid_uri):
         raise ValueError(f"{valid_uri} is partitioned, but a replay adds its events to a plain folder")
     quarantine = read_partitioned(spark, quarantine_uri, if_empty=SCHEMAS["raw_events"])
-    recovered, unrecovered = split_quarantine(flag_events(quarantine, quarantine.columns, REPLAY_FIELDS))
+    folders = partition_columns(spark, quarantine_uri)
+    recovered = materialise(count_by(_retried(quarantine).valid, [*folders, *EVENT_COLUMNS]))
 
-    stored = spark.read.schema(EVENT_SCHEMA).parquet(valid_uri).withColumn("is_new", F.lit(False))
-    events = count_by(recovered, EVENT_COLUMNS, "source_rows")
-    report = materialise(events.join(stored, EVENT_COLUMNS, "left").fillna({"is_new": True}))
+    stored = spark.read.schema(EVENT_SCHEMA).parquet(valid_uri)
+    known = narrowed_to(stored, recovered.select(*EVENT_COLUMNS)).withColumn("is_new", F.lit(False))
+    events = recovered.groupBy(*EVENT_COLUMNS).agg(F.sum("cnt").alias("source_rows"))
+    report = materialise(events.join(known, EVENT_COLUMNS, "left").fillna({"is_new": True}))
 
-    if recovered_rows := report.agg(sum_or_zero("source_rows")).first()[0]:
+    if not report.isEmpty():
         append_once(report.where(F.col("is_new")).select(*EVENT_COLUMNS), valid_uri, f"replay-{uuid4().hex}")
-        remaining, folders = unrecovered.select(*quarantine.columns), partition_columns(spark, quarantine_uri)
-        rewrite_folder(remaining, quarantine_uri, quarantine.count() - recovered_rows, folders)
+        losses = recovered.groupBy(*folders).agg(F.sum("cnt").alias("lost_rows"))
+        remove_rows(quarantine, quarantine_uri, losses, lambda rows: _retried(rows).quarantine)
     return report
 
 
+def _retried(quarantine: DataFrame) -> Split:
+    return split_quarantine(flag_events(quarantine, quarantine.columns, REPLAY_FIELDS))
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the landing table, then replay its quarantine: one row per recovered event."""
     raw_events = load(spark, data_dir, "raw_events")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import key_hash, key_hash_among, whole_quotient
+from millrace.functions.columns import whole_quotient
 from millrace.operators.joins import join_null_safe
 from millrace.operators.layout import rows_per_file, with_stored_position
 from millrace.plans.lineage import materialise
@@ -13,7 +13,7 @@ from millrace.plans.sizing import shuffle_width
 from millrace.sources.tables import SCHEMAS, load
 from millrace.storage import files
 from millrace.storage.parquet import partition_columns, read_partitioned
-from millrace.storage.rewrite import recover, rewrite_folder
+from millrace.storage.rewrite import partition_rounds, recover, rewrite_folder
 from millrace.storage.scratch import scratch_folder
 
 _GROUP = "_file_group"
@@ -56,9 +56,7 @@ def compact_folders(
 
     fewest_files = F.ceil(F.col("row_count") / max_file_rows)
     due = before.where((F.col("files") > fewest_files) | (F.col("largest_file_rows") > max_file_rows))
-    if due_hashes := [row[0] for row in due.select(key_hash(folders)).collect()]:
-        # A condition on the folder columns alone, so the other folders are not read.
-        is_due = key_hash_among(folders, due_hashes)
+    for is_due in partition_rounds(due, folders):
         due_rows = sizes.where(is_due).agg(F.sum("file_rows")).first()[0]
         compacted = _in_full_files(stored.where(is_due), sizes.where(is_due), folders, max_file_rows)
         rewrite_folder(compacted, table_uri, due_rows, folders, keep_other_partitions=True, max_file_rows=max_file_rows)

@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import sum_or_zero
 from millrace.jobs.enrichment.history import DELETE
 from millrace.operators.aggregates import count_by
 from millrace.operators.joins import missing_from
@@ -15,7 +14,7 @@ from millrace.plans.lineage import Workspace
 from millrace.session import run_together
 from millrace.sources.tables import inline_table, load, table_uri
 from millrace.storage.parquet import partition_columns, read_partitioned, write_each
-from millrace.storage.rewrite import recover, rewrite_folder
+from millrace.storage.rewrite import recover, remove_rows
 from millrace.storage.scratch import scratch_folder
 
 USER_TABLES = ("user_events", "user_transactions", "user_profiles")
@@ -37,24 +36,22 @@ def deleted_users(profile_updates: DataFrame) -> DataFrame:
 
 
 def erase_users(users: DataFrame, uri: str) -> Erasure:
-    """Rewrite the table at ``uri`` without the rows of ``users``, leaving no file that holds one.
+    """Remove the rows of ``users`` from the table at ``uri``, leaving no file that holds one.
 
-    All other rows and the table's folder structure stay. A table without such rows is not rewritten, and a rerun
-    completes an erasure that was stopped.
+    Only the partitions with such rows are rewritten. A rerun completes an erasure that was stopped.
     """
     spark = users.sparkSession
     recover(spark, uri)
-    stored = read_partitioned(spark, uri, if_empty="user_id bigint")
-    marked = users.select("user_id", F.lit(True).alias("erase")).distinct()
-    per_user = count_by(stored, ["user_id"]).join(marked, "user_id", "left")
-    before, doomed, users_erased = per_user.agg(
-        sum_or_zero("cnt"), sum_or_zero(F.when(F.col("erase"), F.col("cnt"))), F.count("erase")
-    ).first()
-    if not doomed:
-        return Erasure(before, 0, before, 0)
-
-    survivors = missing_from(stored, users, "user_id", small_lookup=True).select(*stored.columns)
-    rewrite_folder(survivors, uri, before - doomed, partition_columns(spark, uri))
+    stored, folders = read_partitioned(spark, uri, if_empty="user_id bigint"), partition_columns(spark, uri)
+    before = stored.count()
+    with Workspace(spark) as workspace:
+        per_user = count_by(stored, list(dict.fromkeys([*folders, "user_id"])))
+        doomed = workspace.materialise(per_user.join(users, "user_id", "left_semi"))
+        users_erased = doomed.select("user_id").distinct().count()
+        if not users_erased:
+            return Erasure(before, 0, before, 0)
+        losses = doomed.groupBy(*folders).agg(F.sum("cnt").alias("lost_rows"))
+        remove_rows(stored, uri, losses, lambda rows: missing_from(rows, users, "user_id", small_lookup=True))
     after = spark.read.schema(stored.schema).parquet(uri).count()
     return Erasure(before, before - after, after, users_erased)
 

@@ -1,6 +1,7 @@
 """Laying a table out in a bounded number of files, and seeing how evenly a key spreads it."""
 
 from functools import reduce
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 
 from millrace.operators.aggregates import count_by, top_k
 from millrace.operators.layout import FILE, balance_into_partitions, one_row_per_file, with_file
+from millrace.plans.sizing import shuffle_width
 from millrace.sources.tables import load
-from millrace.storage.parquet import write_each, write_parquet, write_sorted
+from millrace.storage.parquet import reading_whole_files, require_apart, write_parquet
 from millrace.storage.scratch import scratch_folder
 
 # A row limit set on the session would part a key's rows into several files.
 _ONE_FILE_PER_TASK = {"maxRecordsPerFile": 0}
+# Ranges are cut from a sample. Aiming below the limit keeps most from spilling into a small second file.
+_TARGET_FILL = 0.8
 
 
 class Layouts(NamedTuple):
@@ -28,12 +32,13 @@ def rewrite_layouts(
 ) -> Layouts:
     """Store a table twice, in at most ``keyed_files`` and ``merged_files`` files, each key whole in one file.
 
-    Both folders are replaced. The merged layout joins up the partitions of the keyed one. The two are written side by
-    side, each with one shuffle, which takes less time than caching the table between them. One task writes each file,
-    so choose the limits to suit the table; `cluster_by_user` and `write_sorted` let a large key span several files.
+    Both folders are replaced. The table is shuffled once; the merged layout joins up whole files of the keyed one. One
+    task writes each file, so choose the limits to suit the table. `cluster_by_user` lets a key span several files.
     """
-    keyed = balance_into_partitions(rows, key, keyed_files)
-    return Layouts(*write_each([(keyed, keyed_uri), (keyed.coalesce(merged_files), merged_uri)], _ONE_FILE_PER_TASK))
+    require_apart(keyed_uri, merged_uri)
+    keyed = write_parquet(balance_into_partitions(rows, key, keyed_files), keyed_uri, options=_ONE_FILE_PER_TASK)
+    with reading_whole_files(rows.sparkSession):
+        return Layouts(keyed, write_parquet(keyed.coalesce(merged_files), merged_uri, options=_ONE_FILE_PER_TASK))
 
 
 def describe_layouts(layouts: Layouts, key: str, row_id: str) -> DataFrame:
@@ -86,14 +91,18 @@ def written_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_profile_files(load(spark, data_dir, "user_events"), scratch_folder(spark, "by-user"))
 
 
-def cluster_by_user(user_events: DataFrame, table_uri: str) -> DataFrame:
+def cluster_by_user(user_events: DataFrame, table_uri: str, max_file_rows: int = 1_000_000) -> DataFrame:
     """Store events in even files that each hold a narrow range of users, and give each file's range and size.
 
     A reader who asks for one user skips the other files by their Parquet statistics. A hot user spans as many files
-    as needed, so this layout stays even however skewed the users are.
+    as needed, so this layout stays even however skewed the users are. No file exceeds ``max_file_rows``.
     """
     # The input partition ends the order, so that even identical rows can be parted.
-    stored = write_sorted(user_events, table_uri, ["user_id", "received_at", F.spark_partition_id()])
+    order, total = ["user_id", "received_at", "_origin"], user_events.count()
+    ranges = max(ceil(total / (_TARGET_FILL * max_file_rows)), shuffle_width(user_events.sparkSession, total))
+    ranged = user_events.withColumn("_origin", F.spark_partition_id()).repartitionByRange(ranges, *order)
+    in_order = ranged.sortWithinPartitions(*order).drop("_origin")
+    stored = write_parquet(in_order, table_uri, options={"maxRecordsPerFile": max_file_rows})
     return stored.groupBy(F.col("_metadata.file_name"), F.col("_metadata.file_size").alias("file_bytes")).agg(
         F.count("*").alias("row_count"), F.min("user_id").alias("first_user_id"), F.max("user_id").alias("last_user_id")
     )

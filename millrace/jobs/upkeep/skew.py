@@ -54,18 +54,19 @@ def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_partitioning(rows: DataFrame, key: str, partitions: int = 16, merged_to: int = 4) -> DataFrame:
-    """The rows in each non-empty partition of a table: as read, and as they would lie if it were partitioned by a key.
+    """The rows in each partition of a table, empty ones too: as read, and as they would lie if partitioned by a key.
 
     The ``arrangement`` is ``as_read``, ``hashed`` into ``partitions``, that ``merged`` into ``merged_to`` without a
     shuffle, or ``balanced`` by size. Only one count per key is moved, so trying a bad key is safe.
     """
     counts = materialise(count_by(rows, [key], "key_rows"))
     hashed = counts.repartition(partitions, key)
+    balanced = balance_into_partitions(counts, key, partitions, "key_rows")
     profiles = {
         "as_read": partition_profile(rows),
-        "hashed": partition_profile(hashed, "key_rows"),
-        "merged": partition_profile(hashed.coalesce(merged_to), "key_rows"),
-        "balanced": partition_profile(balance_into_partitions(counts, key, partitions, "key_rows"), "key_rows"),
+        "hashed": partition_profile(hashed, "key_rows", partitions),
+        "merged": partition_profile(hashed.coalesce(merged_to), "key_rows", min(partitions, merged_to)),
+        "balanced": partition_profile(balanced, "key_rows", partitions),
     }
     labelled = [profile.select(F.lit(name).alias("arrangement"), "*") for name, profile in profiles.items()]
     return reduce(DataFrame.union, labelled)

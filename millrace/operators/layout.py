@@ -35,10 +35,20 @@ def balance_into_partitions(rows: DataFrame, key: str, partitions: int, weight:
     return rows.repartitionById(partitions, F.get(constant(placement, "array<int>"), slot))
 
 
-def partition_profile(rows: DataFrame, weight: str | None = None) -> DataFrame:
-    """``partition_no`` and ``row_count`` of each non-empty partition. A row counts as 1, or as its ``weight``."""
-    numbered = rows.withColumn("partition_no", F.spark_partition_id())
-    return numbered.groupBy("partition_no").agg(F.sum(weight or F.lit(1)).alias("row_count"))
+def partition_count(rows: DataFrame) -> int:
+    """The frame's number of partitions, empty ones included. Under adaptive execution this runs its shuffles."""
+    return rows._jdf.queryExecution().toRdd().getNumPartitions()
+
+
+def partition_profile(rows: DataFrame, weight: str | None = None, partitions: int | None = None) -> DataFrame:
+    """``partition_no`` and ``row_count`` of every partition, empty ones included.
+
+    A row counts as 1, or as its ``weight``. Passing the number of ``partitions`` saves finding it out.
+    """
+    numbered = rows.select(F.spark_partition_id().alias("partition_no"), F.col(weight) if weight else F.lit(1))
+    every = rows.sparkSession.range(partitions or partition_count(rows), numPartitions=1)
+    counted = numbered.union(every.select(F.col("id").cast("int"), F.lit(0))).toDF("partition_no", "row_count")
+    return counted.groupBy("partition_no").agg(F.sum("row_count").alias("row_count"))
 
 
 def with_file(stored: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """Listing, marking and moving files through the session's Hadoop file systems. No table data passes through here."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from itertools import count
+from itertools import islice
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 _MOVES_AT_A_TIME = 16
+_MOVES_PLANNED_AT_A_TIME = 1024
 
 _own_folders: set[str] = set()
 
@@ -40,6 +41,12 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return system.exists(path)
 
 
+def is_file(spark: SparkSession, uri: str) -> bool:
+    """Whether there is a file, and not a folder, at ``uri``."""
+    system, path = _locate(spark, uri)
+    return system.isFile(path)
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The bytes of all files under a folder."""
     system, path = _locate(spark, uri)
@@ -113,39 +120,47 @@ def _rename(system: Any, source: Any, target: Any) -> None:
 
 
 def move_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files under ``source`` to the same places under ``target``.
+    """Move the data files under ``source`` to the same places under ``target``. A subfolder that is new moves whole.
 
     Calling it again after a stop moves the rest. An object store moves by copying and then removing, so a stop can
     leave a file in both places; that file has arrived and is skipped.
     """
-    _move_all(spark, source, lambda number, folders, name: join(target, *folders, name))
+    system, top = _locate(spark, source)
+    path_of = _path_class(spark)
 
+    def moves(folder: Any, destination: str) -> Iterator[tuple[Any, Any]]:
+        for name, status in _visible_entries(system, folder):
+            moved = path_of(join(destination, name))
+            if not system.exists(moved):
+                yield status.getPath(), moved
+            elif status.isDirectory():
+                yield from moves(status.getPath(), join(destination, name))
 
-def flatten(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files under ``source`` directly into ``target``, numbered so that their names stay apart."""
-    _move_all(spark, source, lambda number, folders, name: join(target, f"{number:06d}-{name}"))
+    _move_all(system, moves(top, target))
 
 
-def _move_all(spark: SparkSession, source: str, destination: Callable[[int, tuple[str, ...], str], str]) -> None:
+def flatten(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files under ``source`` directly into ``target``, numbered so that their names stay apart."""
     system, top = _locate(spark, source)
-    path_of = _path_class(spark)
+    path_of, found = _path_class(spark), enumerate(_walk(system, top))
+    _move_all(system, ((path, path_of(join(target, f"{number:06d}-{name}"))) for number, (name, path) in found))
 
-    def move(number: int, file: tuple[tuple[str, ...], str, Any]) -> None:
-        folders, name, path = file
-        moved = path_of(destination(number, folders, name))
-        if not system.exists(moved):
-            _rename(system, path, moved)
 
+def _move_all(system: Any, moves: Iterator[tuple[Any, Any]]) -> None:
     with ThreadPoolExecutor(_MOVES_AT_A_TIME) as pool:
-        list(pool.map(move, count(), list(_walk(system, top))))
+        while planned := list(islice(moves, _MOVES_PLANNED_AT_A_TIME)):
+            list(pool.map(lambda move: _rename(system, *move), planned))
+
+
+def _walk(system: Any, folder: Any) -> Iterator[tuple[str, Any]]:
+    """The name and path of every data file under a folder."""
+    for name, status in _visible_entries(system, folder):
+        yield from _walk(system, status.getPath()) if status.isDirectory() else [(name, status.getPath())]
 
 
-def _walk(system: Any, folder: Any, folders: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], str, Any]]:
-    """The subfolders, name and path of every data file under a folder."""
-    for status in system.listStatus(folder):
-        path = status.getPath()
-        if _is_visible(name := path.getName()):
-            yield from _walk(system, path, (*folders, name)) if status.isDirectory() else [(folders, name, path)]
+def _visible_entries(system: Any, folder: Any) -> Iterator[tuple[str, Any]]:
+    named = ((status.getPath().getName(), status) for status in system.listStatus(folder))
+    return ((name, status) for name, status in named if _is_visible(name))
 
 
 def make_own_folder(spark: SparkSession, uri: str, remove_at_exit: bool = False) -> bool:

@@ -1,6 +1,7 @@
 """Writing and reading Parquet folders."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from urllib.parse import quote
 
@@ -56,6 +57,12 @@ def write_parquet(
     return rows.sparkSession.read.schema(rows.schema).options(**options).parquet(uri)
 
 
+def reading_whole_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, an action reads each file of up to a terabyte as one partition, neither split nor packed."""
+    sizes = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    return temporary_settings(spark, dict.fromkeys(sizes, str(1 << 40)))
+
+
 def rewrite_staging(uri: str) -> str:
     """Where a rewrite of the folder at ``uri`` keeps the new rows. They are complete once it holds `STAGED_MARKER`."""
     return f"{uri.rstrip('/')}.rewrite"
@@ -74,11 +81,16 @@ def close_rewrite(spark: SparkSession, uri: str) -> None:
         files.rename(spark, marker, files.join(rewrite_staging(uri), "_CLOSED"))
 
 
-def write_each(outputs: Sequence[tuple[DataFrame, str]], options: Options | None = None) -> list[DataFrame]:
-    """Write several ``(rows, uri)`` outputs side by side, and give what each folder then holds."""
-    folders = [uri.rstrip("/") + "/" for _, uri in outputs]
+def require_apart(*uris: str) -> None:
+    """Refuse output folders of which one lies in another."""
+    folders = [uri.rstrip("/") + "/" for uri in uris]
     if any(sum(other.startswith(folder) for other in folders) > 1 for folder in folders):
         raise ValueError(f"outputs must lie apart, or one would replace another: {folders}")
+
+
+def write_each(outputs: Sequence[tuple[DataFrame, str]], options: Options | None = None) -> list[DataFrame]:
+    """Write several ``(rows, uri)`` outputs side by side, and give what each folder then holds."""
+    require_apart(*[uri for _, uri in outputs])
     writes = [partial(write_parquet, rows, uri, options=options) for rows, uri in outputs]
     return run_together(outputs[0][0].sparkSession, *writes)
 

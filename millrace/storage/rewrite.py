@@ -6,16 +6,22 @@ pause during the overwrite need a `SnapshotTable` instead.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
+from itertools import islice
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.columns import key_hash, key_hash_among
 from millrace.storage import files
 from millrace.storage.deliveries import finish_deliveries, read_journal, record_in_journal
 from millrace.storage.parquet import (
     STAGED_MARKER,
     close_rewrite,
+    reading_whole_files,
     require_no_open_rewrite,
     rewrite_staging,
     write_parquet,
@@ -23,6 +29,8 @@ from millrace.storage.parquet import (
 
 log = logging.getLogger(__name__)
 
+PARTITIONS_AT_A_TIME = 10_000
+
 
 class RowCountMismatch(RuntimeError):
     """Rows were lost or doubled on the way, so nothing was published."""
@@ -35,11 +43,12 @@ def rewrite_folder(
     partition_by: Sequence[str] = (),
     keep_other_partitions: bool = False,
     max_file_rows: int = 0,
+    emptied: Sequence[str] = (),
 ) -> None:
     """Replace the folder at ``uri`` with ``rows``, provided that they number ``expected_rows``.
 
-    With ``keep_other_partitions``, only the partitions that ``rows`` fall into are replaced. Call `recover`
-    before reading the folder to compute ``rows``.
+    With ``keep_other_partitions``, only the partitions that ``rows`` fall into are replaced, and the subfolders named
+    in ``emptied``, which get a file without rows. Call `recover` before reading the folder to compute ``rows``.
     """
     spark, staging = rows.sparkSession, rewrite_staging(uri)
     require_no_open_rewrite(spark, uri)
@@ -49,17 +58,42 @@ def rewrite_folder(
         files.remove_own_folder(spark, staging)
         raise RowCountMismatch(f"{uri}: staged {staged_rows} rows, expected {expected_rows}")
 
-    mode = "dynamic" if keep_other_partitions else "static"
+    mode = "dynamic" if keep_other_partitions and partition_by else "static"
     marker = {
         "schema": rows.schema.jsonValue(),
         "partition_by": list(partition_by),
         "options": {"partitionOverwriteMode": mode, "maxRecordsPerFile": max_file_rows},
-        "deliveries": read_journal(spark, uri),
+        "emptied": list(emptied),
+        "deliveries": read_journal(spark, uri) if mode == "static" else [],
     }
     files.write_marker(spark, files.join(staging, STAGED_MARKER), marker)
     _publish(spark, uri, marker)
 
 
+def partition_rounds(due: DataFrame, partition_by: Sequence[str]) -> Iterator[Column]:
+    """Conditions that each pick a bounded number of the ``due`` partitions, so that the others are not even read."""
+    hashes = due.select(key_hash(partition_by)).distinct().toLocalIterator()
+    while chosen := [hashed for (hashed,) in islice(hashes, PARTITIONS_AT_A_TIME)]:
+        yield key_hash_among(partition_by, chosen)
+
+
+def remove_rows(stored: DataFrame, uri: str, losses: DataFrame, survivors: Callable[[DataFrame], DataFrame]) -> None:
+    """Rewrite only those partitions of the table ``stored`` at ``uri`` that lose rows. Other files stay as they are.
+
+    ``losses`` is a stored frame with each such partition's values and its ``lost_rows``. ``survivors`` takes any part
+    of the table and gives the rows that stay.
+    """
+    partition_by = [name for name in losses.columns if name != "lost_rows"]
+    folder = F.regexp_extract("_metadata.file_path", f"((?:/[^/]+){{{len(partition_by)}}})/[^/]+$", 1)
+    for is_due in partition_rounds(losses, partition_by):
+        lost = dict(losses.where(is_due).select(F.struct(F.lit(0), *partition_by), "lost_rows").collect())
+        sizes = stored.where(is_due).groupBy(F.struct(F.lit(0), *partition_by), folder).count().collect()
+        left = {unquote(path).lstrip("/"): size - lost.get(values, 0) for values, path, size in sizes}
+        emptied = [path for path, size in left.items() if path and not size]
+        remaining = survivors(stored.where(is_due)).select(*stored.columns)
+        rewrite_folder(remaining, uri, sum(left.values()), partition_by, keep_other_partitions=True, emptied=emptied)
+
+
 def recover(spark: SparkSession, uri: str) -> None:
     """Complete any rewrite of a folder, or delivery to it, that was stopped. Markers say how, so any job can do it."""
     if marker := files.read_marker(spark, files.join(rewrite_staging(uri), STAGED_MARKER)):
@@ -70,11 +104,13 @@ def recover(spark: SparkSession, uri: str) -> None:
 def _publish(spark: SparkSession, uri: str, marker: dict) -> None:
     staging = rewrite_staging(uri)
     staged = spark.read.schema(StructType.fromJson(marker["schema"])).parquet(staging)
-    if marker["options"]["maxRecordsPerFile"]:
-        # A full file that was split between tasks would come out as two part-filled ones.
-        staged = staged.withColumn("_file", staged["_metadata.file_path"]).repartition("_file").drop("_file")
-    staged.write.options(**marker["options"]).parquet(uri, "overwrite", partitionBy=marker["partition_by"] or None)
-    record_in_journal(spark, uri, set(marker["deliveries"]) - set(read_journal(spark, uri)))
+    # A full file that was split between tasks would come out as two part-filled ones.
+    with reading_whole_files(spark) if marker["options"]["maxRecordsPerFile"] else nullcontext():
+        staged.write.options(**marker["options"]).parquet(uri, "overwrite", partitionBy=marker["partition_by"] or None)
+    for folder in marker.get("emptied", []):
+        write_parquet(staged.drop(*marker["partition_by"]).limit(0), files.join(uri, folder))
+    if marker["deliveries"]:
+        record_in_journal(spark, uri, set(marker["deliveries"]) - set(read_journal(spark, uri)))
     close_rewrite(spark, uri)
     if not files.remove_own_folder(spark, staging):
         log.warning("%s was left by an earlier run and is no longer needed", staging)

@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from millrace.jobs.upkeep.compaction import compact_folders
@@ -16,9 +17,9 @@ from millrace.jobs.upkeep.layouts import (
 )
 from millrace.jobs.upkeep.skew import partition_spread_profile, profile_partitioning
 from millrace.operators.layout import partition_profile
-from millrace.sources.tables import load
+from millrace.sources.tables import inline_table, load
 from millrace.storage.parquet import write_parquet
-from tests.support.frames import after, bag, data_files, stored_rows
+from tests.support.frames import after, bag, data_files, plan_of, stored_rows
 
 
 @pytest.fixture
@@ -48,14 +49,12 @@ def test_the_file_profile_describes_the_stored_files(user_events, at):
     assert {row[4:] for row in profile} == {(users.total(), len(users), max(users.values()))}
 
 
-def test_clustered_files_do_not_overlap_and_part_even_identical_rows(strained, at):
-    strained.conf.set("spark.sql.adaptive.enabled", "false")
-    strained.conf.set("spark.sql.shuffle.partitions", 10)
+def test_clustered_files_are_bounded_do_not_overlap_and_part_even_identical_rows(strained, at):
     user = F.when(F.col("id") % 2 == 0, 500).otherwise(F.col("id")).alias("user_id")
     events = strained.range(2000, numPartitions=20).select(user, F.lit(after()).alias("received_at"))
-    described = sorted(cluster_by_user(events, at("table")).collect())
+    described = sorted(cluster_by_user(events, at("table"), max_file_rows=250).collect())
     assert all(earlier.last_user_id <= later.first_user_id for earlier, later in pairwise(described))
-    assert max(file.row_count for file in described) < 400
+    assert max(file.row_count for file in described) <= 250 and len(described) <= 13
     assert bag(strained.read.parquet(at("table"))) == bag(events)
 
 
@@ -94,15 +93,16 @@ def test_compaction_of_a_table_without_folders(spark, at):
     assert bag(stored_rows(data_files(at("table")))) == bag(spark.range(150))
 
 
-def test_erasure_leaves_no_trace_and_keeps_the_folders(spark, at):
+def test_erasure_leaves_no_trace_and_rewrites_only_the_folders_concerned(spark, at):
     rows = spark.range(6).select(F.when(F.col("id") > 0, F.col("id")).alias("user_id"), (F.col("id") % 4).alias("day"))
     write_parquet(rows, at("table"), ["day"])
-    users = spark.range(3, 5).toDF("user_id")
+    users, untouched = spark.range(3, 5).toDF("user_id"), data_files(at("table/day=1")) + data_files(at("table/day=2"))
 
     assert erase_users(users.union(users), at("table")) == (6, 2, 4, 2)
     assert bag(stored_rows(data_files(at("")))) == bag([(None,), (1,), (2,), (5,)])
     remaining = data_files(at("table"))
-    assert {path.parent.name for path in remaining} == {"day=0", "day=1", "day=2"}
+    assert {path.parent.name for path in remaining if stored_rows([path])} == {"day=0", "day=1", "day=2"}
+    assert set(untouched) < set(remaining)
     assert erase_users(users, at("table")) == (4, 0, 4, 0) and data_files(at("table")) == remaining
 
 
@@ -110,3 +110,23 @@ def test_a_partitioned_table_can_be_erased_to_nothing_and_again(spark, at):
     write_parquet(spark.range(2).selectExpr("id AS user_id", "id AS day"), at("table"), ["day"])
     everyone = spark.range(2).toDF("user_id")
     assert [erase_users(everyone, at("table")) for _ in range(2)] == [(2, 2, 0, 2), (0, 0, 0, 0)]
+
+
+def test_erasure_empties_nested_folders_of_any_name(spark, at):
+    rows = [(1, "a b%/:=+", None), (1, "x", 1), (2, "x", 1), (2, "x", 2)]
+    write_parquet(inline_table(spark, rows, "user_id bigint, feed string, day int"), at("table"), ["feed", "day"])
+    assert erase_users(spark.range(1, 2).toDF("user_id"), at("table")) == (4, 2, 2, 1)
+    assert bag(spark.read.parquet(at("table"))) == bag(rows[2:]) and stored_rows(data_files(at(""))) == [(2,), (2,)]
+
+
+def test_a_compaction_and_a_pair_of_layouts_each_shuffle_their_rows_once(spark, at, monkeypatch):
+    stored, plans, write = write_parquet(spark.range(150, numPartitions=6), at("table")), [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        plans.extend([plan_of(writer._df)] * (writer._df.columns == ["id"]))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    rewrite_layouts(stored, "id", at("keyed"), at("merged"))
+    compact_folders(spark, at("table"), max_file_rows=100)
+    assert [plan.count("REPARTITION") for plan in plans] == [1, 0, 1, 0]

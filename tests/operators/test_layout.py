@@ -11,7 +11,7 @@ def sizes(rows):
 
 def test_balancing_fills_the_partitions_that_hashing_leaves_empty(spark):
     rows = spark.range(1000).withColumn("key", F.col("id") % 10)
-    assert sizes(rows.repartition(4, "key")) == [200, 400, 400]
+    assert sizes(rows.repartition(4, "key")) == [0, 200, 400, 400]
     assert sizes(balance_into_partitions(rows, "key", 4)) == [200, 200, 300, 300]
 
 
