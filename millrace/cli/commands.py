@@ -14,7 +14,7 @@ from millrace.jobs.models import churn, forecast, segments, unusual
 from millrace.jobs.models import countries as country_model
 from millrace.jobs.networks import devices, invites
 from millrace.jobs.quality import arrivals, reconcile, repeats
-from millrace.jobs.upkeep import compaction, erasure, layouts, skew
+from millrace.jobs.upkeep import compaction, erasure, layouts, skew, versions
 from millrace.streaming import balances, checkouts, cleaning, dedup, hourly_counts, populations, sessions, top_users
 
 JOBS = (
@@ -70,6 +70,7 @@ JOBS = (
     skew.profile_partitioning,
     compaction.compact_folders,
     erasure.erase_from_tables,
+    versions.superseded_folders,
     clean_merge.merge_landing_load,
     clean_merge.merged_events,
     counts_merge.merge_event_counts,

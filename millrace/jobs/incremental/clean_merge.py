@@ -8,7 +8,7 @@ from millrace.jobs.landing.rules import EVENT_COLUMNS, EVENT_SCHEMA, flag_events
 from millrace.operators.cleaning import split_quarantine
 from millrace.sources.loads import monthly_loads
 from millrace.sources.tables import load
-from millrace.storage.merging import DEFAULT_DAYS_PER_FOLDER, DEFAULT_FOLD_AT, MergeTable, Periods
+from millrace.storage.merging import DEFAULT_DAYS_PER_FOLDER, MergeTable, Periods
 from millrace.storage.parquet import append_load
 from millrace.storage.scratch import scratch_folders
 
@@ -21,16 +21,15 @@ def merge_landing_load(
     valid_uri: str,
     quarantine_uri: str,
     days_per_folder: int = DEFAULT_DAYS_PER_FOLDER,
-    fold_at: float = DEFAULT_FOLD_AT,
 ) -> None:
     """Clean one load, append its invalid rows to the quarantine and merge its events into the valid table.
 
     The merge commits the load. If it is offered again it is skipped, and if it was stopped it is redone in place.
-    Copies of an event share its time, so they meet in one period of the table however late they land. With ``fold_at``
-    0 they are folded into one stored row at once, and not only when enough changes have gathered.
+    Copies of an event share its time, so they meet in one period of the table however late they land. The periods
+    that a load touches are rewritten before its commit, and no others, so the stored files hold each event once.
     """
     periods = Periods("event_ts", days_per_folder)
-    table = MergeTable(raw_events.sparkSession, valid_uri, _SCHEMA, _one_row_per_event, periods, fold_at)
+    table = MergeTable(raw_events.sparkSession, valid_uri, _SCHEMA, _one_row_per_event, periods, fold_at=0)
     if table.has_load(load_id):
         return
     append_load(rejected_rows(raw_events), quarantine_uri, load_id)

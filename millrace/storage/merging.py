@@ -9,18 +9,23 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.functions.clock import period_start
+from millrace.operators.joins import matching_rows
+from millrace.plans.reuse import shared
 from millrace.storage import files
 from millrace.storage.snapshots import Commit, SnapshotTable
 
-DEFAULT_DAYS_PER_FOLDER = 7
+DEFAULT_DAYS_PER_FOLDER = 1
 DEFAULT_FOLD_AT = 0.2
 # This many small loads are folded with each other, so that readers never face a long list of folders.
 MAX_PENDING_LOADS = 10
 
 _PERIOD = "period"
+# The name that Spark gives to the folder of a null value.
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -30,13 +35,16 @@ class Periods:
     time: str
     days: int = DEFAULT_DAYS_PER_FOLDER
 
+    def start(self) -> Column:
+        return period_start(self.time, self.days)
+
 
 class MergeTable(SnapshotTable):
     """A table whose rows with equal keys are reduced to one by ``combine``.
 
     ``combine`` must give the same result whether it is applied at once or in stages, as sums, minima and "the latest
     wins" do. Changes are folded in when their bytes exceed the share ``fold_at`` of those they apply to; 0 folds every
-    load at once, which suits small tables that are read often.
+    load before it is written, so that the stored files never hold a key twice.
     """
 
     def __init__(
@@ -58,7 +66,7 @@ class MergeTable(SnapshotTable):
 
         def rows_of(groups: list[list[str]]) -> DataFrame:
             rows = self._read([folder for group in groups for folder in group])
-            return rows if only is None else rows.join(only.distinct(), only.columns, "left_semi")
+            return rows if only is None else matching_rows(rows, only)
 
         groups = _by_period((commit or self.latest()).folders)
         rows = rows_of([group for group in groups if len(group) == 1])
@@ -75,11 +83,29 @@ class MergeTable(SnapshotTable):
         if base.version and base.notes != layout:
             raise ValueError(f"{self.uri} is laid out with {base.notes}, not with {layout}")
 
-        folders = base.folders + self._write(base, self._combine(changes))
+        take_in = self._store_beside if self._fold_at else self._fold_in
+        self._commit(base, load_id, take_in(base, self._combine(changes)), layout)
+
+    def _fold_in(self, base: Commit, load: DataFrame) -> list[str]:
+        """Rewrite the periods that a load touches together with it, and give the table's folders."""
+        if not base.folders:
+            return self._write(base, load)
+        with shared(self._conform(load)) as load:
+            touched = set(base.folders)
+            if self._periods:
+                period = F.coalesce(self._periods.start().cast("string"), F.lit(_NO_PERIOD))
+                periods = {name for (name,) in load.select(period).distinct().collect()}
+                touched = {folder for folder in touched if folder.rpartition("=")[2] in periods}
+            folded = self._write(base, self._combine(self._read(sorted(touched)).unionByName(load)))
+        return [folder for folder in base.folders if folder not in touched] + folded
+
+    def _store_beside(self, base: Commit, load: DataFrame) -> list[str]:
+        """Write a load on its own, fold the periods in which changes have piled up, and give the table's folders."""
+        folders = base.folders + self._write(base, load)
         if due := {folder for group in _by_period(folders) for folder in self._due_for_folding(group)}:
             folded = self._write(base, self._combine(self._read(sorted(due))))
             folders = [folder for folder in folders if folder not in due] + folded
-        self._commit(base, load_id, folders, layout)
+        return folders
 
     def _due_for_folding(self, group: Sequence[str]) -> Sequence[str]:
         """Of one period's folders, oldest first, those that should now become one."""
@@ -94,7 +120,7 @@ class MergeTable(SnapshotTable):
         if self._periods is None:
             return super()._write(base, rows)
         folder = self._new_folder(base)
-        placed = self._conform(rows).withColumn(_PERIOD, period_start(self._periods.time, self._periods.days))
+        placed = self._conform(rows).withColumn(_PERIOD, self._periods.start())
         placed.hint("rebalance", _PERIOD).write.parquet(folder, "append", partitionBy=_PERIOD)
         return [files.join(files.name_of(folder), period) for period in files.children(self.spark, folder)]
 

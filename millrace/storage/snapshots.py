@@ -77,13 +77,23 @@ class SnapshotTable:
         if base := self.base_for(load_id):
             self._commit(base, load_id, self._write(base, rows))
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that no recent version needs. A writer removes those it made; the rest are the owner's."""
+    def unused_folders(self, keep_versions: int = KEPT_VERSIONS + 1) -> list[str]:
+        """Data folders, or periods in them, that no recent version needs.
+
+        A writer removes those it made; the rest are the owner's.
+        """
         latest = self.latest().version
-        recent = [self._commit_at(version) for version in range(max(latest - KEPT_VERSIONS, 0), latest + 1)]
-        needed = {folder.partition("/")[0] for commit in recent for folder in commit.folders}
-        finished = [name for name in files.children(self.spark, self._data) if int(name.partition("-")[0]) <= latest]
-        return [files.join(self._data, name) for name in finished if name not in needed]
+        recent = [self._commit_at(version) for version in range(max(latest - keep_versions, 0) + 1, latest + 1)]
+        needed = {folder for commit in recent for folder in commit.folders}
+        partly_needed = {folder.partition("/")[0] for folder in needed} - needed
+        stored = []
+        for name in files.children(self.spark, self._data):
+            if name in partly_needed:
+                periods = files.children(self.spark, files.join(self._data, name))
+                stored += [files.join(name, period) for period in periods]
+            elif int(name.partition("-")[0]) <= latest:
+                stored.append(name)
+        return [files.join(self._data, folder) for folder in stored if folder not in needed]
 
     def _commit_uri(self, version: int) -> str:
         return files.join(self.uri, "commits", _numbered(version))
