@@ -2,7 +2,7 @@
 
 Each job takes streaming DataFrames and an output folder, and gives a `StreamJob` that can run without end or drain
 what has arrived and stop. Its progress is saved in that same folder, and every output is keyed by micro-batch, so a
-restart loses and doubles nothing. Inputs are expected in order of arrival.
+restart loses and doubles nothing. Where a job relies on the order of arrival, a batch that breaks it fails.
 
 Spark's state store holds the state where an aggregate can combine a hot key's rows before the shuffle. Its session,
 join and custom state operators send all of a key's rows to one task, so the jobs that need order within a key keep

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.clock import epoch_micros
 from millrace.operators.folds import Highest, Total
 from millrace.operators.sliced_window import SlicedWindow
 from millrace.plans.reuse import shared
@@ -10,6 +11,7 @@ from millrace.storage import files
 from millrace.storage.merging import MergeTable
 from millrace.storage.parquet import append_load, read_loads
 from millrace.storage.scratch import scratch_folder
+from millrace.streaming.order import advance_mark
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import StreamJob, batch_writer
 
@@ -19,12 +21,15 @@ _TOTALS_SCHEMA = "user_id bigint, booking_no bigint, balance bigint, peak_balanc
 def balances_stream(user_transactions: DataFrame, output_uri: str) -> StreamJob:
     """Append every booking of a user to ``bookings`` with its number, the balance after it and the peak so far.
 
-    Bookings go by ``received_at``, then ``txn_id``. Each user's latest figures are kept in ``totals`` for good.
+    Bookings go by ``received_at``, then ``txn_id``. A batch with a booking that belongs before those of an earlier
+    batch fails. Each user's latest figures are kept in ``totals`` for good, and only a batch's own users are shuffled.
     """
 
     def take_in(batch: DataFrame, load_id: str) -> None:
         totals = MergeTable(batch.sparkSession, files.join(output_uri, "totals"), _TOTALS_SCHEMA, _latest_figures)
         if base := totals.base_for(load_id):
+            position = F.array(epoch_micros("received_at"), "txn_id")
+            advance_mark(batch.sparkSession, output_uri, load_id, *batch.agg(F.min(position), F.max(position)).first())
             with shared(totals.read(base, only=batch.select("user_id"))) as earlier:
                 booked = append_load(_continue_from(earlier, batch), files.join(output_uri, "bookings"), load_id)
             totals.merge(load_id, booked)

@@ -1,16 +1,18 @@
 """Matching a stream of checkouts with a stream of payments, in bounded memory."""
 
 from datetime import timedelta
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import epoch_micros, from_epoch_micros
-from millrace.jobs.ledger.history import timed_transactions
+from millrace.functions.clock import MICROSECOND, epoch_micros
+from millrace.jobs.ledger.history import with_parsed_time
 from millrace.operators.as_of import MATCH, as_of_join
 from millrace.plans.reuse import shared
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.snapshots import SettlingTable
+from millrace.streaming.order import OutOfOrderInput
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import StreamJob, batch_writer, fix_parameters
 from millrace.streaming.timeliness import MAX_LATE, is_timely
@@ -36,9 +38,9 @@ def checkouts_stream(
     hot user with every payment in range; an as-of join over the open rows forms no pairs.
     """
     fix_parameters(user_events.sparkSession, output_uri, pay_within=pay_within)
-    checkouts = user_events.where(F.col("event_type") == _CHECKOUT).select(*_CHECKOUT_COLUMNS, "received_at")
-    payments = timed_transactions(user_transactions).where(F.col("amount") > 0).withColumnRenamed("ts", "event_ts")
-    both = _both_sides(checkouts, payments.select(*_PAYMENT_COLUMNS, "received_at"))
+    events = user_events.select(*_CHECKOUT_COLUMNS, "received_at", (F.col("event_type") == _CHECKOUT).alias("counts"))
+    ledger = with_parsed_time(user_transactions).withColumnRenamed("ts", "event_ts")
+    both = _both_sides(events, ledger.select(*_PAYMENT_COLUMNS, "received_at", (F.col("amount") > 0).alias("counts")))
 
     def take_in(batch: DataFrame, load_id: str) -> None:
         table = _table(batch.sparkSession, output_uri)
@@ -46,21 +48,24 @@ def checkouts_stream(
         if base is None:
             return
         with shared(batch):
-            clocks = base.notes | _clocks(batch)
-            settled = F.lit(False)
-            if clocks.keys() == {_CHECKOUT, _PAYMENT}:
-                settled = F.col("event_ts") + pay_within < from_epoch_micros(F.lit(min(clocks.values()))) - MAX_LATE
-            open_rows = table.read(base).unionByName(batch.drop("received_at"))
+            oldest_time = F.min(F.when(F.col("counts"), F.col("event_ts")))
+            sides = batch.groupBy("side").agg(epoch_micros(F.max("received_at")), epoch_micros(oldest_time)).collect()
+            if any(oldest is not None and oldest < _horizon(base.notes) for _, _, oldest in sides):
+                raise OutOfOrderInput(output_uri, load_id)
+            clocks = base.notes | {side: max(clock, base.notes.get(side, clock)) for side, clock, _ in sides}
+            settled = epoch_micros(F.col("event_ts") + pay_within) < _horizon(clocks)
+            open_rows = table.read(base).unionByName(batch.where("counts").drop("received_at", "counts"))
             with shared(_match(open_rows, pay_within), eager=True) as rows:
                 table.advance(load_id, rows.where(~settled), _checkouts_of(rows.where(settled)), clocks)
 
-    timely = both.where(is_timely() & F.isnotnull("user_id"))
-    return StreamJob(user_events.sparkSession, [batch_writer(timely, output_uri, take_in)])
+    # Rows that do not count still tell how far their stream has come.
+    flagged = both.withColumn("counts", F.col("counts") & is_timely() & F.isnotnull("user_id"))
+    return StreamJob(user_events.sparkSession, [batch_writer(flagged, output_uri, take_in)])
 
 
-def _clocks(batch: DataFrame) -> dict[str, int]:
-    """How far each side that has rows in the batch has come, in microseconds since 1970."""
-    return dict(batch.groupBy("side").agg(epoch_micros(F.max("received_at"))).collect())
+def _horizon(clocks: dict[str, int]) -> float:
+    """The time before which neither side can bring a timely row, given how far each has come, in microseconds."""
+    return min(clocks.get(side, -inf) for side in (_CHECKOUT, _PAYMENT)) - MAX_LATE // MICROSECOND
 
 
 def _both_sides(checkouts: DataFrame, payments: DataFrame) -> DataFrame:

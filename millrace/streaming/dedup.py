@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.storage import files
 from millrace.storage.parquet import append_load, read_loads
 from millrace.storage.scratch import scratch_folder
+from millrace.streaming.order import guarded_writer
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import StreamJob, batch_writer
 from millrace.streaming.timeliness import EVENT_INSTANT, is_timely, watermarked_timely_events
@@ -44,7 +45,7 @@ def dedup_stream(user_events: DataFrame, output_uri: str) -> StreamJob:
     def take_in_side(batch: DataFrame, load_id: str) -> None:
         append_load(batch, side_uri, load_id)
 
-    main_writer = batch_writer(sightings, main_uri, take_in_main, "update")
+    main_writer = guarded_writer(sightings, user_events, main_uri, take_in_main)
     return StreamJob(user_events.sparkSession, [main_writer, batch_writer(side_rows, side_uri, take_in_side)])
 
 

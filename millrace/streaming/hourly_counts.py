@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import floor_time
-from millrace.operators.joins import join_rollup
+from millrace.operators.joins import join_rollup, narrowed_to
+from millrace.plans.sizing import broadcasts_unasked
 from millrace.sources.tables import load
 from millrace.storage.merging import MergeTable, Periods
 from millrace.storage.scratch import scratch_folder
@@ -18,7 +19,7 @@ _GROUP = ["hour_start", "country_id", "event_type"]
 
 
 def _table(spark: SparkSession, output_uri: str) -> MergeTable:
-    """The stored counts, in folders by period, so that a batch rewrites only recent ones."""
+    """The stored counts, in folders by day, so that a batch rewrites only the days that it touches."""
     schema = "hour_start timestamp_ntz, country_id bigint, event_type string, cnt bigint"
     return MergeTable(spark, output_uri, schema, _add_up, Periods("hour_start"), fold_at=0)
 
@@ -27,14 +28,16 @@ def hourly_counts_stream(user_events: DataFrame, user_profiles: DataFrame, outpu
     """Keep a stored table of the timely events of known users per hour, country and event type current.
 
     Each batch's counts are added to the stored ones, so a late row corrects its hour and no other state is needed.
-    The join runs inside the batch, where the events can be counted first if the lookup is too large to broadcast.
+    Of a lookup that is too large to broadcast, only the batch's own users are shuffled.
     """
     hour_start = floor_time("event_ts", timedelta(hours=1)).alias("hour_start")
     timely = user_events.where(is_timely()).select("user_id", "event_type", hour_start)
 
     def take_in(batch: DataFrame, load_id: str) -> None:
-        counts = join_rollup(batch, user_profiles.select("user_id", "country_id"), "user_id", _GROUP)
-        _table(batch.sparkSession, output_uri).merge(load_id, counts)
+        lookup = user_profiles.select("user_id", "country_id")
+        if not broadcasts_unasked(lookup):
+            lookup = narrowed_to(lookup, batch.select("user_id"))
+        _table(batch.sparkSession, output_uri).merge(load_id, join_rollup(batch, lookup, "user_id", _GROUP))
 
     return StreamJob(user_events.sparkSession, [batch_writer(timely, output_uri, take_in)])
 

@@ -1,6 +1,5 @@
 """Starting and draining streaming jobs."""
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,8 +11,6 @@ from millrace.functions.clock import as_interval
 from millrace.session import temporary_settings
 from millrace.storage import files
 
-log = logging.getLogger(__name__)
-
 # Used unless the session says otherwise. RocksDB keeps state off the heap, with a changelog a batch saves only what it
 # changed, and counting the state's rows would cost a read per write. No job here emits on a watermark alone, so a batch
 # without data has nothing to do.
@@ -61,16 +58,9 @@ class StreamJob:
         finally:
             for query in queries:
                 query.stop()
-                _warn_of_disorder(query)
         return queries
 
 
-def _warn_of_disorder(query: StreamingQuery) -> None:
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        log.warning("%d rows came after their state had expired: the input was not in order of arrival", dropped)
-
-
 def fix_parameters(spark: SparkSession, output_uri: str, **parameters: object) -> None:
     """Record the parameters that shape a stream's state, and refuse to resume that state with other ones."""
     marker, given = files.join(output_uri, "_PARAMETERS"), {name: str(value) for name, value in parameters.items()}
@@ -87,7 +77,16 @@ def batch_writer(
     """Call ``take_in(rows, load_id)`` per micro-batch. A batch retried after a stop has the same rows and id."""
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        take_in(rows, f"batch-{batch_id:010d}")
+        take_in(rows, _load_id(batch_id))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     return writer.option("checkpointLocation", files.join(output_uri, "_progress"))
+
+
+def previous_load(load_id: str) -> str:
+    """The id of the micro-batch before this one."""
+    return _load_id(int(load_id.removeprefix("batch-")) - 1)
+
+
+def _load_id(batch_id: int) -> str:
+    return f"batch-{batch_id:010d}"

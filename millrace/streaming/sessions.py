@@ -5,15 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import epoch_micros, from_epoch_micros
+from millrace.functions.clock import from_epoch_micros
 from millrace.jobs.behaviour.visits import VISIT_GAP
 from millrace.operators.sessions import END, START, as_spans, merge_spans
 from millrace.plans.reuse import shared
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.snapshots import SettlingTable
+from millrace.streaming.order import advance_horizon
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import StreamJob, batch_writer, fix_parameters
-from millrace.streaming.timeliness import MAX_LATE, is_timely
+from millrace.streaming.timeliness import is_timely
 
 _SCHEMA = f"user_id bigint, {START} timestamp_ntz, {END} timestamp_ntz, row_count bigint"
 
@@ -28,14 +29,14 @@ def sessions_stream(user_events: DataFrame, output_uri: str, gap: timedelta = VI
 
     def take_in(batch: DataFrame, load_id: str) -> None:
         table = SettlingTable(batch.sparkSession, output_uri, _SCHEMA, _SCHEMA)
-        clock = batch.agg(epoch_micros(F.max("received_at"))).first()[0]
-        if clock is None:
+        horizon = advance_horizon(batch, output_uri, load_id)
+        if horizon is None:
             return
         earlier = table.read()
         spans = as_spans(batch, "event_ts").withColumn("row_count", F.lit(1)).select(*earlier.columns)
         sessions = merge_spans(earlier.unionByName(spans), ["user_id"], gap, {"row_count": F.sum})
         with shared(sessions, eager=True):
-            settled = F.col(END) + gap < from_epoch_micros(F.lit(clock)) - MAX_LATE
+            settled = F.col(END) + gap < from_epoch_micros(F.lit(horizon))
             table.advance(load_id, sessions.where(~settled), sessions.where(settled))
 
     timely = user_events.where(is_timely() & F.isnotnull("user_id")).select("user_id", "event_ts", "received_at")

@@ -9,8 +9,9 @@ from millrace.functions.clock import as_interval, from_epoch_micros
 from millrace.storage.merging import MergeTable, Periods
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.snapshots import SnapshotTable
+from millrace.streaming.order import guarded_writer
 from millrace.streaming.replay import replay
-from millrace.streaming.runner import StreamJob, batch_writer, fix_parameters
+from millrace.streaming.runner import StreamJob, fix_parameters
 from millrace.streaming.timeliness import EVENT_INSTANT, watermarked_timely_events
 
 _SCHEMA = "window_start timestamp_ntz, top_place int, user_id bigint, cnt bigint"
@@ -42,14 +43,10 @@ def top_users_stream(
 
     def take_in(batch: DataFrame, load_id: str) -> None:
         table = MergeTable(batch.sparkSession, output_uri, _SCHEMA, combine, Periods("window_start"), fold_at=0)
-        if table.has_load(load_id):
-            # The state store saves a batch only while its rows are read, so a retry must read them all the same.
-            batch.write.format("noop").mode("overwrite").save()
-            return
         window_start = from_epoch_micros(F.unix_micros("window.start")).alias("window_start")
         table.merge(load_id, leaders(batch.select(window_start, "user_id", F.col("count").alias("cnt"))))
 
-    return StreamJob(user_events.sparkSession, [batch_writer(counts, output_uri, take_in, "update")])
+    return StreamJob(user_events.sparkSession, [guarded_writer(counts, user_events, output_uri, take_in)])
 
 
 def leaders_so_far(spark: SparkSession, output_uri: str) -> DataFrame:

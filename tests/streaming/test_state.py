@@ -1,13 +1,17 @@
 """What the streams remember, and what they let go."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from millrace.storage.snapshots import SnapshotTable
+from millrace.streaming.balances import balances_stream
 from millrace.streaming.checkouts import checkouts_so_far, checkouts_stream
 from millrace.streaming.dedup import dedup_stream, routed_so_far
 from millrace.streaming.sessions import sessions_so_far, sessions_stream
+from millrace.streaming.top_users import top_users_stream
 from tests.support.frames import after, bag
 from tests.support.inbox import Inbox
 
@@ -44,12 +48,31 @@ def test_dedup_remembers_an_event_as_long_as_a_timely_copy_can_come_and_no_longe
     assert state.select("key.event_id").collect() == [(4,)]
 
 
-def test_input_far_out_of_order_is_reported(events, at, caplog):
-    job = dedup_stream(events.stream, at("output"))
-    for row in event(1, 99), event(2, 99), event(3, 0):
-        events.deliver([row])
+@pytest.mark.parametrize("stream", [dedup_stream, top_users_stream, sessions_stream, checkouts_stream, balances_stream])
+def test_input_out_of_order_fails_its_batch_on_every_attempt(spark, events, tmp_path, at, stream):
+    payments = Inbox(spark, tmp_path, "user_transactions")
+    inputs = {checkouts_stream: [events, payments], balances_stream: [payments]}.get(stream, [events])
+    job = replace(stream(*[inbox.stream for inbox in inputs], at("output")), partitions=1)
+    events.deliver([event(1, 99), event(2, 0)])
+    payments.deliver([payment(1, 99), payment(2, 0)])
+    job.run()
+    events.deliver([event(3, 50)])
+    payments.deliver([payment(3, 50)])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="not in order of arrival"):
+            job.run()
+
+
+def test_checkouts_and_payments_are_forgotten_while_only_logins_arrive(spark, events, tmp_path, at):
+    payments = Inbox(spark, tmp_path, "user_transactions")
+    job, kept = checkouts_stream(events.stream, payments.stream, at("output")), []
+    events.deliver([event(1, 0)])
+    for hours in 0, 240, 480:
+        events.deliver([(hours + 2, 1, "login", after(hours=hours), after(hours=hours), None)])
+        payments.deliver([payment(hours + number, hours) for number in range(10)])
         job.run()
-    assert "not in order of arrival" in caplog.text
+        kept.append(open_rows(spark, at("output")))
+    assert kept == [11, 10, 10]
 
 
 def test_a_stream_is_not_resumed_with_other_parameters(events, at):
