@@ -2,47 +2,49 @@
 
 import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.cli.commands import COMMANDS
-from millrace.cli.options import add_job_options, duration, parameter_types
+from millrace.cli.options import add_job_options, duration, parameter_types, setting
 from millrace.session import start_session
-from millrace.sources.tables import ARRIVAL_COLUMNS, SCHEMAS, read_stream, read_table, require_schema
+from millrace.sources.schema_check import require_schema
+from millrace.sources.tables import ARRIVAL_COLUMNS, SCHEMAS, read_stream, read_table
 from millrace.storage import files
 from millrace.storage.object_store import Bucket
 from millrace.storage.parquet import write_parquet
 from millrace.streaming.runner import StreamJob
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS) -> None:
     """Run the command in ``arguments``, by default the process's own, on a session of its own."""
-    options = parse(arguments)
+    options = parse(arguments, jobs)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
-    with start_session(f"millrace {options.command}") as spark:
+    with start_session(f"millrace {options.command}", dict(options.conf)) as spark:
         run(spark, options)
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS) -> ArgumentParser:
     """The parser of all commands, each described by its job's docstring."""
-    parser = ArgumentParser("millrace", description="Clean, enrich, report on and look after event tables.")
+    parser = ArgumentParser("millrace", description="Run one of these jobs on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         about = getdoc(job).replace("`", "")
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=RawDescriptionHelpFormatter
         )
+        command.set_defaults(job=job)
         add_job_options(command, job)
         _add_common_options(command, job)
     return parser
 
 
-def parse(arguments: Sequence[str] | None = None) -> Namespace:
+def parse(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS) -> Namespace:
     """The chosen ``command`` and its options. A wrong call ends the process with a usage message."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = parser.parse_args(arguments)
     if bool(options.s3_bucket) != bool(options.s3_endpoint):
         parser.error("give both --s3-bucket and --s3-endpoint, or neither")
@@ -55,8 +57,7 @@ def run(spark: SparkSession, options: Namespace) -> None:
     """Run a parsed command on ``spark``."""
     if options.s3_bucket:
         Bucket.from_environment(options.s3_bucket, options.s3_endpoint, options.s3_path_style).attach(spark)
-    job = COMMANDS[options.command]
-    result = job(**_job_arguments(spark, job, options))
+    result = options.job(**_job_arguments(spark, options.job, options))
     if isinstance(result, StreamJob):
         result.run(options.every)
     elif isinstance(result, DataFrame):
@@ -85,7 +86,9 @@ def _add_common_options(command: ArgumentParser, job: Callable) -> None:
         command.add_argument("--explain", action="store_true", help="print the plan of the result")
     if _gives(job, StreamJob):
         command.add_argument("--every", type=duration, help="keep running at this interval, instead of draining once")
-        command.add_argument("--files-per-batch", type=int, help="work a backlog off in steps, oldest files first")
+    command.add_argument(
+        "--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; repeatable"
+    )
     store = command.add_argument_group(
         "object store", "For s3a:// locations. Keys come from AWS_ACCESS_KEY_ID and AWS_SECRET_ACCESS_KEY."
     )
@@ -97,7 +100,7 @@ def _add_common_options(command: ArgumentParser, job: Callable) -> None:
 def _nested_locations(options: Namespace) -> list[tuple[str, str]]:
     """The pairs of a table's location and another that holds it and may be an output."""
     given = {name: files.join(value, "") for name, value in vars(options).items() if isinstance(value, str)}
-    inputs = [name for name, kind in parameter_types(COMMANDS[options.command]).items() if kind is DataFrame]
+    inputs = [name for name, kind in parameter_types(options.job).items() if kind is DataFrame]
     others = [name for name in given if name == "output" or name.endswith("_uri")]
     pairs = [(given[inner], given[outer]) for inner in inputs + others for outer in others if inner != outer]
     return [(inner, outer) for inner, outer in pairs if inner.startswith(outer)]
@@ -121,6 +124,6 @@ def _read_input(spark: SparkSession, job: Callable, options: Namespace, name: st
     if name not in SCHEMAS:
         return spark.read.parquet(uri)
     if _gives(job, StreamJob) and name in ARRIVAL_COLUMNS:
-        return read_stream(spark, uri, name, options.files_per_batch)
+        return read_stream(spark, uri, name)
     require_schema(spark, uri, name)
     return read_table(spark, uri, name)

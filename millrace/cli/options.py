@@ -23,6 +23,14 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[written[2]]: float(written[1])})
 
 
+def setting(text: str) -> tuple[str, str]:
+    """The key and value of ``key=value``."""
+    key, separator, value = text.partition("=")
+    if not (key and separator):
+        raise ArgumentTypeError(f"{text!r} is not of the form key=value")
+    return key, value
+
+
 def parameter_types(job: Callable) -> dict[str, type]:
     """The type of each of a job's parameters, with ``X | None`` read as ``X``."""
     declared = {name: parameter.annotation for name, parameter in signature(job).parameters.items()}

@@ -13,7 +13,8 @@ from millrace.operators.cleaning import dedup, split_quarantine
 from millrace.operators.joins import enrich
 from millrace.plans.stages import fingerprint, read_stage, run_stage
 from millrace.session import run_together
-from millrace.sources.tables import read_table, require_schema, table_uri
+from millrace.sources.schema_check import require_schema
+from millrace.sources.tables import read_table, table_uri
 from millrace.storage import files
 from millrace.storage.rewrite import RowCountMismatch
 from millrace.storage.scratch import scratch_folder
@@ -24,8 +25,8 @@ def run_landing_to_report(
 ) -> DataFrame:
     """Write ``valid``, ``quarantine``, ``enriched`` and ``report`` under ``output_root``, and give the report.
 
-    A stage that an earlier run finished for the same input files is not redone. Nothing is written if an input has
-    the wrong columns, and no report is published unless every input row is accounted for.
+    A stage that an earlier run finished for the same input files is not redone. Nothing is written if any input file
+    has the wrong columns, and no report is published unless every input row is accounted for.
     """
     require_schema(spark, raw_events_uri, "raw_events")
     require_schema(spark, user_profiles_uri, "user_profiles")

@@ -36,10 +36,6 @@ ARRIVAL_COLUMNS = {
 }
 
 
-class SchemaMismatch(ValueError):
-    """A stored table lacks a declared column or holds it under another type."""
-
-
 def table_uri(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -50,13 +46,12 @@ def read_table(spark: SparkSession, uri: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(uri)
 
 
-def read_stream(spark: SparkSession, uri: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, uri: str, name: str) -> DataFrame:
     """The Parquet files that arrive in a folder or its subfolders as a stream of the declared table ``name``.
 
-    ``files_per_batch`` works a backlog off in steps, oldest files first. Use it only if that is their order of arrival.
+    A micro-batch takes all files that have arrived, so a delivery that appears at once is never cut between them.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(uri)
+    return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true").parquet(uri)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,18 +64,6 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
     return [load(spark, data_dir, name) for name in names]
 
 
-def require_schema(spark: SparkSession, uri: str, name: str) -> None:
-    """Refuse a table whose files disagree with its declaration; a plain read would give a missing column as nulls."""
-    stored = dict(spark.read.parquet(uri).dtypes)
-    problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
-        for field in StructType.fromDDL(SCHEMAS[name])
-        if stored.get(field.name) != field.dataType.simpleString()
-    ]
-    if problems:
-        raise SchemaMismatch(f"{name} at {uri}: {'; '.join(problems)}")
-
-
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows as a frame. Unlike ``createDataFrame``, this starts no Python worker on the executors."""
     names = StructType.fromDDL(schema).names

@@ -38,7 +38,9 @@ def restore_files(landing_lines: DataFrame, uri: str) -> None:
     escaped_length = F.length(encoded) + 2 * F.regexp_count(encoded, F.lit("[%*]"))
     fits = (F.octet_length("file_name") * 5 <= _MAX_FOLDER_NAME) | (escaped_length <= _MAX_FOLDER_NAME)
     lines = landing_lines.withColumn(_DELIVERY, F.when(fits, encoded).otherwise(F.sha2("file_name", 256)))
-    writer = lines.sortWithinPartitions(_DELIVERY, "line_no").select(_DELIVERY, "line_text").write
+    # A later line may come to open a part. After a blank line, its first character is not taken for a byte order mark.
+    guard = F.when((F.col("line_no") > 1) & F.col("line_text").startswith("\ufeff"), "\n").otherwise("")
+    writer = lines.sortWithinPartitions(_DELIVERY, "line_no").select(_DELIVERY, F.concat(guard, "line_text")).write
     writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(_DELIVERY).text(uri)
     write_parquet(lines.where(~fits).select(_DELIVERY, "file_name").distinct(), files.join(uri, _LONG_NAMES))
 

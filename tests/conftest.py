@@ -21,6 +21,8 @@ def strained(spark):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Data folders by name: sample tables in two sizes, made-up odd ones, and ones without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "sample": str(samples / "sf0.01"),

@@ -3,6 +3,7 @@
 import gzip
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ from millrace.jobs.landing.ingest import CSV_HEADER, ingest_csv, ingest_json
 from millrace.jobs.landing.profile import suggest_event_types
 from millrace.jobs.landing.replay import replay_quarantine
 from millrace.jobs.landing.report_run import published_report, run_landing_to_report
-from millrace.sources.tables import SchemaMismatch
+from millrace.sources.schema_check import SchemaMismatch, require_schema
+from millrace.sources.text_files import read_lines, restore_files
 from millrace.storage.parquet import append_load, write_parquet
 from millrace.storage.rewrite import RowCountMismatch
 from tests.support.frames import START, bag, data_files, stored_rows, table
@@ -93,7 +95,7 @@ def test_a_replay_keeps_the_quarantines_folders_and_can_follow_itself(spark, at,
 
     assert replay_quarantine(spark, at("valid"), at("bad")).collect() == [(8, "share", START, 1, 2, True)]
     assert replay_quarantine(spark, at("valid"), at("bad")).isEmpty()
-    assert [path.parent.name for path in data_files(at("bad"))] == ["load=02"] * len(hopeless)
+    assert [path.parent.name for path in data_files(at("bad")) if stored_rows([path])] == ["load=02"] * len(hopeless)
     assert stored(at("valid")) == bag([(8, "login", START, 40), (8, "share", START, 1)])
 
 
@@ -104,6 +106,42 @@ def test_a_run_with_wrong_columns_writes_nothing(spark, at, inputs):
     assert not Path(at("run")).exists()
 
 
+@pytest.mark.parametrize("faulty", [0, 1, 2])
+@pytest.mark.parametrize("fault", ["missing", "different types"])
+def test_a_run_with_one_wrong_file_among_several_writes_nothing(spark, at, inputs, faulty, fault):
+    sound = pq.read_table(inputs[0])
+    wrong = sound.drop_columns("amount_raw")
+    wrong = wrong if fault == "missing" else wrong.append_column("amount_raw", sound["batch_id"])
+    Path(at("mixed")).mkdir()
+    for number in range(3):
+        pq.write_table(wrong if number == faulty else sound, at(f"mixed/file {number}.parquet"))
+    with pytest.raises(SchemaMismatch, match=fault):
+        run_landing_to_report(spark, at("mixed"), inputs[1], at("run"))
+    assert not Path(at("run")).exists()
+
+
+def test_columns_of_nulls_and_columns_in_folder_names_are_not_missing(spark, at):
+    write_parquet(landing(spark).withColumn("feed", F.lit("web")), at("raw"), ["feed"])
+    require_schema(spark, at("raw"), "raw_events")
+
+
+def test_a_replay_leaves_the_files_of_other_partitions_as_they_were(spark, at):
+    clean_landing(landing(spark, DIRTY_ROWS[:1]), at("valid"), at("unused"))
+    for load_id, time in {"01": f" {TIME}", "02": "never"}.items():
+        append_load(rejected_rows(landing(spark, [(1, "8", "share", time, "1")])), at("bad"), load_id)
+    untouched = data_files(at("bad/load=02"))
+    assert replay_quarantine(spark, at("valid"), at("bad")).count() == 1
+    assert data_files(at("bad/load=02")) == untouched and stored(at("bad")).total() == 1
+
+
+@pytest.mark.parametrize("parts", [1, 2])
+def test_only_a_files_first_line_can_open_with_a_byte_order_mark(spark, at, parts):
+    rows = [("a.csv", 1, "\ufeffa"), ("a.csv", 2, "\ufeffb")]
+    lines = table(spark, "landing_lines", "file_name line_no line_text", rows)
+    restore_files(lines.repartitionByRange(parts, "line_no"), at("files"))
+    assert bag(read_lines(spark, at("files"), ".csv")) == bag([("a.csv", "a"), ("a.csv", "\ufeffb")])
+
+
 def test_a_run_that_loses_rows_publishes_nothing(spark, at, inputs, monkeypatch):
     monkeypatch.setattr(report_run, "rejected_rows", lambda raw_events: raw_events.limit(1))
     with pytest.raises(RowCountMismatch):

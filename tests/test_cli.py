@@ -9,7 +9,8 @@ import millrace
 from millrace.cli.commands import COMMANDS
 from millrace.cli.main import build_parser, parse, run
 from millrace.jobs.counts.sql import EVENT_TYPE_COUNTS_TO_STORE
-from millrace.sources.tables import SchemaMismatch, table_uri
+from millrace.sources.schema_check import SchemaMismatch
+from millrace.sources.tables import table_uri
 from millrace.streaming.sql import STREAM_HOURLY_COUNTRY_COUNTS
 from tests.support.frames import ask, bag, data_files, stored_rows
 
@@ -41,7 +42,7 @@ def test_options_take_the_types_and_defaults_of_the_jobs_parameters():
     assert parse(["clean-landing", "--raw-events=a", "--valid-uri=b", "--quarantine-uri=c", "--keep-in=disk"]).keep_in
 
 
-@pytest.mark.parametrize("wrong", ["--pairs=few", "--keep-in=tape", "--s3-bucket=reports", "--output=data"])
+@pytest.mark.parametrize("wrong", ["--pairs=few", "--keep-in=tape", "--s3-bucket=reports", "--output=data", "--conf=a"])
 def test_wrong_calls_are_refused(wrong):
     with pytest.raises(SystemExit, match="2"):
         parse(["most-frequent-pairs", "--user-events=data/events", wrong])
@@ -77,16 +78,18 @@ def test_a_bucket_is_attached_to_the_session(strained):
     assert strained.conf.get("fs.s3a.bucket.reports.endpoint") == "http://a.invalid"
 
 
-def test_a_stream_drains_and_its_output_can_be_read(spark, data_dirs, option, at):
+def test_a_stream_takes_a_delivery_of_several_files_in_one_batch(spark, data_dirs, option, at):
     output = f"--output-uri={at('counts')}"
     inputs = [option("user_events"), option("user_profiles")]
-    run(spark, parse(["hourly-counts-stream", *inputs, output, "--files-per-batch=2"]))
-    assert len(list(Path(at("counts/commits")).glob("0*"))) == 2
+    run(spark, parse(["hourly-counts-stream", *inputs, output]))
+    assert len(list(Path(at("counts/commits")).glob("0*"))) == 1
     run(spark, parse(["hourly-counts-so-far", output, "--output", at("copy")]))
     assert bag(stored_rows(data_files(at("copy")))) == bag(ask(data_dirs["odd"], STREAM_HOURLY_COUNTRY_COUNTS))
 
 
 def test_the_package_runs_as_a_program(data_dirs, option, at):
     command = ["publish-type-counts", option("user_events"), f"--destination-uri={at('counts')}"]
+    command += ["--conf", "spark.sql.parquet.compression.codec=gzip", "--conf", "spark.sql.shuffle.partitions=2"]
     subprocess.run([sys.executable, "-m", "millrace", *command], cwd=Path(millrace.__file__).parents[1], check=True)
     assert bag(stored_rows(data_files(at("counts")))) == bag(ask(data_dirs["odd"], EVENT_TYPE_COUNTS_TO_STORE))
+    assert all(path.name.endswith(".gz.parquet") for path in data_files(at("counts")))
