@@ -1,81 +1,89 @@
-"""The chance that a walk over observed steps ever reaches a target state."""
+"""The chance that a walk over observed steps ever reaches a target state.
+
+States are cut, busiest first, into blocks of bounded size. In each pass a task solves a block exactly, with the other
+states held at their bounds, so a loop within a block costs nothing however slow it is to leave. The cuts shift from
+pass to pass. Beside its lower bound every state carries the chance that is still undecided, and the passes end when
+that is negligible everywhere.
+"""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import constant
-from millrace.operators.aggregates import top_k
+from millrace.functions.columns import whole_quotient
 from millrace.operators.joins import enrich
+from millrace.operators.windows import sequence_number
 from millrace.plans.lineage import Workspace, materialise
 
-DEFAULT_CORE_STATES = 500
-
 
 def reach_probability(
-    steps: DataFrame, target: str, core_states: int = DEFAULT_CORE_STATES, tolerance: float = 1e-12
+    steps: DataFrame, target: str, block_states: int = 1_500, tolerance: float = 1e-12, max_passes: int = 200
 ) -> DataFrame:
     """``state``, ``visits`` and ``reach``, from ``cnt`` per ``state`` and ``successor``. A null successor ends a walk.
 
     ``reach`` is the smallest non-negative solution of: 1 at the target, and elsewhere the successors' mean reach. It
-    is exactly 0 where no steps lead to the target.
-
-    The most visited states, at most ``core_states``, are solved exactly as one small linear system; usually that is
-    all of them. Any further states stay distributed, and are updated in turn with the core until nothing moves.
+    is exactly 0 where no steps lead to the target, and elsewhere at most ``tolerance`` too low. If ``max_passes`` do
+    not prove that, an error is raised.
     """
     with Workspace(steps.sparkSession) as inputs, Workspace(steps.sparkSession) as passes:
         steps = inputs.materialise(steps)
-        totals = steps.groupBy("state").agg(F.sum("cnt").alias("visits"))
-        core = top_k(totals, "visits", core_states, ["state"]).select("state", (F.col("top_place") - 1).alias("index"))
-        states = inputs.materialise(totals.join(core, "state", "left").withColumn("reach", F.lit(0.0)))
-        state_count = states.count()
-        size = min(state_count, core_states)
+        totals = steps.groupBy("state").agg(F.sum("cnt").alias("visits")).withColumn("quietness", -F.col("visits"))
+        states = inputs.materialise(sequence_number(totals, [], ["quietness", "state"], "place"))
+        moves = inputs.materialise(_moves(steps, states, target))
 
-        while True:
-            solved = constant(_solve_core(_moves(steps, states, target), size), "array<double>")
-            states = states.withColumn("reach", F.coalesce(F.get(solved, F.col("index")), "reach"))
-            if state_count == size:
-                break
-            states = passes.materialise(_step_once(_moves(steps, states, target)))
+        bounds, reaching = states.select("place", F.lit(0.0).alias("reach"), F.lit(1.0).alias("undecided")), 0
+        for number in range(max_passes):
+            bounds = passes.materialise(_solve_blocks(moves, bounds, block_states, number % 2 * (block_states // 2)))
             passes.keep_latest(1)
-            if states.where(F.col("reach") - F.col("before") > F.col("reach") * tolerance).isEmpty():
-                break
-        return materialise(states.select("state", "visits", "reach"))
+            error, now_reaching = bounds.agg(F.max("undecided"), F.count_if(F.col("reach") > 0)).first()
+            if (error or 0) <= tolerance:
+                return materialise(states.join(bounds, "place").select("state", "visits", "reach"))
+            if now_reaching == reaching:
+                # No further state has found a way to the target, so none ever will.
+                bounds = bounds.withColumn("undecided", F.when(F.col("reach") > 0, F.col("undecided")).otherwise(0.0))
+            reaching = now_reaching
+        raise RuntimeError(f"the reach may still be off by {error:g}; raise block_states or max_passes")
 
 
 def _moves(steps: DataFrame, states: DataFrame, target: str) -> DataFrame:
-    """Each step with both ends' current figures. Steps out of the target lead to a fixed reach of 1."""
-    ahead = states.select(F.col("state").alias("successor"), F.struct("index", "reach").alias("next"))
-    moves = enrich(enrich(steps, states, "state", "inner"), ahead, "successor")
+    """Each step by the places of its ends. A step out of the target ends the walk, which has then ``arrived``."""
+    ahead = states.select(F.col("state").alias("successor"), F.col("place").alias("next_place"))
     arrived = F.col("state") == target
-    return moves.withColumns(
-        {
-            "next_index": F.when(~arrived, F.col("next.index")),
-            "next_reach": F.when(arrived, 1.0).otherwise(F.coalesce("next.reach", F.lit(0.0))),
-        }
+    placed = enrich(steps, states.select("state", "place"), "state", "inner")
+    return enrich(placed, ahead, "successor", like=steps).select(
+        "place", F.when(~arrived, F.col("next_place")).alias("next_place"), "cnt", arrived.alias("arrived")
     )
 
 
-def _step_once(moves: DataFrame) -> DataFrame:
-    mean_reach = F.sum(F.col("cnt") * F.col("next_reach")) / F.col("visits")
-    return moves.groupBy("state", "visits", "index", F.col("reach").alias("before")).agg(mean_reach.alias("reach"))
+def _solve_blocks(moves: DataFrame, bounds: DataFrame, block_states: int, shift: int) -> DataFrame:
+    """New ``reach`` and ``undecided`` per ``place``. A task gets at most one row per pair of its block's states."""
 
+    def solve(cells: pd.DataFrame) -> pd.DataFrame:
+        places, rows = np.unique(cells["place"], return_inverse=True)
+        stays = cells["inner_place"].notna().to_numpy()
+        within = np.zeros((len(places), len(places)))
+        within[rows[stays], np.searchsorted(places, cells["inner_place"][stays])] = cells["cnt"][stays]
+        system, solved = np.diag(np.bincount(rows, cells["cnt"])) - within, {"place": places}
+        for name in ("reach", "undecided"):
+            solved[name] = outward = np.bincount(rows, cells[name] * ~stays)
+            # States with no way out stay 0. Leaving them out also keeps closed loops from making the system singular.
+            live = fresh = outward > 0
+            while (fresh := within[:, fresh].any(axis=1) & ~live).any():
+                live = live | fresh
+            outward[live] = np.linalg.solve(system[np.ix_(live, live)], outward[live]).clip(0, 1)
+        return pd.DataFrame(solved)
 
-def _solve_core(moves: DataFrame, size: int) -> list[float]:
-    """The exact reach of the core states, with that of all other states held fixed. Collects ``size**2`` numbers."""
-    weight = F.col("cnt") * F.when(F.isnull("next_index"), F.col("next_reach")).otherwise(1.0)
-    cells = moves.where(F.isnotnull("index")).groupBy("index", "next_index", "visits").agg(F.sum(weight))
-    within, outward = np.zeros((size, size)), np.zeros(size)
-    for index, next_index, visits, total in cells.collect():
-        if next_index is None:
-            outward[index] = total / visits
-        else:
-            within[index, next_index] = total / visits
-
-    # States with no way to the target are 0. Leaving them out also keeps closed loops from making the system singular.
-    live = outward > 0
-    while (grown := live | (within[:, live] > 0).any(axis=1)).sum() > live.sum():
-        live = grown
-    reach = np.zeros(size)
-    reach[live] = np.linalg.solve(np.eye(live.sum()) - within[np.ix_(live, live)], outward[live])
-    return reach.clip(0, 1).tolist()
+    block, next_block = (whole_quotient(F.col(end) - 1 + shift, block_states) for end in ("place", "next_place"))
+    cnt, reach = F.col("cnt"), F.coalesce("reach", F.col("arrived").cast("double"))
+    return (
+        enrich(moves, bounds.withColumnRenamed("place", "next_place"), "next_place")
+        .groupBy(block.alias("block"), "place", F.when(block == next_block, F.col("next_place")).alias("inner_place"))
+        .agg(
+            F.sum(cnt).alias("cnt"),
+            F.sum(cnt * reach).alias("reach"),
+            F.sum(cnt * F.coalesce("undecided", F.lit(0.0))).alias("undecided"),
+        )
+        .groupBy("block")
+        .applyInPandas(solve, "place bigint, reach double, undecided double")
+    )

@@ -18,9 +18,9 @@ STEPS = [
 ]
 
 
-@pytest.mark.parametrize("core_states", [500, 3])
-def test_reach_is_the_smallest_solution(spark, core_states):
-    rows = reach_probability(inline_table(spark, STEPS, SCHEMA), "buy", core_states).collect()
+@pytest.mark.parametrize("block_states", [500, 3])
+def test_reach_is_the_smallest_solution(spark, block_states):
+    rows = reach_probability(inline_table(spark, STEPS, SCHEMA), "buy", block_states).collect()
     reach = {row.state: row.reach for row in rows}
     assert reach == pytest.approx({"view": 1 / 3, "cart": 2 / 3, "buy": 1, "rare": 1 / 3, "rarer": 1 / 3, "trap": 0})
     assert reach["trap"] == 0 and reach["buy"] == 1
@@ -28,3 +28,23 @@ def test_reach_is_the_smallest_solution(spark, core_states):
 
 def test_a_target_that_never_occurs_is_never_reached(spark):
     assert {row.reach for row in reach_probability(inline_table(spark, STEPS, SCHEMA), "other").collect()} == {0}
+
+
+@pytest.mark.parametrize(("busy_states", "block_states"), [(17, 1500), (600, 1500), (599, 200)])
+def test_a_loop_that_is_slow_to_leave_is_solved_exactly_among_any_number_of_states(spark, busy_states, block_states):
+    steps = [(f"busy {number}", to, 10**9) for number in range(busy_states) for to in ("ping", None)]
+    steps += [("ping", "pong", 10**7), ("pong", "ping", 10**7), ("pong", "buy", 1), ("pong", None, 3), ("buy", None, 1)]
+    rows = reach_probability(inline_table(spark, steps, SCHEMA), "buy", block_states, max_passes=4).collect()
+    wanted = {"busy": 0.125, "ping": 0.25, "pong": 0.25, "buy": 1}
+    assert [row.reach for row in rows] == pytest.approx([wanted[row.state[:4]] for row in rows])
+
+
+def test_an_answer_that_is_not_proven_is_refused(spark):
+    with pytest.raises(RuntimeError, match="may still be off"):
+        reach_probability(inline_table(spark, STEPS, SCHEMA), "buy", block_states=1, max_passes=2)
+
+
+def test_a_closed_loop_across_blocks_ends_the_passes_too(spark):
+    steps = [("a", "b", 2), ("b", "a", 2), ("buy", None, 1)]
+    rows = reach_probability(inline_table(spark, steps, SCHEMA), "buy", block_states=1, max_passes=3).collect()
+    assert {row.state: row.reach for row in rows} == {"a": 0, "b": 0, "buy": 1}
