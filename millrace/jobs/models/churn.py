@@ -1,6 +1,8 @@
 """How likely each user is to stay away."""
 
+import logging
 from datetime import date
+from math import ceil
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +14,8 @@ from millrace.jobs.quality.arrivals import received_days
 from millrace.plans.lineage import materialise
 from millrace.sources.tables import load_all
 
+log = logging.getLogger(__name__)
+
 # The last digits of a fit depend on the order in which tasks report, so they are dropped.
 _COEFFICIENT_DIGITS = 5
 
@@ -19,37 +23,47 @@ _COEFFICIENT_DIGITS = 5
 def score_churn(user_events: DataFrame, user_transactions: DataFrame, horizon_days: int = 14) -> DataFrame:
     """Score each user's chance of having no event in the log's last ``horizon_days``, next to what really happened.
 
-    A logistic regression learns from the same question asked one horizon earlier, whose answers are all known at the
-    cutoff. Nothing received from the cutoff on reaches the model or its features, so ``stayed_away`` is a fair test.
+    A logistic regression learns from the same question asked at an earlier cutoff: one horizon earlier, or halfway
+    through the history if that is shorter than two. It is asked for several lengths of absence, with the length as a
+    feature, so the model also answers for a horizon longer than any it could observe. Nothing received from the
+    cutoff on reaches the model or its features, so ``stayed_away`` is a fair test.
     """
-    _, last_day = received_days(user_events)
-    snapshots = materialise(_snapshots(user_events, user_transactions, last_day, horizon_days))
-    score = _fit(snapshots.where(F.col("horizons_back") == 2), horizon_days)
-    at_cutoff = snapshots.where(F.col("horizons_back") == 1)
-    return at_cutoff.select("user_id", "idle_days", "stayed_away", score.alias("score"))
+    first_day, last_day = received_days(user_events)
+    history_days = 0 if last_day is None else (last_day - first_day).days + 1 - horizon_days
+    lead = max(1, min(horizon_days, history_days // 2))
+    snapshots = materialise(_snapshots(user_events, user_transactions, last_day, horizon_days, lead))
+
+    def asked(days_back: int, *spans: int) -> DataFrame:
+        rows = snapshots.where(F.col("days_back") == days_back).withColumn("span", F.explode(F.lit(sorted(set(spans)))))
+        return rows.withColumn("stayed_away", F.coalesce(F.col("days_to_return") >= F.col("span"), F.lit(True)))
+
+    score = _fit(asked(lead, ceil(lead / 3), ceil(2 * lead / 3), lead))
+    return asked(0, horizon_days).select("user_id", "idle_days", "stayed_away", score.alias("score"))
 
 
-def _snapshots(user_events: DataFrame, user_transactions: DataFrame, last_day: date | None, horizon: int) -> DataFrame:
-    """Each user as seen one and two horizons before the end, and whether they stayed away for the horizon after."""
+def _snapshots(
+    user_events: DataFrame, user_transactions: DataFrame, last_day: date | None, horizon: int, lead: int
+) -> DataFrame:
+    """Each user as seen at the cutoff and ``lead`` days before it, and the days from then until their next event."""
 
     def days_of(rows: DataFrame, is_event: bool) -> DataFrame:
         return rows.select("user_id", day_of("received_at").alias("day"), F.lit(is_event).alias("is_event"))
 
     days = days_of(user_events, True).union(days_of(user_transactions, False)).where(F.isnotnull("user_id")).distinct()
-    cutoff = F.date_add(F.lit(last_day).cast("date"), 1 - F.col("horizons_back") * horizon)
-    aged = days.withColumn("horizons_back", F.explode(F.lit([1, 2]))).withColumn("age", F.datediff(cutoff, "day"))
+    cutoff = F.date_add(F.lit(last_day).cast("date"), 1 - horizon - F.col("days_back"))
+    aged = days.withColumn("days_back", F.explode(F.lit([0, lead]))).withColumn("age", F.datediff(cutoff, "day"))
 
     age, is_event = F.col("age"), F.col("is_event")
     active, paid = is_event & (age > 0), ~is_event & (age > 0)
     return (
-        aged.groupBy("user_id", "horizons_back")
+        aged.groupBy("user_id", "days_back")
         .agg(
             F.min(F.when(active, age)).alias("idle_days"),
             F.max(F.when(active, age)).alias("known_days"),
             F.count_if(active).alias("active_days"),
             F.count_if(active & (age <= 2 * horizon)).alias("recent_active_days"),
             F.count_if(paid & (age <= 2 * horizon)).alias("recent_paying_days"),
-            (F.count_if(is_event & age.between(1 - horizon, 0)) == 0).alias("stayed_away"),
+            F.min(F.when(is_event & (age <= 0), -age)).alias("days_to_return"),
         )
         .where(F.isnotnull("idle_days"))
     )
@@ -60,14 +74,14 @@ def _features() -> list[Column]:
     # A pause says more about someone who used to come daily than about someone who came twice a month.
     visits_missed = idle * active / (F.col("known_days") - idle + 7)
     counts = [idle, visits_missed, active, F.col("recent_active_days"), F.col("recent_paying_days")]
-    return [F.sqrt(idle), *map(F.log1p, counts)]
+    return [F.log("span"), F.sqrt(idle), *map(F.log1p, counts)]
 
 
-def _fit(training: DataFrame, horizon: int) -> Column:
+def _fit(training: DataFrame) -> Column:
     """The learned chance as an expression over a snapshot's columns."""
     if training.select("stayed_away").distinct().count() < 2:
-        # With too short a history to have seen both outcomes, all that is known is that longer pauses are worse.
-        return F.col("idle_days") / (F.col("idle_days") + horizon)
+        log.warning("the history does not show both users who return and users who stay away, so nothing is learned")
+        return F.col("idle_days") / (F.col("idle_days") + F.col("span"))
     features = _features()
     label = F.col("stayed_away").cast("double")
     examples = training.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))

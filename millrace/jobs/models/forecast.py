@@ -16,27 +16,29 @@ _BASELINE_DAYS = 28
 _POOLING_EVENTS = 2_000
 
 
-def forecast_last_week(user_events: DataFrame, event_kinds: DataFrame, history_weeks: int = 12) -> DataFrame:
-    """Forecast each catalog type's counts for the log's last seven days from the weeks before them.
+def forecast_last_week(user_events: DataFrame, event_kinds: DataFrame, half_life_weeks: float = 12) -> DataFrame:
+    """Forecast each catalog type's counts for the log's last seven days from all days before them.
 
-    The forecast is the type's recent daily level times a learned weekday factor. A rare type borrows its factors from
-    all types together. ``baseline``, the flat mean of the last 28 days, is the figure to beat.
+    The forecast is the type's recent daily level times a learned weekday factor, in which a week counts half as much
+    for every ``half_life_weeks`` of its age. A rare type borrows its factors from all types together. ``baseline``,
+    the flat mean of the last 28 days, is the figure to beat.
     """
     first_day, last_day = received_days(user_events)
     if last_day is None:
         return empty_table(user_events.sparkSession, _SCHEMA)
     test_start = last_day - timedelta(days=_WEEK - 1)
-    history_start = max(first_day, test_start - timedelta(days=max(history_weeks * _WEEK, _BASELINE_DAYS)))
-    counts = daily_type_counts(user_events, event_kinds, min(history_start, test_start), last_day)
+    counts = daily_type_counts(user_events, event_kinds, min(first_day, test_start), last_day)
 
     age, cnt = F.datediff(F.lit(test_start), "received_day"), F.col("cnt")
     recent = age.between(1, _BASELINE_DAYS)
+    # As decimals, the weights add up to the same sum in any order.
+    weight = F.when(age > 0, F.pow(0.5, F.floor((age - 1) / _WEEK) / half_life_weeks)).cast("decimal(10, 9)")
     # Every earlier day is filed under the test day that has its weekday, which leaves seven rows per type.
     test_day = F.date_add(F.lit(test_start), F.pmod(-age, F.lit(_WEEK))).alias("test_day")
     weekdays = counts.groupBy("event_type", test_day).agg(
         sum_or_zero(F.when(age <= 0, cnt)).alias("actual"),
-        sum_or_zero(F.when(age > 0, cnt)).alias("past_events"),
-        F.count_if(age > 0).alias("past_days"),
+        sum_or_zero(weight * cnt).cast("double").alias("past_events"),
+        sum_or_zero(weight).cast("double").alias("past_days"),
         sum_or_zero(F.when(recent, cnt)).alias("recent_events"),
         F.count_if(recent).alias("recent_days"),
     )
@@ -55,7 +57,7 @@ def forecast_last_week(user_events: DataFrame, event_kinds: DataFrame, history_w
         F.col("test_day").alias("received_day"),
         "actual",
         (F.col("type_recent_events") / _BASELINE_DAYS).alias("baseline"),
-        F.coalesce(level * factor, F.lit(0.0)).alias("forecast"),
+        F.round(F.coalesce(level * factor, F.lit(0.0)), 6).alias("forecast"),
     )
 
 

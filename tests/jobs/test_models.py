@@ -37,9 +37,13 @@ def churn(spark, data_dir):
                 WHERE user_id IS NOT NULL GROUP BY user_id HAVING idle IS NOT NULL"""
     assert bag(rows.drop(columns="score").itertuples(index=False)) == bag(ask(data_dir, facts))
     assert rows.score.between(0, 1).all()
+    assert_beats_baselines(rows)
+
+
+def assert_beats_baselines(rows, allowance=0):
     away = rows.stayed_away
     if min(away.sum(), len(away) - away.sum()) >= 200:
-        assert area_under_roc(rows.score, away) > area_under_roc(rows.idle_days, away)
+        assert area_under_roc(rows.score, away) > area_under_roc(rows.idle_days, away) - allowance
         assert ((rows.score - away) ** 2).mean() < away.var(ddof=0)
 
 
@@ -176,3 +180,21 @@ def test_planted_oddities_score_highest_each_for_its_own_reason(spark):
     scored = score_transactions(table(spark, "user_transactions", "txn_id user_id ts amount", rows))
     oddest = scored.orderBy(F.desc("score")).limit(3).select("txn_id", "main_reason")
     assert dict(oddest.collect()) == dict(enumerate(planted))
+
+
+@pytest.mark.parametrize("days", [21, 28])
+def test_churn_is_learned_from_a_log_shorter_than_two_horizons(spark, data_dirs, days):
+    tables = load_all(spark, data_dirs["large_sample"], "user_events", "user_transactions")
+    is_recent = F.col("received_at").cast("date") > received_days(tables[0])[1] - timedelta(days=days)
+    rows = score_churn(*[table.where(is_recent) for table in tables]).toPandas()
+    assert 200 <= rows.stayed_away.sum() <= len(rows) - 200
+    assert_beats_baselines(rows, allowance=0.02)
+
+
+def test_the_first_of_twenty_weeks_bears_on_the_forecast(spark):
+    def forecast_for(days):
+        events = table(spark, "user_events", "event_type received_at", [("login", after(days=day)) for day in days])
+        return [row.forecast for row in sorted(forecast_last_week(events, kinds).collect())]
+
+    kinds = table(spark, "event_kinds", "event_type", [("login",)])
+    assert forecast_for(range(140)) == [1] * 7 and forecast_for([*range(140), *[0] * 50])[0] > 1.1
