@@ -17,7 +17,7 @@ from millrace.functions.columns import ColumnOrName, as_column
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _UP_TO_NEXT_JSON_NUMBER = rf'\G((?:[^"\d-]++|{_JSON_STRING})*+)(-?\d[\d.eE+-]*+)'
-_JSON_NUMBER_THAT_PARSING_RESPELLS = r'"\s*+:\s*+(?:-0|-?\d++[.eE])'
+_JSON_NUMBER_THAT_PARSING_RESPELLS = r'(?:"\s*+:|[\[,])\s*+(?:-0|-?\d++[.eE])'
 
 _ERROR_FIELD = "error"
 _STRICT_JSON = {
@@ -46,15 +46,15 @@ def parse_csv_line(line: ColumnOrName, names: Sequence[str]) -> Column:
 def parse_json_line(line: ColumnOrName, names: Sequence[str]) -> Column:
     """Exactly one strict JSON object, of which the top-level keys in ``names`` are kept, the last if repeated.
 
-    Strings are unescaped, numbers keep their spelling, and other values are given as compact JSON.
+    Strings are unescaped, other values are given as compact JSON, and numbers keep their spelling at any depth.
     """
-    line = as_column(line)
-    numbers_quoted = F.regexp_replace(line, _UP_TO_NEXT_JSON_NUMBER, '$1"$2"')
+    line, tag = as_column(line), uuid4().hex
+    numbers_quoted = F.regexp_replace(line, _UP_TO_NEXT_JSON_NUMBER, f'$1"{tag}$2"')
 
     def with_numbers_as_written(both: Column) -> Column:
         parsed, quoted = both[0], both[1]
-        fields = [F.when(parsed[name].rlike(r"^[\[{]"), parsed[name]).otherwise(quoted[name]) for name in names]
-        return F.when(parsed.isNotNull(), F.struct(*[field.alias(name) for field, name in zip(fields, names)]))
+        fields = [F.regexp_replace(quoted[name], f'^{tag}|"{tag}([^"]*+)"', "$1").alias(name) for name in names]
+        return F.when(parsed.isNotNull(), F.struct(*fields))
 
     # Parsing turns 1e2 into 100.0, which cleaning would accept as an amount. The rare such line is parsed twice.
     record = _only_json_object(line, names)

@@ -1,9 +1,12 @@
 """A preview of the country rollup from a repeatable sample."""
 
+from os.path import commonprefix
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.counts.countries import count_by_country_and_type
+from millrace.operators.layout import FILE, one_row_per_file
 from millrace.sources.tables import load_all
 
 _DRAWS = 2**32
@@ -12,10 +15,14 @@ _DRAWS = 2**32
 def sample_stored_rows(stored: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row of a Parquet table with the chance ``fraction``.
 
-    A row's draw is a hash of its file name and its index in that file. So identical rows are drawn independently,
-    and, unlike with ``DataFrame.sample``, the sample does not change with the size of the cluster.
+    A row's draw is a hash of its file's path within the table and its index in that file. So identical rows are drawn
+    independently, and, unlike with ``DataFrame.sample``, the sample changes neither with the size of the cluster nor
+    with the table's location.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(_DRAWS))
+    path = F.col("_metadata.file_path")
+    first, last = one_row_per_file(stored).agg(F.min(FILE), F.max(FILE)).first()
+    root_length = commonprefix([first or "", last or ""]).rfind("/") + 1
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.substr(path, F.lit(root_length + 1)), "_metadata.row_index"), F.lit(_DRAWS))
     return stored.where(draw < fraction * _DRAWS)
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs.ledger.history import timed_transactions
-from millrace.operators.folds import Latest, Total
+from millrace.functions.columns import all_present
+from millrace.jobs.ledger.history import timed_transactions, with_parsed_time
+from millrace.operators.folds import Highest, Latest, Total
 from millrace.operators.joins import enrich
 from millrace.operators.sliced_window import SlicedWindow
 from millrace.plans.lineage import materialise
@@ -32,25 +33,28 @@ def double_charge_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_refunds(user_transactions: DataFrame) -> DataFrame:
-    """Give every timed refund of a user that user's latest payment of the same size up to its time, if any.
+    """Give every refund its user's latest payment of the same size up to its time, if any.
 
-    ``is_covered`` is false if, with this refund, the user has had that sum refunded more often than they have paid it.
+    A refund ``is_covered`` if such a payment is left that no earlier refund has used up. One without a user or a
+    readable time cannot be traced, and is not covered.
     """
-    ledger = timed_transactions(user_transactions).where(F.isnotnull("user_id") & (F.col("amount") != 0))
+    is_refund, is_traceable = F.col("is_refund"), all_present("user_id", "ts")
+    ledger = with_parsed_time(user_transactions)
     ledger = ledger.withColumns({"size": F.abs("amount"), "is_refund": F.col("amount") < 0})
-    is_refund = F.col("is_refund")
-    so_far = {
-        "payment": Latest(F.when(~is_refund, F.struct("txn_id", "ts"))),
-        "refundable": Total(F.when(is_refund, -1).otherwise(1)),
-    }
+    # Refunds without a time come before all payments, and those without a user meet none.
+    ledger = ledger.where(is_refund | (is_traceable & (F.col("amount") > 0)))
+    step = F.when(is_refund, 1).otherwise(-1)
+    so_far = {"payment": Latest(F.when(~is_refund, F.struct("txn_id", "ts"))), "excess": Total(step)}
+    # A refund finds no payment left exactly if it takes the excess of refunds over payments to a new high.
+    before = {"highest_before": Highest(F.col("excess") - step)}
     timeline = SlicedWindow(ledger, ["user_id", "size"], ["ts", "is_refund", "txn_id"])
-    refunds = timeline.accumulate(ledger, so_far).where(is_refund)
+    refunds = timeline.accumulate(ledger, so_far, before).where(is_refund)
     return refunds.select(
         "txn_id",
         *_CHARGE,
         F.col("payment.txn_id").alias("payment_txn_id"),
         F.col("payment.ts").alias("payment_ts"),
-        (F.col("refundable") >= 0).alias("is_covered"),
+        (F.col("excess") <= F.col("highest_before")).alias("is_covered"),
     )
 
 

@@ -92,12 +92,17 @@ WINDOW charge AS (PARTITION BY user_id, ts, amount) QUALIFY txn_id <> original_t
 """
 
 REFUND_PAYMENT_MATCHES = f"""
-SELECT r.txn_id, r.user_id, r.ts, r.amount, p.txn_id AS payment_txn_id, p.ts AS payment_ts,
-       count(p.txn_id) OVER (PARTITION BY r.txn_id) >= refund_no AS is_covered
-FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id, amount ORDER BY ts, txn_id) AS refund_no
-    FROM {TIMED_LEDGER} WHERE user_id IS NOT NULL AND ts IS NOT NULL AND amount < 0
-) r
-LEFT JOIN {TIMED_LEDGER} p ON p.user_id = r.user_id AND p.amount = -r.amount AND p.ts <= r.ts
-QUALIFY row_number() OVER (PARTITION BY r.txn_id ORDER BY p.ts DESC, p.txn_id DESC) = 1
+WITH matched AS (
+    SELECT r.txn_id, r.user_id, r.ts, r.amount, p.txn_id AS payment_txn_id, p.ts AS payment_ts, refund_no,
+           refund_no - count(p.txn_id) OVER (PARTITION BY r.txn_id) AS shortfall
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id, amount ORDER BY ts NULLS FIRST, txn_id) AS refund_no
+        FROM {TIMED_LEDGER} WHERE amount < 0
+    ) r
+    LEFT JOIN {TIMED_LEDGER} p ON p.user_id = r.user_id AND p.amount = -r.amount AND p.ts <= r.ts
+    QUALIFY row_number() OVER (PARTITION BY r.txn_id ORDER BY p.ts DESC, p.txn_id DESC) = 1
+)
+SELECT * EXCLUDE (refund_no, shortfall), shortfall <= greatest(0, max(shortfall) OVER earlier) AS is_covered
+FROM matched
+WINDOW earlier AS (PARTITION BY user_id, amount ORDER BY refund_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """

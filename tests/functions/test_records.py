@@ -62,6 +62,8 @@ def test_json_values(spark):
         '{"a": 1e2, "b": 10.50}': ("1e2", "10.50"),
         '{"a": -0, "b": 123456789012345678901234567890}': ("-0", "123456789012345678901234567890"),
         '{"a": true, "b": [1,{"c":"d"}]}': ("true", '[1,{"c":"d"}]'),
+        '{"a": [1e999], "b": [1e2, 1.50, "1.50"]}': ("[1e999]", '[1e2,1.50,"1.50"]'),
+        '{"a": {"c": [0, 0.12345678901234567890123]}, "b": "[1.0]"}': ('{"c":[0,0.12345678901234567890123]}', "[1.0]"),
         '{"a": 1.0, "b": "' + '\\"' * 50_000 + '"}': ("1.0", '"' * 50_000),
     }
     assert parsed(spark, parse_json_line, wanted) == wanted

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from math import ceil, floor, sqrt
+from shutil import copytree
 
 import pytest
 
@@ -71,3 +72,11 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_tasks(strained, at):
     sample = bag(sample_stored_rows(stored, 0.1, seed=1))
     strained.conf.set("spark.sql.files.maxPartitionNum", 1)
     assert bag(sample_stored_rows(stored, 0.1, seed=1)) == sample != bag(sample_stored_rows(stored, 0.1, seed=2))
+
+
+def test_files_of_the_same_name_are_drawn_apart_wherever_the_table_lies(spark, at):
+    rows = spark.range(2000, numPartitions=1).selectExpr("id % 100 AS place", "id DIV 100 AS folder")
+    sample = bag(sample_stored_rows(write_parquet(rows, at("table"), ["folder"]), 0.1, seed=1))
+    assert len({place for place, _ in sample}) > 70
+    copytree(at("table"), at("elsewhere"))
+    assert bag(sample_stored_rows(spark.read.parquet(at("elsewhere")), 0.1, seed=1)) == sample

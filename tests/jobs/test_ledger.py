@@ -52,6 +52,12 @@ def test_a_payment_covers_one_refund(spark):
     assert bag(rows.select("txn_id", "payment_txn_id", "is_covered")) == bag(wanted)
 
 
+def test_an_uncovered_refund_uses_up_no_later_payment_and_untraceable_ones_are_listed(spark):
+    rows = [(1, 1, -9), (1, 2, 9), (1, 3, -9), (None, 1, 9), (None, 2, -9), (2, None, 9), (2, 1, 9), (2, None, -9)]
+    wanted = [(1, None, False), (3, 2, True), (5, None, False), (8, None, False)]
+    assert bag(match_refunds(ledger(spark, rows)).select("txn_id", "payment_txn_id", "is_covered")) == bag(wanted)
+
+
 def test_an_export_is_in_one_order_across_even_files(strained, data_dirs, at):
     strained.conf.set("spark.sql.adaptive.enabled", "false")
     strained.conf.set("spark.sql.shuffle.partitions", 10)
