@@ -135,7 +135,7 @@ class BlockIndex:
         self._minima = np.minimum.reduceat(terms, starts).astype(np.float64)
 
     def search(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> Leaders:
-        """Every query walks its own order of blocks, in growing waves. Those that want the same block share a product."""
+        """Every query walks its own order of blocks, in growing waves. Those that want one block share a product."""
         magnitude = np.abs(queries) @ np.maximum(self._maxima.max(axis=0), -self._minima.min(axis=0))
         bounds = np.maximum(queries, 0) @ self._maxima.T + np.minimum(queries, 0) @ self._minima.T
         if magnitude.max() < _EXACT_IN_DOUBLES:

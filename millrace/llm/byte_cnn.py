@@ -97,7 +97,8 @@ def train_cnn(
 
 def _shortened(windows: np.ndarray, random: np.random.Generator) -> np.ndarray:
     rows, length = windows.shape
-    ends = np.where(random.random(rows) < _SHORTENED_SHARE, random.integers(_SHORTEST_WINDOW, length // 2, rows), length)
+    is_short = random.random(rows) < _SHORTENED_SHARE
+    ends = np.where(is_short, random.integers(_SHORTEST_WINDOW, length // 2, rows), length)
     return np.where(np.arange(length) < ends[:, None], windows, BLANK)
 
 

@@ -11,7 +11,7 @@ from millrace.functions.columns import ColumnOrName, constant
 from millrace.plans.lineage import Workspace
 from millrace.plans.sizing import estimated_bytes
 
-_MIN_TASK_BYTES = 1 << 20
+_MIN_TASK_BYTES = 1 << 19
 _SMALL_TABLE_BYTES = 64 << 20
 # Spark's increasing ids hold the partition above, and the row's place in it below, this bit.
 _ROW_BITS = 33
@@ -35,10 +35,11 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small table, which is often a single row group, over the cores. A large one is left as it lies."""
+    """Deal a small table in few files, often a single row group, over the cores. Any other is left as it lies."""
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size <= _SMALL_TABLE_BYTES else rows
+    leaves_cores_idle = size <= _SMALL_TABLE_BYTES and tasks > max(len(rows.inputFiles()), 1)
+    return rows.repartition(tasks) if leaves_cores_idle else rows
 
 
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], work: Workspace) -> tuple[DataFrame, int]:

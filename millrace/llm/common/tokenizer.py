@@ -63,7 +63,7 @@ class TextEncoder:
         )
 
 
-def shared_encoder(spark: SparkSession, tokenizer_uri: str, end_id: int) -> "Broadcast[TextEncoder]":
+def shared_encoder(spark: SparkSession, tokenizer_uri: str, end_id: int) -> Broadcast[TextEncoder]:
     """An encoder for the executors, which need no access to the file. A worker keeps it from task to task."""
     return spark.sparkContext.broadcast(TextEncoder(files.read_bytes(spark, tokenizer_uri).decode(), end_id))
 
@@ -80,7 +80,8 @@ def _word_openers(definition: dict) -> np.ndarray:
         any(is_among(step, _WORD_SPLITTERS) for step in steps)
         and all(is_among(step, _WORDWISE_STEPS) for step in steps)
         and not definition["model"].get("dropout")
-        and not any(token["rstrip"] or token["normalized"] or any(map(str.isspace, token["content"])) for token in added)
+        and not any(token["rstrip"] or token["normalized"] for token in added)
+        and not any(character.isspace() for token in added for character in token["content"])
     )
     openers = np.full(256, wordwise)
     openers[_SPACE_LEAD_BYTES + [token["content"].encode()[0] for token in added]] = False

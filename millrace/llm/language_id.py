@@ -1,19 +1,20 @@
 """Telling a text's language with a byte convolutional network that reads all of it, window by window."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.byte_cnn import BLANK, ByteCnn, train_cnn
 from millrace.llm.common.arrays import byte_view, offsets_of, ragged_range, run_sums
 from millrace.llm.common.frames import balanced_sample, spread, with_fields
+from millrace.llm.common.model_files import load_arrays, save_arrays
 from millrace.llm.common.workers import column_function
 
 UNDETERMINED = "und"
@@ -47,6 +48,14 @@ class LanguageModel:
         scores = votes.max(axis=1) / np.maximum(votes.sum(axis=1), np.finfo(float).tiny)
         return pa.record_batch({"lang_pred": names, "score": scores}).to_struct_array()
 
+    def save(self, spark: SparkSession, uri: str) -> None:
+        save_arrays(spark, uri, languages=self.languages, **(asdict(self.network) if self.network else {}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, uri: str) -> "LanguageModel":
+        arrays = load_arrays(spark, uri)
+        return cls(tuple(arrays.pop("languages").tolist()), ByteCnn(**arrays) if arrays else None)
+
 
 def train_language_model(
     labelled: DataFrame,

@@ -99,5 +99,5 @@ def _pack_shards(capacity: int, steps_per_piece: int, shards: pa.RecordBatch, bo
         slots, sizes = np.fromiter(chain.from_iterable(bins), np.int64), np.array([len(filled) for filled in bins])
         in_slots = shard.take(np.argsort(np.argsort(slots, kind="stable")))
         first_slots, starts = np.repeat(offsets_of(sizes)[:-1], sizes), offsets_of(slots)[:-1]
-        sequence_ids = in_slots["position"].take(first_slots)
-        yield pa.record_batch({"key": in_slots["key"], "sequence_id": sequence_ids, "offset": starts - starts[first_slots]})
+        sequence_ids, offsets = in_slots["position"].take(first_slots), starts - starts[first_slots]
+        yield pa.record_batch({"key": in_slots["key"], "sequence_id": sequence_ids, "offset": offsets})

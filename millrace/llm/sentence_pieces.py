@@ -82,7 +82,7 @@ def _keeps_words_apart(processor: SentencePieceProcessor) -> bool:
 
 
 def encode_pieces(docs: DataFrame, model_uri: str, decoded: bool = False, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """Add ``ids``, exactly as the library encodes ``text`` without begin or end ids, and if asked their ``decoded`` text.
+    """Add ``ids``, as the library encodes ``text`` without begin or end ids, and if asked their ``decoded`` text.
 
     A null or empty text has no ids and decodes to the empty text; a text of any length is encoded whole. Every row
     stays, repeated ones too, and an empty table gives an empty one. The results replace columns of the same name.
@@ -111,7 +111,7 @@ def decode_pieces(rows: DataFrame, model_uri: str) -> DataFrame:
     return rows.withColumn("decoded", decode(F.array_compact("ids")))
 
 
-def _shared_words(docs: DataFrame, model: "Broadcast[PieceModel]", table_bytes: int) -> pa.RecordBatch | None:
+def _shared_words(docs: DataFrame, model: Broadcast[PieceModel], table_bytes: int) -> pa.RecordBatch | None:
     """The most widely shared words of the whole corpus with their ids, in at most ``table_bytes``."""
 
     def distinct_words(batches: Batches) -> Batches:

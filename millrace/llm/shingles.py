@@ -65,12 +65,12 @@ class Similarity:
     def _sketches(self, texts: pa.Array) -> pa.StructArray:
         shingles, offsets = _shingle_sets(texts, self.shingle_words)
         sizes = np.diff(offsets)
-        sums = {"low": run_sums(shingles, offsets), "high": run_sums(mix(shingles), offsets)}
+        sums = [run_sums(hashes.view(np.int64), offsets) for hashes in (shingles, mix(shingles))]
         cells = np.repeat(np.arange(len(texts)) * _PARITY_BITS, sizes) + (shingles.view(np.int64) & (_PARITY_BITS - 1))
         odd = np.bincount(cells, minlength=len(texts) * _PARITY_BITS).astype(np.uint8) & 1
         sketch = {
             "n_shingles": sizes,
-            "fingerprint": pa.record_batch({name: sum.view(np.int64) for name, sum in sums.items()}).to_struct_array(),
+            "fingerprint": pa.StructArray.from_arrays(sums, ["low", "high"]),
             "halves": matrix_rows(self._halves(shingles, offsets)),
             "parity": matrix_rows(np.packbits(odd).view(np.int64).reshape(len(texts), -1)),
         }
@@ -112,7 +112,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per run of anything but ASCII white space, with A to Z in lower case, and the offsets between the texts."""
+    """A hash per run of anything but ASCII white space, with A to Z in lower case, and the offsets between texts."""
     data, offsets = byte_view(texts)
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     continues = np.zeros(len(data) + 1, bool)

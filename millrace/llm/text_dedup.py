@@ -33,7 +33,9 @@ from millrace.sources.tables import empty_table
 BLOCK_ROWS = 256
 
 
-def near_duplicate_texts(docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = BLOCK_ROWS) -> DataFrame:
+def near_duplicate_texts(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, the smallest id that links lead to as ``component_id``, and ``kept``.
 
     A text that is null or has no word is linked with nothing; a text of any length is compared whole. Every row is
@@ -45,7 +47,9 @@ def near_duplicate_texts(docs: DataFrame, similarity: Similarity = Similarity(),
         return materialise(_verdicts(docs, similarity, block_rows, work).drop("row"))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = BLOCK_ROWS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """The rows that `near_duplicate_texts` keeps, with all their columns. Of rows alike in id and text, one stays."""
     row = spare_name()
     with Workspace(docs.sparkSession) as work:
@@ -70,7 +74,8 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_rows: int, work: Wo
     members = _bucket_members(nodes, similarity, work)
 
     components = label_components(_hub_links(members, nodes, texts, similarity, work), work)
-    further = _remaining_links(_open_tiles(members, nodes, components, block_rows, work), nodes, texts, similarity, work)
+    tiles = _open_tiles(members, nodes, components, block_rows, work)
+    further = _remaining_links(tiles, nodes, texts, similarity, work)
     if not further.isEmpty():
         components = label_components(further.union(components.select("node", "component")), work)
 
@@ -95,9 +100,8 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity, work: Workspace) -
     size = similarity.collection_size
     table = F.col("table")
     left, right = F.col("halves")[F.floor(table / size)], F.col("halves")[size + table % size]
-    keys = nodes.select("node", "halves", F.explode(F.sequence(F.lit(0), F.lit(size * size - 1))).alias("table")).select(
-        F.xxhash64(table, left, right).alias("key"), "table", "node"
-    )
+    in_every_table = nodes.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(size * size - 1))))
+    keys = in_every_table.select(F.xxhash64(table, left, right).alias("key"), "table", "node")
     buckets = keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
     shared = work.materialise(buckets.where(F.col("size") > 1).drop("size"))
     return work.materialise(enrich(keys, shared, "key", "inner", small_lookup=True))
@@ -136,7 +140,9 @@ def _texts_of(wanted: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame
     return work.materialise(found.dropDuplicates(["row"]))
 
 
-def _open_tiles(members: DataFrame, nodes: DataFrame, components: DataFrame, block_rows: int, work: Workspace) -> DataFrame:
+def _open_tiles(
+    members: DataFrame, nodes: DataFrame, components: DataFrame, block_rows: int, work: Workspace
+) -> DataFrame:
     """The sketches in the buckets that span several components, tiled. A bucket's largest component is settled."""
     labelled = work.materialise(
         members.drop("hub").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -178,8 +184,8 @@ def _plausible_pairs(
 
     Two nodes may meet in many tables. The pair belongs to the first of them.
     """
-    table, component, block, sizes = (members[name].to_numpy() for name in ("table", "component", "block", "n_shingles"))
-    within_block = np.equal(*[members[name].to_numpy() for name in TILE])
+    table, component, block = (members[name].to_numpy() for name in ("table", "component", "block"))
+    sizes, within_block = members["n_shingles"].to_numpy(), np.equal(*[members[name].to_numpy() for name in TILE])
     halves = padded_matrix(members["halves"], np.int32).reshape(len(members), 2, -1)
     parity = padded_matrix(members["parity"], np.int64).view(np.uint64)
     rows = np.arange(len(members))
@@ -217,7 +223,8 @@ def _confirmed_edges(similarity: Similarity, members: pa.RecordBatch, bounds: np
             first, second = root(component[a]), root(component[b])
             if first != second and similarity.links(sets[a], sets[b]):
                 merged_into[max(first, second)] = min(first, second)
-    yield pa.record_batch({"a": pa.array(merged_into.keys(), pa.int64()), "b": pa.array(merged_into.values(), pa.int64())})
+    ends = [pa.array(names, pa.int64()) for names in (merged_into.keys(), merged_into.values())]
+    yield pa.record_batch(ends, names=["a", "b"])
 
 
 def _component_ids(nodes: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:

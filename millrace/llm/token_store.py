@@ -54,7 +54,9 @@ class Layout:
         }
 
 
-def write_token_store(docs: DataFrame, uri: str, tokenizer_uri: str, end_id: int = 0, layout: Layout = Layout()) -> None:
+def write_token_store(
+    docs: DataFrame, uri: str, tokenizer_uri: str, end_id: int = 0, layout: Layout = Layout()
+) -> None:
     """Encode the ``text`` of every row, append ``end_id``, and write a new store at ``uri``. None is overwritten.
 
     A null or empty text is stored as the end id alone, and a text of any length whole. Null ids come first. Rows

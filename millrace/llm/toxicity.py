@@ -10,16 +10,17 @@ plain presence. But a book does not become toxic by holding every letter sequenc
 
 import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.common.arrays import list_array, text_slices
 from millrace.llm.common.frames import balanced_sample, spread, with_fields
+from millrace.llm.common.model_files import load_arrays, save_arrays
 from millrace.llm.common.workers import Batches, column_function, map_batches
 from millrace.plans.lineage import Workspace
 
@@ -76,6 +77,15 @@ class ToxicityModel:
         evidence = np.bincount(rows, strengths * self.ratios[features] * self.weights[features], len(texts))
         return _logistic(self.intercept + evidence)
 
+    def save(self, spark: SparkSession, uri: str) -> None:
+        fields = asdict(self)
+        save_arrays(spark, uri, **fields.pop("vocabulary"), **fields)
+
+    @classmethod
+    def load(cls, spark: SparkSession, uri: str) -> "ToxicityModel":
+        arrays = load_arrays(spark, uri)
+        return cls(Vocabulary(tuple(arrays.pop("lengths").tolist()), arrays.pop("hashes")), **arrays)
+
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -128,12 +138,14 @@ def _frequent_ngrams(toxic: DataFrame, n_toxic: int, lengths: tuple[int, ...]) -
 
     def locally_frequent(batches: Batches) -> Batches:
         for texts in (texts for batch in batches for texts in text_slices(batch["text"], _SLICE_BYTES)):
-            hashes, strengths = map(np.concatenate, zip(*[_ngram_strengths(text, lengths) for text in texts.to_pylist()]))
-            ngrams, places = np.unique(hashes, return_inverse=True)
+            held = [_ngram_strengths(text, lengths) for text in texts.to_pylist()]
+            hashes, strengths = map(np.concatenate, zip(*held))
+            ngrams, places = np.unique(hashes.view(np.int64), return_inverse=True)
             sums = np.bincount(places, strengths, len(ngrams)).astype(float)
-            yield pa.record_batch({"ngram": ngrams.view(np.int64), "sum": sums}).filter(sums >= _MIN_SUPPORT * len(texts))
+            yield pa.record_batch({"ngram": ngrams, "sum": sums}).filter(sums >= _MIN_SUPPORT * len(texts))
 
-    sums = map_batches(toxic, locally_frequent, "ngram bigint, sum double").groupBy("ngram").agg(F.sum("sum").alias("sum"))
+    local_sums = map_batches(toxic, locally_frequent, "ngram bigint, sum double")
+    sums = local_sums.groupBy("ngram").agg(F.sum("sum").alias("sum"))
     frequent = sums.where(F.col("sum") >= _MIN_SUPPORT * n_toxic).select("ngram").toArrow()
     return Vocabulary(lengths, np.sort(frequent["ngram"].to_numpy().view(np.uint64)))
 

@@ -71,8 +71,7 @@ def near_duplicate_vectors(
         nodes = work.materialise(distinct.withColumn("node", F.monotonically_increasing_id()))
         passes = passes_needed(nodes.count(), min_cosine, window, recall)
         pairs = work.materialise(_window_pairs(nodes, min_cosine, window, passes, seed, work))
-        results = nodes.select("digest", (F.col("copies") - 1).alias("n_links"), F.col("first_id").alias("component_id"))
-        results = results.where(F.col("n_links") > 0)
+        results = nodes.where("copies > 1").selectExpr("digest", "copies - 1 AS n_links", "first_id AS component_id")
         if not pairs.isEmpty():
             linked = results.unionByName(_linked_nodes(nodes, pairs, min_cosine, window, block_rows, work))
             results = linked.groupBy("digest").agg(
@@ -113,7 +112,9 @@ def _sort_keys(passes: int, seed: int, embeddings: pa.Array) -> pa.Array:
     return matrix_rows(keys)
 
 
-def _window_pairs(nodes: DataFrame, min_cosine: float, window: int, passes: int, seed: int, work: Workspace) -> DataFrame:
+def _window_pairs(
+    nodes: DataFrame, min_cosine: float, window: int, passes: int, seed: int, work: Workspace
+) -> DataFrame:
     """The distinct linked pairs that lie at most ``window`` places apart in the order of some pass.
 
     Only keys are sorted. The orders are then cut into segments by position, so equal keys burden no task, and each
