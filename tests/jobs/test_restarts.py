@@ -116,7 +116,7 @@ def merges_that_are_never_folded(spark, data_dir, root, with_stops):
     raw_events, user_events, profile_updates = load_all(spark, data_dir, "raw_events", "user_events", "profile_updates")
     seed_lookup(load(spark, data_dir, "user_profiles"), f"{root}/lookup")
     for load_id, half in {"early": 0, "late": 1}.items():
-        merge_landing_load(halves(raw_events, "landed_at")[half], load_id, f"{root}/valid", f"{root}/bad", fold_at=inf)
+        merge_landing_load(halves(raw_events, "landed_at")[half], load_id, f"{root}/valid", f"{root}/bad")
         apply_profile_changes(halves(profile_updates)[half], load_id, f"{root}/lookup", fold_at=inf)
         with_stops(partial(merge_event_counts, halves(user_events)[half], load_id, f"{root}/counts", fold_at=inf))
 
