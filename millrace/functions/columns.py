@@ -1,7 +1,7 @@
 """Small helpers for building column expressions."""
 
 import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -30,6 +30,11 @@ def computed_once(columns: Mapping[str, Column]) -> Column:
     return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
 
 
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once; in a ``when`` or a lambda Spark computes it at every mention."""
+    return F.transform(F.array(value), use)[0]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition is, and everywhere if there are none."""
     return reduce(and_, conditions, F.lit(True))

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from millrace.functions.columns import ColumnOrName, as_column
+from millrace.functions.columns import ColumnOrName, as_column, evaluate_once
 
 # Possessive quantifiers keep matching linear, and off the JVM's stack, however long a field is.
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -40,7 +40,7 @@ def parse_csv_line(line: ColumnOrName, names: Sequence[str]) -> Column:
     def as_record(values: Column) -> Column:
         return F.struct(*[F.when(values[place] != "", values[place]).alias(name) for place, name in enumerate(names)])
 
-    return F.when(line.rlike(record), _evaluate_once(fields, as_record))
+    return F.when(line.rlike(record), evaluate_once(fields, as_record))
 
 
 def parse_json_line(line: ColumnOrName, names: Sequence[str]) -> Column:
@@ -58,7 +58,7 @@ def parse_json_line(line: ColumnOrName, names: Sequence[str]) -> Column:
 
     # Parsing turns 1e2 into 100.0, which cleaning would accept as an amount. The rare such line is parsed twice.
     record = _only_json_object(line, names)
-    respelt = _evaluate_once(F.array(record, _only_json_object(numbers_quoted, names)), with_numbers_as_written)
+    respelt = evaluate_once(F.array(record, _only_json_object(numbers_quoted, names)), with_numbers_as_written)
     return F.when(line.rlike(_JSON_NUMBER_THAT_PARSING_RESPELLS), respelt).otherwise(record)
 
 
@@ -73,14 +73,9 @@ def _only_json_object(line: Column, names: Sequence[str]) -> Column:
         record, closing = F.get(parsed[marker], 0), F.get(parsed[marker], 1)
         return F.when(parsed[_ERROR_FIELD].isNull() & closing[marker].isNotNull(), record.dropFields(marker))
 
-    return _evaluate_once(F.from_json(wrapped, envelope, _STRICT_JSON), unwrap)
+    return evaluate_once(F.from_json(wrapped, envelope, _STRICT_JSON), unwrap)
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _evaluate_once(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once; inside a ``when`` Spark would compute it again for every mention."""
-    return F.transform(F.array(value), use)[0]
