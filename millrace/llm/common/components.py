@@ -45,7 +45,8 @@ def label_components(edges: DataFrame, work: Workspace, edges_per_group: int = E
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame, like: DataFrame) -> DataFrame:
     lookup = merge.select(F.col("node").alias(column), F.col("component").alias("merged"))
-    return enrich(rows, lookup, column, like=like).withColumn(column, F.coalesce("merged", column)).drop("merged")
+    joined = enrich(rows, lookup, column, like=like)
+    return joined.withColumn(column, F.coalesce("merged", column)).select(*rows.columns)
 
 
 def _propose(edges: pa.RecordBatch, bounds: np.ndarray, seed: int) -> Batches:

@@ -6,10 +6,12 @@ raise or lower the score. The patterns never backtrack over a run, so the time i
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import evaluate_once
 from millrace.llm.common.frames import with_fields
 
 CONTEXT_CHARACTERS = 40
@@ -164,13 +166,13 @@ def redact_personal_data(
     def redacted(spans: Column) -> Column:
         covered = _running(spans["end"], F.greatest).alias("covered")
         known = F.struct(spans.alias("spans"), covered, F.split(text, "").alias("characters"))
-        return F.when(F.size(spans) > 0, _let(known, rewrite)).otherwise(text)
+        return F.when(F.size(spans) > 0, evaluate_once(known, rewrite)).otherwise(text)
 
     def by_start(span: Column) -> Column:
         return F.struct(*[span[name].alias(name) for name in ("start", "end", "kind")])
 
     spans = F.sort_array(F.transform(_findings(text, recognisers, min_score), by_start))
-    return with_fields(docs, F.struct(_let(spans, redacted).alias("text")))
+    return with_fields(docs, F.struct(evaluate_once(spans, redacted).alias("text")))
 
 
 def _findings(text: Column, recognisers: Sequence[Recogniser], min_score: float) -> Column:
@@ -183,7 +185,7 @@ def _findings(text: Column, recognisers: Sequence[Recogniser], min_score: float)
         ]
         return F.filter(F.concat(*kinds), lambda finding: finding["score"] >= min_score)
 
-    return _let(F.array(*[text.rlike(hint) for hint in hints]), of_all_kinds)
+    return evaluate_once(F.array(*[text.rlike(hint) for hint in hints]), of_all_kinds)
 
 
 def _scored(text: Column, recogniser: Recogniser) -> Column:
@@ -212,24 +214,19 @@ def _scored(text: Column, recogniser: Recogniser) -> Column:
             )
 
         steps = F.transform(values, lambda value, place: (F.length(gaps[place]) + F.length(value)).cast("bigint"))
-        return F.transform(_let(steps, lambda known: _running(known, lambda a, b: a + b)), finding)
+        return F.transform(evaluate_once(steps, lambda known: _running(known, add)), finding)
 
     def if_any(values: Column) -> Column:
         cut = F.struct(values.alias("values"), F.split(text, recogniser.pattern).alias("gaps"))
-        return F.when(F.size(values) > 0, _let(cut, locate)).otherwise(F.array().cast(_FINDINGS))
+        return F.when(F.size(values) > 0, evaluate_once(cut, locate)).otherwise(F.array().cast(_FINDINGS))
 
-    return _let(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), if_any)
+    return evaluate_once(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), if_any)
 
 
 def _mentions(context: Column, words: str) -> Column:
     return context.rlike(rf"(?iU)\b(?:{words})\b")
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Inside a lambda Spark would compute it anew for each element."""
-    return F.transform(F.array(value), lambda known: body(known))[0]
-
-
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sums or maxima of a non-empty array, in rounds that double the distance looked back."""
 

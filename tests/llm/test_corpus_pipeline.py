@@ -54,7 +54,7 @@ def test_each_stage_makes_its_own_decision_and_keeps_all_columns(spark, data_dir
 
 
 def test_later_stages_pass_null_and_empty_texts_on(spark, data_dir):
-    docs = frame(spark, [*documents(NO_LANGUAGE.items()), (None,) * 5], COLUMNS)
+    docs = frame(spark, [*documents([(1, None), (2, ""), (3, " ")]), (None,) * 5], COLUMNS)
     for _, stage in corpus_pipeline.STAGES[1:-1]:
         assert bag(stage(spark, docs, data_dir)) == bag(docs)
     assert bag(corpus_pipeline.pack(spark, docs, data_dir).select("length")) == {(1,): 4}

@@ -19,10 +19,10 @@ from tests.support.frames import bag
 
 @pytest.fixture(scope="module")
 def ask(data_dirs):
-    connection = duckdb.connect(config={"threads": 2})
-    for name in "documents", "labels", "embeddings":
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dirs['sample']}/{name}.parquet'")
-    return lambda question: connection.execute(question).fetchall()
+    with duckdb.connect(config={"threads": 2}) as connection:
+        for name in "documents", "labels", "embeddings":
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dirs['sample']}/{name}.parquet'")
+        yield lambda question: connection.execute(question).fetchall()
 
 
 @pytest.fixture(scope="module")
