@@ -61,7 +61,7 @@ def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The filter is broadcast, and so never has more than `MAX_BROADCAST_BLOCKS`. Beyond seven million keys it lets more
     of the other rows through.
     """
-    typed = keys.select([F.col(name).cast(rows.schema[name].dataType) for name in keys.columns])
+    typed = keys.select([F.col(name).cast(rows.schema.toNullable()[name].dataType) for name in keys.columns])
     key, blocks = key_hash(keys.columns), min(_blocks_for(keys, DEFAULT_BITS_PER_KEY), MAX_BROADCAST_BLOCKS)
     table = F.broadcast(_filter_table(typed, key, blocks).toDF("_block", "_words"))
     is_held = (_block(F.col("_key"), blocks) == F.col("_block")) & _all_set(F.col("_key"), F.col("_words"))
