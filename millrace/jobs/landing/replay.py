@@ -16,7 +16,7 @@ from millrace.plans.lineage import materialise
 from millrace.sources.tables import SCHEMAS, load
 from millrace.storage.deliveries import append_once
 from millrace.storage.parquet import partition_columns, read_partitioned, write_each
-from millrace.storage.rewrite import recover, remove_rows
+from millrace.storage.rewrite import recover, rewrite_partitions
 from millrace.storage.scratch import scratch_folders
 
 REPLAY_FIELDS = [
@@ -47,7 +47,7 @@ def replay_quarantine(spark: SparkSession, valid_uri: str, quarantine_uri: str)
     if not report.isEmpty():
         append_once(report.where(F.col("is_new")).select(*EVENT_COLUMNS), valid_uri, f"replay-{uuid4().hex}")
         losses = recovered.groupBy(*folders).agg(F.sum("cnt").alias("lost_rows"))
-        remove_rows(quarantine, quarantine_uri, losses, lambda rows: _retried(rows).quarantine)
+        rewrite_partitions(quarantine, quarantine_uri, losses, lambda due: _retried(quarantine.where(due)).quarantine)
     return report
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import whole_quotient
@@ -13,7 +13,7 @@ from millrace.plans.sizing import shuffle_width
 from millrace.sources.tables import SCHEMAS, load
 from millrace.storage import files
 from millrace.storage.parquet import partition_columns, read_partitioned
-from millrace.storage.rewrite import partition_rounds, recover, rewrite_folder
+from millrace.storage.rewrite import recover, rewrite_partitions
 from millrace.storage.scratch import scratch_folder
 
 _GROUP = "_file_group"
@@ -56,11 +56,11 @@ def compact_folders(
 
     fewest_files = F.ceil(F.col("row_count") / max_file_rows)
     due = before.where((F.col("files") > fewest_files) | (F.col("largest_file_rows") > max_file_rows))
-    for is_due in partition_rounds(due, folders):
-        due_rows = sizes.where(is_due).agg(F.sum("file_rows")).first()[0]
-        compacted = _in_full_files(stored.where(is_due), sizes.where(is_due), folders, max_file_rows)
-        rewrite_folder(compacted, table_uri, due_rows, folders, keep_other_partitions=True, max_file_rows=max_file_rows)
 
+    def compacted(is_due: Column) -> DataFrame:
+        return _in_full_files(stored.where(is_due), sizes.where(is_due), folders, max_file_rows)
+
+    rewrite_partitions(stored, table_uri, due.select(*folders, F.lit(0).alias("lost_rows")), compacted, max_file_rows)
     after = _folder_summary(rows_per_file(_read(spark, table_uri, folders, schema), folders), folders)
     files_before = before.select(*folders, F.col("files").alias("files_before"))
     return join_null_safe(files_before, after.withColumnRenamed("files", "files_after"), folders)

@@ -14,7 +14,7 @@ from millrace.plans.lineage import Workspace
 from millrace.session import run_together
 from millrace.sources.tables import inline_table, load, table_uri
 from millrace.storage.parquet import partition_columns, read_partitioned, write_each
-from millrace.storage.rewrite import recover, remove_rows
+from millrace.storage.rewrite import recover, rewrite_partitions
 from millrace.storage.scratch import scratch_folder
 
 USER_TABLES = ("user_events", "user_transactions", "user_profiles")
@@ -51,7 +51,9 @@ def erase_users(users: DataFrame, uri: str) -> Erasure:
         if not users_erased:
             return Erasure(before, 0, before, 0)
         losses = doomed.groupBy(*folders).agg(F.sum("cnt").alias("lost_rows"))
-        remove_rows(stored, uri, losses, lambda rows: missing_from(rows, users, "user_id", small_lookup=True))
+        rewrite_partitions(
+            stored, uri, losses, lambda is_due: missing_from(stored.where(is_due), users, "user_id", small_lookup=True)
+        )
     after = spark.read.schema(stored.schema).parquet(uri).count()
     return Erasure(before, before - after, after, users_erased)
 

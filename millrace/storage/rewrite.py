@@ -6,7 +6,7 @@ pause during the overwrite need a `SnapshotTable` instead.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from itertools import islice
 from urllib.parse import unquote
@@ -41,14 +41,13 @@ def rewrite_folder(
     uri: str,
     expected_rows: int,
     partition_by: Sequence[str] = (),
-    keep_other_partitions: bool = False,
+    only: Sequence[str] | None = None,
     max_file_rows: int = 0,
-    emptied: Sequence[str] = (),
 ) -> None:
     """Replace the folder at ``uri`` with ``rows``, provided that they number ``expected_rows``.
 
-    With ``keep_other_partitions``, only the partitions that ``rows`` fall into are replaced, and the subfolders named
-    in ``emptied``, which get a file without rows. Call `recover` before reading the folder to compute ``rows``.
+    With ``only``, just those partition subfolders are replaced; one that gets no row is left with an empty file. Call
+    `recover` before reading the folder to compute ``rows``.
     """
     spark, staging = rows.sparkSession, rewrite_staging(uri)
     require_no_open_rewrite(spark, uri)
@@ -58,40 +57,36 @@ def rewrite_folder(
         files.remove_own_folder(spark, staging)
         raise RowCountMismatch(f"{uri}: staged {staged_rows} rows, expected {expected_rows}")
 
-    mode = "dynamic" if keep_other_partitions and partition_by else "static"
+    mode = "static" if only is None else "dynamic"
     marker = {
         "schema": rows.schema.jsonValue(),
         "partition_by": list(partition_by),
         "options": {"partitionOverwriteMode": mode, "maxRecordsPerFile": max_file_rows},
-        "emptied": list(emptied),
+        "emptied": [folder for folder in only or [] if not files.exists(spark, files.join(staging, folder))],
         "deliveries": read_journal(spark, uri) if mode == "static" else [],
     }
     files.write_marker(spark, files.join(staging, STAGED_MARKER), marker)
     _publish(spark, uri, marker)
 
 
-def partition_rounds(due: DataFrame, partition_by: Sequence[str]) -> Iterator[Column]:
-    """Conditions that each pick a bounded number of the ``due`` partitions, so that the others are not even read."""
-    hashes = due.select(key_hash(partition_by)).distinct().toLocalIterator()
-    while chosen := [hashed for (hashed,) in islice(hashes, PARTITIONS_AT_A_TIME)]:
-        yield key_hash_among(partition_by, chosen)
-
-
-def remove_rows(stored: DataFrame, uri: str, losses: DataFrame, survivors: Callable[[DataFrame], DataFrame]) -> None:
-    """Rewrite only those partitions of the table ``stored`` at ``uri`` that lose rows. Other files stay as they are.
+def rewrite_partitions(
+    stored: DataFrame, uri: str, due: DataFrame, new_rows: Callable[[Column], DataFrame], max_file_rows: int = 0
+) -> None:
+    """Rewrite the ``due`` partitions of the table ``stored`` at ``uri``. The others are neither read nor touched.
 
-    ``losses`` is a stored frame with each such partition's values and its ``lost_rows``. ``survivors`` takes any part
-    of the table and gives the rows that stay.
+    ``due`` has each such partition's values and the number of its ``lost_rows``, and must not read the table itself.
+    ``new_rows`` takes a condition that picks a bounded number of these partitions, and gives their new content.
     """
-    partition_by = [name for name in losses.columns if name != "lost_rows"]
-    folder = F.regexp_extract("_metadata.file_path", f"((?:/[^/]+){{{len(partition_by)}}})/[^/]+$", 1)
-    for is_due in partition_rounds(losses, partition_by):
-        lost = dict(losses.where(is_due).select(F.struct(F.lit(0), *partition_by), "lost_rows").collect())
-        sizes = stored.where(is_due).groupBy(F.struct(F.lit(0), *partition_by), folder).count().collect()
-        left = {unquote(path).lstrip("/"): size - lost.get(values, 0) for values, path, size in sizes}
-        emptied = [path for path, size in left.items() if path and not size]
-        remaining = survivors(stored.where(is_due)).select(*stored.columns)
-        rewrite_folder(remaining, uri, sum(left.values()), partition_by, keep_other_partitions=True, emptied=emptied)
+    partition_by = [name for name in due.columns if name != "lost_rows"]
+    folder = F.regexp_extract("_metadata.file_path", f"/((?:[^/]+/){{{len(partition_by)}}})[^/]+$", 1)
+    pending = due.select(key_hash(partition_by).alias("hash"), "lost_rows").groupBy("hash").sum("lost_rows")
+    pending = pending.toLocalIterator()
+    while losses := dict(islice(pending, PARTITIONS_AT_A_TIME)):
+        is_due = key_hash_among(partition_by, losses)
+        sizes = dict(stored.where(is_due).groupBy(folder).count().collect())
+        only = [unquote(path).rstrip("/") for path in sizes] if partition_by else None
+        rows = new_rows(is_due).select(*stored.columns)
+        rewrite_folder(rows, uri, sum(sizes.values()) - sum(losses.values()), partition_by, only, max_file_rows)
 
 
 def recover(spark: SparkSession, uri: str) -> None:

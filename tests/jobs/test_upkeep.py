@@ -18,6 +18,7 @@ from millrace.jobs.upkeep.layouts import (
 from millrace.jobs.upkeep.skew import partition_spread_profile, profile_partitioning
 from millrace.operators.layout import partition_profile
 from millrace.sources.tables import inline_table, load
+from millrace.storage import rewrite
 from millrace.storage.parquet import write_parquet
 from tests.support.frames import after, bag, data_files, plan_of, stored_rows
 
@@ -130,3 +131,11 @@ def test_a_compaction_and_a_pair_of_layouts_each_shuffle_their_rows_once(spark,
     rewrite_layouts(stored, "id", at("keyed"), at("merged"))
     compact_folders(spark, at("table"), max_file_rows=100)
     assert [plan.count("REPARTITION") for plan in plans] == [1, 0, 1, 0]
+
+
+def test_a_folder_name_that_another_writer_spelt_differently_is_replaced_and_not_doubled(spark, at, monkeypatch):
+    monkeypatch.setattr(rewrite, "PARTITIONS_AT_A_TIME", 1)
+    for folder in "feed=a%20b", "feed=c":
+        write_parquet(spark.range(2).toDF("user_id"), at(f"table/{folder}"))
+    assert erase_users(spark.range(1).toDF("user_id"), at("table")) == (4, 2, 2, 1)
+    assert bag(spark.read.parquet(at("table"))) == bag([(1, "a b"), (1, "c")])
