@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import epoch_micros
 from millrace.operators.folds import Highest, Total
 from millrace.operators.sliced_window import SlicedWindow
 from millrace.plans.reuse import shared
@@ -11,26 +10,28 @@ from millrace.storage import files
 from millrace.storage.merging import MergeTable
 from millrace.storage.parquet import append_load, read_loads
 from millrace.storage.scratch import scratch_folder
-from millrace.streaming.order import advance_mark
+from millrace.streaming.order import OutOfOrderInput
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import StreamJob, batch_writer
 
-_TOTALS_SCHEMA = "user_id bigint, booking_no bigint, balance bigint, peak_balance bigint"
+_BOOKINGS_SCHEMA = "txn_id bigint, user_id bigint, booking_no bigint, balance bigint, peak_balance bigint"
+_TOTALS_SCHEMA = f"{_BOOKINGS_SCHEMA}, received_at timestamp_ntz"
+_ORDER = ["received_at", "txn_id"]
 
 
 def balances_stream(user_transactions: DataFrame, output_uri: str) -> StreamJob:
     """Append every booking of a user to ``bookings`` with its number, the balance after it and the peak so far.
 
-    Bookings go by ``received_at``, then ``txn_id``. A batch with a booking that belongs before those of an earlier
-    batch fails. Each user's latest figures are kept in ``totals`` for good, and only a batch's own users are shuffled.
+    Bookings go by ``received_at``, then ``txn_id``. A batch fails if it holds one that belongs before its user's
+    latest. Each user's latest booking is kept in ``totals`` for good, and only a batch's own users are shuffled.
     """
 
     def take_in(batch: DataFrame, load_id: str) -> None:
         totals = MergeTable(batch.sparkSession, files.join(output_uri, "totals"), _TOTALS_SCHEMA, _latest_figures)
         if base := totals.base_for(load_id):
-            position = F.array(epoch_micros("received_at"), "txn_id")
-            advance_mark(batch.sparkSession, output_uri, load_id, *batch.agg(F.min(position), F.max(position)).first())
             with shared(totals.read(base, only=batch.select("user_id"))) as earlier:
+                if _goes_back(earlier, batch):
+                    raise OutOfOrderInput(output_uri, load_id)
                 booked = append_load(_continue_from(earlier, batch), files.join(output_uri, "bookings"), load_id)
             totals.merge(load_id, booked)
 
@@ -38,29 +39,32 @@ def balances_stream(user_transactions: DataFrame, output_uri: str) -> StreamJob:
     return StreamJob(user_transactions.sparkSession, [batch_writer(bookings, output_uri, take_in)])
 
 
+def _goes_back(totals: DataFrame, bookings: DataFrame) -> bool:
+    firsts = bookings.groupBy("user_id").agg(F.min(F.struct(*_ORDER)).alias("first"))
+    return not totals.join(firsts, "user_id").where(F.col("first") < F.struct(*_ORDER)).isEmpty()
+
+
 def _continue_from(totals: DataFrame, bookings: DataFrame) -> DataFrame:
     """Run through the bookings, with each user's earlier ones summed up in an opening row that sorts first."""
-    openings = totals.withColumnsRenamed({"booking_no": "bookings", "balance": "amount", "peak_balance": "old_peak"})
+    summed_up = {"booking_no": "bookings", "balance": "amount", "peak_balance": "old_peak"}
+    openings = totals.drop(*_ORDER).withColumnsRenamed(summed_up)
     entries = bookings.withColumn("bookings", F.lit(1)).unionByName(openings, allowMissingColumns=True)
-    figures = SlicedWindow(bookings, ["user_id"], ["received_at", "txn_id"]).accumulate(
+    figures = SlicedWindow(bookings, ["user_id"], _ORDER).accumulate(
         entries,
         {"booking_no": Total("bookings"), "balance": Total(F.coalesce("amount", F.lit(0)))},
         {"peak_balance": Highest(F.coalesce("old_peak", "balance"))},
     )
-    return figures.where(F.isnotnull("txn_id")).select("txn_id", *totals.columns)
+    return figures.where(F.isnotnull("txn_id")).select(*totals.columns)
 
 
 def _latest_figures(figures: DataFrame) -> DataFrame:
-    return figures.groupBy("user_id").agg(
-        F.max("booking_no").alias("booking_no"),
-        F.max_by("balance", "booking_no").alias("balance"),
-        F.max("peak_balance").alias("peak_balance"),
-    )
+    others = [name for name in figures.columns if name != "user_id"]
+    return figures.groupBy("user_id").agg(*[F.max_by(name, "booking_no").alias(name) for name in others])
 
 
 def booked_so_far(spark: SparkSession, output_uri: str) -> DataFrame:
     """Every booking that the stream has emitted, with its balance."""
-    return read_loads(spark, files.join(output_uri, "bookings"), f"txn_id bigint, {_TOTALS_SCHEMA}")
+    return read_loads(spark, files.join(output_uri, "bookings"), _BOOKINGS_SCHEMA)
 
 
 def stream_user_balances(spark: SparkSession, data_dir: str) -> DataFrame:

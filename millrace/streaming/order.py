@@ -6,11 +6,11 @@ one fails and is not committed. To go on, replay the inbox into a new output: on
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from millrace.functions.clock import MICROSECOND, epoch_micros
+from millrace.functions.clock import epoch_micros
 from millrace.plans.reuse import shared
 from millrace.storage import files
 from millrace.streaming.runner import batch_writer, previous_load
@@ -24,29 +24,21 @@ class OutOfOrderInput(RuntimeError):
         super().__init__(f"{load_id} of {output_uri} is not in order of arrival; replay the input into a new output")
 
 
-def advance_mark(
-    spark: SparkSession, output_uri: str, load_id: str, lowest: list | None, reached: list | None
-) -> list | None:
-    """Move a stream's high-water mark on to ``reached``, unless the batch's ``lowest`` position lies behind the mark.
+def advance_horizon(timely: DataFrame, output_uri: str, load_id: str) -> int | None:
+    """Hold a batch of timely rows to the stream's horizon, and give the horizon after it, in microseconds since 1970.
 
-    Positions are lists of numbers, and None for a batch without rows. A retry is judged as the first attempt was.
+    No row that arrives in order has an event time before the horizon. A retry is judged as the first attempt was.
     """
-    earlier, own = (files.join(output_uri, "_marks", name) for name in (previous_load(load_id), load_id))
-    mark = (files.read_marker(spark, earlier) or {}).get("mark")
-    if mark and lowest and lowest < mark:
+    spark = timely.sparkSession
+    earlier, own = (files.join(output_uri, "_horizons", name) for name in (previous_load(load_id), load_id))
+    horizon = (files.read_marker(spark, earlier) or {}).get("horizon")
+    oldest, reached = timely.agg(epoch_micros(F.min("event_ts")), epoch_micros(F.max("received_at") - MAX_LATE)).first()
+    if None not in (oldest, horizon) and oldest < horizon:
         raise OutOfOrderInput(output_uri, load_id)
-    mark = max(filter(None, [mark, reached]), default=None)
+    horizon = max({horizon, reached} - {None}, default=None)
     if not files.exists(spark, own):
-        files.write_marker(spark, own, {"mark": mark})
-    return mark
-
-
-def advance_horizon(timely: DataFrame, output_uri: str, load_id: str) -> int | None:
-    """The event time, in microseconds, before which no later batch may hold a timely row. This one is held to that."""
-    oldest, clock = timely.agg(epoch_micros(F.min("event_ts")), epoch_micros(F.max("received_at"))).first()
-    positions = (None, None) if clock is None else ([oldest], [clock - MAX_LATE // MICROSECOND])
-    mark = advance_mark(timely.sparkSession, output_uri, load_id, *positions)
-    return mark and mark[0]
+        files.write_marker(spark, own, {"horizon": horizon})
+    return horizon
 
 
 def guarded_writer(
