@@ -23,38 +23,41 @@ WINDOW_BYTES = 128
 _LETTER = r"\p{L}"
 _WINDOWS_PER_TRAINING_TEXT = 4
 # ASCII letters lose their case, and all other ASCII but the apostrophe reads as a blank.
-_FOLDED_BYTES = np.array(
-    [ord(chr(byte).lower()) if chr(byte) in f"{ascii_letters}'" else BLANK for byte in range(128)] + [*range(128, 256)],
-    np.uint8,
-)
+_FOLDED_BYTES = bytes(byte if byte > 127 or chr(byte) in f"{ascii_letters}'" else BLANK for byte in range(256)).lower()
+# The bytes with which a character other than the blank begins in UTF-8.
+_FIRST_BYTES = (*range(BLANK + 1, 0x80), *range(0xC0, 0x100))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, and the network that tells them apart if there are any."""
+    """The learned languages, the first bytes of their characters, and, if there are any, the network."""
 
     languages: tuple[str, ...] = ()
+    alphabet: tuple[int, ...] = ()
     network: ByteCnn | None = None
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """``lang_pred`` and ``score`` per text. Each window votes with its probabilities, weighted by its letters."""
-        votes = np.zeros((len(texts), 1 + len(self.languages)))
+        """``lang_pred`` and ``score`` per text. Each character votes with the probabilities of its window."""
+        choices, scores = np.zeros(len(texts), int), np.zeros(len(texts))
         if self.network is not None:
             windows, bounds = _windows(texts, stride=WINDOW_BYTES - len(self.network.filters) + 1)
-            letters = np.count_nonzero(windows != BLANK, axis=1)
-            votes[:, 1:] = run_sums(self.network.probabilities(windows) * letters[:, None], bounds)
-            votes *= pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)[:, None]
-        names = pa.array([UNDETERMINED, *self.languages]).take(votes.argmax(axis=1))
-        scores = votes.max(axis=1) / np.maximum(votes.sum(axis=1), np.finfo(float).tiny)
+            characters, familiar = (_count_among(windows, wanted) for wanted in (_FIRST_BYTES, self.alphabet))
+            votes = run_sums(self.network.probabilities(windows) * familiar[:, None], bounds)
+            has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
+            choices = has_letter * (1 + votes.argmax(axis=1))
+            scores = has_letter * votes.max(axis=1) / np.maximum(run_sums(characters, bounds), 1)
+        names = pa.array([UNDETERMINED, *self.languages]).take(choices)
         return pa.record_batch({"lang_pred": names, "score": scores}).to_struct_array()
 
     def save(self, spark: SparkSession, uri: str) -> None:
-        save_arrays(spark, uri, languages=self.languages, **(asdict(self.network) if self.network else {}))
+        fields = asdict(self)
+        save_arrays(spark, uri, **(fields.pop("network") or {}), **fields)
 
     @classmethod
     def load(cls, spark: SparkSession, uri: str) -> "LanguageModel":
         arrays = load_arrays(spark, uri)
-        return cls(tuple(arrays.pop("languages").tolist()), ByteCnn(**arrays) if arrays else None)
+        languages, alphabet = (tuple(arrays.pop(name).tolist()) for name in ("languages", "alphabet"))
+        return cls(languages, alphabet, ByteCnn(**arrays) if arrays else None)
 
 
 def train_language_model(
@@ -83,15 +86,17 @@ def train_language_model(
     languages = examples["lang"].combine_chunks().dictionary_encode()
     windows, _ = _windows(examples["window"].combine_chunks(), stride=WINDOW_BYTES)
     network = train_cnn(windows, languages.indices.to_numpy(), widths, filters_per_width, steps)
-    return LanguageModel(tuple(languages.dictionary.to_pylist()), network)
+    alphabet = np.intersect1d(windows, _FIRST_BYTES)
+    return LanguageModel(tuple(languages.dictionary.to_pylist()), tuple(alphabet.tolist()), network)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of ``text``, and ``score``, its share of the votes from 0 to 1.
 
-    A null text, or one without a letter, is ``und`` with the score 0. A text of any length is read whole, and a tie
-    goes to the language that sorts first. Every row stays, repeated ones too, and an empty table gives an empty one.
-    The results replace columns of the same name.
+    Characters of a script that training never showed vote for nothing, so a text in such a script scores near 0. A
+    null text, or one without a letter, is ``und`` with the score 0. A text of any length is read whole, and a tie goes
+    to the language that sorts first. Every row stays, repeated ones too, and an empty table gives an empty one. The
+    results replace columns of the same name.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
@@ -99,12 +104,17 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(spread(docs), predict("text"))
 
 
+def _count_among(windows: np.ndarray, wanted: tuple[int, ...]) -> np.ndarray:
+    flags = windows.tobytes().translate(bytes(byte in wanted for byte in range(256)))
+    return np.count_nonzero(np.frombuffer(flags, bool).reshape(windows.shape), axis=1)
+
+
 def _windows(texts: pa.Array, stride: int) -> tuple[np.ndarray, np.ndarray]:
     """Folded windows that cover every text, filled up with blanks, and the offsets between the texts' windows."""
     data, offsets = byte_view(texts)
     counts = -(-np.diff(offsets) // stride)
     starts = np.repeat(offsets[:-1], counts) + ragged_range(0, counts) * stride
-    folded = np.frombuffer(data.tobytes().translate(_FOLDED_BYTES.tobytes()) + bytes(WINDOW_BYTES), np.uint8)
+    folded = np.frombuffer(data.tobytes().translate(_FOLDED_BYTES) + bytes(WINDOW_BYTES), np.uint8)
     windows = sliding_window_view(folded, WINDOW_BYTES)[starts]
     windows[np.arange(WINDOW_BYTES) >= (np.repeat(offsets[1:], counts) - starts)[:, None]] = BLANK
     return windows, offsets_of(counts)

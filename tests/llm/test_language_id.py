@@ -45,7 +45,11 @@ def test_the_whole_text_votes(spark, model):
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
     assert set(predictions(spark, model, [None, "", " \n", "12 + 3 = '15'", "😀 ① ٣"])) == {("und", 0)}
-    assert all(lang in SYLLABLES for lang, _ in predictions(spark, model, ["x", "語"]))
+
+
+def test_an_unknown_script_votes_for_no_language(spark, model):
+    unknown, partly_known = predictions(spark, model, ["日本語", "lakmol kimsen 日本語 日本語"])
+    assert unknown == ("aa", 0) and partly_known == ("bb", pytest.approx(2 / 3, 0.05))
 
 
 def test_a_text_gets_the_same_result_in_any_company(spark, model):
