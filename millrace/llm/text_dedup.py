@@ -5,33 +5,38 @@
    share a key are candidates.
 3. Each node is compared with one hub, the one that leads most of its buckets. That joins a group of near copies of
    any size with one comparison per member.
-4. Candidates that are still in different components are all decided, in tiles of bounded size. No bucket is capped,
+4. A bucket that is still crowded, as a passage common to many texts makes it, is split by its members' rarest
+   shingles, which never parts two linked nodes.
+5. Candidates that are still in different components are all decided, in tiles of bounded size. No bucket is capped,
    and no candidate pair is written out.
 
 Sketches only rule out pairs that cannot be linked. Every link is confirmed on the full sets, and only the texts that
 are needed for that are shuffled.
 """
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.common.arrays import padded_matrix
 from millrace.llm.common.components import EDGES, label_components
 from millrace.llm.common.frames import spare_name, spread, with_fields
 from millrace.llm.common.tiles import TILE, tiled
-from millrace.llm.common.workers import Batches, column_function, map_groups
+from millrace.llm.common.workers import column_function, map_groups
 from millrace.llm.shingles import SKETCH, Similarity
-from millrace.operators.joins import enrich
+from millrace.llm.text_tiles import confirmed_edges, with_plausible_partner
+from millrace.operators.joins import enrich, narrowed_to
 from millrace.plans.lineage import Workspace, materialise
 from millrace.sources.tables import empty_table
 
 BLOCK_ROWS = 256
 
+# From here on, copying a bucket's sketches into its tiles costs more than counting its members' shingles.
+_CROWDED_FROM_BLOCKS = 16
+
 
 def near_duplicate_texts(
     docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = BLOCK_ROWS
@@ -40,8 +45,8 @@ def near_duplicate_texts(
 
     A text that is null or has no word is linked with nothing; a text of any length is compared whole. Every row is
     judged by its own text and gets a result, also if its id is repeated or null. A component without any id is null,
-    and its rows are kept. Other columns are ignored, and an empty table gives an empty one. ``docs`` is scanned up to
-    three times, so it must give the same rows each time.
+    and its rows are kept. Other columns are ignored, and an empty table gives an empty one. ``docs`` is scanned
+    several times, so it must give the same rows each time. ``block_rows`` sizes the tiles and changes no result.
     """
     with Workspace(docs.sparkSession) as work:
         return materialise(_verdicts(docs, similarity, block_rows, work).drop("row"))
@@ -71,17 +76,10 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_rows: int, work: Wo
     sketch = column_function(docs.sparkSession, similarity.sketches, SKETCH)
     sketches = work.materialise(with_fields(spread(texts), sketch("text")).drop("text"))
     nodes = work.materialise(_distinct_sets(sketches))
-    members = _bucket_members(nodes, similarity, work)
-
-    components = label_components(_hub_links(members, nodes, texts, similarity, work), work)
-    tiles = _open_tiles(members, nodes, components, block_rows, work)
-    further = _remaining_links(tiles, nodes, texts, similarity, work)
-    if not further.isEmpty():
-        components = label_components(further.union(components.select("node", "component")), work)
+    names = _component_ids(nodes, _Linker(nodes, texts, similarity, block_rows, work).components(), work)
 
     doc_id = F.col("row.doc_id")
     component_id = F.coalesce("component_id", doc_id)
-    names = _component_ids(nodes, components, work)
     return enrich(sketches.select("row", "n_shingles", "fingerprint"), names, "fingerprint").select(
         "row", doc_id, "n_shingles", component_id.alias("component_id"), doc_id.eqNullSafe(component_id).alias("kept")
     )
@@ -95,143 +93,135 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
-def _bucket_members(nodes: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """``key``, ``table``, ``node`` and the bucket's first node as ``hub``, for the keys that several nodes share."""
-    size = similarity.collection_size
-    table = F.col("table")
-    left, right = F.col("halves")[F.floor(table / size)], F.col("halves")[size + table % size]
-    in_every_table = nodes.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(size * size - 1))))
-    keys = in_every_table.select(F.xxhash64(table, left, right).alias("key"), "table", "node")
-    buckets = keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    shared = work.materialise(buckets.where(F.col("size") > 1).drop("size"))
-    return work.materialise(enrich(keys, shared, "key", "inner", small_lookup=True))
-
-
-def _hub_links(
-    members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace
-) -> DataFrame:
-    """The confirmed edges between each node and the hub with which it shares most buckets."""
-
-    def of_hub(rows: DataFrame) -> DataFrame:
-        return rows.toDF(*["hub" if name == "node" else f"hub_{name}" for name in rows.columns])
-
-    def confirm(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array(map(similarity.links, similarity.sets(first), similarity.sets(second)), pa.bool_())
-
-    meetings = members.where("node != hub").groupBy("node", "hub").count()
-    choices = work.materialise(meetings.groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
-    sketches = nodes.select("node", "row", "n_shingles", "parity")
-    sizes = F.col("n_shingles"), F.col("hub_n_shingles")
-    unlike_bits = F.zip_with("parity", "hub_parity", lambda own, hubs: F.bit_count(own.bitwiseXOR(hubs)))
-    difference = F.greatest(F.aggregate(unlike_bits, F.lit(0), lambda a, b: a + b), F.abs(sizes[0] - sizes[1]))
-    compared = enrich(choices.join(sketches, "node"), of_hub(sketches), "hub", "inner", like=choices)
-    pairs = work.materialise(
-        compared.where(similarity.allows(difference, sizes[0] + sizes[1])).select("node", "hub", "row", "hub_row")
-    )
-
-    needed = _texts_of(pairs.select(F.explode(F.array("row", "hub_row")).alias("row")), texts, work)
-    with_texts = enrich(pairs.join(needed, "row"), of_hub(needed), "hub_row", "inner", like=pairs)
-    is_linked = column_function(texts.sparkSession, confirm, "boolean")("text", "hub_text")
-    return work.materialise(with_texts.where(is_linked).select(F.col("node").alias("a"), F.col("hub").alias("b")))
-
-
-def _texts_of(wanted: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
-    found = enrich(texts, wanted.select("row"), "row", "left_semi", small_lookup=True)
-    return work.materialise(found.dropDuplicates(["row"]))
-
-
-def _open_tiles(
-    members: DataFrame, nodes: DataFrame, components: DataFrame, block_rows: int, work: Workspace
-) -> DataFrame:
-    """The sketches in the buckets that span several components, tiled. A bucket's largest component is settled."""
-    labelled = work.materialise(
-        members.drop("hub").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
-    buckets = (
-        labelled.groupBy("key", "component")
-        .count()
-        .groupBy("key")
-        .agg(
-            F.max_by("component", "count").alias("largest"),
-            F.max("count").alias("n_settled"),
-            (F.sum("count") - F.max("count")).alias("n_open"),
-        )
-    )
-    undecided = enrich(labelled, work.materialise(buckets.where(F.col("n_open") > 0)), "key", "inner")
-    sketched = undecided.join(nodes.select("node", "n_shingles", "halves", "parity"), "node")
-    return tiled(sketched.withColumn("settled", F.col("component") == F.col("largest")), block_rows).drop(
-        "largest", "settled"
-    )
-
-
-def _remaining_links(
-    tiles: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace
-) -> DataFrame:
-    """Enough confirmed edges to connect all linked candidates. Only members with a plausible partner get their text."""
-    tile, schema = ["key", *TILE], ", ".join(" ".join(column) for column in tiles.dtypes)
-    screened = map_groups(tiles, tile, partial(_with_plausible_partner, similarity), schema)
-    plausible = work.materialise(screened.join(nodes.select("node", "row"), "node"))
-    if plausible.isEmpty():
-        return empty_table(tiles.sparkSession, EDGES)
-    with_texts = plausible.join(_texts_of(plausible, texts, work), "row").drop("row")
-    return work.materialise(map_groups(with_texts, tile, partial(_confirmed_edges, similarity), EDGES).distinct())
-
-
-def _plausible_pairs(
-    similarity: Similarity, members: pa.RecordBatch, bounds: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows that their tile has to decide and that the sketches cannot rule out.
-
-    Two nodes may meet in many tables. The pair belongs to the first of them.
-    """
-    table, component, block = (members[name].to_numpy() for name in ("table", "component", "block"))
-    sizes, within_block = members["n_shingles"].to_numpy(), np.equal(*[members[name].to_numpy() for name in TILE])
-    halves = padded_matrix(members["halves"], np.int32).reshape(len(members), 2, -1)
-    parity = padded_matrix(members["parity"], np.int64).view(np.uint64)
-    rows = np.arange(len(members))
-    rows_after = np.repeat(bounds[1:], np.diff(bounds)) - rows - 1
-    for distance in range(1, rows_after.max() + 1):
-        rows = rows[rows_after[rows] >= distance]
-        a, b = rows, rows + distance
-        is_open = (component[a] != component[b]) & (within_block[a] | (block[a] != block[b]))
-        a = a[is_open & similarity.allows(np.abs(sizes[a] - sizes[b]), sizes[a] + sizes[b])]
-        unlike_bits = np.bitwise_count(parity[a] ^ parity[a + distance]).sum(axis=1, dtype=np.int64)
-        a = a[similarity.allows(unlike_bits, sizes[a] + sizes[a + distance])]
-        left, right = (halves[a] == halves[a + distance]).argmax(axis=2).T
-        a = a[left * similarity.collection_size + right == table[a]]
-        yield a, a + distance
-
-
-def _with_plausible_partner(similarity: Similarity, members: pa.RecordBatch, bounds: np.ndarray) -> Batches:
-    has_partner = np.zeros(len(members), bool)
-    for a, b in _plausible_pairs(similarity, members, bounds):
-        has_partner[a] = has_partner[b] = True
-    yield members.filter(has_partner)
-
-
-def _confirmed_edges(similarity: Similarity, members: pa.RecordBatch, bounds: np.ndarray) -> Batches:
-    """Edges between components. A pair that earlier edges already connect is not compared."""
-    sets, component, merged_into = similarity.sets(members["text"]), members["component"].to_pylist(), {}
-
-    def root(name: int) -> int:
-        while (parent := merged_into.get(name)) is not None:
-            merged_into[name] = name = merged_into.get(parent, parent)
-        return name
-
-    for rows, partners in _plausible_pairs(similarity, members, bounds):
-        for a, b in zip(rows.tolist(), partners.tolist()):
-            first, second = root(component[a]), root(component[b])
-            if first != second and similarity.links(sets[a], sets[b]):
-                merged_into[max(first, second)] = min(first, second)
-    ends = [pa.array(names, pa.int64()) for names in (merged_into.keys(), merged_into.values())]
-    yield pa.record_batch(ends, names=["a", "b"])
-
-
 def _component_ids(nodes: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
     """``fingerprint`` and ``component_id`` of the sets that have links or copies."""
     labelled = nodes.join(components, "node", "left").where(F.col("component").isNotNull() | (F.col("copies") > 1))
-    grouped = work.materialise(
-        labelled.select("fingerprint", "first_id", F.coalesce("component", "node").alias("component"))
-    )
+    component = F.coalesce("component", "node").alias("component")
+    grouped = work.materialise(labelled.select("fingerprint", "first_id", component))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return enrich(grouped, smallest, "component", "inner").select("fingerprint", "component_id")
+
+
+@dataclass(frozen=True)
+class _Linker:
+    """Finds the links among ``nodes``. A table of members has a row per ``node`` and bucket ``key`` of a ``table``."""
+
+    nodes: DataFrame
+    texts: DataFrame
+    similarity: Similarity
+    block_rows: int
+    work: Workspace
+
+    def components(self) -> DataFrame:
+        """``node`` and ``component`` of every node that has a link."""
+        members = self._bucket_members()
+        components = label_components(self._hub_links(members), self.work)
+        members = self._undecided(members, components)
+
+        is_crowded = F.col("n_open") > _CROWDED_FROM_BLOCKS * self.block_rows
+        if not (crowd := members.where(is_crowded)).isEmpty():
+            anchors = self._rare_shingle_anchors(crowd)
+            components = self._merged(components, self._hub_links(anchors))
+            members = self._undecided(members.where(~is_crowded).unionByName(self._split(crowd, anchors)), components)
+        return self._merged(components, self._tile_links(members))
+
+    def _bucket_members(self) -> DataFrame:
+        """The members of the buckets that several nodes share, each with its bucket's first node as ``hub``."""
+        size, table = self.similarity.collection_size, F.col("table")
+        left, right = F.col("halves")[F.floor(table / size)], F.col("halves")[size + table % size]
+        in_every_table = self.nodes.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(size * size - 1))))
+        keys = in_every_table.select(F.xxhash64(table, left, right).alias("key"), "table", "node")
+        buckets = keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
+        shared = self.work.materialise(buckets.where(F.col("size") > 1).drop("size"))
+        return self.work.materialise(enrich(narrowed_to(keys, shared.select("key")), shared, "key", "inner", like=keys))
+
+    def _hub_links(self, meetings: DataFrame) -> DataFrame:
+        """The confirmed edges between each ``node`` and the ``hub`` that it is most often listed with."""
+        similarity = self.similarity
+
+        def of_hub(rows: DataFrame) -> DataFrame:
+            return rows.toDF(*["hub" if name == "node" else f"hub_{name}" for name in rows.columns])
+
+        def confirm(first: pa.Array, second: pa.Array) -> pa.Array:
+            return pa.array(map(similarity.links, similarity.sets(first), similarity.sets(second)), pa.bool_())
+
+        counts = meetings.where("node != hub").groupBy("node", "hub").count()
+        commonest = F.max_by("hub", F.struct("count", "hub")).alias("hub")
+        choices = self.work.materialise(counts.groupBy("node").agg(commonest))
+
+        sketches = self.nodes.select("node", "row", "n_shingles", "parity")
+        size, hub_size = F.col("n_shingles"), F.col("hub_n_shingles")
+        unlike_bits = F.zip_with("parity", "hub_parity", lambda own, hubs: F.bit_count(own.bitwiseXOR(hubs)))
+        difference = F.greatest(F.aggregate(unlike_bits, F.lit(0), lambda a, b: a + b), F.abs(size - hub_size))
+        compared = enrich(choices.join(sketches, "node"), of_hub(sketches), "hub", "inner", like=choices)
+        plausible = compared.where(similarity.allows(difference, size + hub_size))
+        pairs = self.work.materialise(plausible.select("node", "hub", "row", "hub_row"))
+
+        needed = self.work.materialise(self._texts_of(pairs.select(F.explode(F.array("row", "hub_row")).alias("row"))))
+        with_texts = enrich(pairs.join(needed, "row"), of_hub(needed), "hub_row", "inner", like=pairs)
+        is_linked = column_function(pairs.sparkSession, confirm, "boolean")("text", "hub_text")
+        return self.work.materialise(with_texts.where(is_linked).selectExpr("node AS a", "hub AS b"))
+
+    def _texts_of(self, wanted: DataFrame) -> DataFrame:
+        """``row`` and ``text``, once each, of the wanted rows and a few others."""
+        return narrowed_to(self.texts, wanted.select("row")).dropDuplicates(["row"])
+
+    def _merged(self, components: DataFrame, links: DataFrame) -> DataFrame:
+        return components if links.isEmpty() else label_components(links.union(components), self.work)
+
+    def _undecided(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """The members of buckets that span several components, as `tiled` takes them. The largest one is settled."""
+        labelled = members.select("key", "table", "node").join(components, "node", "left")
+        labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+        sizes = labelled.groupBy("key", "component").count()
+        buckets = sizes.groupBy("key").agg(
+            F.max_by("component", F.struct("count", "component")).alias("largest"),
+            F.max("count").alias("n_settled"),
+            (F.sum("count") - F.max("count")).alias("n_open"),
+        )
+        undecided = enrich(labelled, buckets.where(F.col("n_open") > 0), "key", "inner", like=members)
+        return self.work.materialise(undecided.withColumn("settled", F.expr("component = largest")).drop("largest"))
+
+    def _rare_shingle_anchors(self, crowd: DataFrame) -> DataFrame:
+        """Rows of ``node`` and ``hub`` such that any two linked nodes of the crowd are listed with a common hub.
+
+        Order each set by rarity. All that comes before the first common shingle of two sets is unshared, so in linked
+        sets that shingle comes early (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
+        detection", 2008). A shingle's hub is the set that has it earliest.
+        """
+        similarity = self.similarity
+
+        def as_lists(texts: pa.Array) -> pa.Array:
+            return pa.array([held.view(np.int64) for held in similarity.sets(texts)], pa.list_(pa.int64()))
+
+        def may_link(unshared: Column) -> Column:
+            return similarity.allows(unshared, unshared + 2 * F.col("from_here"))
+
+        nodes = self.nodes.select("node", "row", "n_shingles").join(crowd, "node", "left_semi")
+        nodes = self.work.materialise(nodes)
+        shingle = F.explode(column_function(crowd.sparkSession, as_lists, "array<bigint>")("text")).alias("shingle")
+        held = self.work.materialise(nodes.join(self._texts_of(nodes), "row").select("node", "n_shingles", shingle))
+        repeated = enrich(held, held.groupBy("shingle").count().where(F.col("count") > 1), "shingle", "inner")
+
+        from_here = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle")))
+        placed = repeated.withColumns({"from_here": from_here, "before": F.col("n_shingles") - from_here})
+        early = self.work.materialise(placed.where(may_link(F.col("before"))))
+        earliest = early.groupBy("shingle").agg(F.min(F.struct("before", "node")).alias("first"))
+        anchored = enrich(early, earliest, "shingle", "inner").where(may_link(F.col("before") + F.col("first.before")))
+        return self.work.materialise(anchored.select("node", F.col("first.node").alias("hub")).where("node != hub"))
+
+    def _split(self, crowd: DataFrame, anchors: DataFrame) -> DataFrame:
+        """Give the members of a bucket a key per clan, which is all that anchors connect. Loners drop out."""
+        clans = label_components(self.work.materialise(anchors.toDF("a", "b").distinct()), self.work)
+        return crowd.join(clans.toDF("node", "clan"), "node").withColumn("key", F.xxhash64("key", "clan")).drop("clan")
+
+    def _tile_links(self, members: DataFrame) -> DataFrame:
+        """Enough confirmed edges to connect all linked members. Only those with a plausible partner get their text."""
+        sketches = self.nodes.select("node", "row", "n_shingles", "halves", "parity")
+        tiles, tile = tiled(members.join(sketches, "node"), self.block_rows), ["key", *TILE]
+        screen, schema = partial(with_plausible_partner, self.similarity), tiles.schema.toNullable().toDDL()
+        plausible = self.work.materialise(map_groups(tiles, tile, screen, schema))
+        if plausible.isEmpty():
+            return empty_table(members.sparkSession, EDGES)
+        with_texts = plausible.join(self._texts_of(plausible), "row").drop("row")
+        return self.work.materialise(map_groups(with_texts, tile, partial(confirmed_edges, self.similarity), EDGES))

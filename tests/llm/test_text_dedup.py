@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from millrace.llm import text_dedup
+from millrace.llm.common.tiles import tiled
 from millrace.llm.shingles import Similarity
 from millrace.llm.text_dedup import drop_near_duplicates, near_duplicate_texts
 from tests.llm.support import ODD_TEXTS, frame, smallest_reachable, with_clashing_columns
@@ -50,12 +52,27 @@ def tangled_texts():
 
 @pytest.mark.parametrize("setting", ["plain", "strained"])
 def test_groups_are_those_of_comparing_all_pairs(spark, strained, setting):
-    session, block_rows = (spark, 256) if setting == "plain" else (strained, 8)
+    session, block_rows = (spark, 256) if setting == "plain" else (strained, 1)
     texts = tangled_texts()
     docs = with_clashing_columns(frame(session, enumerate(texts)))
     assert bag(near_duplicate_texts(docs, block_rows=block_rows)) == bag(brute_force(texts))
 
 
+def test_texts_that_share_a_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    random, most_open = Random(19), []
+    passage = words(random, 64)
+    texts = [" ".join(passage + words(random, own)) for own in [*range(21, 61)] * 20 + [*range(20, -1, -1)] * 10]
+
+    def watching(members, block_rows):
+        most_open.append(members.groupBy().max("n_open").first()[0] or 0)
+        return tiled(members, block_rows)
+
+    monkeypatch.setattr(text_dedup, "tiled", watching)
+    rows = near_duplicate_texts(frame(spark, enumerate(texts)), block_rows=1).select("doc_id", "component_id")
+    assert bag(rows) == bag((number, min(number, 800)) for number in range(len(texts)))
+    assert max(most_open) <= 16
+
+
 def test_the_threshold_is_inclusive():
     similarity, text = Similarity(), words(Random(6), 104)
     whole, at_threshold, below = similarity.sets(pa.array([" ".join(text[:count]) for count in (104, 79, 78)]))
