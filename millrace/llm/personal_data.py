@@ -228,10 +228,10 @@ def _mentions(context: Column, words: str) -> Column:
 
 
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sums or maxima of a non-empty array, in rounds that double the distance looked back."""
+    """The running sums or maxima of a non-empty array, in steps that double the distance looked back."""
 
-    def look_back(partial: Column, round_number: Column) -> Column:
-        distance = F.pow(2, round_number).cast("int")
+    def look_back(partial: Column, step: Column) -> Column:
+        distance = F.pow(2, step).cast("int")
         return F.transform(
             partial,
             lambda value, place: F.when(place >= distance, combine(partial[place - distance], value)).otherwise(value),

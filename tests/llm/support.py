@@ -28,10 +28,10 @@ ODD_TEXTS = [
     "  two  blanks   and a last one ",
     "line\nbreaks \n\n and\ttabs\r\nhere",
     "It's they'll WE'VE 12345 !?",
-    "no break   em   space 　 next\u0085 line",
-    "é ́combining ΟΔΟΣ İstanbul ﬁ ①",
-    "日本語のテキスト 😀 👩‍👩‍👧",
-    "nul\x00 \x00byte ﻿ mark �",
+    "no\u00a0break \u00a0 em\u2003 \u2003space \u3000 next\u0085 line",
+    "e\u0301 \u0301combining ΟΔΟΣ İstanbul ﬁ ①",
+    "日本語のテキスト 😀 👩\u200d👩\u200d👧",
+    "nul\x00 \x00byte \ufeff mark \ufffd",
     "own ▁marker▁▁ ▁",
     "a  <|endoftext|> b<|startoftext|>  <s> </s> <unk>",
     "unbroken" * 600,

@@ -14,12 +14,12 @@ from millrace.llm.common.components import label_components
 from millrace.llm.common.frames import balanced_sample, numbered
 from millrace.llm.common.tiles import tiled
 from millrace.llm.common.tokenizer import TextEncoder
-from millrace.llm.common.workers import map_groups
+from millrace.llm.common.workers import BATCH_BYTES, map_batches, map_groups
 from millrace.plans.lineage import Workspace
 from tests.llm.support import ODD_TEXTS, frame, smallest_reachable
 from tests.support.frames import bag
 
-FRAGMENTS = [*"  \n\t\r  \u0085\x1c'.1aBé́Σ語", "'s", "word", "<|endoftext|>", "<"]
+FRAGMENTS = [*"  \n\t\r\u00a0\u2003\u0085\x1c'.1aBé\u0301Σ語", "'s", "word", "<|endoftext|>", "<"]
 
 
 @pytest.fixture(scope="module", params=["bytes", "words", "bytes with a prefix"])
@@ -86,6 +86,14 @@ def test_groups_stay_whole_across_batches(strained):
     assert bag(map_groups(rows, ["key"], sizes, "key long, size long")) == bag(rows.groupBy("key").count())
 
 
+def test_batches_of_long_texts_are_bounded_in_bytes(strained):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = strained.range(200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000))
+    assert map_batches(texts, sizes, "bytes long").agg(F.max("bytes")).first()[0] < BATCH_BYTES + 200_000
+
+
 def test_positions_are_gapless_over_ranges(strained):
     strained.conf.set("spark.sql.adaptive.enabled", "false")
     with Workspace(strained) as work:

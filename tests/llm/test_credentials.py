@@ -30,7 +30,8 @@ def strong_by_brute_force(text):
 
 def test_strong_matches_are_those_of_the_plain_patterns(spark):
     random = Random(8)
-    fragments = [*"==::  \"'\n.é😀x", "token", "ToKeN", "toKen", "api_key", "passwd", "AKIA", "ABC12345", "0abcdef1"]
+    fragments = [*"==::  \"'\n.é😀x", "token", "ToKeN", "to\u212aen", "api_key", "passwd"]
+    fragments += ["AKIA", "ABC12345", "0abcdef1"]
     texts = ["".join(random.choices(fragments, k=random.randint(1, 25))) for _ in range(6000)]
     texts += [*ODD_TEXTS, "token=token = abcdefgh", "a" * 200_000, "token " * 50_000 + f"😀 secret: {ACCESS_ID}"] * 2
     got = [[(s.kind, s.start, s.end) for s in spans if s.kind in STRONG_KINDS] for spans in found(spark, texts)]
