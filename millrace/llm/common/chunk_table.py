@@ -12,6 +12,7 @@ ID_LIST = pa.list_(pa.int32())
 ENTRIES = pa.schema({"chunk": pa.string(), "ids": ID_LIST})
 
 _SEGMENTED_AT_A_TIME = 8192
+_MAX_FRAGMENTS = 256
 
 
 def cut_chunks(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
@@ -32,31 +33,34 @@ class ChunkTable:
     def __init__(
         self,
         segment: Callable[[list[str]], list[list[int]]],
-        given: pa.RecordBatch | None = None,
+        given: pa.Table | None = None,
         spare_bytes: int = 48 << 20,
     ):
         self._segment = segment
-        self._given = self._entries = pa.RecordBatch.from_pylist([], ENTRIES) if given is None else given
+        self._given = self._entries = ENTRIES.empty_table() if given is None else given
         self._max_bytes = self._given.nbytes + spare_bytes
 
     def encode(self, chunked_texts: pa.ListArray) -> pa.ListArray:
         """Per text, the ids of its chunks in the order of their positions."""
         chunks = chunked_texts.values.dictionary_encode()
         placed = self._ids_of(chunks.dictionary).take(chunks.indices)
+        # Arrow's allocator would keep the freed hash tables, which are several times the size of the texts.
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(placed.offsets.take(chunked_texts.offsets), placed.values)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        wanted_as = pc.index_in(self._entries["chunk"], value_set=distinct).fill_null(-1).to_numpy()
-        wanted = np.flatnonzero(wanted_as >= 0)
-        rows = np.full(len(distinct), -1)
-        rows[wanted_as[wanted]] = wanted
-        missing = np.flatnonzero(rows < 0)
-        rows[missing] = len(self._entries) + np.arange(len(missing))
-
-        parts = [self._entries]
-        for start in range(0, len(missing), _SEGMENTED_AT_A_TIME):
-            chunks = distinct.take(missing[start : start + _SEGMENTED_AT_A_TIME])
-            parts.append(pa.record_batch([chunks, pa.array(self._segment(chunks.to_pylist()), ID_LIST)], ENTRIES))
-        entries = pa.concat_batches(parts)
-        self._entries = entries if entries.nbytes <= self._max_bytes else self._given
-        return entries["ids"].take(rows)
+        wanted_as = pc.index_in(self._entries["chunk"], value_set=distinct)
+        known = wanted_as.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), known)
+        added = self._segmented(distinct.take(missing))
+        ids = pa.chunked_array(self._entries["ids"].filter(wanted_as.is_valid()).chunks + added["ids"].chunks, ID_LIST)
+
+        grown = pa.concat_tables([self._entries, added])
+        grown = grown.combine_chunks() if grown["chunk"].num_chunks > _MAX_FRAGMENTS else grown
+        self._entries = grown if grown.nbytes <= self._max_bytes else self._given
+        return ids.combine_chunks().take(np.argsort(np.concatenate([known, missing])))
+
+    def _segmented(self, chunks: pa.Array) -> pa.Table:
+        parts = [chunks.slice(start, _SEGMENTED_AT_A_TIME) for start in range(0, len(chunks), _SEGMENTED_AT_A_TIME)]
+        ids = pa.chunked_array([pa.array(self._segment(part.to_pylist()), ID_LIST) for part in parts], ID_LIST)
+        return pa.table([chunks, ids.combine_chunks()], schema=ENTRIES)

@@ -16,7 +16,7 @@ from millrace.storage import files
 from millrace.storage.scratch import scratch_folder
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 

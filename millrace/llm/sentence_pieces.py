@@ -37,7 +37,7 @@ _MAX_PENDING_BYTES = 16 << 20
 class PieceModel:
     """A SentencePiece model together with the table of the words that it has segmented."""
 
-    def __init__(self, model: bytes, shared_words: pa.RecordBatch | None = None):
+    def __init__(self, model: bytes, shared_words: pa.Table | None = None):
         self._model = model
         self._shared_words = shared_words
         self._keeps_words_apart = _keeps_words_apart(SentencePieceProcessor(model_proto=model))
@@ -111,7 +111,7 @@ def decode_pieces(rows: DataFrame, model_uri: str) -> DataFrame:
     return rows.withColumn("decoded", decode(F.array_compact("ids")))
 
 
-def _shared_words(docs: DataFrame, model: Broadcast[PieceModel], table_bytes: int) -> pa.RecordBatch | None:
+def _shared_words(docs: DataFrame, model: Broadcast[PieceModel], table_bytes: int) -> pa.Table | None:
     """The most widely shared words of the whole corpus with their ids, in at most ``table_bytes``."""
 
     def distinct_words(batches: Batches) -> Batches:
@@ -138,4 +138,4 @@ def _shared_words(docs: DataFrame, model: Broadcast[PieceModel], table_bytes: in
             return None
         chosen = shared.where(F.col("tier") >= tiers[fitting - 1].tier)
         table = chosen.select("chunk", column_function(docs.sparkSession, segment, "array<int>")("chunk").alias("ids"))
-        return pa.concat_batches(table.toArrow().cast(ENTRIES).to_batches())
+        return table.toArrow().cast(ENTRIES).combine_chunks()
