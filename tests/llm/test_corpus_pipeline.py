@@ -17,7 +17,8 @@ COLUMNS = pa.schema([*DOCUMENTS, ("lang", pa.string()), ("source", pa.string()),
 RANDOM = Random(18)
 TOXIC = {number: toxic_prose(RANDOM, 100) for number in range(30)}
 CLEAN = {number: prose(RANDOM, 100) for number in range(30, 120)} | {120: prose(RANDOM, 20_000)}
-NO_LANGUAGE = {200: None, 201: "", 202: "12 + 34", 203: "жива донуле"}
+# The last one has a held-out id, so its script is never learned.
+NO_LANGUAGE = {200: None, 201: "", 202: "12 + 34", 207: "жива донуле"}
 COPIES = [(210, CLEAN[30]), (211, f"{CLEAN[31]} kalo"), (32, CLEAN[32])]
 LEAKING, REDACTED = (220, "kalo mine password=tulips sutari"), (220, "kalo mine [SECRET] sutari")
 
