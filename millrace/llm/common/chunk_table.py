@@ -32,7 +32,7 @@ class ChunkTable:
 
     def __init__(
         self,
-        segment: Callable[[list[str]], list[list[int]]],
+        segment: Callable[[pa.Array], pa.ListArray],
         given: pa.Table | None = None,
         spare_bytes: int = 48 << 20,
     ):
@@ -62,5 +62,5 @@ class ChunkTable:
 
     def _segmented(self, chunks: pa.Array) -> pa.Table:
         parts = [chunks.slice(start, _SEGMENTED_AT_A_TIME) for start in range(0, len(chunks), _SEGMENTED_AT_A_TIME)]
-        ids = pa.chunked_array([pa.array(self._segment(part.to_pylist()), ID_LIST) for part in parts], ID_LIST)
+        ids = pa.chunked_array([self._segment(part) for part in parts], ID_LIST)
         return pa.table([chunks, ids.combine_chunks()], schema=ENTRIES)

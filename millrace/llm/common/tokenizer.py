@@ -9,11 +9,13 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from millrace.llm.common.arrays import byte_view, list_view
-from millrace.llm.common.chunk_table import ChunkTable, cut_chunks
+from millrace.llm.common.arrays import byte_view, list_array, list_view, offsets_of
+from millrace.llm.common.chunk_table import ID_LIST, ChunkTable, cut_chunks
 from millrace.storage import files
 
+_WORDS_PER_RUN = 64
 # The UTF-8 bytes with which a white-space character can begin.
 _SPACE_LEAD_BYTES = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 # The pattern by which word-end vocabularies pick words and drop the white space between them.
@@ -42,25 +44,43 @@ class TextEncoder:
     def __init__(self, definition: str, end_id: int):
         self._definition = definition
         self._end_id = end_id
-        self._opens_word = _word_openers(json.loads(definition))
+        parsed = json.loads(definition)
+        self._opens_word = _word_openers(parsed)
+        self._token_bytes = _token_bytes(parsed) if self._opens_word.any() else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts. A null is an empty text."""
         data, offsets = byte_view(texts)
-        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        cuts = blanks[self._opens_word[data[blanks + 1]]]
-        ids, bounds = list_view(self._words.encode(cut_chunks(data, offsets, cuts)))
+        ids, bounds = list_view(self._words.encode(cut_chunks(data, offsets, self._cuts(data))))
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        return blanks[self._opens_word[data[blanks + 1]]]
+
+    def _one_by_one(self, words: pa.Array) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], ID_LIST)
+
+    def _in_runs(self, words: pa.Array) -> pa.ListArray:
+        """The same at about half the cost: words are strung together, and their ids parted by the bytes they cover."""
+        data, offsets = byte_view(words)
+        may_follow = np.isin(offsets[:-1], self._cuts(data)) & (np.diff(offsets) > 1)
+        may_follow[::_WORDS_PER_RUN] = False
+        ids, _ = list_view(self._one_by_one(cut_chunks(data, offsets[[0, -1]], offsets[:-1][~may_follow]).values))
+        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
     @cached_property
     def _words(self) -> ChunkTable:
+        return ChunkTable(self._one_by_one if self._token_bytes is None else self._in_runs)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return ChunkTable(
-            lambda words: [word.ids for word in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        )
+        return tokenizer
 
 
 def shared_encoder(spark: SparkSession, tokenizer_uri: str, end_id: int) -> Broadcast[TextEncoder]:
@@ -88,5 +108,18 @@ def _word_openers(definition: dict) -> np.ndarray:
     return openers
 
 
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """Per id, the bytes of text that it stands for, if the vocabulary spells out every byte exactly once."""
+    model, splitter = definition["model"], definition["pre_tokenizer"]
+    is_plain = definition["normalizer"] is None and splitter["type"] == "ByteLevel" and model.get("type") == "BPE"
+    if not is_plain or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"):
+        return None
+    if not model["vocab"].keys() >= set(ByteLevel.alphabet()):
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
 def _steps(stage: dict | None, members: str) -> list[dict]:
     return [] if stage is None else stage.get(members, [stage])

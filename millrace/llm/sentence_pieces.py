@@ -51,8 +51,8 @@ class PieceModel:
         opens_run = np.diff(markers, prepend=-1) != len(MARKER.encode())
         return cut_chunks(data, offsets, markers[opens_run & self._keeps_words_apart])
 
-    def segment(self, words: list[str]) -> list[list[int]]:
-        return self._segmenter.encode(words, num_threads=1)
+    def segment(self, words: pa.Array) -> pa.ListArray:
+        return pa.array(self._segmenter.encode(words.to_pylist(), num_threads=1), ID_LIST)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._table.encode(self.marked_words(texts))
@@ -124,7 +124,7 @@ def _shared_words(docs: DataFrame, model: Broadcast[PieceModel], table_bytes: in
         yield pa.record_batch({"chunk": pending})
 
     def segment(words: pa.Array) -> pa.Array:
-        return pa.array(model.value.segment(words.to_pylist()), ID_LIST)
+        return model.value.segment(words)
 
     # An entry has two offsets, its text, and at worst an id for every byte of that.
     entry_bytes = 8 + 5 * F.octet_length("chunk").cast("bigint")

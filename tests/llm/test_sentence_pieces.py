@@ -45,7 +45,7 @@ def test_runs_of_blanks_and_markers_are_cut_without_changing_an_id(model, librar
 
 def test_each_distinct_word_is_segmented_once(model):
     segmented = []
-    table = ChunkTable(lambda words: segmented.extend(words) or model.segment(words))
+    table = ChunkTable(lambda words: segmented.extend(words.to_pylist()) or model.segment(words))
     for texts in ["to be or not to be", "not  to"], ["be quick"]:
         table.encode(model.marked_words(pa.array(texts)))
     assert segmented == ["▁to", "▁be", "▁or", "▁not", "▁▁to", "▁quick"]
