@@ -54,7 +54,7 @@ def enrich(
 
     # Salting by input partition also parts identical rows, and gives a retried task the same salts again.
     salted = facts.withColumn(_SALT, F.pmod(F.spark_partition_id(), hot_keys.tasks_for(*keys)))
-    copies = hot_keys.tasks_for(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+    copies = hot_keys.tasks_for(*[F.col(key).try_cast(facts.schema.toNullable()[key].dataType) for key in keys])
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
