@@ -48,13 +48,26 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName], work: Workspace) ->
     They are sorted in ranges and stored, so positions stay the same when a task is retried. Only one count per range
     is collected.
     """
+    stored = work.materialise(sorted_in_ranges(rows, order))
+    position, total = gapless_position(stored)
+    return stored.withColumn("position", position), total
+
+
+def sorted_in_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """The rows in ``order``, with a ``position`` that counts up within each range and leaps between the ranges."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = work.materialise(ordered.withColumn("position", F.monotonically_increasing_id()))
-    part = F.shiftright("position", _ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(part).count().collect())
+    return ordered.withColumn("position", F.monotonically_increasing_id())
+
+
+def gapless_position(stored: DataFrame) -> tuple[Column, int]:
+    """The ``position`` of `sorted_in_ranges` without its leaps, and the number of rows that were sorted.
+
+    ``stored`` may be any part of those rows that includes the last one of every range.
+    """
+    part, place = F.shiftright("position", _ROW_BITS).cast("int"), F.col("position") % (1 << _ROW_BITS)
+    sizes = dict(stored.groupBy(part).agg(F.max(place) + 1).collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
-    position = constant(starts, "array<bigint>")[part] + F.col("position") % (1 << _ROW_BITS)
-    return stored.withColumn("position", position), starts[-1]
+    return constant(starts, "array<bigint>")[part] + place, starts[-1]
 
 
 def balanced_sample(rows: DataFrame, label: str, key: str, max_rows: int) -> DataFrame:

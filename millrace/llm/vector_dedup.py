@@ -1,49 +1,36 @@
 """Grouping near-duplicate vectors by sorted projection passes.
 
-Each pass gives every vector a key of concatenated random-hyperplane bits, sorts all vectors by it, and compares each
-with a bounded window of successors (Charikar, "Similarity estimation techniques from rounding algorithms", 2002).
-The verified pairs of all passes are united. Identical vectors take part once.
+The pairs that the passes of `millrace.llm.projection_passes` verify are united. Identical vectors take part once.
 
 A vector with as many links as a window holds may have more than the windows showed. Links among such crowded vectors
 are therefore counted exactly, without listing them: all that lie within half the link angle of their component's
-centre are linked with each other, and the rest are compared in tiles.
+centre are linked with each other, and the rest are compared in tiles. The first few passes find the large crowds, so
+that the many later ones need not list any pair inside them.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
-from math import acos, ceil, cos, log, log2, pi
+from math import acos, cos
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import sum_or_zero, whole_quotient
-from millrace.llm.common.arrays import matrix_rows, padded_matrix
-from millrace.llm.common.components import EDGES, label_components
-from millrace.llm.common.frames import is_finite_vector, numbered
+from millrace.functions.columns import sum_or_zero
+from millrace.llm.common.components import label_components
+from millrace.llm.common.frames import is_finite_vector
 from millrace.llm.common.tiles import TILE, tiled
 from millrace.llm.common.workers import Batches, column_function, map_groups
-from millrace.operators.joins import enrich
+from millrace.llm.projection_passes import NO_CROWD, ROWS_AT_A_TIME, Directions, ProjectionPasses, passes_needed
+from millrace.operators.joins import enrich, narrowed_to
 from millrace.plans.lineage import Workspace, materialise
 
-_KEY_BITS = 64
-_ROWS_AT_A_TIME = 128
-_WINDOWS_PER_SEGMENT = 16
+_CROWD_FINDING_PASSES = 3
 _ROUNDING = 1e-9
 
 
-def passes_needed(vectors: int, min_cosine: float, window: int, recall: float) -> int:
-    """The passes after which a pair right at ``min_cosine`` has shared a window with the chance ``recall``.
-
-    That takes agreeing in as many leading bits as narrow evenly spread vectors down to one window.
-    """
-    chance = (1 - acos(min_cosine) / pi) ** log2(max(vectors / window, 1))
-    return 1 if chance == 1 else ceil(log(1 - recall) / log(1 - chance))
-
-
 def near_duplicate_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.9,
@@ -69,8 +56,7 @@ def near_duplicate_vectors(
     )
     with Workspace(vectors.sparkSession) as work:
         nodes = work.materialise(distinct.withColumn("node", F.monotonically_increasing_id()))
-        passes = passes_needed(nodes.count(), min_cosine, window, recall)
-        pairs = work.materialise(_window_pairs(nodes, min_cosine, window, passes, seed, work))
+        pairs = _listed_pairs(nodes, ProjectionPasses(nodes.count(), min_cosine, window, seed), recall, work)
         results = nodes.where("copies > 1").selectExpr("digest", "copies - 1 AS n_links", "first_id AS component_id")
         if not pairs.isEmpty():
             linked = results.unionByName(_linked_nodes(nodes, pairs, min_cosine, window, block_rows, work))
@@ -88,74 +74,42 @@ def near_duplicate_vectors(
         )
 
 
-class _Directions:
-    """Vectors in double precision, each scaled by a power of two so that no square overflows."""
-
-    def __init__(self, embeddings: pa.ListArray):
-        matrix = padded_matrix(embeddings, np.float64)
-        self.matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-        self.norms = np.sqrt((self.matrix**2).sum(axis=1))
-        self.lengths = pc.list_value_length(embeddings).to_numpy()
+def _listed_pairs(nodes: DataFrame, passes: ProjectionPasses, recall: float, work: Workspace) -> DataFrame:
+    """The distinct verified edges of all passes. The later ones leave out those within a known crowd."""
+    numbers = range(passes_needed(passes.vectors, passes.min_cosine, passes.window, recall))
+    first, later = numbers[:_CROWD_FINDING_PASSES], numbers[_CROWD_FINDING_PASSES:]
+    marked = nodes.withColumn("crowd", F.lit(NO_CROWD).cast("bigint"))
+    pairs = work.materialise(passes.linked_pairs(marked, first, work).distinct())
+    if not later:
+        return pairs
+    if not (crowded := _crowded(pairs, passes.window)).isEmpty():
+        crowds = work.materialise(label_components(pairs, work).join(crowded, "node").toDF("node", "crowd"))
+        marked = nodes.join(crowds, "node", "left").fillna({"crowd": NO_CROWD})
+    return work.materialise(pairs.union(passes.linked_pairs(marked, later, work)).distinct())
 
-    def linked(self, rows: slice, others: slice, min_cosine: float) -> np.ndarray:
-        cosines = self.matrix[rows] @ self.matrix[others].T / np.outer(self.norms[rows], self.norms[others])
-        return (cosines >= min_cosine) & (self.lengths[rows, None] == self.lengths[others])
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.toDF("node", "other").unionByName(pairs.toDF("other", "node"))
 
-def _sort_keys(passes: int, seed: int, embeddings: pa.Array) -> pa.Array:
-    """Per vector and pass, on which side it lies of each of 64 random hyperplanes, the first as the highest bit."""
-    matrix = _Directions(embeddings).matrix
-    keys = np.empty((len(matrix), passes), np.int64)
-    for number in range(passes):
-        planes = np.random.default_rng([seed, number]).standard_normal((matrix.shape[1], _KEY_BITS))
-        keys[:, number] = np.packbits(matrix @ planes > 0).view(">i8")
-    return matrix_rows(keys)
 
-
-def _window_pairs(
-    nodes: DataFrame, min_cosine: float, window: int, passes: int, seed: int, work: Workspace
-) -> DataFrame:
-    """The distinct linked pairs that lie at most ``window`` places apart in the order of some pass.
-
-    Only keys are sorted. The orders are then cut into segments by position, so equal keys burden no task, and each
-    segment also gets the first window of the next.
-    """
-    keys = column_function(nodes.sparkSession, partial(_sort_keys, passes, seed), "array<bigint>")("embedding")
-    keyed = nodes.select("node", "digest", F.posexplode(keys).alias("pass", "key"))
-    untied = keyed.select("node", "pass", "key", F.hash("pass", "digest").alias("tie"))
-    ordered, _ = numbered(untied, ["pass", "key", "tie"], work)
-
-    position, length = F.col("position"), _WINDOWS_PER_SEGMENT * window
-    segments = F.array_distinct(F.array(whole_quotient(position, length), whole_quotient(position - window, length)))
-    placed = ordered.select("node", (position + F.col("pass") * window).alias("position"))
-    members = placed.join(nodes.select("node", "embedding"), "node").withColumn("segment", F.explode(segments))
-    return map_groups(members, ["segment"], partial(_compare_windows, min_cosine, window), EDGES).distinct()
-
-
-def _compare_windows(min_cosine: float, window: int, members: pa.RecordBatch, _: np.ndarray) -> Batches:
-    positions, in_order = np.unique(members["position"].to_numpy(), return_index=True)
-    nodes, directions = members["node"].to_numpy()[in_order], _Directions(members["embedding"].take(in_order))
-    found = []
-    for start in range(0, len(nodes), _ROWS_AT_A_TIME):
-        stop = start + _ROWS_AT_A_TIME
-        pairs = start + np.argwhere(directions.linked(slice(start, stop), slice(start, stop + window), min_cosine))
-        distance = np.diff(positions[pairs]).ravel()
-        found.append(nodes[pairs[(distance > 0) & (distance <= window)]])
-    pairs = np.concatenate(found)
-    yield pa.record_batch({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
+def _crowded(pairs: DataFrame, window: int) -> DataFrame:
+    """Each ``node`` with enough listed links to fill a window."""
+    return _both_ways(pairs).groupBy("node").count().where(F.col("count") >= window).select("node")
 
 
 def _linked_nodes(
     nodes: DataFrame, pairs: DataFrame, min_cosine: float, window: int, block_rows: int, work: Workspace
 ) -> DataFrame:
     """``digest``, ``component_id``, and as ``n_links`` the rows of other nodes that it is linked with."""
-    ends = pairs.toDF("node", "other").unionByName(pairs.toDF("other", "node"))
-    crowding = ends.groupBy("node").agg((F.count("*") >= window).alias("crowded"))
-    linked = work.materialise(nodes.join(crowding, "node").join(label_components(pairs, work), "node"))
+    labels, crowded = label_components(pairs, work), _crowded(pairs, window).withColumn("crowded", F.lit(True))
+    labelled = narrowed_to(nodes, labels.select("node")).join(labels, "node")
+    linked = work.materialise(labelled.join(crowded, "node", "left").fillna({"crowded": False}))
 
     others = linked.select(F.col("node").alias("other"), F.col("crowded").alias("other_crowded"), "copies")
-    listed = ends.join(others, "other").join(linked.select("node", "crowded"), "node")
-    counts = listed.where("NOT (crowded AND other_crowded)").select("node", F.col("copies").alias("n_links"))
+    uncrowded = linked.where("NOT crowded").select("node", F.col("copies").alias("own_copies"))
+    listed = _both_ways(pairs).join(uncrowded, "node").join(others, "other")
+    counts = listed.selectExpr("node", "copies AS n_links")
+    counts = counts.union(listed.where("other_crowded").select("other", "own_copies"))
     crowd = linked.where("crowded").select("component", "node", "embedding", "copies")
     if not crowd.isEmpty():
         counts = counts.unionByName(_crowd_links(crowd, min_cosine, block_rows, work))
@@ -188,13 +142,13 @@ def _crowd_links(crowd: DataFrame, min_cosine: float, block_rows: int, work: Wor
 
 
 def _is_central(min_cosine: float, embeddings: pa.Array, centres: pa.Array) -> pa.Array:
-    own, centre = _Directions(embeddings), _Directions(centres)
+    own, centre = Directions(embeddings), Directions(centres)
     least = cos(acos(min_cosine) / 2) + _ROUNDING
     return pa.array((own.matrix * centre.matrix).sum(axis=1) > least * own.norms * centre.norms)
 
 
 def _count_in_tiles(min_cosine: float, members: pa.RecordBatch, bounds: np.ndarray) -> Batches:
-    directions = _Directions(members["embedding"])
+    directions = Directions(members["embedding"])
     nodes, copies, block, low, high = (members[name].to_numpy() for name in ("node", "copies", "block", *TILE))
     settled, counts = members["settled"].to_numpy(zero_copy_only=False), np.zeros(len(members), np.int64)
     for rows, tile in _strips(bounds):
@@ -207,5 +161,5 @@ def _count_in_tiles(min_cosine: float, members: pa.RecordBatch, bounds: np.ndarr
 def _strips(bounds: np.ndarray) -> Iterator[tuple[slice, slice]]:
     """A few rows at a time, each time with the whole group that they belong to."""
     for start, stop in pairwise(bounds):
-        for first in range(start, stop, _ROWS_AT_A_TIME):
-            yield slice(first, min(first + _ROWS_AT_A_TIME, stop)), slice(start, stop)
+        for first in range(start, stop, ROWS_AT_A_TIME):
+            yield slice(first, min(first + ROWS_AT_A_TIME, stop)), slice(start, stop)

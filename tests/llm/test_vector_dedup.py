@@ -1,9 +1,13 @@
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from millrace.llm.vector_dedup import near_duplicate_vectors, passes_needed
+from millrace.llm.common.arrays import matrix_rows
+from millrace.llm.projection_passes import NO_CROWD, ProjectionPasses, passes_needed
+from millrace.llm.vector_dedup import near_duplicate_vectors
+from millrace.plans.lineage import Workspace
 from tests.llm.support import VECTORS, frame, smallest_reachable, with_clashing_columns
 from tests.support.frames import bag
 
@@ -49,8 +53,45 @@ def test_recall_right_above_the_threshold_and_no_link_right_below(spark):
     assert len(rows) / 3000 >= 0.98
 
 
+def sorted_keys(passes, matrix, crowds):
+    keys = pa.RecordBatch.from_struct_array(passes.keys(range(1), matrix_rows(matrix)).values)
+    places = np.arange(len(matrix))
+    rows = keys.append_column("node", pa.array(places)).append_column("crowd", pa.array(crowds))
+    return rows.sort_by("high").append_column("position", pa.array(places))
+
+
+def proposed(passes, keys, batch_rows):
+    batches = (keys.slice(start, batch_rows) for start in range(0, len(keys), batch_rows))
+    return sorted((row["node"], row["other"]) for batch in passes.propose(batches) for row in batch.to_pylist())
+
+
+def test_keys_rule_out_nearly_all_unrelated_neighbours():
+    passes, matrix = ProjectionPasses(5000, 0.9, 32), np.random.default_rng(3).standard_normal((5000, 64))
+    pairs = proposed(passes, sorted_keys(passes, matrix, [NO_CROWD] * 5000), 5000)
+    assert sum(a != b for a, b in pairs) < 50
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 4, 5, 100])
+def test_windows_reach_across_batches_and_leave_out_pairs_of_one_crowd(batch_rows):
+    passes, crowds = ProjectionPasses(20, 0.9, 4), [NO_CROWD] * 6 + [7] * 7 + [8] * 7
+    near = [(a, b) for a in range(20) for b in range(a + 1, min(a + 5, 20)) if not NO_CROWD != crowds[a] == crowds[b]]
+    rims = [(a, a) for a in [*range(4), *range(16, 20)]]
+    assert proposed(passes, sorted_keys(passes, np.ones((20, 8)), crowds), batch_rows) == sorted(near + rims)
+
+
+@pytest.mark.parametrize("ranges", [3, 25])
+def test_windows_reach_across_ranges_even_if_those_are_shorter_than_a_window(spark, ranges):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", ranges)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    columns = ["id AS node", "id AS digest", "array(id + 1d, 0d) AS embedding", f"{NO_CROWD}L AS crowd"]
+    with Workspace(session) as work:
+        pairs = ProjectionPasses(100, 0.9, 8).linked_pairs(session.range(100).selectExpr(*columns), range(1), work)
+        assert pairs.distinct().count() == sum(100 - gap for gap in range(1, 9))
+
+
 def test_larger_tables_get_more_passes():
-    assert [passes_needed(size, 0.9, 32, 0.995) for size in (0, 32, 10_000, 1_000_000)] == [1, 1, 17, 51]
+    assert [passes_needed(size, 0.9, 32, 0.995) for size in (0, 32, 10_000, 1_000_000)] == [1, 1, 17, 52]
 
 
 def test_odd_vectors_and_ids(spark):
