@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import period_start
 from millrace.operators.joins import matching_rows
 from millrace.plans.reuse import shared
+from millrace.plans.sizing import broadcasts_unasked, shuffle_width
 from millrace.storage import files
 from millrace.storage.snapshots import Commit, SnapshotTable
 
@@ -121,10 +122,21 @@ class MergeTable(SnapshotTable):
             return super()._write(base, rows)
         folder = self._new_folder(base)
         placed = self._conform(rows).withColumn(_PERIOD, self._periods.start())
-        placed.hint("rebalance", _PERIOD).write.parquet(folder, "append", partitionBy=_PERIOD)
+        _dealt_by_period(placed).write.parquet(folder, "append", partitionBy=_PERIOD)
         return [files.join(files.name_of(folder), period) for period in files.children(self.spark, folder)]
 
 
+def _dealt_by_period(placed: DataFrame) -> DataFrame:
+    """Bring each period's rows together, and split a period that is too large for one task.
+
+    Rebalancing would give all of a small write to one task, which then creates every period's file in turn.
+    """
+    if not broadcasts_unasked(placed):
+        return placed.hint("rebalance", _PERIOD)
+    spark = placed.sparkSession
+    return placed.repartition(min(shuffle_width(spark), spark.sparkContext.defaultParallelism), _PERIOD)
+
+
 def _by_period(folders: Sequence[str]) -> list[list[str]]:
     """The folders of each period, oldest first. A table without periods is one."""
     groups = defaultdict(list)

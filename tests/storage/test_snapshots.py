@@ -53,6 +53,26 @@ def test_a_load_rewrites_only_the_periods_that_it_hits(spark, at):
         MergeTable(spark, at("table"), schema, add_up, Periods("key", days=7)).merge("third", table.read())
 
 
+def spread_over_days(spark, rows, days):
+    key = F.lit("2025-03-01").cast("timestamp_ntz") + F.expr(f"make_dt_interval(int(id % {days}), 0, 0, id)")
+    return spark.range(rows, numPartitions=4).select(key.alias("key"), F.lit(1).alias("n"))
+
+
+def test_the_periods_of_a_small_load_are_written_side_by_side(spark, at):
+    table = MergeTable(spark, at("table"), "key timestamp_ntz, n bigint", add_up, Periods("key"))
+    table.merge("first", spread_over_days(spark, rows=120, days=12))
+    writers = [path.rpartition("/")[2].split("-")[1] for path in table.read().inputFiles()]
+    assert len(writers) == 12 and len(set(writers)) >= min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_a_large_period_is_split_between_tasks(strained, at):
+    strained.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    strained.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = MergeTable(strained, at("table"), "key timestamp_ntz, n bigint", add_up, Periods("key"))
+    table.merge("first", spread_over_days(strained, rows=20_000, days=1))
+    assert len(table.read().inputFiles()) > 1 and totals(table) == (20_000, 20_000)
+
+
 def test_a_late_row_does_not_rewrite_its_large_period(spark, at):
     schema = "key timestamp_ntz, n bigint"
     table = MergeTable(spark, at("table"), schema, add_up, Periods("key", days=1))
