@@ -5,12 +5,15 @@ bounded window of successors (Charikar, "Similarity estimation techniques from r
 
 Only keys are sorted. The share of bits in which two keys differ estimates the angle between their vectors, which rules
 out nearly all neighbours. The other pairs are verified on their vectors, once each however many passes propose them.
+
+The number of passes counts on a vector meeting its whole run: all keys of the pass with the same leading bits. Where
+directions are dense, a run is far longer than a window. Its members are then reported as overflow, to meet in tiles.
 """
 
 from bisect import bisect_left
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, tee
 from math import acos, ceil, comb, log, log2, pi
 
 import numpy as np
@@ -32,11 +35,13 @@ ROWS_AT_A_TIME = 128
 
 _KEY_BITS = 128
 _KEYS = "array<struct<pass int, high bigint, low bigint>>"
-_PROPOSALS = "node bigint, position bigint, other bigint, other_position bigint"
+_PROPOSALS = "node bigint, position bigint, other bigint, other_position bigint, run bigint"
 # The chance that the keys of two neighbours right at the threshold are found close enough.
 _SCREEN_RECALL = 0.99
 _WINDOWS_PER_SEGMENT = 16
 _MAX_KEYS_AT_A_TIME = 1 << 13
+# A longer run overflows with all its members, without a look at their keys.
+_MAX_SCREENED_RUN = 1 << 10
 
 
 class Directions:
@@ -74,22 +79,27 @@ class ProjectionPasses:
     seed: int = 0
 
     def linked_pairs(self, nodes: DataFrame, numbers: range, work: Workspace) -> DataFrame:
-        """The verified edges that the passes with these numbers find, some of them several times.
+        """The verified edges within the windows of the passes with these numbers, some of them several times."""
+        return self.search(nodes, numbers, work)[0]
+
+    def search(self, nodes: DataFrame, numbers: range, work: Workspace) -> tuple[DataFrame, DataFrame]:
+        """The `linked_pairs`, and from the same sort the ``node`` and ``run`` of the `overflow`.
 
         ``nodes`` has ``node``, ``digest``, ``embedding`` and ``crowd``. Two nodes of one crowd are not proposed.
         """
         keys = column_function(nodes.sparkSession, partial(self.keys, numbers), _KEYS)("embedding")
         keyed = nodes.select("node", "crowd", F.hash("digest").alias("tie"), F.inline(keys))
         ordered = sorted_in_ranges(keyed, ["pass", "high", "low", F.hash("pass", "tie")])
-        proposals = work.materialise(map_batches(ordered.drop("pass", "tie"), self.propose, _PROPOSALS))
+        proposals = work.materialise(map_batches(ordered.drop("tie"), self._scan, _PROPOSALS))
+        overflow = proposals.where("run IS NOT NULL").select("node", "run")
 
-        members = work.materialise(_to_verify(proposals))
+        members = work.materialise(_to_verify(proposals.where("run IS NULL").drop("run")))
         vectors = narrowed_to(nodes.select("node", "embedding"), members.select("node"))
         # Segments are cut by position, so equal keys burden no task. Each also gets the first window of the next.
         position, length = F.col("position"), _WINDOWS_PER_SEGMENT * self.window
         segments = F.array(whole_quotient(position, length), whole_quotient(position - self.window, length))
         placed = members.join(vectors, "node").withColumn("segment", F.explode(F.array_distinct(segments)))
-        return map_groups(placed, ["segment"], self._verify, EDGES)
+        return map_groups(placed, ["segment"], self._verify, EDGES), overflow
 
     def keys(self, numbers: range, embeddings: pa.Array) -> pa.Array:
         """Per vector and pass, on which side it lies of each random hyperplane, the first as the highest bit."""
@@ -125,6 +135,49 @@ class ProjectionPasses:
         for rows in last_window:
             yield _as_proposals(rows, np.arange(len(rows)), np.arange(len(rows)))
 
+    def overflow(self, sorted_keys: Batches) -> Batches:
+        """``node`` and ``run`` of the keys of one sorted range that may have a close key in their run, past the window.
+
+        The first and last run may go on in other ranges, so all their members are reported. Crowds are left out.
+        """
+        max_unlike, unfinished, cut_run = self._max_unlike_bits(), [], None
+        for fresh in _slices(sorted_keys):
+            rows = pa.concat_batches([*unfinished, fresh.append_column("run", self._runs(fresh))])
+            runs = rows["run"].to_numpy()
+            bounds = np.concatenate([[0], np.flatnonzero(np.diff(runs)) + 1, [len(rows)]])
+            lengths = np.diff(bounds)
+            cut_run = runs[0] if cut_run is None else cut_run
+            unscreened = (runs == cut_run) | np.repeat(lengths > _MAX_SCREENED_RUN, lengths)
+            done, cut_run = (len(rows), runs[-1]) if unscreened[-1] else (bounds[-2], cut_run)
+            successors = np.where(unscreened, 0, np.repeat(bounds[1:], lengths) - np.arange(len(rows)) - 1)
+            has_partner = self._has_far_partner(rows[:done], successors[:done], max_unlike)
+            yield _as_overflow(rows[:done].filter(unscreened[:done] | has_partner))
+            unfinished = [rows[done:]]
+        yield from map(_as_overflow, unfinished)
+
+    def _scan(self, sorted_keys: Batches) -> Batches:
+        """Proposals and overflow as one table. Both give a batch per slice of keys, so neither runs ahead."""
+        for_windows, for_runs = tee(sorted_keys)
+        for pairs, overflow in zip(self.propose(for_windows), self.overflow(for_runs), strict=True):
+            yield from pa.concat_tables(map(pa.table, (pairs, overflow)), promote_options="default").to_batches()
+
+    def _runs(self, keys: pa.RecordBatch) -> pa.Array:
+        """Each key's pass and leading bits as one number."""
+        bits = int(_leading_bits(self.vectors, self.window))
+        leading = (keys["high"].to_numpy() >> (64 - bits)) & ((1 << bits) - 1)
+        return pa.array(keys["pass"].to_numpy().astype(np.int64) << bits | leading)
+
+    def _has_far_partner(self, rows: pa.RecordBatch, successors: np.ndarray, max_unlike: int) -> np.ndarray:
+        """Both ends of the close pairs that rows form with those of their ``successors`` that lie past the window."""
+        high, low = (rows[name].to_numpy().view(np.uint64) for name in ("high", "low"))
+        has_partner, firsts = np.zeros(len(rows), bool), np.flatnonzero(rows["crowd"].to_numpy() == NO_CROWD)
+        for gap in range(self.window + 1, successors.max(initial=0) + 1):
+            firsts = firsts[successors[firsts] >= gap]
+            unlike = sum(np.bitwise_count(half[firsts] ^ half[gap:][firsts]) for half in (high, low))
+            close = firsts[unlike <= max_unlike]
+            has_partner[close] = has_partner[close + gap] = True
+        return has_partner
+
     def _max_unlike_bits(self) -> int:
         """The binomial quantile of the bits in which neighbours right at the threshold differ."""
         bits, chance = _KEY_BITS - int(_leading_bits(self.vectors, self.window)), acos(self.min_cosine) / pi
@@ -155,6 +208,10 @@ def _as_proposals(rows: pa.RecordBatch, firsts: np.ndarray, seconds: np.ndarray)
     return pa.record_batch(columns, names=["node", "position", "other", "other_position"])
 
 
+def _as_overflow(rows: pa.RecordBatch) -> pa.RecordBatch:
+    return rows.select(["node", "run"]).filter(pc.equal(rows["crowd"], NO_CROWD))
+
+
 def _to_verify(proposals: DataFrame) -> DataFrame:
     """``node`` and gapless ``position`` of both ends of each pair's earliest proposal, and of the ranges' rims."""
     by_pair = proposals.where("node != other").groupBy(F.least("node", "other"), F.greatest("node", "other"))

@@ -1,6 +1,7 @@
 """Grouping near-duplicate vectors by sorted projection passes.
 
 The pairs that the passes of `millrace.llm.projection_passes` verify are united. Identical vectors take part once.
+Runs of keys that overflow a window are compared in tiles, so a pair's chance does not depend on what lies around it.
 
 A vector with as many links as a window holds may have more than the windows showed. Links among such crowded vectors
 are therefore counted exactly, without listing them: all that lie within half the link angle of their component's
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import sum_or_zero
-from millrace.llm.common.components import label_components
+from millrace.llm.common.components import EDGES, label_components
 from millrace.llm.common.frames import is_finite_vector
 from millrace.llm.common.tiles import TILE, tiled
 from millrace.llm.common.workers import Batches, column_function, map_groups
@@ -56,7 +57,7 @@ def near_duplicate_vectors(
     )
     with Workspace(vectors.sparkSession) as work:
         nodes = work.materialise(distinct.withColumn("node", F.monotonically_increasing_id()))
-        pairs = _listed_pairs(nodes, ProjectionPasses(nodes.count(), min_cosine, window, seed), recall, work)
+        pairs = _listed_pairs(nodes, ProjectionPasses(nodes.count(), min_cosine, window, seed), recall, block_rows, work)
         results = nodes.where("copies > 1").selectExpr("digest", "copies - 1 AS n_links", "first_id AS component_id")
         if not pairs.isEmpty():
             linked = results.unionByName(_linked_nodes(nodes, pairs, min_cosine, window, block_rows, work))
@@ -74,18 +75,45 @@ def near_duplicate_vectors(
         )
 
 
-def _listed_pairs(nodes: DataFrame, passes: ProjectionPasses, recall: float, work: Workspace) -> DataFrame:
+def _listed_pairs(
+    nodes: DataFrame, passes: ProjectionPasses, recall: float, block_rows: int, work: Workspace
+) -> DataFrame:
     """The distinct verified edges of all passes. The later ones leave out those within a known crowd."""
     numbers = range(passes_needed(passes.vectors, passes.min_cosine, passes.window, recall))
     first, later = numbers[:_CROWD_FINDING_PASSES], numbers[_CROWD_FINDING_PASSES:]
     marked = nodes.withColumn("crowd", F.lit(NO_CROWD).cast("bigint"))
-    pairs = work.materialise(passes.linked_pairs(marked, first, work).distinct())
-    if not later:
-        return pairs
-    if not (crowded := _crowded(pairs, passes.window)).isEmpty():
-        crowds = work.materialise(label_components(pairs, work).join(crowded, "node").toDF("node", "crowd"))
-        marked = nodes.join(crowds, "node", "left").fillna({"crowd": NO_CROWD})
-    return work.materialise(pairs.union(passes.linked_pairs(marked, later, work)).distinct())
+    edges, overflow = passes.search(marked, first, work)
+    pairs = work.materialise(edges.distinct())
+    if later:
+        if not (crowded := _crowded(pairs, passes.window)).isEmpty():
+            crowds = work.materialise(label_components(pairs, work).join(crowded, "node").toDF("node", "crowd"))
+            marked = nodes.join(crowds, "node", "left").fillna({"crowd": NO_CROWD})
+        edges, later_overflow = passes.search(marked, later, work)
+        pairs, overflow = work.materialise(pairs.union(edges).distinct()), overflow.union(later_overflow)
+    overflow = work.materialise(overflow.join(_crowded(pairs, passes.window), "node", "left_anti"))
+    return work.materialise(pairs.union(_run_links(nodes, overflow, passes, block_rows, work)).distinct())
+
+
+def _run_links(
+    nodes: DataFrame, overflow: DataFrame, passes: ProjectionPasses, block_rows: int, work: Workspace
+) -> DataFrame:
+    """The edges among the overflow of each run."""
+    sizes = work.materialise(overflow.groupBy("run").agg(F.count("*").alias("n_open")).where("n_open > 1"))
+    vectors = narrowed_to(nodes.select("node", "embedding"), overflow.select("node"))
+    members = enrich(overflow, sizes, "run", "inner").join(vectors, "node")
+    tiles = tiled(members.withColumns({"settled": F.lit(False), "n_settled": F.lit(0)}), block_rows)
+    return map_groups(tiles, ["run", *TILE], partial(_list_in_tiles, passes), EDGES)
+
+
+def _list_in_tiles(passes: ProjectionPasses, members: pa.RecordBatch, bounds: np.ndarray) -> Batches:
+    directions, found = Directions(members["embedding"]), []
+    nodes, block, low, high = (members[name].to_numpy() for name in ("node", "block", *TILE))
+    for rows, tile in _strips(bounds):
+        apart = nodes if low[tile.start] == high[tile.start] else block
+        linked = directions.linked(rows, tile, passes.min_cosine) & (apart[rows, None] != apart[tile])
+        found.append(nodes[np.argwhere(linked) + (rows.start, tile.start)])
+    a, b = np.sort(np.concatenate(found), axis=1).T
+    yield pa.record_batch({"a": a, "b": b})
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

@@ -53,6 +53,15 @@ def test_recall_right_above_the_threshold_and_no_link_right_below(spark):
     assert len(rows) / 3000 >= 0.98
 
 
+def test_pairs_are_found_in_a_dense_region_whose_windows_are_full_of_unlinked_neighbours(spark):
+    random = np.random.default_rng(4)
+    matrix = around(random, units(random.standard_normal(64)), np.full(3000, 0.82**0.5))
+    wanted = brute_force(matrix)
+    got = sorted(near_duplicate_vectors(frame(spark, enumerate(matrix.tolist()), VECTORS), block_rows=256).collect())
+    assert all(row.n_links <= links for row, (_, links, _, _) in zip(got, wanted, strict=True))
+    assert sum(row.n_links for row in got) >= 0.99 * sum(links for _, links, _, _ in wanted) > 500
+
+
 def sorted_keys(passes, matrix, crowds):
     keys = pa.RecordBatch.from_struct_array(passes.keys(range(1), matrix_rows(matrix)).values)
     places = np.arange(len(matrix))
@@ -90,6 +99,18 @@ def test_windows_reach_across_ranges_even_if_those_are_shorter_than_a_window(spa
         assert pairs.distinct().count() == sum(100 - gap for gap in range(1, 9))
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 2000])
+def test_overflow_is_the_outer_runs_the_long_ones_and_close_keys_past_the_window(batch_rows):
+    numbers = np.repeat(range(5), [3, 20, 1100, 20, 2])
+    high, low = np.random.default_rng(5).integers(-(2**63), 2**63, (2, len(numbers)))
+    for a, b in [(4, 9), (10, 14), (22, 23), (1123, 1142)]:
+        high[b], low[b] = high[a], low[a]
+    columns = {"pass": numbers, "high": high, "low": low, "node": range(1145), "crowd": [NO_CROWD] * 1145}
+    batches = ProjectionPasses(7, 0.9, 4).overflow(pa.table(columns).to_batches(batch_rows))
+    got = [node for batch in batches for node in batch["node"].to_pylist()]
+    assert got == [0, 1, 2, 4, 9, *range(23, 1123), 1123, 1142, 1143, 1144]
+
+
 def test_larger_tables_get_more_passes():
     assert [passes_needed(size, 0.9, 32, 0.995) for size in (0, 32, 10_000, 1_000_000)] == [1, 1, 17, 52]
 
