@@ -29,3 +29,16 @@ def tiled(members: DataFrame, block_rows: int) -> DataFrame:
     )
     ends = dict(zip(TILE, (F.least("block", "partner"), F.greatest("block", "partner"))))
     return copied.withColumns(ends).drop("partner", "n_open", "n_settled")
+
+
+def crossed(members: DataFrame, block_rows: int) -> DataFrame:
+    """Copy the hosts and guests of groups into tiles, so that every host meets every guest in exactly one.
+
+    A member has a ``node`` and the flag ``guest``, and its group's numbers ``n_hosts`` and ``n_guests``, both over 0.
+    The result adds the `TILE` columns: the block of the tile's hosts, and that of its guests.
+    """
+    for name, size, is_own in zip(TILE, ("n_hosts", "n_guests"), (~F.col("guest"), F.col("guest"))):
+        blocks = F.ceil(F.col(size) / block_rows)
+        met = F.when(is_own, F.array(F.pmod(F.xxhash64("node"), blocks))).otherwise(F.sequence(F.lit(0), blocks - 1))
+        members = members.withColumn(name, F.explode(met)).drop(size)
+    return members

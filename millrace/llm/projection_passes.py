@@ -53,7 +53,7 @@ class Directions:
         self.norms = np.sqrt((self.matrix**2).sum(axis=1))
         self.lengths = pc.list_value_length(embeddings).to_numpy()
 
-    def linked(self, rows: slice, others: slice, min_cosine: float) -> np.ndarray:
+    def linked(self, rows: slice | np.ndarray, others: slice | np.ndarray, min_cosine: float) -> np.ndarray:
         cosines = self.matrix[rows] @ self.matrix[others].T / np.outer(self.norms[rows], self.norms[others])
         return (cosines >= min_cosine) & (self.lengths[rows, None] == self.lengths[others])
 

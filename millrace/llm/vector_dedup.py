@@ -3,16 +3,17 @@
 The pairs that the passes of `millrace.llm.projection_passes` verify are united. Identical vectors take part once.
 Runs of keys that overflow a window are compared in tiles, so a pair's chance does not depend on what lies around it.
 
-A vector with as many links as a window holds may have more than the windows showed. Links among such crowded vectors
+A vector with as many links as a window holds may have more than the windows showed. All links of such crowded vectors
 are therefore counted exactly, without listing them: all that lie within half the link angle of their component's
-centre are linked with each other, and the rest are compared in tiles. The first few passes find the large crowds, so
-that the many later ones need not list any pair inside them.
+centre are linked with each other, and the rest are compared in tiles. So is the crowd with its rim, every other vector
+within the crowd's radius plus the link angle of the centre, and components that this links are merged. The first few
+passes find the large crowds, so that the many later ones need not list any pair inside them.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
-from math import acos, cos
+from math import acos, cos, pi
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,14 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import sum_or_zero
 from millrace.llm.common.components import EDGES, label_components
 from millrace.llm.common.frames import is_finite_vector
-from millrace.llm.common.tiles import TILE, tiled
+from millrace.llm.common.tiles import TILE, crossed, tiled
 from millrace.llm.common.workers import Batches, column_function, map_groups
 from millrace.llm.projection_passes import NO_CROWD, ROWS_AT_A_TIME, Directions, ProjectionPasses, passes_needed
 from millrace.operators.joins import enrich, narrowed_to
 from millrace.plans.lineage import Workspace, materialise
 
 _CROWD_FINDING_PASSES = 3
-_ROUNDING = 1e-9
+_ROUNDING, _ANGLE_ROUNDING = 1e-9, 1e-6
 
 
 def near_duplicate_vectors(
@@ -111,6 +112,9 @@ def _list_in_tiles(passes: ProjectionPasses, members: pa.RecordBatch, bounds: np
     for rows, tile in _strips(bounds):
         apart = nodes if low[tile.start] == high[tile.start] else block
         linked = directions.linked(rows, tile, passes.min_cosine) & (apart[rows, None] != apart[tile])
+        # A window's worth of links makes a vector crowded, and all of its links are then counted without a list.
+        full = np.flatnonzero(np.count_nonzero(linked, axis=1) > passes.window)
+        linked[full] &= linked[full].cumsum(axis=1) <= passes.window
         found.append(nodes[np.argwhere(linked) + (rows.start, tile.start)])
     a, b = np.sort(np.concatenate(found), axis=1).T
     yield pa.record_batch({"a": a, "b": b})
@@ -129,34 +133,77 @@ def _linked_nodes(
     nodes: DataFrame, pairs: DataFrame, min_cosine: float, window: int, block_rows: int, work: Workspace
 ) -> DataFrame:
     """``digest``, ``component_id``, and as ``n_links`` the rows of other nodes that it is linked with."""
-    labels, crowded = label_components(pairs, work), _crowded(pairs, window).withColumn("crowded", F.lit(True))
-    labelled = narrowed_to(nodes, labels.select("node")).join(labels, "node")
-    linked = work.materialise(labelled.join(crowded, "node", "left").fillna({"crowded": False}))
-
-    others = linked.select(F.col("node").alias("other"), F.col("crowded").alias("other_crowded"), "copies")
-    uncrowded = linked.where("NOT crowded").select("node", F.col("copies").alias("own_copies"))
-    listed = _both_ways(pairs).join(uncrowded, "node").join(others, "other")
-    counts = listed.selectExpr("node", "copies AS n_links")
-    counts = counts.union(listed.where("other_crowded").select("other", "own_copies"))
-    crowd = linked.where("crowded").select("component", "node", "embedding", "copies")
-    if not crowd.isEmpty():
-        counts = counts.unionByName(_crowd_links(crowd, min_cosine, block_rows, work))
-
+    labels = label_components(pairs, work)
+    crowded = work.materialise(labels.join(_crowded(pairs, window), "node"))
+    copies = narrowed_to(nodes.select("node", "copies"), labels.select("node"))
+    listed, exact = _both_ways(pairs), []
+    if not crowded.isEmpty():
+        listed, copies = (rows.join(crowded, "node", "left_anti") for rows in (listed, copies))
+        members, caps = _around_centres(nodes, crowded, min_cosine, work)
+        exact.append(_crowd_links(members, min_cosine, block_rows))
+        if not (guests := _rims(nodes, crowded, caps, block_rows, work)).isEmpty():
+            across = work.materialise(_rim_links(members, guests, min_cosine, block_rows, work))
+            exact.append(across.where("counted").select("node", "n_links"))
+            edges = labels.union(across.select("node", "component")).toDF("a", "b").distinct()
+            labels = label_components(work.materialise(edges), work)
+    listed = listed.join(copies.toDF("other", "n_links"), "other").select("node", "n_links")
+    totals = reduce(lambda rows, more: rows.union(more), exact, listed).groupBy("node").agg(F.sum("n_links"))
+
+    ids = narrowed_to(nodes.select("node", "digest", "first_id"), labels.select("node"))
+    linked = work.materialise(ids.join(labels, "node"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = enrich(linked.select("node", "digest", "component"), smallest, "component", "inner")
-    totals = counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    return named.join(totals, "node", "left").select("digest", "n_links", "component_id")
+    named = enrich(linked, smallest, "component", "inner")
+    return named.join(totals.toDF("node", "n_links"), "node", "left").select("digest", "n_links", "component_id")
 
 
-def _crowd_links(crowd: DataFrame, min_cosine: float, block_rows: int, work: Workspace) -> DataFrame:
-    """Rows of ``node`` and ``n_links`` that add up to each node's exact links within the crowd of its component."""
-    by_axis = crowd.select("component", F.posexplode("embedding").alias("axis", "value")).groupBy("component", "axis")
-    means = by_axis.agg(F.avg("value").alias("mean")).groupBy("component")
-    centres = means.agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"))
-    is_central = column_function(crowd.sparkSession, partial(_is_central, min_cosine), "boolean")
-    around_centres = enrich(crowd, centres, "component", "inner")
-    members = work.materialise(around_centres.withColumn("settled", is_central("embedding", "centre")).drop("centre"))
+def _around_centres(
+    nodes: DataFrame, crowded: DataFrame, min_cosine: float, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The members of each component's crowd, ``settled`` if central, and the cap that holds all they can link with.
 
+    A cap is the crowd's centre as ``embedding``, and the ``least`` cosine with it.
+    """
+    vectors = narrowed_to(nodes.select("node", "embedding", "copies"), crowded.select("node"))
+    crowd = vectors.join(crowded, "node")
+    by_axis = crowd.select("component", F.posexplode("embedding").alias("axis", "value")).groupBy("component", "axis")
+    mean = F.avg("value").cast(nodes.schema["embedding"].dataType.elementType)
+    means = by_axis.agg(mean.alias("mean")).groupBy("component")
+    centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"]
+    centres = work.materialise(means.agg(centre.alias("centre")))
+    cosine = column_function(nodes.sparkSession, _cosines, "double")("embedding", "centre")
+    around = enrich(crowd, centres, "component", "inner", like=crowded)
+    members = work.materialise(around.withColumn("cosine", cosine).drop("centre"))
+
+    reach = F.least(F.acos(F.min("cosine")) + acos(min_cosine) + _ANGLE_ROUNDING, F.lit(pi))
+    caps = members.groupBy("component").agg((F.cos(reach) - _ROUNDING).alias("least")).join(centres, "component")
+    settled = F.col("cosine") > cos(acos(min_cosine) / 2) + _ROUNDING
+    return members.withColumn("settled", settled).drop("cosine"), caps.withColumnRenamed("centre", "embedding")
+
+
+def _rims(nodes: DataFrame, crowded: DataFrame, caps: DataFrame, block_rows: int, work: Workspace) -> DataFrame:
+    """The vectors in each ``component``'s cap but not in its crowd. They are ``counted`` unless in another crowd."""
+    vectors = nodes.select("node", "embedding", "copies")
+    hosts = caps.selectExpr("component AS node", "embedding", "least", "false AS guest")
+    both = hosts.unionByName(vectors.selectExpr("node", "embedding", "0d AS least", "true AS guest"))
+    tiles = crossed(both.withColumns({"n_hosts": F.lit(caps.count()), "n_guests": F.lit(nodes.count())}), block_rows)
+    inside = map_groups(tiles, TILE, _within_caps, "node long, component long")
+    visiting = inside.join(crowded.toDF("node", "home"), "node", "left").where("NOT home <=> component")
+    guests = work.materialise(visiting.selectExpr("node", "component", "home IS NULL AS counted"))
+    return guests.join(narrowed_to(vectors, guests.select("node")), "node")
+
+
+def _rim_links(members: DataFrame, guests: DataFrame, min_cosine: float, block_rows: int, work: Workspace) -> DataFrame:
+    """Rows of ``node``, ``component``, ``counted`` and ``n_links`` for both ends of all links of crowds with rims."""
+    hosts = members.drop("settled").withColumns({"counted": F.lit(True), "guest": F.lit(False)})
+    both, guest = hosts.unionByName(guests.withColumn("guest", F.lit(True))), F.col("guest")
+    sizes = both.groupBy("component").agg(F.count_if(~guest).alias("n_hosts"), F.count_if(guest).alias("n_guests"))
+    tiles = crossed(enrich(both, work.materialise(sizes.where("n_guests > 0")), "component", "inner"), block_rows)
+    schema = "node long, component long, counted boolean, n_links long"
+    return map_groups(tiles, ["component", *TILE], partial(_count_across, min_cosine), schema)
+
+
+def _crowd_links(members: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    """Rows of ``node`` and ``n_links`` that add up to each node's exact links within the crowd of its component."""
     settled = F.col("settled")
     sizes = members.groupBy("component").agg(
         F.count_if(settled).alias("n_settled"),
@@ -169,10 +216,35 @@ def _crowd_links(crowd: DataFrame, min_cosine: float, block_rows: int, work: Wor
     return central.union(map_groups(tiled(members, block_rows), ["component", *TILE], count, "node long, n_links long"))
 
 
-def _is_central(min_cosine: float, embeddings: pa.Array, centres: pa.Array) -> pa.Array:
+def _cosines(embeddings: pa.Array, centres: pa.Array) -> pa.Array:
+    """Each vector's cosine with its centre, or -1 if the centre has no direction."""
     own, centre = Directions(embeddings), Directions(centres)
-    least = cos(acos(min_cosine) / 2) + _ROUNDING
-    return pa.array((own.matrix * centre.matrix).sum(axis=1) > least * own.norms * centre.norms)
+    products, norms = (own.matrix * centre.matrix).sum(axis=1), own.norms * centre.norms
+    return pa.array(np.divide(products, norms, out=np.full(len(norms), -1.0), where=norms > 0).clip(-1, 1))
+
+
+def _within_caps(members: pa.RecordBatch, bounds: np.ndarray) -> Batches:
+    directions, nodes, least = Directions(members["embedding"]), members["node"].to_numpy(), members["least"].to_numpy()
+    for caps, guests in _sides(members, bounds):
+        products = directions.matrix[caps] @ directions.matrix[guests].T
+        cap, guest = np.nonzero(products >= np.outer(least[caps] * directions.norms[caps], directions.norms[guests]))
+        yield pa.record_batch({"node": nodes[guests[guest]], "component": nodes[caps[cap]]})
+
+
+def _count_across(min_cosine: float, members: pa.RecordBatch, bounds: np.ndarray) -> Batches:
+    directions, copies = Directions(members["embedding"]), members["copies"].to_numpy()
+    counts = np.zeros(len(members), np.int64)
+    for hosts, guests in _sides(members, bounds):
+        linked = directions.linked(hosts, guests, min_cosine)
+        counts[hosts], counts[guests] = linked @ copies[guests], copies[hosts] @ linked
+    yield members.select(["node", "component", "counted"]).append_column("n_links", pa.array(counts)).filter(counts > 0)
+
+
+def _sides(members: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the hosts and those of the guests of each tile."""
+    guest = members["guest"].to_numpy(zero_copy_only=False)
+    for start, stop in pairwise(bounds):
+        yield start + np.flatnonzero(~guest[start:stop]), start + np.flatnonzero(guest[start:stop])
 
 
 def _count_in_tiles(min_cosine: float, members: pa.RecordBatch, bounds: np.ndarray) -> Batches:

@@ -62,6 +62,16 @@ def test_pairs_are_found_in_a_dense_region_whose_windows_are_full_of_unlinked_ne
     assert sum(row.n_links for row in got) >= 0.99 * sum(links for _, links, _, _ in wanted) > 500
 
 
+def test_the_rim_of_a_crowd_and_a_second_crowd_that_touches_it_match_brute_force(spark):
+    random = np.random.default_rng(6)
+    centre = units(random.standard_normal(64))
+    crowd, rim = around(random, centre, np.full(1500, 0.985)), around(random, centre, random.uniform(0.88, 0.92, 150))
+    beside = around(random, around(random, centre, np.array([0.88]))[0], np.full(100, 0.995))
+    matrix = random.permutation(np.concatenate([crowd, rim, beside, crowd[:20], rim[:20]]))
+    vectors = frame(spark, enumerate(matrix.tolist()), VECTORS)
+    assert bag(near_duplicate_vectors(vectors, block_rows=128)) == bag(brute_force(matrix))
+
+
 def sorted_keys(passes, matrix, crowds):
     keys = pa.RecordBatch.from_struct_array(passes.keys(range(1), matrix_rows(matrix)).values)
     places = np.arange(len(matrix))
