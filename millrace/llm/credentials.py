@@ -1,7 +1,7 @@
 """Finding secrets in text, and the other parts of the credentials that they belong to.
 
 Some patterns are telling on their own. Others, such as a user name, a host or forty random characters, are not: they
-are reported only where an interval join finds a complementary part within reach and in the same scope. A scope ends
+are reported only where an interval join finds a complementary part in the same scope, however far off. A scope ends
 at a blank line, a section header or a rule. Each text is joined with itself by a sweep, so nothing is shuffled.
 """
 
@@ -24,7 +24,6 @@ from millrace.llm.common.workers import column_function
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 COMPLEMENTS = {IDENTIFIER: {SECRET}, SECRET: {IDENTIFIER, ENDPOINT}, ENDPOINT: {SECRET}}
-REACH = 200
 PLACEHOLDER = "[SECRET]"
 
 _FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "role": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -86,11 +85,11 @@ class _Part(NamedTuple):
     end: int
 
 
-def with_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def with_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     """Add ``secrets``, the findings in ``text`` as ``kind``, ``role``, ``start`` and ``end``, by start and then rule.
 
     Places count code points from 0, and the end is exclusive. Matches of one kind never overlap. Strong matches are
-    always reported, and weak ones if at most ``reach`` characters of one scope part them from a complementary match.
+    always reported, and weak ones if their scope holds a complementary match, within ``reach`` characters if given.
     A null or empty text has no findings; a text of any length is read whole. Every row stays, repeated ones too, and
     an empty table gives an empty one. The result replaces a column of the same name.
     """
@@ -98,20 +97,20 @@ def with_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     return with_fields(docs, column_function(docs.sparkSession, partial(_findings, reach), result_type)("text"))
 
 
-def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redact_secrets(docs: DataFrame, reach: int | None = None, placeholder: str = PLACEHOLDER) -> DataFrame:
     """Replace what `with_secrets` finds in ``text``, overlapping findings by one placeholder. Other texts stay."""
     redact = column_function(docs.sparkSession, partial(_redacted, reach, placeholder), "string")
     return with_fields(docs, F.struct(F.coalesce(redact("text"), "text").alias("text")))
 
 
-def _findings(reach: int, texts: pa.Array) -> pa.Array:
+def _findings(reach: int | None, texts: pa.Array) -> pa.Array:
     findings = [[]] * len(texts)
     for row, _, parts in _scan(texts, reach):
         findings[row] = [(RULES[rule].kind, RULES[rule].role, start, end) for start, rule, end in parts]
     return pa.record_batch({"secrets": pa.array(findings, _FINDINGS)}).to_struct_array()
 
 
-def _redacted(reach: int, placeholder: str, texts: pa.Array) -> pa.Array:
+def _redacted(reach: int | None, placeholder: str, texts: pa.Array) -> pa.Array:
     """The texts that change, and null for the others, which so need not travel back."""
     changed = [None] * len(texts)
     for row, text, parts in _scan(texts, reach):
@@ -124,7 +123,7 @@ def _redacted(reach: int, placeholder: str, texts: pa.Array) -> pa.Array:
     return pa.array(changed, pa.string())
 
 
-def _scan(texts: pa.Array, reach: int) -> Iterator[tuple[int, str, list[_Part]]]:
+def _scan(texts: pa.Array, reach: int | None) -> Iterator[tuple[int, str, list[_Part]]]:
     """The row, text and sorted findings of each text that holds a strong match or a possible secret."""
     either = "|".join(_embeddable(rule.pattern) for rule in RULES if rule.strong or rule.role == SECRET)
     rows = np.flatnonzero(_matches(texts, either))
@@ -133,7 +132,8 @@ def _scan(texts: pa.Array, reach: int) -> Iterator[tuple[int, str, list[_Part]]]
     for row, text, rules in zip(rows.tolist(), suspects.to_pylist(), applicable):
         numbers = np.flatnonzero(rules).tolist()
         parts = [_Part(start, rule, end) for rule in numbers for start, end in RULES[rule].spans(text)]
-        yield row, text, _linked(_without_echoes(parts), [end.start() for end in _SCOPE_END.finditer(text)], reach)
+        scope_ends = [end.start() for end in _SCOPE_END.finditer(text)]
+        yield row, text, _linked(_without_echoes(parts), scope_ends, len(text) if reach is None else reach)
 
 
 def _embeddable(pattern: str) -> str:

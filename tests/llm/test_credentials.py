@@ -48,7 +48,7 @@ def test_weak_parts_need_a_complement_within_reach_and_scope(spark):
         f"{ACCESS_ID} {'x' * 40}": [("access", ACCESS_ID)],
         f"{ACCESS_ID}\n\n{RANDOM_KEY}": [("access", ACCESS_ID)],
         f"{ACCESS_ID}{' ' * 200}{RANDOM_KEY}": [("access", ACCESS_ID), ("random_key", RANDOM_KEY)],
-        f"{ACCESS_ID}{' ' * 201}{RANDOM_KEY}": [("access", ACCESS_ID)],
+        f"{ACCESS_ID}{' ' * 201}{RANDOM_KEY}": [("access", ACCESS_ID), ("random_key", RANDOM_KEY)],
         "[a]\nuser=alice\n[b]\nuser=bob\npwd=tulip": [("account", "bob"), ("key", "tulip")],
         "password=tulips host: db.example.invalid": [("assign", "password=tulips"), ("host", "db.example.invalid")],
         "see pg://bob:tulip@db.example.invalid:5432/x": [
@@ -61,6 +61,21 @@ def test_weak_parts_need_a_complement_within_reach_and_scope(spark):
         assert [(span.kind, text[span.start : span.end]) for span in spans] == wanted[text]
 
 
+def test_a_secret_is_redacted_however_far_off_its_complement_lies_in_the_scope(spark):
+    # Made-up temporary credentials.
+    record = "<SecretAccessKey>{}</SecretAccessKey>\n<SessionToken>{}</SessionToken>\n<AccessKeyId>{}</AccessKeyId>"
+    tokens = ["MadeUp" * 100, "MadeUp" * 10_000]
+    docs = frame(spark, enumerate(record.format(RANDOM_KEY, token, "ASIA" + "TEST" * 4) for token in tokens))
+    wanted = [record.format("[SECRET]", token, "[SECRET]") for token in tokens]
+    assert [row.text for row in redact_secrets(docs).collect()] == wanted
+
+
+def test_a_caller_may_limit_the_reach(spark):
+    docs = frame(spark, [(gap, f"{ACCESS_ID}{' ' * gap}{RANDOM_KEY}") for gap in (200, 201)])
+    kinds = [[span.kind for span in row.secrets] for row in with_secrets(docs, reach=200).collect()]
+    assert kinds == [["access", "random_key"], ["access"]]
+
+
 def test_a_text_full_of_credentials_is_linked_without_forming_pairs(spark):
     assert len(found(spark, ["user=alice pwd=tulip " * 20_000])[0]) == 40_000
 
