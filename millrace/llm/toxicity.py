@@ -6,11 +6,14 @@ Manning, "Baselines and bigrams", 2012).
 
 The strength is the chance that a paragraph's worth of the text holds the n-gram. For a short text that is much like
 plain presence. But a book does not become toxic by holding every letter sequence somewhere.
+
+One abusive paragraph would vanish in that average, so overlapping windows over the whole text are scored as well. The
+worst one counts less a margin, which is learned from the worst windows that clean texts have.
 """
 
 import sys
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cache, cached_property, partial
 
 import numpy as np
@@ -35,6 +38,8 @@ _MIN_SUPPORT, _MIN_RATIO, _MIN_SURPRISE = 0.01, 1.5, 3.0
 _LASSO, _RIDGE = 0.02, 2.0
 _FIT_STEPS = 200
 _WEIGHT_STEP, _INTERCEPT_STEP = 0.05, 0.3
+# The share of clean examples whose worst window, less the margin, scores at most 0.5.
+_CLEAN_QUANTILE = 0.999
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,26 @@ class Vocabulary:
         rows = np.repeat(np.arange(len(texts)), [len(held) for held in features])
         return rows, np.concatenate(features), np.concatenate(strengths)
 
+    def evidence(self, texts: pa.Array, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sum of the features' ``values`` times their strengths in each whole text, and in its worst window.
+
+        Windows are a paragraph long, begin every half paragraph, and hold the n-grams that start in them.
+        """
+        whole, worst = np.zeros((2, len(texts)))
+        for row, text in enumerate(texts.to_pylist()):
+            code_points = _code_points(text or "")
+            hashes, starts = _ngrams(code_points, self.lengths, self._sieve)
+            places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            if not (known := self.hashes[places] == hashes).any():
+                continue
+            features, counts = np.unique(places[known], return_counts=True)
+            whole[row] = (_strengths(counts, len(code_points)) * values[features]).sum()
+            cells = starts[known] // (PARAGRAPH_CHARACTERS // 2) * len(values) + places[known]
+            cells, counts = np.unique(np.append(cells, cells + len(values)), return_counts=True)
+            windows, features = np.divmod(cells, len(values))
+            worst[row] = np.bincount(windows, _strengths(counts, PARAGRAPH_CHARACTERS) * values[features]).max()
+        return whole, worst
+
     @cached_property
     def _sieve(self) -> np.ndarray:
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
@@ -65,17 +90,17 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Per feature its log-count ratio and the weight of the feature so scaled, and the intercept."""
+    """Per feature its log-count ratio and the weight of the feature so scaled, the intercept, and a window's margin."""
 
     vocabulary: Vocabulary
     ratios: np.ndarray
     weights: np.ndarray
     intercept: float
+    window_margin: float = 0.0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        rows, features, strengths = self.vocabulary.entries(texts)
-        evidence = np.bincount(rows, strengths * self.ratios[features] * self.weights[features], len(texts))
-        return _logistic(self.intercept + evidence)
+        whole, worst = self.vocabulary.evidence(texts, self.ratios * self.weights)
+        return _logistic(self.intercept + np.maximum(whole, worst - self.window_margin))
 
     def save(self, spark: SparkSession, uri: str) -> None:
         fields = asdict(self)
@@ -84,6 +109,8 @@ class ToxicityModel:
     @classmethod
     def load(cls, spark: SparkSession, uri: str) -> "ToxicityModel":
         arrays = load_arrays(spark, uri)
+        if "window_margin" not in arrays:
+            raise ValueError(f"{uri} holds no margin for windows; train the model again")
         return cls(Vocabulary(tuple(arrays.pop("lengths").tolist()), arrays.pop("hashes")), **arrays)
 
 
@@ -113,11 +140,12 @@ def train_toxicity_model(
         candidates = _frequent_ngrams(examples.where("toxic"), n_toxic, lengths)
         vocabulary, ratios = _telling_ngrams(examples, candidates, n_toxic / (n_toxic + n_clean), max_features)
         toxic, rows, features, strengths = _training_matrix(examples, vocabulary)
-    return ToxicityModel(vocabulary, ratios, *_fit(toxic, rows, features, strengths * ratios[features], len(ratios)))
+        weights, intercept = _fit(toxic, rows, features, strengths * ratios[features], len(ratios))
+        return _calibrated(ToxicityModel(vocabulary, ratios, weights, intercept), examples.where("NOT toxic"))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1 and higher the likelier ``text`` is toxic.
+    """Add ``score``, from 0 to 1 and higher the likelier ``text``, or any paragraph's worth of it, is toxic.
 
     A null or empty text gets the score of a text without evidence; a text of any length is read whole. Every row
     stays, repeated ones too, and an empty table gives an empty one. The score replaces a column of the same name.
@@ -212,27 +240,51 @@ def _fit(
     return weights, float(parameters[-1])
 
 
+def _calibrated(model: ToxicityModel, clean: DataFrame) -> ToxicityModel:
+    """The model with its margin. Examples that score as toxic as a whole may be mislabelled, and have no say."""
+
+    def logits(batches: Batches) -> Batches:
+        for batch in batches:
+            whole, worst = model.vocabulary.evidence(batch["text"], model.ratios * model.weights)
+            yield pa.record_batch({"worst": model.intercept + worst}).filter(model.intercept + whole < 0)
+
+    worst = map_batches(clean, logits, "worst double").toArrow()["worst"].to_numpy()
+    return replace(model, window_margin=max(float(np.quantile(worst, _CLEAN_QUANTILE)), 0.0)) if len(worst) else model
+
+
 def _ngram_strengths(
     text: str, lengths: tuple[int, ...], sieve: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes and the strengths of a text's n-grams, or of those that pass ``sieve``.
+    """The sorted hashes and the strengths of a text's n-grams, or of those that pass ``sieve``."""
+    code_points = _code_points(text)
+    hashes, counts = np.unique(_ngrams(code_points, lengths, sieve)[0], return_counts=True)
+    return hashes, _strengths(counts, len(code_points))
 
-    The text is lower-cased and framed by blanks, and whatever is no letter or digit reads as a blank.
-    """
-    code_points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-    longest, found = max(lengths), []
+
+def _strengths(counts: np.ndarray, characters: int) -> np.ndarray:
+    # In single precision, the strengths add up exactly in double precision, and so to the same sum in any order.
+    return -np.expm1(-counts / max(characters / PARAGRAPH_CHARACTERS, 1)).astype(np.float32).astype(float)
+
+
+def _code_points(text: str) -> np.ndarray:
+    """The text, lower-cased and framed by blanks."""
+    return np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
+
+
+def _ngrams(code_points: np.ndarray, lengths: tuple[int, ...], sieve: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """The hash and start of every n-gram that passes ``sieve``. Whatever is no letter or digit reads as a blank."""
+    longest, found, starts = max(lengths), [], []
     for start in range(0, len(code_points), _CHARACTERS_AT_A_TIME):
         characters = _folded_characters().take(code_points[start : start + _CHARACTERS_AT_A_TIME + longest - 1])
-        hashes, stretch = np.zeros(len(characters) + 1, np.uint64), []
+        hashes = np.zeros(len(characters) + 1, np.uint64)
         for length in range(1, longest + 1):
             hashes = (hashes[:-1] + characters[length - 1 :]) * _HASH_MULTIPLIER
             if length in lengths:
-                stretch.append(hashes[:_CHARACTERS_AT_A_TIME])
-        hashes = np.concatenate(stretch)
-        found.append(hashes if sieve is None else hashes.compress(sieve.take(_sieve_cells(hashes))))
-    hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-    # In single precision, the strengths add up exactly in double precision, and so to the same sum in any order.
-    return hashes, -np.expm1(-counts / max(len(code_points) / PARAGRAPH_CHARACTERS, 1)).astype(np.float32).astype(float)
+                own = hashes[:_CHARACTERS_AT_A_TIME]
+                places = np.arange(len(own)) if sieve is None else sieve.take(_sieve_cells(own)).nonzero()[0]
+                found.append(own[places])
+                starts.append(start + places)
+    return np.concatenate(found), np.concatenate(starts)
 
 
 @cache

@@ -50,6 +50,13 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, model):
     assert last >= 0.7 and last == pytest.approx(first, abs=1e-3)
 
 
+def test_one_toxic_paragraph_is_found_anywhere_in_a_long_clean_text(spark, model):
+    clean, paragraph = prose(Random(18), 7_000), toxic_prose(Random(19), 60)
+    texts = [f"{clean[:at]} {paragraph} {clean[at:]}" for at in (0, 10_100, 32_600, len(clean))]
+    without, *holding = scores(spark, model, [clean, *texts])
+    assert without < 0.3 and min(holding) >= 0.7
+
+
 def test_a_features_scale_is_its_log_count_ratio(spark):
     docs = [(number, f"{'abcd' if number < 11 else 'wxyz'} {number}") for number in range(40)]
     labels = frame(spark, [(number, int(number < 10)) for number in range(40)], LABELS)
