@@ -13,7 +13,7 @@ import numpy as np
 
 Bins = list[list[int]]
 
-_STEPS_PER_BAND = 2_000
+_FIRST_STEPS_PER_BAND = 2_000
 
 
 def pack_lengths(lengths: Sequence[int], capacity: int, max_steps: int) -> Bins:
@@ -62,8 +62,20 @@ class _Search:
         self._capacity, self._volume, self._steps_left = capacity, sum(lengths), max_steps
         self._counts = Counter(lengths)
         self._sizes = sorted(self._counts)
+        self._steps_per_band, self._is_exhausted = _FIRST_STEPS_PER_BAND, False
 
     def improve(self, incumbent: Bins, floor: int) -> Bins:
+        """Search until ``floor`` is reached, every filling has been tried, or the steps are used up.
+
+        A long band is put off, lest it take all steps. The search then starts again, with twice the steps per band.
+        """
+        while not self._is_exhausted and self._steps_left > 0 and len(incumbent) > floor:
+            self._is_exhausted = True
+            incumbent = self._descend(incumbent, floor)
+            self._steps_per_band *= 2
+        return incumbent
+
+    def _descend(self, incumbent: Bins, floor: int) -> Bins:
         def allowed_waste() -> int:
             return (len(incumbent) - 1) * self._capacity - self._volume
 
@@ -96,7 +108,7 @@ class _Search:
     def _fillings(self, room: int, least_waste: int, most_waste: int) -> Iterator[list[int]]:
         """The undominated fillings within a band of waste, those with larger lengths first."""
         chosen, limit, is_new = [], room, True
-        for _ in range(_STEPS_PER_BAND + room):
+        for _ in range(self._steps_per_band + room):
             self._steps_left -= 1
             if is_new and room <= most_waste and not self._is_dominated(chosen, room):
                 yield chosen
@@ -110,6 +122,8 @@ class _Search:
                 room, limit = room + size, size - 1
             else:
                 break
+        else:
+            self._is_exhausted = False
         for size in chosen:
             self._put_back(size)
 

@@ -52,6 +52,14 @@ def test_the_search_beats_best_fit_at_its_worst_and_keeps_it_when_out_of_steps()
     assert len(hurried) == len(best_fit_decreasing(lengths, 2048)) == 1100
 
 
+def test_a_filling_late_among_those_of_many_distinct_lengths_is_reached():
+    lengths = [190, 194, 201, 204, 204, 206, 209, 212, 213, 215, 218, 219, 222, 224]
+    lengths += [225, 227, 233, 236, 238, 240, 249, 251, 255, 256, 257, 258, 288]
+    bins = pack_lengths(lengths, 2048, max_steps=200_000)
+    assert_packs(bins, lengths, 2048)
+    assert len(bins) == 3
+
+
 @pytest.mark.parametrize("shard_pieces", [10_000, 100])
 def test_sequences_hold_every_token_once_without_gaps(spark, shard_pieces):
     vocabulary, capacity = corpus.vocabulary_uri(corpus.WORD_VOCABULARY), 256
