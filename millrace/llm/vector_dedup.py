@@ -58,7 +58,8 @@ def near_duplicate_vectors(
     )
     with Workspace(vectors.sparkSession) as work:
         nodes = work.materialise(distinct.withColumn("node", F.monotonically_increasing_id()))
-        pairs = _listed_pairs(nodes, ProjectionPasses(nodes.count(), min_cosine, window, seed), recall, block_rows, work)
+        passes = ProjectionPasses(nodes.count(), min_cosine, window, seed)
+        pairs = _listed_pairs(nodes, passes, recall, block_rows, work)
         results = nodes.where("copies > 1").selectExpr("digest", "copies - 1 AS n_links", "first_id AS component_id")
         if not pairs.isEmpty():
             linked = results.unionByName(_linked_nodes(nodes, pairs, min_cosine, window, block_rows, work))
