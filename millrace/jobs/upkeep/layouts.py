@@ -1,5 +1,6 @@
 """Laying a table out in a bounded number of files, and seeing how evenly a key spreads it."""
 
+from collections.abc import Mapping
 from functools import reduce
 from math import ceil
 from typing import NamedTuple
@@ -8,9 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.aggregates import count_by, top_k
-from millrace.operators.layout import FILE, balance_into_partitions, one_row_per_file, with_file
-from millrace.plans.sizing import shuffle_width
+from millrace.operators.layout import (
+    FILE,
+    Placement,
+    balanced_placement,
+    hashed_placement,
+    one_row_per_file,
+    share_out,
+    with_file,
+)
+from millrace.plans.lineage import Workspace
+from millrace.plans.sizing import hot_key_rows, shuffle_width
+from millrace.session import temporary_settings
 from millrace.sources.tables import load
+from millrace.storage import files
 from millrace.storage.parquet import reading_whole_files, require_apart, write_parquet
 from millrace.storage.scratch import scratch_folder
 
@@ -19,6 +31,11 @@ _ONE_FILE_PER_TASK = {"maxRecordsPerFile": 0}
 # Ranges are cut from a sample. Aiming below the limit keeps most from spilling into a small second file.
 _TARGET_FILL = 0.8
 
+_PARTITION = "millrace_partition"
+# A task buffers one row group for each piece that it has open, so these are kept small.
+_COMPACT_PIECES = {"compression": "zstd", "parquet.block.size": 16 << 20}
+_MAX_PIECES_PER_TASK = 32
+
 
 class Layouts(NamedTuple):
     """One table as stored in two layouts."""
@@ -27,18 +44,57 @@ class Layouts(NamedTuple):
     merged: DataFrame
 
 
+def _write_placed(rows: DataFrame, placement: Placement, max_files: Mapping[str, int]) -> list[DataFrame]:
+    """Store rows in each folder of ``max_files``, every partition whole in one file, and give what they then hold.
+
+    The first folder gets a file per partition; further ones join up whole partitions. One task has to write each file.
+    It fetches a small file's rows from a shuffle, and streams those of a large one from compact pieces.
+    """
+    spark = rows.sparkSession
+    if max(placement.sizes) > hot_key_rows(spark, sum(placement.sizes)):
+        with Workspace(spark) as workspace:
+            pieces = _write_pieces(rows, placement, workspace.folder("pieces"))
+            return [_join_pieces(rows, share_out(pieces, limit), uri) for uri, limit in max_files.items()]
+    (uri, partitions), *others = max_files.items()
+    first = write_parquet(rows.repartitionById(partitions, placement.partition), uri, options=_ONE_FILE_PER_TASK)
+    with reading_whole_files(spark):
+        joined = [write_parquet(first.coalesce(limit), uri, options=_ONE_FILE_PER_TASK) for uri, limit in others]
+    return [first, *joined]
+
+
+def _write_pieces(rows: DataFrame, placement: Placement, uri: str) -> dict[str, int]:
+    """Let every task deal its own rows into one subfolder per partition, and give the bytes of each subfolder."""
+    spark, placed = rows.sparkSession, rows.withColumn(_PARTITION, placement.partition)
+    if len(placement.sizes) > _MAX_PIECES_PER_TASK:
+        # A piece per task and partition would make too many small files.
+        placed = placed.hint("rebalance", _PARTITION)
+    # Spark sorts a task's rows as soon as it has this many files open.
+    with temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_PIECES_PER_TASK + 1)}):
+        write_parquet(placed, uri, [_PARTITION], _ONE_FILE_PER_TASK | _COMPACT_PIECES)
+    folders = [files.join(uri, name) for name in files.children(spark, uri)]
+    return {folder: files.size(spark, folder) for folder in folders}
+
+
+def _join_pieces(like: DataFrame, shares: list[list[str]], uri: str) -> DataFrame:
+    """Replace the folder at ``uri`` with one file for each list of piece folders, in the columns of ``like``."""
+    spark = like.sparkSession
+    per_file = [spark.read.schema(like.schema).parquet(*folders).coalesce(1) for folders in shares if folders]
+    # Spark would otherwise fuse a union of single partitions into one.
+    with temporary_settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        return write_parquet(reduce(DataFrame.union, per_file), uri, options=_ONE_FILE_PER_TASK)
+
+
 def rewrite_layouts(
     rows: DataFrame, key: str, keyed_uri: str, merged_uri: str, keyed_files: int = 4, merged_files: int = 2
 ) -> Layouts:
     """Store a table twice, in at most ``keyed_files`` and ``merged_files`` files, each key whole in one file.
 
-    Both folders are replaced. The table is shuffled once; the merged layout joins up whole files of the keyed one. One
+    Both folders are replaced. The table is dealt out once; the merged layout joins up whole files of the keyed one. One
     task writes each file, so choose the limits to suit the table. `cluster_by_user` lets a key span several files.
     """
     require_apart(keyed_uri, merged_uri)
-    keyed = write_parquet(balance_into_partitions(rows, key, keyed_files), keyed_uri, options=_ONE_FILE_PER_TASK)
-    with reading_whole_files(rows.sparkSession):
-        return Layouts(keyed, write_parquet(keyed.coalesce(merged_files), merged_uri, options=_ONE_FILE_PER_TASK))
+    placement = balanced_placement(rows, key, keyed_files)
+    return Layouts(*_write_placed(rows, placement, {keyed_uri: keyed_files, merged_uri: merged_files}))
 
 
 def describe_layouts(layouts: Layouts, key: str, row_id: str) -> DataFrame:
@@ -68,8 +124,7 @@ def write_and_profile_files(user_events: DataFrame, table_uri: str, max_files: i
 
     No file can be smaller than its busiest user, so ``largest_user_rows`` tells how even this layout could ever be.
     """
-    laid_out = user_events.repartition(max_files, "user_id")
-    stored = write_parquet(laid_out, table_uri, options=_ONE_FILE_PER_TASK)
+    [stored] = _write_placed(user_events, hashed_placement(user_events, "user_id", max_files), {table_uri: max_files})
     per_file = (
         count_by(with_file(stored), [FILE, "file_bytes", "user_id"])
         .groupBy(FILE, "file_bytes")

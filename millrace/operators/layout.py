@@ -1,9 +1,10 @@
 """Controlling and inspecting how rows lie in partitions and files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from heapq import heapreplace
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import constant
@@ -12,14 +13,33 @@ from millrace.operators.joins import enrich
 from millrace.operators.windows import running_total
 from millrace.plans.lineage import materialise
 
+T = TypeVar("T")
+
 FILE = "file_path"
 
 _SLOTS_PER_PARTITION = 256
 _MAX_SLOTS = 1 << 18
 
 
-def balance_into_partitions(rows: DataFrame, key: str, partitions: int, weight: str | None = None) -> DataFrame:
-    """Put each key whole into one of ``partitions`` partitions, and make these as even as the keys allow.
+class Placement(NamedTuple):
+    """The ``partition`` to which a row is to go, and the ``sizes`` that the partitions will then have."""
+
+    partition: Column
+    sizes: list[int]
+
+
+def share_out(sizes: Mapping[T, int], shares: int) -> list[list[T]]:
+    """Deal items into ``shares`` lists by their sizes: each, largest first, goes to the emptiest list."""
+    dealt, loads = [[] for _ in range(shares)], [(0, share) for share in range(shares)]
+    for size, item in sorted(((size, item) for item, size in sizes.items()), reverse=True):
+        load, share = loads[0]
+        dealt[share].append(item)
+        heapreplace(loads, (load + size, share))
+    return dealt
+
+
+def balanced_placement(rows: DataFrame, key: str, partitions: int, weight: str | None = None) -> Placement:
+    """Give each key one of ``partitions`` partitions, and make these as even as the keys allow.
 
     ``repartition(partitions, key)`` leaves some partitions empty and doubles others when the keys are few or uneven.
     Here the keys are hashed into a bounded number of slots, and each slot, largest first, goes to the emptiest
@@ -27,12 +47,25 @@ def balance_into_partitions(rows: DataFrame, key: str, partitions: int, weight:
     """
     slots = max(partitions, min(partitions * _SLOTS_PER_PARTITION, _MAX_SLOTS))
     slot = F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
-    sizes = rows.groupBy(slot.alias("slot")).agg(F.sum(weight or F.lit(1)).alias("size")).select("size", "slot")
-    placement, loads = [0] * slots, [(0, partition) for partition in range(partitions)]
-    for size, number in sorted(sizes.collect(), reverse=True):
-        load, placement[number] = loads[0]
-        heapreplace(loads, (load + size, placement[number]))
-    return rows.repartitionById(partitions, F.get(constant(placement, "array<int>"), slot))
+    sizes = dict(rows.groupBy(slot.alias("slot")).agg(F.sum(weight or F.lit(1))).collect())
+    placement, loads = [0] * slots, [0] * partitions
+    for partition, numbers in enumerate(share_out(sizes, partitions)):
+        for number in numbers:
+            placement[number] = partition
+            loads[partition] += sizes[number]
+    return Placement(F.get(constant(placement, "array<int>"), slot), loads)
+
+
+def hashed_placement(rows: DataFrame, key: str, partitions: int) -> Placement:
+    """Give each key the partition that ``repartition(partitions, key)`` would."""
+    partition = F.pmod(F.hash(key), F.lit(partitions))
+    sizes = dict(rows.groupBy(partition).count().collect())
+    return Placement(partition, [sizes.get(number, 0) for number in range(partitions)])
+
+
+def balance_into_partitions(rows: DataFrame, key: str, partitions: int, weight: str | None = None) -> DataFrame:
+    """Put each key whole into the partition that `balanced_placement` gives it."""
+    return rows.repartitionById(partitions, balanced_placement(rows, key, partitions, weight).partition)
 
 
 def partition_count(rows: DataFrame) -> int:

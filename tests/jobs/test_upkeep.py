@@ -28,6 +28,19 @@ def user_events(strained, data_dirs):
     return load(strained, data_dirs["odd"], "user_events")
 
 
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The plan of the latest Parquet write to each location."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording_write(writer, path, *arguments, **options):
+        plans[path] = plan_of(writer._df)
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return plans
+
+
 def test_layouts_hold_the_same_rows_with_each_key_in_one_file(strained, user_events, at):
     strained.conf.set("spark.sql.files.maxRecordsPerFile", 50)
     rewrite_layouts(user_events, "event_id", at("keyed"), at("merged"), 9, 5)
@@ -40,6 +53,37 @@ def test_layouts_hold_the_same_rows_with_each_key_in_one_file(strained, user_eve
     assert set(described.collect()) == {("keyed", 1, 4), ("merged", 1, 2)}
 
 
+def test_large_layouts_are_even_and_no_writer_fetches_its_file_from_a_shuffle(strained, write_plans, at):
+    rows = strained.range(1000, numPartitions=5).withColumn("k", F.col("id") % 10)
+    layouts = rewrite_layouts(rows, "k", at("keyed"), at("merged"))
+    assert [path for path, plan in write_plans.items() if "Exchange" in plan] == []
+    for name, sizes in {"keyed": [200, 200, 300, 300], "merged": [500, 500]}.items():
+        assert sorted(len(stored_rows([path])) for path in data_files(at(name))) == sizes
+    assert bag(layouts.keyed) == bag(layouts.merged) == bag(rows)
+    assert [path for path in write_plans if data_files(path)] == [at("keyed"), at("merged")]
+
+
+def test_a_busy_users_file_is_not_fetched_from_a_shuffle_and_holds_the_users_hashed_to_it(strained, write_plans, at):
+    events = strained.range(600, numPartitions=5).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("user_id"))
+    write_and_profile_files(events, at("table"), max_files=3)
+    assert [path for path, plan in write_plans.items() if "Exchange" in plan] == []
+    write_parquet(events.repartition(3, "user_id"), at("hashed"))
+    stored, hashed = (
+        {frozenset(bag(stored_rows([path])).items()) for path in data_files(at(name))} for name in ("table", "hashed")
+    )
+    assert stored == hashed
+
+
+@pytest.mark.parametrize("keys, keyed_files, merged_files", [(1, 4, 2), (3, 2, 5), (40, 40, 3)])
+def test_large_layouts_keep_nulls_and_repeats_under_any_file_limits(strained, at, keys, keyed_files, merged_files):
+    rows = strained.range(40 * keys, numPartitions=3).select(F.nullif(F.col("id") % keys, F.lit(0)).alias("k"))
+    rewrite_layouts(rows, "k", at("keyed"), at("merged"), keyed_files, merged_files)
+    for name, limit in {"keyed": keyed_files, "merged": merged_files}.items():
+        contents = [bag(stored_rows([path])) for path in data_files(at(name))]
+        assert len(contents) == min(keys, keyed_files, limit) and sum(map(len, contents)) == keys
+        assert sum(contents, Counter()) == bag(rows)
+
+
 def test_the_file_profile_describes_the_stored_files(user_events, at):
     profile = sorted(write_and_profile_files(user_events, at("table"), max_files=5).collect())
     contents = {path: stored_rows([path]) for path in data_files(at("table"))}
