stream_dedup_events: guard the order of arrival without a second scan

Symptom: Each micro-batch was read three times: to deduplicate it, to route the side rows, and to find the two times that the order guard needs. The guard also cached one row per event.
Evidence: On the large input (3,162,029 events) the query read 18,894,640 rows in 13 Parquet scans and 168 tasks, and 333 MB from the cache.
Fix: The guard observes the two times as the events enter the aggregate, and still refuses a batch before any of it is emitted. stream_top_users shares the guard. Their plans now name the source once, so Spark refuses progress saved before this change: replay the inbox into a new output.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1337 -> 1046 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 3.39 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6658 -> 5319 s, shuffle 5.58 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 36.50 -> 20.18 GB, longest task 53 -> 35 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1296 -> 1023 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 3.37 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -22,14 +22,16 @@ def dedup_stream(user_events: DataFrame, output_uri: str) -> StreamJob:
     """
     main_uri, side_uri = files.join(output_uri, "main"), files.join(output_uri, "side")
 
-    # A streaming dropDuplicates would send every copy of an event to one task; an aggregate combines them first.
-    # In a stream, current_timestamp is the batch's saved start time, the same on a retry.
-    sightings = (
-        watermarked_timely_events(user_events)
-        .withColumn("batch", F.current_timestamp())
-        .groupBy(*_EVENT_COLUMNS, EVENT_INSTANT)
-        .agg((F.min("batch") == F.max("batch")).alias("is_first"))
-    )
+    def sightings(events: DataFrame) -> DataFrame:
+        # A streaming dropDuplicates would send every copy of an event to one task; an aggregate combines them first.
+        # In a stream, current_timestamp is the batch's saved start time, the same on a retry.
+        return (
+            watermarked_timely_events(events)
+            .withColumn("batch", F.current_timestamp())
+            .groupBy(*_EVENT_COLUMNS, EVENT_INSTANT)
+            .agg((F.min("batch") == F.max("batch")).alias("is_first"))
+        )
+
     route = (
         F.when(F.isnull("event_ts"), "no_time")
         .when(is_timely(), "main")

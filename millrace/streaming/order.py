@@ -6,16 +6,18 @@ one fails and is not committed. To go on, replay the inbox into a new output: on
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.functions.clock import epoch_micros
 from millrace.plans.reuse import shared
 from millrace.storage import files
-from millrace.streaming.runner import batch_writer, previous_load
+from millrace.streaming.runner import batch_writer, observed_in_batch, previous_load
 from millrace.streaming.timeliness import MAX_LATE, is_timely
 
+_SPAN = "time_span"
+
 
 class OutOfOrderInput(RuntimeError):
     """A micro-batch holds rows that belong before those of an earlier one."""
@@ -24,15 +26,20 @@ class OutOfOrderInput(RuntimeError):
         super().__init__(f"{load_id} of {output_uri} is not in order of arrival; replay the input into a new output")
 
 
-def advance_horizon(timely: DataFrame, output_uri: str, load_id: str) -> int | None:
-    """Hold a batch of timely rows to the stream's horizon, and give the horizon after it, in microseconds since 1970.
+def time_span() -> list[Column]:
+    """Aggregates of timely rows: their oldest event time and the horizon that they reach, in microseconds."""
+    oldest, reached = F.min("event_ts"), F.max("received_at") - MAX_LATE
+    return [epoch_micros(oldest).alias("oldest"), epoch_micros(reached).alias("reached")]
+
+
+def advance_horizon(spark: SparkSession, span: dict[str, int | None], output_uri: str, load_id: str) -> int | None:
+    """Hold a batch's `time_span` to the stream's horizon, and give the horizon after it, in microseconds since 1970.
 
     No row that arrives in order has an event time before the horizon. A retry is judged as the first attempt was.
     """
-    spark = timely.sparkSession
     earlier, own = (files.join(output_uri, "_horizons", name) for name in (previous_load(load_id), load_id))
     horizon = (files.read_marker(spark, earlier) or {}).get("horizon")
-    oldest, reached = timely.agg(epoch_micros(F.min("event_ts")), epoch_micros(F.max("received_at") - MAX_LATE)).first()
+    oldest, reached = span["oldest"], span["reached"]
     if None not in (oldest, horizon) and oldest < horizon:
         raise OutOfOrderInput(output_uri, load_id)
     horizon = max({horizon, reached} - {None}, default=None)
@@ -42,18 +49,20 @@ def advance_horizon(timely: DataFrame, output_uri: str, load_id: str) -> int | N
 
 
 def guarded_writer(
-    updates: DataFrame, user_events: DataFrame, output_uri: str, take_in: Callable[[DataFrame, str], None]
+    aggregate: Callable[[DataFrame], DataFrame],
+    user_events: DataFrame,
+    output_uri: str,
+    take_in: Callable[[DataFrame, str], None],
 ) -> DataStreamWriter:
-    """A `batch_writer` for a watermarked aggregate of ``user_events`` that fails where the watermark would drop a row.
+    """A `batch_writer` for a watermarked ``aggregate`` of the timely events that fails where it would drop a row.
 
-    The events' times travel beside the aggregate, in the same query, since Spark reports drops only after a commit.
+    The events' times are observed on their way into the aggregate, since Spark reports drops only after a commit.
     """
-    times = user_events.where(is_timely()).select(F.struct("event_ts", "received_at").alias("times"))
-    both = updates.select(F.struct("*").alias("update")).unionByName(times, allowMissingColumns=True)
+    timely = user_events.where(is_timely()).observe(_SPAN, *time_span())
 
     def checked(batch: DataFrame, load_id: str) -> None:
-        with shared(batch):
-            advance_horizon(batch.select("times.*"), output_uri, load_id)
-            take_in(batch.where(F.isnotnull("update")).select("update.*"), load_id)
+        with shared(batch, eager=True):
+            advance_horizon(batch.sparkSession, observed_in_batch(timely, output_uri, _SPAN), output_uri, load_id)
+            take_in(batch, load_id)
 
-    return batch_writer(both, output_uri, checked, "update")
+    return batch_writer(aggregate(timely), output_uri, checked, "update")

@@ -1,5 +1,6 @@
 """Starting and draining streaming jobs."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -23,6 +24,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _WATCH_SECONDS = 1
+_PROGRESS = "_progress"
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,19 @@ def batch_writer(
         take_in(rows, _load_id(batch_id))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
-    return writer.option("checkpointLocation", files.join(output_uri, "_progress"))
+    return writer.option("checkpointLocation", files.join(output_uri, _PROGRESS))
+
+
+def observed_in_batch(stream: DataFrame, output_uri: str, name: str) -> dict:
+    """The aggregates that ``stream`` observes under ``name``, for the batch that its `batch_writer` is taking in.
+
+    Call it from ``take_in``, once all rows of the batch have been computed. A task that runs again adds its rows again,
+    so rely only on minima and maxima.
+    """
+    spark = stream.sparkSession
+    query = spark.streams.get(files.read_marker(spark, files.join(output_uri, _PROGRESS, "metadata"))["id"])
+    # The query's progress reports the same values, but only after the commit, when the batch can no longer be refused.
+    return json.loads(query._jsq.streamingQuery().lastExecution().observedMetrics().apply(name).json())
 
 
 def previous_load(load_id: str) -> str:

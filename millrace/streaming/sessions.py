@@ -11,7 +11,7 @@ from millrace.operators.sessions import END, START, as_spans, merge_spans
 from millrace.plans.reuse import shared
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.snapshots import SettlingTable
-from millrace.streaming.order import advance_horizon
+from millrace.streaming.order import advance_horizon, time_span
 from millrace.streaming.replay import replay
 from millrace.streaming.runner import StreamJob, batch_writer, fix_parameters
 from millrace.streaming.timeliness import is_timely
@@ -29,7 +29,7 @@ def sessions_stream(user_events: DataFrame, output_uri: str, gap: timedelta = VI
 
     def take_in(batch: DataFrame, load_id: str) -> None:
         table = SettlingTable(batch.sparkSession, output_uri, _SCHEMA, _SCHEMA)
-        horizon = advance_horizon(batch, output_uri, load_id)
+        horizon = advance_horizon(batch.sparkSession, batch.agg(*time_span()).first().asDict(), output_uri, load_id)
         if horizon is None:
             return
         earlier = table.read()

@@ -31,7 +31,9 @@ def top_users_stream(
     """
     fix_parameters(user_events.sparkSession, output_uri, places=places, length=length, slide=slide)
     window = F.window(EVENT_INSTANT, as_interval(length), as_interval(slide))
-    counts = watermarked_timely_events(user_events.where(F.isnotnull("user_id"))).groupBy(window, "user_id").count()
+
+    def counts(events: DataFrame) -> DataFrame:
+        return watermarked_timely_events(events.where(F.isnotnull("user_id"))).groupBy(window, "user_id").count()
 
     def leaders(candidates: DataFrame) -> DataFrame:
         # Each task passes on only its own best rows per window.

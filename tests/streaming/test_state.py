@@ -11,7 +11,7 @@ from millrace.streaming.balances import balances_stream
 from millrace.streaming.checkouts import checkouts_so_far, checkouts_stream
 from millrace.streaming.dedup import dedup_stream, routed_so_far
 from millrace.streaming.sessions import sessions_so_far, sessions_stream
-from millrace.streaming.top_users import top_users_stream
+from millrace.streaming.top_users import leaders_so_far, top_users_stream
 from tests.support.frames import after, bag
 from tests.support.inbox import Inbox
 
@@ -63,6 +63,43 @@ def test_input_out_of_order_fails_its_batch_on_every_attempt(spark, events, tmp_
             job.run()
 
 
+@pytest.mark.parametrize("stream", [dedup_stream, top_users_stream])
+def test_guarding_the_order_takes_no_scan_of_its_own(events, at, stream):
+    events.deliver([event(number, number) for number in range(10)])
+    queries = stream(events.stream, at("output")).run()
+    assert {query.lastProgress.numInputRows for query in queries} == {10}
+
+
+@pytest.mark.parametrize(("stream", "read"), [(dedup_stream, routed_so_far), (top_users_stream, leaders_so_far)])
+def test_a_running_stream_emits_nothing_of_a_batch_with_a_userless_row_out_of_order(spark, events, at, stream, read):
+    queries = replace(stream(events.stream, at("output")), partitions=1).start(every=timedelta(milliseconds=100))
+    try:
+        for rows in [event(1, 0)], [(2, None, None, after(hours=99), after(hours=99), None)]:
+            events.deliver(rows)
+            queries[0].processAllAvailable()
+        emitted = bag(read(spark, at("output")))
+        events.deliver([event(3, 100), (4, None, None, after(hours=50), after(hours=50), None)])
+        with pytest.raises(StreamingQueryException, match="not in order of arrival"):
+            queries[0].processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert bag(read(spark, at("output"))) == emitted
+
+
+def test_dedup_takes_nulls_repeats_and_batches_without_a_timely_row(spark, tmp_path, at):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true")
+    events = Inbox(session, tmp_path, "user_events")
+    job = replace(dedup_stream(events.stream, at("output")), partitions=1)
+    nameless, timeless = (1, None, None, after(), after(), None), (2, None, None, None, after(hours=500), None)
+    for rows in [], [timeless, timeless], [nameless, nameless, event(1, 0)], [nameless, event(3, -200, 99)]:
+        events.deliver(rows)
+        job.run()
+    wanted = [("no_time", 2, None), ("no_time", 2, None), ("main", 1, None), ("main", 1, 1), ("late", 3, 1)]
+    assert bag(routed_so_far(session, at("output")).select("route", "event_id", "user_id")) == bag(wanted)
+
+
 def test_checkouts_and_payments_are_forgotten_while_only_logins_arrive(spark, events, tmp_path, at):
     payments = Inbox(spark, tmp_path, "user_transactions")
     job, kept = checkouts_stream(events.stream, payments.stream, at("output")), []
