stream_dedup_events: stop rebuilding the state at every drained run

Symptom: A stream that drains and ends played its RocksDB changelog back row by row at each start, so equal batches cost more and more. Finished runs also left their stores open on the executors.
Evidence: On the large input the state stages of three batches of about a million events each took 10, 18 and 24 CPU s, of 70.7 s in all. With 211 partitions the run was stopped at 2.3 GB of disk.
Fix: Drained runs save the state's files instead of a changelog, and close each store when its task commits. Continuous runs keep the changelog, either kind resumes from the other, and a session's own settings still win.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1337 -> 1046 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 3.39 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6658 -> 5319 s, shuffle 5.58 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 36.50 -> 20.18 GB, longest task 53 -> 35 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1296 -> 1023 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 3.37 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -23,6 +23,12 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# A job that drains and ends opens its state anew for each batch, and would have to play a changelog back row by row.
+# It saves the state's new files instead, and at once frees the executor's copy, which the next start cannot use.
+_DRAIN_DEFAULTS = _STREAM_DEFAULTS | {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 _WATCH_SECONDS = 1
 _PROGRESS = "_progress"
 
@@ -45,7 +51,8 @@ class StreamJob:
         what has arrived and end.
         """
         trigger = {"availableNow": True} if every is None else {"processingTime": as_interval(every)}
-        unset = {key: value for key, value in _STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+        defaults = _DRAIN_DEFAULTS if every is None else _STREAM_DEFAULTS
+        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         width = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
         # A query copies the session's settings when it starts.
         with temporary_settings(self.spark, unset | width):

@@ -100,6 +100,18 @@ def test_dedup_takes_nulls_repeats_and_batches_without_a_timely_row(spark, tmp_p
     assert bag(routed_so_far(session, at("output")).select("route", "event_id", "user_id")) == bag(wanted)
 
 
+def test_a_drained_stream_leaves_no_changelog_to_play_back_and_takes_turns_with_a_running_one(spark, events, tmp_path):
+    output = tmp_path / "output"
+    job = replace(dedup_stream(events.stream, str(output)), partitions=1)
+    for number, every in enumerate([None, timedelta(milliseconds=100), None], start=1):
+        events.deliver([event(event_id, 0) for event_id in range(number)])
+        for query in job.start(every):
+            query.processAllAvailable()
+            query.stop()
+    assert [path.name for path in output.rglob("*.changelog")] == ["2.changelog"]
+    assert bag(routed_so_far(spark, str(output)).select("event_id")) == bag([(0,), (1,), (2,)])
+
+
 def test_checkouts_and_payments_are_forgotten_while_only_logins_arrive(spark, events, tmp_path, at):
     payments = Inbox(spark, tmp_path, "user_transactions")
     job, kept = checkouts_stream(events.stream, payments.stream, at("output")), []
