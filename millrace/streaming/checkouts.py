stream_checkout_payments: cache only the rows that can match

Symptom: Each micro-batch was cached whole, logins and all, and scanned six to nine times. Every step also read the stored open rows from Parquet again, and the payments were cached a second time.
Evidence: On the large input the query read 11,644,641 rows and about 850 MB from the cache, in 39 Parquet scans, 50 cache scans, 44 stages and 438 tasks, for 35.6 CPU s.
Fix: Both sides' clocks are observed during the one scan, so rows that do not count are dropped before the cache. The stored open rows are read into that cache once, and only the matched checkouts are held for the two writes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 671 -> 528 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 12.58 -> 3.49 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1932 -> 1419 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 71.13 -> 20.96 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 690 -> 585 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.54 -> 3.45 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import MICROSECOND, epoch_micros
@@ -14,10 +14,11 @@ from millrace.storage.scratch import scratch_folder
 from millrace.storage.snapshots import SettlingTable
 from millrace.streaming.order import OutOfOrderInput
 from millrace.streaming.replay import replay
-from millrace.streaming.runner import StreamJob, batch_writer, fix_parameters
+from millrace.streaming.runner import StreamJob, batch_writer, fix_parameters, observed_in_batch
 from millrace.streaming.timeliness import MAX_LATE, is_timely
 
 _CHECKOUT, _PAYMENT = "checkout", "payment"
+_TIMES, _OLDEST = "times", "oldest"
 _CHECKOUT_COLUMNS = ["event_id", "user_id", "event_ts"]
 _PAYMENT_COLUMNS = ["user_id", "event_ts", "txn_id", "amount"]
 _SCHEMA = "event_id bigint, user_id bigint, event_ts timestamp_ntz, txn_id bigint, amount bigint"
@@ -42,25 +43,34 @@ def checkouts_stream(
     ledger = with_parsed_time(user_transactions).withColumnRenamed("ts", "event_ts")
     both = _both_sides(events, ledger.select(*_PAYMENT_COLUMNS, "received_at", (F.col("amount") > 0).alias("counts")))
 
+    flagged = both.withColumn("counts", F.col("counts") & is_timely() & F.isnotnull("user_id"))
+    # Rows that do not count still tell how far their stream has come, so they are observed before they are dropped.
+    counting = flagged.observe(_TIMES, *_times()).where("counts").drop("received_at", "counts")
+
     def take_in(batch: DataFrame, load_id: str) -> None:
         table = _table(batch.sparkSession, output_uri)
         base = table.base_for(load_id)
         if base is None:
             return
-        with shared(batch):
-            oldest_time = F.min(F.when(F.col("counts"), F.col("event_ts")))
-            sides = batch.groupBy("side").agg(epoch_micros(F.max("received_at")), epoch_micros(oldest_time)).collect()
-            if any(oldest is not None and oldest < _horizon(base.notes) for _, _, oldest in sides):
+        with shared(table.read(base).unionByName(batch), eager=True) as open_rows:
+            times = observed_in_batch(counting, output_uri, _TIMES)
+            reached = {name: time for name, time in times.items() if time is not None}
+            if reached.pop(_OLDEST, inf) < _horizon(base.notes):
                 raise OutOfOrderInput(output_uri, load_id)
-            clocks = base.notes | {side: max(clock, base.notes.get(side, clock)) for side, clock, _ in sides}
+            clocks = base.notes | {side: max(clock, base.notes.get(side, clock)) for side, clock in reached.items()}
             settled = epoch_micros(F.col("event_ts") + pay_within) < _horizon(clocks)
-            open_rows = table.read(base).unionByName(batch.where("counts").drop("received_at", "counts"))
-            with shared(_match(open_rows, pay_within), eager=True) as rows:
-                table.advance(load_id, rows.where(~settled), _checkouts_of(rows.where(settled)), clocks)
+            with shared(_match(open_rows, pay_within), eager=True) as checkouts:
+                still_open = _both_sides(checkouts, _payments_of(open_rows)).where(~settled)
+                table.advance(load_id, still_open, checkouts.where(settled), clocks)
+
+    return StreamJob(user_events.sparkSession, [batch_writer(counting, output_uri, take_in)])
 
-    # Rows that do not count still tell how far their stream has come.
-    flagged = both.withColumn("counts", F.col("counts") & is_timely() & F.isnotnull("user_id"))
-    return StreamJob(user_events.sparkSession, [batch_writer(flagged, output_uri, take_in)])
+
+def _times() -> list[Column]:
+    """Aggregates of a batch, in microseconds: each side's latest arrival, and the oldest time of a row that counts."""
+    times = {side: F.max(F.when(F.col("side") == side, F.col("received_at"))) for side in (_CHECKOUT, _PAYMENT)}
+    times[_OLDEST] = F.min(F.when(F.col("counts"), F.col("event_ts")))
+    return [epoch_micros(time).alias(name) for name, time in times.items()]
 
 
 def _horizon(clocks: dict[str, int]) -> float:
@@ -77,11 +87,15 @@ def _checkouts_of(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("side") == _CHECKOUT).drop("side")
 
 
+def _payments_of(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("side") == _PAYMENT).select(*_PAYMENT_COLUMNS)
+
+
 def _match(rows: DataFrame, pay_within: timedelta) -> DataFrame:
     checkouts = _checkouts_of(rows).select(*_CHECKOUT_COLUMNS)
-    payments = rows.where(F.col("side") == _PAYMENT).select(*_PAYMENT_COLUMNS)
+    payments = _payments_of(rows)
     matched = as_of_join(checkouts, payments, "user_id", "event_ts", "event_ts", ["txn_id"], pay_within, forward=True)
-    return _both_sides(matched.select(*_CHECKOUT_COLUMNS, f"{MATCH}.txn_id", f"{MATCH}.amount").distinct(), payments)
+    return matched.select(*_CHECKOUT_COLUMNS, f"{MATCH}.txn_id", f"{MATCH}.amount").distinct()
 
 
 def checkouts_so_far(spark: SparkSession, output_uri: str) -> DataFrame:
