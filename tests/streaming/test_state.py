@@ -112,6 +112,15 @@ def test_a_drained_stream_leaves_no_changelog_to_play_back_and_takes_turns_with_
     assert bag(routed_so_far(spark, str(output)).select("event_id")) == bag([(0,), (1,), (2,)])
 
 
+def test_top_users_reads_nulls_repeats_and_empty_batches_in_one_scan(spark, events, at):
+    job, rows_read = top_users_stream(events.stream, at("output"), places=2, slide=timedelta(hours=24)), []
+    for users in [None] * 9, [*range(20), None], [], [19, 19]:
+        events.deliver([(1, user, None, after(), after(), None) for user in users])
+        rows_read += [query.lastProgress.numInputRows for query in job.run()]
+    assert bag(leaders_so_far(spark, at("output")).drop("window_start")) == bag([(1, 19, 3), (2, 0, 1)])
+    assert rows_read == [9, 21, 0, 2]
+
+
 def test_checkouts_and_payments_are_forgotten_while_only_logins_arrive(spark, events, tmp_path, at):
     payments = Inbox(spark, tmp_path, "user_transactions")
     job, kept = checkouts_stream(events.stream, payments.stream, at("output")), []
